@@ -86,7 +86,7 @@ def mean_vector(df: DataFrame, vector: ColumnLike, width: int) -> list[float]:
             sums += np.append(as_matrix(batch.column(0), width).sum(axis=0, dtype=np.float64), len(batch))
         return sums
 
-    sums = fetch_cells(sum_over_tasks(df.select(as_column(vector)), add_up), width + 1)
+    sums = fetch_cells(sum_over_tasks(df.select(as_column(vector).alias("vector")), add_up), width + 1)
     return (sums[:-1] / max(sums[-1], 1)).tolist()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
-from tallyglass.functions.columns import as_column, names_where
+from tallyglass.functions.columns import any_of, as_column, names_where
 from tallyglass.functions.missing import present
 from tallyglass.functions.strings import plain_decimal
 
@@ -69,7 +69,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def rows_per_condition(df: DataFrame, conditions: Mapping[str, Column], name: str) -> DataFrame:
     """Several named selections in one scan: a row appears once for each condition that it meets."""
-    return df.select(F.explode(names_where(conditions)).alias(name), "*")
+    return df.filter(any_of(conditions.values())).select(F.explode(names_where(conditions)).alias(name), "*")
 
 
 def search_cells(df: DataFrame, patterns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.session import small_table
 from tallyglass.sources import filesystem
 
 CORPUS_SCHEMA = "doc_id bigint, file_name string, category string, body string, n_chars bigint"
@@ -24,7 +25,7 @@ def read_corpus(spark: SparkSession, folder: str, categories: Sequence[str] | No
     """
     chosen = [name for name in corpus_categories(spark, folder) if categories is None or name in categories]
     if not chosen:
-        return spark.createDataFrame([], CORPUS_SCHEMA)
+        return small_table(spark, [], CORPUS_SCHEMA)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load([f"{folder}/{name}" for name in chosen])
     named = files.selectExpr("substring_index(path, '/', -2) AS file_name", "string(content) AS body")
     return named.select(

@@ -8,6 +8,12 @@ def _open(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, with the scheme and host that the session would assume."""
+    files, located = _open(spark, path)
+    return files.makeQualified(located).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, located = _open(spark, path)

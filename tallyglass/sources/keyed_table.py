@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
+from tallyglass.session import small_table
 from tallyglass.sources import filesystem
 from tallyglass.sources.versions import complete_versions, new_version
 from tallyglass.workspace import checkpoint
@@ -25,7 +26,7 @@ class KeyedTable:
 
     spark: SparkSession
     folder: str
-    schema: StructType
+    schema: str
     key: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
     buckets: int = DEFAULT_BUCKETS
@@ -37,7 +38,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows into the table. Readers see all of the change or, after a failure, none."""
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
-        changes = checkpoint(self.resolve(rows).to(self.schema))
+        changes = checkpoint(self.resolve(rows).to(DataType.fromDDL(self.schema)))
         touched = {number for (number,) in changes.select(bucket).distinct().collect()}
         if not touched:
             return
@@ -62,5 +63,5 @@ class KeyedTable:
             if len(paths) == len(wanted):
                 break
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths.values())

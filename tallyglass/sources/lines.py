@@ -11,6 +11,7 @@ from tallyglass.operators.joins import lookup
 from tallyglass.workspace import materialize
 
 Lines = DataFrame | str
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +39,6 @@ def as_lines(source: Lines) -> DataFrame:
     """The lines of a folder or of a table of lines, without a file's leading byte-order mark."""
     lines = read_lines(SparkSession.active(), source) if isinstance(source, str) else source
     text = F.col("line_text")
-    is_marked = (F.col("line_no") == 0) & text.startswith("﻿")
+    is_marked = (F.col("line_no") == 0) & text.startswith(BYTE_ORDER_MARK)
     unmarked = F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text)
     return lines.select("file_id", "line_no", unmarked.alias("line_text"))
