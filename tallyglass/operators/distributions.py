@@ -124,6 +124,10 @@ def summarise_columns(
     """One row per group and ``column_name`` with the statistics named as in ``Distribution.summary``."""
     values = ", ".join(f"double({present_sql(df, name)})" for name in columns)
     cells = with_keys(df, by).selectExpr(*map(quoted, by), f"posexplode(array({values})) AS (_column_no, _cell)")
+    if not by:
+        # One missing cell per column changes no figure, and gives an empty table its rows too.
+        blanks = df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "double(NULL)")
+        cells = cells.union(blanks)
     summary = Distribution(cells, "_cell", [*by, "_column_no"]).summary(*statistics)
     return summary.select(*by, F.get(constant_array(columns, "string"), "_column_no").alias("column_name"), *statistics)
 
