@@ -4,6 +4,8 @@ import math
 
 _TINY = 1e-300
 _STIRLING_FROM = 1e4
+# More degrees of freedom than this change a tail area by less than they add in rounding error.
+_EFFECTIVELY_INFINITE_DF = 1e9
 
 
 def _log_beta(a: float, b: float) -> float:
@@ -28,13 +30,14 @@ def _beta_tail(a: float, b: float, odds: float) -> float:
         fraction *= upper * lower
         if term % 2 and abs(upper * lower - 1) < 1e-15:
             break
-    return math.exp(b * math.log(odds) - (a + b) * math.log1p(odds) - _log_beta(a, b)) / (a * fraction)
+    return math.exp(-a * math.log1p(odds) - b * math.log1p(1 / odds) - _log_beta(a, b)) / (a * fraction)
 
 
 def f_upper_tail(f: float, numerator_df: float, denominator_df: float) -> float:
     """The chance of a value above ``f`` under the F distribution."""
     if f <= 0:
         return 1.0
+    denominator_df = min(denominator_df, _EFFECTIVELY_INFINITE_DF)
     a, b, odds = denominator_df / 2, numerator_df / 2, f * numerator_df / denominator_df
     return _beta_tail(a, b, odds) if odds > (b + 1) / (a + 1) else 1 - _beta_tail(b, a, 1 / odds)
 

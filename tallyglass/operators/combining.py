@@ -64,13 +64,16 @@ def concat_rows(tables: Mapping[str, OrderedTable]) -> DataFrame:
     """Append named tables by column name, each in its own order.
 
     ``source`` names a row's table, ``source_row_no`` is its position there, and ``row_no`` its position
-    in the result. A column that a table lacks is null in its rows.
+    in the result. A column that a table lacks is null in its rows, and one that is text in any table
+    becomes text in all.
     """
+    texts = {name for df, _ in tables.values() for name, data_type in df.dtypes if data_type == "string"}
     parts, offset = [], 0
     for source, (df, order_by) in tables.items():
         ordered = OrderedGroups(df, order_by)
         labels = {"source": F.lit(source), "row_no": F.col("source_row_no") + offset}
-        parts.append(ordered.with_position("source_row_no").withColumns(labels))
+        as_text = {name: as_column(name).cast("string") for name in df.columns if name in texts}
+        parts.append(ordered.with_position("source_row_no").withColumns(labels | as_text))
         offset += ordered.row_count
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 

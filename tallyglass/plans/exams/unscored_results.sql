@@ -1,2 +1,2 @@
 -- The results without a score.
-SELECT * EXCLUDE (score) FROM exam_results WHERE score IS NULL OR isnan(score)
+SELECT * EXCLUDE (score) FROM exam_results WHERE coalesce(isnan(score), true)

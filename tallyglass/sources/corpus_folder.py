@@ -1,5 +1,6 @@
 """A corpus kept as UTF-8 text files, ``CATEGORY/DOC_ID.txt``."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from tallyglass.session import small_table
 from tallyglass.sources import filesystem
 
 CORPUS_SCHEMA = "doc_id bigint, file_name string, category string, body string, n_chars bigint"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def corpus_categories(spark: SparkSession, folder: str) -> list[str]:
@@ -26,7 +28,8 @@ def read_corpus(spark: SparkSession, folder: str, categories: Sequence[str] | No
     chosen = [name for name in corpus_categories(spark, folder) if categories is None or name in categories]
     if not chosen:
         return small_table(spark, [], CORPUS_SCHEMA)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load([f"{folder}/{name}" for name in chosen])
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{folder}/{name}") for name in chosen]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(paths)
     named = files.selectExpr("substring_index(path, '/', -2) AS file_name", "string(content) AS body")
     return named.select(
         F.regexp_extract("file_name", r"/(-?[0-9]+)\.txt\z", 1).try_cast("long").alias("doc_id"),

@@ -9,8 +9,10 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from tallyglass import settings
+from tallyglass.session import small_table
 
 # Limits so low that small tables take the routes meant for huge ones: cut groups, salted joins, no broadcast.
 AS_IF_HUGE = {
@@ -26,10 +28,16 @@ def sample_tables(scale: str = "sf0.001") -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def records(data_dir: str, table: str) -> list[dict]:
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table from tuples."""
+    names = DataType.fromDDL(schema).names
+    return small_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+def records(data_dir: str, name: str) -> list[dict]:
     """A small table as dictionaries, with NaN as ``None``."""
-    rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
-    return [{name: None if value != value else value for name, value in row.items()} for row in rows]
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    return [{column: None if value != value else value for column, value in row.items()} for row in rows]
 
 
 @contextmanager
