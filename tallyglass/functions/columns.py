@@ -41,6 +41,14 @@ def let(value: ColumnLike, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(as_column(value)), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """The value as a new column that later filters test, instead of working it out a second time.
+
+    Spark copies a column's expression into every filter that it pushes down, but not through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

@@ -43,7 +43,8 @@ class LinearModel(StoredParameters):
             return sum((block.T @ block for block in blocks), np.zeros((width, width)))
 
         extended = F.concat(F.array(F.lit(1.0)), preprocessor.features(), F.array(as_column(target).cast("double")))
-        gram = fetch_cells(sum_over_tasks(rows.select(extended.alias("row")), products), width * width).reshape(width, width)
+        totals = sum_over_tasks(rows.select(extended.alias("row")), products)
+        gram = fetch_cells(totals, width * width).reshape(width, width)
         means = gram[0, 1:] / max(gram[0, 0], 1)
         centred = gram[1:, 1:] - np.outer(gram[0, 1:], means)
         spread = np.sqrt(np.maximum(np.diag(centred)[:-1], 1.0))

@@ -8,11 +8,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import as_column
+from tallyglass.functions.arrays import dot
+from tallyglass.functions.columns import as_column, constant_array
 from tallyglass.functions.missing import present
 from tallyglass.models.stored import StoredParameters
 from tallyglass.operators.frequencies import with_keys
-from tallyglass.workspace import checkpoint
+from tallyglass.workspace import store_and_measure
 
 MAX_PASSES = 100
 # Newton's method doubles the correct digits with each step, so after one that gains less than this
@@ -24,12 +25,12 @@ def _derivatives(patterns: DataFrame, point: np.ndarray) -> tuple[float, np.ndar
     """The summed log loss at ``point`` with its gradient and Hessian, from one aggregate."""
     size = len(point)
     upper = list(zip(*np.triu_indices(size)))
-    margin = " + ".join(f"x{i} * {value!r}D" for i, value in enumerate(point.tolist()))
-    scored = patterns.selectExpr("*", f"{margin} AS margin").selectExpr("*", "1 / (1 + exp(-margin)) AS chance")
-    loss, *sums = scored.selectExpr(
+    # As an array constant the point stays out of the generated code, so every pass reuses that code.
+    scored = patterns.withColumn("margin", dot("x", constant_array(point.tolist(), "double")))
+    loss, *sums = scored.selectExpr("*", "1 / (1 + exp(-margin)) AS chance").selectExpr(
         "sum(n * (greatest(margin, 0) + log1p(exp(-abs(margin)))) - ones * margin)",
-        *[f"sum((n * chance - ones) * x{i})" for i in range(size)],
-        *[f"sum(n * chance * (1 - chance) * x{i} * x{j})" for i, j in upper],
+        *[f"sum((n * chance - ones) * x[{i}])" for i in range(size)],
+        *[f"sum(n * chance * (1 - chance) * x[{i}] * x[{j}])" for i, j in upper],
     ).first()
     hessian = np.zeros((size, size))
     for (i, j), value in zip(upper, sums[size:]):
@@ -78,14 +79,20 @@ class LogisticModel(StoredParameters):
         a table that doesn't grow with the input. Newton's method then reaches the optimum to full
         precision in about six passes over it, where MLlib's L-BFGS takes dozens.
         """
-        inputs = [as_column(name).cast("double").alias(f"x{place}") for place, name in enumerate(features, start=1)]
-        merged = with_keys(df, [*features, label]).groupBy(*inputs)
-        patterns = checkpoint(merged.agg(F.expr("count(*) AS n"), F.count_if(as_column(label) == 1).alias("ones")))
-        n, n_positive = patterns.selectExpr("ifnull(sum(n), 0)", "ifnull(sum(ones), 0)").first()
+        inputs = [as_column(name).cast("double").alias(name) for name in features]
+        merged = (
+            with_keys(df, [*features, label])
+            .groupBy(*inputs)
+            .agg(F.expr("count(*) AS _rows"), F.count_if(as_column(label) == 1).alias("_ones"))
+            .select(F.array(F.lit(1.0), *map(as_column, features)), "_rows", "_ones")
+            .toDF("x", "n", "ones")
+        )
+        patterns, sums = store_and_measure(merged, n=F.sum("n"), ones=F.sum("ones"))
+        n, n_positive = sums["n"] or 0, sums["ones"] or 0
         if n_positive in (0, n):
             return cls(list(features), n, n_positive)
         start = np.array([math.log(n_positive / (n - n_positive))] + [0.0] * len(features))
-        point, objective = _minimise(patterns.withColumn("x0", F.lit(1.0)), start, penalty)
+        point, objective = _minimise(patterns, start, penalty)
         return cls(list(features), n, n_positive, point.tolist(), objective)
 
     def transform(self, df: DataFrame) -> DataFrame:

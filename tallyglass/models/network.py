@@ -97,7 +97,8 @@ def _run_pass(examples: DataFrame, sizes: Sequence[int], start: np.ndarray, batc
             raw = _forward(fixed, inputs)[-1].astype(np.float64)
             tallies += len(inputs), _loss(raw, targets)[0], (raw.argmax(axis=1) == targets).sum()
             for first in range(0, len(inputs) if rate else 0, batch_size):
-                gradient = mean_gradient(moving, inputs[first : first + batch_size], targets[first : first + batch_size])
+                rows = slice(first, first + batch_size)
+                gradient = mean_gradient(moving, inputs[rows], targets[rows])
                 steps += 1
                 momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
                 energy += (1 - _ENERGY_DECAY) * (gradient * gradient - energy)
@@ -200,7 +201,8 @@ class NetworkRegressor(StoredParameters):
         """Fit the scaling and the network on ``df``, whose rows must be complete."""
         scaler = Scaler.fit(df, [*features, target])
         inputs, sizes = F.array(*map(scaler.standardize, features)), [len(features), *hidden, 1]
-        return cls(list(features), target, scaler, Network.fit(df, key, inputs, scaler.standardize(target), sizes, training))
+        network = Network.fit(df, key, inputs, scaler.standardize(target), sizes, training)
+        return cls(list(features), target, scaler, network)
 
     def transform(self, df: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the prediction for each row. A missing feature counts as its training mean."""

@@ -12,6 +12,7 @@ from tallyglass.functions.columns import ColumnLike, as_column, constant_array,
 from tallyglass.functions.missing import present_sql
 from tallyglass.models.stored import StoredParameters
 from tallyglass.operators.joins import collect_levels
+from tallyglass.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,12 @@ class Preprocessor(StoredParameters):
     @classmethod
     def fit(cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> "Preprocessor":
         """Learn every parameter from ``df``, which should hold the training rows only."""
-        return cls(Scaler.fit(df, numeric, gaps_filled=True), OneHotEncoder.fit(df, categorical))
+        scaler, encoder = side_by_side(
+            df.sparkSession,
+            lambda: Scaler.fit(df, numeric, gaps_filled=True),
+            lambda: OneHotEncoder.fit(df, categorical),
+        )
+        return cls(scaler, encoder)
 
     @property
     def feature_names(self) -> list[str]:

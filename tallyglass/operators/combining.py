@@ -1,7 +1,7 @@
 """Putting tables together: by key, by position, one after another, or as sets."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,16 @@ from tallyglass.functions.columns import ColumnLike, as_column, names_where
 from tallyglass.functions.missing import present
 from tallyglass.operators.joins import JoinType, balanced_join
 from tallyglass.operators.ordered import OrderedGroups
-from tallyglass.operators.positions import with_position
+from tallyglass.session import side_by_side
 from tallyglass.workspace import materialize
 
 OrderedTable = tuple[DataFrame, Sequence[ColumnLike]]
 
 
+def _in_order(tables: Sequence[OrderedTable]) -> list[OrderedGroups]:
+    return side_by_side(tables[0][0].sparkSession, *[partial(OrderedGroups, *table) for table in tables])
+
+
 def merge_on_key(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
     """Join on equal keys, where missing keys match each other. Put the side that repeats keys left."""
     return balanced_join(left, right, on, how, nulls_match=True)
@@ -28,7 +32,7 @@ def concat_columns(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
 
 def concat_columns_by_position(tables: Sequence[OrderedTable], name: str = "row_no") -> DataFrame:
     """Put tables side by side, each in its own order. The shorter ones end in nulls."""
-    numbered = [with_position(df, order_by, name) for df, order_by in tables]
+    numbered = [ordered.with_position(name) for ordered in _in_order(tables)]
     return reduce(lambda left, right: left.join(right, name, "full"), numbered)
 
 
@@ -69,10 +73,9 @@ def concat_rows(tables: Mapping[str, OrderedTable]) -> DataFrame:
     """
     texts = {name for df, _ in tables.values() for name, data_type in df.dtypes if data_type == "string"}
     parts, offset = [], 0
-    for source, (df, order_by) in tables.items():
-        ordered = OrderedGroups(df, order_by)
+    for source, ordered in zip(tables, _in_order(list(tables.values()))):
         labels = {"source": F.lit(source), "row_no": F.col("source_row_no") + offset}
-        as_text = {name: as_column(name).cast("string") for name in df.columns if name in texts}
+        as_text = {name: as_column(name).cast("string") for name in ordered.table.columns if name in texts}
         parts.append(ordered.with_position("source_row_no").withColumns(labels | as_text))
         offset += ordered.row_count
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
@@ -80,9 +83,8 @@ def concat_rows(tables: Mapping[str, OrderedTable]) -> DataFrame:
 
 def _membership(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
     """Each present value of either side once, and whether it is ``in_both``."""
-    one, other = [
-        df.select(present(df, column).alias(column), F.lit(side).alias("_side")) for side, df in enumerate((left, right))
-    ]
+    one = left.select(present(left, column).alias(column), F.lit(0).alias("_side"))
+    other = right.select(present(right, column).alias(column), F.lit(1).alias("_side"))
     values = one.unionByName(other).filter(as_column(column).isNotNull())
     return values.groupBy(as_column(column)).agg(F.expr("min(_side) < max(_side) AS in_both"))
 
@@ -99,7 +101,7 @@ def intersect_distinct(left: DataFrame, right: DataFrame, column: str) -> DataFr
 
 def union_and_intersection(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
     """Both sets from one aggregate and one sort: ``operation``, the value, and its 0-based ``place``."""
-    values = OrderedGroups(materialize(_membership(left, right, column)), [column])
+    values = OrderedGroups(_membership(left, right, column), [column], store=materialize)
     counted = values.with_windows(running={"_in_union": F.lit(1), "_in_intersection": F.col("in_both").cast("int")})
     operations = names_where({"union": F.lit(True), "intersection": F.col("in_both")})
     return counted.withColumn("operation", F.explode(operations)).select(

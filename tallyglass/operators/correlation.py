@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import as_column, constant_array
-from tallyglass.functions.missing import present_sql
+from tallyglass.functions.columns import all_of, as_column, constant_array
+from tallyglass.functions.missing import present, present_sql
 from tallyglass.operators.frequencies import with_keys
+from tallyglass.operators.selection import rows_per_condition
 
 # A sum of squared deviations this far below the sum of squares has lost too many digits to be trusted.
 _CANCELLATION = 1e-6
@@ -20,16 +21,16 @@ def correlation(df: DataFrame, first: str, second: str, by: Sequence[str] = (),
 
     With ``overall``, one more row with null keys covers all complete rows, from the same scan.
     """
-    rows = with_keys(df, [first, second])
-    x, y = as_column(first).cast("double"), as_column(second).cast("double")
-    pairs = with_keys(rows, by).select(*by, x.alias("_x"), y.alias("_y"))
+    x, y = as_column(first).cast("double").alias("_x"), as_column(second).cast("double").alias("_y")
+    pairs = with_keys(df, [first, second]).select(*by, x, y)
     if overall and by:
-        is_keyed = F.expr(" AND ".join(f"{present_sql(df, key)} IS NOT NULL" for key in by))
-        scopes = rows.withColumn("_keyed", F.explode(F.array(F.lit(False), F.lit(True)))).filter(~F.col("_keyed") | is_keyed)
-        keys = [F.when(F.col("_keyed"), as_column(key)).alias(key) for key in by]
+        has_keys = all_of(present(df, key).isNotNull() for key in by)
+        scoped = rows_per_condition(pairs, {"all": F.lit(True), "group": has_keys}, "_scope")
+        scoped = scoped.withColumns({key: F.when(F.col("_scope") == "group", as_column(key)) for key in by})
         # A blank pair adds to no figure, and keeps the overall row when there are no rows at all.
-        blank = df.sparkSession.range(1, numPartitions=1).select()
-        pairs = scopes.select(*keys, x.alias("_x"), y.alias("_y")).unionByName(blank, allowMissingColumns=True)
+        pairs = scoped.unionByName(df.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    else:
+        pairs = with_keys(pairs, by)
     return pairs.groupBy(*by).agg(
         F.expr("count(_x) AS n"),
         F.expr("covar_samp(_x, _y) AS covariance"),

@@ -6,7 +6,6 @@ ranked in key ranges. Every statistic is then a plain aggregate over the ranked
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -65,11 +64,10 @@ class Distribution:
     def __init__(self, df: DataFrame, column: str, by: Sequence[str] = ()):
         self.by = list(by)
         values = df.select(*self.by, present(df, column).cast("double").alias("_value"))
-        self._counts = checkpoint(values.groupBy(*self.by, "_value").agg(F.count("_value").alias("_n")))
-
-    @cached_property
-    def _ranked(self) -> DataFrame:
-        return OrderedGroups(self._counts, ["_value"], self.by).with_windows(
+        counts = values.groupBy(*self.by, "_value").agg(F.expr("count(_value) AS _n"))
+        ordered = OrderedGroups(counts, ["_value"], self.by, store=checkpoint)
+        self._counts = ordered.table
+        self._ranked = ordered.with_windows(
             running={"_upto": F.col("_n")}, totals={"_size": F.col("_n"), "_sum": F.expr("_n * _value")}
         )
 

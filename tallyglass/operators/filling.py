@@ -1,6 +1,7 @@
 """Filling gaps from a column, a group or a series. Present values never change."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnLike, as_column, quoted
 from tallyglass.functions.missing import present, present_sql
-from tallyglass.operators.distributions import summarise_columns
-from tallyglass.operators.frequencies import column_modes
-from tallyglass.operators.joins import LookupTable, lookup
+from tallyglass.operators.distributions import Distribution
+from tallyglass.operators.frequencies import column_modes, with_keys
+from tallyglass.operators.joins import LookupTable, lookup, with_summary
 from tallyglass.operators.ordered import OrderedGroups
 
 
@@ -44,14 +45,14 @@ def fill_by_group(df: DataFrame, by: Sequence[str], fills: Mapping[str, Literal[
     A gap stays if the row lacks a key or its group has no values. ``df`` is read twice, and not
     shuffled while the groups are few.
     """
-    figures = summarise_columns(df, list(fills), ["mean", "median"], by)
-    chosen = {
-        f"_fill_{place}": F.max(F.when(F.col("column_name") == name, F.col(statistic)))
-        for place, (name, statistic) in enumerate(fills.items())
-    }
-    per_group = figures.groupBy(*by).agg(*[value.alias(alias) for alias, value in chosen.items()])
-    filled = {name: F.coalesce(present(df, name).cast("double"), F.col(alias)) for name, alias in zip(fills, chosen)}
-    return lookup(df, per_group, by).withColumns(filled).select(*map(as_column, df.columns))
+    rows, slots = with_keys(df, by), {name: f"_fill_{place}" for place, name in enumerate(fills)}
+    means = [F.avg(present(df, name).cast("double")).alias(slots[name]) for name in fills if fills[name] == "mean"]
+    parts = [rows.groupBy(*by).agg(*means)] if means else []
+    for name in (name for name in fills if fills[name] == "median"):
+        parts.append(Distribution(rows, name, by).summary("median").toDF(*by, slots[name]))
+    figures = reduce(lambda one, other: one.join(other, list(by)) if by else with_summary(one, other), parts)
+    filled = {name: F.coalesce(present(df, name).cast("double"), slot) for name, slot in slots.items()}
+    return lookup(df, figures, by).withColumns(filled).select(*map(as_column, df.columns))
 
 
 def fill_series_gaps(
@@ -71,8 +72,10 @@ def fill_series_gaps(
     keys, the ``overall`` mean, and the ``constant``.
     """
     value = present(df, column).cast("double")
-    peer_sums = LookupTable(df.groupBy(*peers).agg(F.sum(value).alias("_peer_sum"), F.count(value).alias("_peer_n")))
-    overall = peer_sums.table.selectExpr("try_divide(sum(_peer_sum), sum(_peer_n))").first()[0]
+    peer_sums = LookupTable(
+        df.groupBy(*peers).agg(F.sum(value).alias("_peer_sum"), F.count(value).alias("_peer_n")),
+        overall=F.expr("try_divide(sum(_peer_sum), sum(_peer_n))"),
+    )
     windows = OrderedGroups(df, order_by, series).with_windows(
         totals={"_series_sum": value, "_series_n": value.isNotNull().cast("int")},
         neighbours={"_back_2": (value, -2), "_back_1": (value, -1), "_ahead_1": (value, 1), "_ahead_2": (value, 2)},
@@ -84,7 +87,7 @@ def fill_series_gaps(
         "after": F.expr("(_ahead_1 + _ahead_2) / 2"),
         "series": F.try_divide("_series_sum", "_series_n"),
         "peers": F.try_divide("_peer_sum", "_peer_n"),
-        "overall": F.lit(overall).cast("double"),
+        "overall": F.lit(peer_sums.figures["overall"]).cast("double"),
         "constant": F.lit(constant).cast("double"),
     }
     return peer_sums.attach_to(windows, peers).select(

@@ -1,6 +1,7 @@
 """How often values occur: frequency tables, modes and two-way counts."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -32,19 +33,22 @@ def cell_slots(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 
 def cell_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The value counts of many columns of mixed types, from one scan and without converting a value.
+    """The value counts of many columns of mixed types, reading each once and converting no value.
 
     One row per ``column_no`` (the place in ``columns``) and value, with its count ``n``. The missing
     cells of a column are counted in one row marked ``is_missing``.
     """
     slot_of = cell_slots(df, columns)
-    slots = list(dict.fromkeys(slot_of.values()))
-    cells = []
-    for place, name in enumerate(columns):
-        fields = [f"{present_sql(df, name) if slot == slot_of[name] else 'NULL'} AS {slot}" for slot in slots]
-        cells.append(f"struct({place} AS column_no, {', '.join(fields)})")
-    counts = df.selectExpr(f"inline(array({', '.join(cells)}))").groupBy("column_no", *slots).count()
-    return counts.selectExpr("column_no", *slots, "count AS n", f"{' IS NULL AND '.join(slots)} IS NULL AS is_missing")
+
+    def counts_in(slot: str) -> DataFrame:
+        places = [place for place, name in enumerate(columns) if slot_of[name] == slot]
+        cells = ", ".join(present_sql(df, columns[place]) for place in places)
+        counts = df.selectExpr(f"posexplode(array({cells}))").groupBy("pos", "col").count()
+        column_no = f"array({', '.join(map(str, places))})[pos] AS column_no"
+        return counts.selectExpr(column_no, f"col AS {slot}", "count AS n", "col IS NULL AS is_missing")
+
+    parts = map(counts_in, dict.fromkeys(slot_of.values()))
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
 def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
@@ -64,7 +68,9 @@ def modes(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     counts = checkpoint(value_counts(df, column, by))
     ties = counts.groupBy(*by, "n").agg(F.expr("count(*) AS n_modes"), F.min(as_column(column)).alias("_smallest"))
     best = ties.groupBy(*by).agg(
-        F.max("n").alias("_most"), F.max_by("n_modes", "n").alias("n_modes"), F.max_by("_smallest", "n").alias("_smallest")
+        F.max("n").alias("_most"),
+        F.max_by("n_modes", "n").alias("n_modes"),
+        F.max_by("_smallest", "n").alias("_smallest"),
     )
     found = lookup(counts, best, by, "inner").filter("n = _most")
     is_smallest = as_column(column) == F.col("_smallest")
@@ -87,7 +93,7 @@ def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("variable", "text_value", "number_value")
         .agg(F.expr("count(*) AS n"))
     )
-    ordered = OrderedGroups(checkpoint(counts), ["text_value", "number_value"], by=["variable"])
+    ordered = OrderedGroups(counts, ["text_value", "number_value"], by=["variable"], store=checkpoint)
     summed = ordered.with_windows(running={"place": F.lit(1), "running_n": F.col("n")}, totals={"total": F.col("n")})
     return summed.selectExpr(
         "variable",

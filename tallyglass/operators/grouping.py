@@ -14,7 +14,7 @@ from tallyglass.functions.columns import all_of, as_column
 from tallyglass.functions.missing import present
 from tallyglass.functions.randomness import random_bits
 from tallyglass.operators.frequencies import with_keys
-from tallyglass.operators.ordered import sort_key
+from tallyglass.operators.ranges import sort_key
 from tallyglass.operators.selection import rows_per_condition
 
 # Aggregates by name. Without values a sum is 0, "all" holds and "any" doesn't.

@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tallyglass import settings
 from tallyglass.functions.columns import all_of, as_column, quoted
-from tallyglass.workspace import checkpoint
+from tallyglass.workspace import store_and_measure
 
 JoinType = Literal["inner", "left", "full", "left_semi", "left_anti"]
 
@@ -45,13 +45,19 @@ def with_summary(df: DataFrame, summary: DataFrame) -> DataFrame:
 class LookupTable:
     """A table with one row per key, computed once and measured, to be joined to large tables.
 
-    It is broadcast if its measured size allows, so that the large side isn't shuffled at all.
-    Beyond that size it takes part in a salted shuffle join.
+    It is broadcast if its measured size allows, so that the large side isn't shuffled at all. Beyond
+    that size it takes part in a salted shuffle join. Further aggregates of the table can be taken in
+    the pass that measures it, and are then found in ``figures``.
     """
 
-    def __init__(self, table: DataFrame, is_stored: bool = False):
-        self.table = table if is_stored else checkpoint(table)
-        self._is_small = _size_in_bytes(self.table) <= settings.broadcast_byte_limit(table.sparkSession)
+    def __init__(self, table: DataFrame, is_stored: bool = False, **figures: Column):
+        figures["_bytes"] = _size_in_bytes(table)
+        if is_stored:
+            self.table = table
+            self.figures = table.agg(*[figure.alias(name) for name, figure in figures.items()]).first().asDict()
+        else:
+            self.table, self.figures = store_and_measure(table, **figures)
+        self._is_small = self.figures["_bytes"] <= settings.broadcast_byte_limit(table.sparkSession)
 
     def attach_to(self, rows: DataFrame, on: Sequence[str], how: JoinType = "left") -> DataFrame:
         """Join ``rows`` to the table. Null keys match nothing."""
@@ -120,7 +126,7 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType, n
     return joined.drop(*renamed.values())
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _size_in_bytes(table: DataFrame) -> Column:
     """About how much memory the table takes as the build side of a hash join."""
     sizes = [f"{_ROW_OVERHEAD_BYTES + 16 * len(table.columns)}L"]
     for field in table.schema:
@@ -128,4 +134,4 @@ def _size_in_bytes(table: DataFrame) -> int:
             sizes.append(f"2L * ifnull(octet_length({quoted(field.name)}), 0)")
         elif not isinstance(field.dataType, AtomicType):
             sizes.append(f"8L * ifnull(octet_length(to_json({quoted(field.name)})), 0)")
-    return table.selectExpr(f"ifnull(sum({' + '.join(sizes)}), 0)").first()[0]
+    return F.expr(f"ifnull(sum({' + '.join(sizes)}), 0)")

@@ -4,41 +4,27 @@ A window puts a whole group in one task, and a whole table if there are no group
 cut into key ranges of about equal size instead, and each task runs the window on its own range. Only
 a group that a range boundary cuts needs anything from other tasks, and there are at most two such
 pieces per range. Their sums are found by one narrow aggregate and put back into the plan as constants.
-
-The boundaries are constants too, so a retried task sees exactly the rows it saw before.
 """
 
-import json
-import math
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType
+from pyspark.sql.types import IntegralType
 
 from tallyglass import settings
 from tallyglass.functions.columns import ColumnLike, as_column, constant_array, names_where
 from tallyglass.functions.missing import present
+from tallyglass.operators.ranges import PIECE, RANGE, KeyRanges
+from tallyglass.workspace import Store, store_and_measure
 
-MIN_RANGE_ROWS = 1_000
-MAX_RANGE_ROWS = 8_000_000
-MAX_RANGES = 16_384
-SAMPLED_KEYS_PER_RANGE = 64
-
-_KEY, _RANGE, _PIECE, _BORROWED = "_key", "_range", "_piece", "_borrowed"
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+_BORROWED, _ROWS = "_borrowed", "_rows"
 
 
-def sort_key(columns: Sequence[Column]) -> Column:
-    """One struct that compares like the columns in ascending order with nulls last."""
-    fields = []
-    for place, column in enumerate(columns):
-        fields += [column.isNull().alias(f"n{place}"), column.alias(f"v{place}")]
-    return F.struct(*fields)
+def _window(partition: Sequence[ColumnLike], order: Sequence[Column]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, order))
 
 
 class OrderedGroups:
@@ -48,54 +34,57 @@ class OrderedGroups:
     a number for descending order. With ``across_groups`` the groups are put in order too, so that
     rows can also be numbered through the whole table.
 
-    ``df`` is scanned up to three times for its keys before it is shuffled once, so cut the lineage of
-    an expensive input first.
+    ``df`` is scanned up to three times for its keys before it is shuffled once. For an expensive input
+    name a ``store``, such as ``workspace.checkpoint``, and it is computed only once, into ``table``.
     """
 
     def __init__(
-        self, df: DataFrame, order_by: Sequence[ColumnLike], by: Sequence[ColumnLike] = (), across_groups: bool = False
+        self,
+        df: DataFrame,
+        order_by: Sequence[ColumnLike],
+        by: Sequence[ColumnLike] = (),
+        across_groups: bool = False,
+        store: Store | None = None,
     ):
         self._groups = [present(df, column) for column in by]
         self._order = [present(df, column) for column in order_by]
         self._is_one_sequence = across_groups or not by
-        self.row_count, largest_group = self._measure(df)
-        self._boundaries: list[str] = []
-        ranges = self._range_count(df, largest_group)
-        if ranges > 1:
-            key = F.struct(sort_key(self._groups).alias("group"), sort_key(self._order).alias("order"))
-            keyed = df.withColumn(_KEY, key)
-            self._boundaries = self._sample_boundaries(keyed, ranges)
-        if self._boundaries:
-            self._rows = self._assign_ranges(keyed)
-        else:
-            self._rows = _with_range(df, F.lit(0), F.lit(None).cast("int"))
-
-    def with_position(self, name: str, start: int = 0, overall_name: str | None = None) -> DataFrame:
-        """Number each group's rows without gaps, and the whole table's too if ``overall_name`` is given."""
-        one = {name: F.lit(1).cast("long")}
-        sums = self._range_sums(one)
-        before, _ = self._carried(sums, name, "bigint")
-        rows = self._distribute(self._rows)
+        self.table, known = store_and_measure(df, store, rows=F.expr("count(*)")) if store else (df, {})
+        self.row_count, must_cut = self._measure(known.get("rows"))
+        self._ranges = KeyRanges()
+        if must_cut:
+            self._ranges = KeyRanges.sample(self.table, self._groups, self._order, self.row_count)
+        self._rows = self._ranges.label(self.table)
+
+    def with_position(
+        self, name: str, start: int = 0, overall_name: str | None = None, onto: DataFrame | None = None
+    ) -> DataFrame:
+        """Number each group's rows without gaps, and the whole table's too if ``overall_name`` is given.
+
+        ``onto`` numbers another form of the same rows, say with more columns joined on, which then
+        needn't be computed for the passes over the keys.
+        """
+        sizes = self._range_sums({_ROWS: F.lit(1)})
+        rows = self._ranges.distribute(self._rows if onto is None else self._ranges.label(onto))
         if overall_name:
-            first = F.get(constant_array(self._range_starts(sums, name), "bigint"), _RANGE)
-            through = Window.partitionBy(_RANGE).orderBy(*_ascending(self._groups + self._order))
-            rows = rows.withColumn(overall_name, first + F.row_number().over(through) + (start - 1))
-        return rows.withColumn(name, before + F.row_number().over(self._window()) + (start - 1)).drop(_RANGE, _PIECE)
+            rows = rows.withColumn(overall_name, self._overall_position(sizes) + start)
+        before, _ = self._carried(sizes, _ROWS, "bigint")
+        own = F.row_number().over(_window([RANGE, *self._groups], self._order))
+        return rows.withColumn(name, before + own + (start - 1)).drop(RANGE, PIECE)
 
     def slices(self, spans: Mapping[str, tuple[int, int]], name: str, position_name: str) -> DataFrame:
         """The rows in named ``(start, stop)`` spans of the table. Ranges outside them aren't shuffled."""
-        starts = self._range_starts(self._range_sums({"n": F.lit(1)}), "n")
+        sizes = self._range_sums({_ROWS: F.lit(1)})
+        starts = self._range_starts(sizes)
         wanted = [
             number
             for number, (first, end) in enumerate(zip(starts, [*starts[1:], self.row_count]))
             if any(start < end and first < stop for start, stop in spans.values())
         ]
-        through = Window.partitionBy(_RANGE).orderBy(*_ascending(self._groups + self._order))
-        numbered = self._distribute(self._rows.filter(F.col(_RANGE).isin(wanted))).withColumn(
-            position_name, F.get(constant_array(starts, "bigint"), _RANGE) + F.row_number().over(through) - 1
-        )
+        rows = self._ranges.distribute(self._rows.filter(F.col(RANGE).isin(wanted)))
+        numbered = rows.withColumn(position_name, self._overall_position(sizes))
         inside = {label: as_column(position_name).between(start, stop - 1) for label, (start, stop) in spans.items()}
-        return numbered.withColumn(name, F.explode(names_where(inside))).drop(_RANGE, _PIECE)
+        return numbered.withColumn(name, F.explode(names_where(inside))).drop(RANGE, PIECE)
 
     def with_windows(
         self,
@@ -103,134 +92,83 @@ class OrderedGroups:
         totals: Mapping[str, Column] | None = None,
         neighbours: Mapping[str, tuple[Column, int]] | None = None,
     ) -> DataFrame:
-        """Add window columns, each under its key's name, in a single shuffle.
+        """Add window columns, each under its key's name, in a single shuffle of the rows.
 
         ``running`` sums an amount up to and including the row, and ``totals`` over its whole group;
         nulls add nothing. ``neighbours`` takes a value from so many rows ahead, or behind if negative.
         """
-        running, totals, neighbours = running or {}, totals or {}, neighbours or {}
-        amounts = {**running, **totals}
-        typed = self._rows.select(*[amount.alias(name) for name, amount in amounts.items()]).schema
+        running, neighbours = running or {}, neighbours or {}
+        amounts = {**running, **(totals or {})}
+        typed = self.table.select(*[amount.alias(name) for name, amount in amounts.items()]).schema
         types = {field.name: "bigint" if isinstance(field.dataType, IntegralType) else "double" for field in typed}
         amounts = {name: F.coalesce(amount, F.lit(0)).cast(types[name]) for name, amount in amounts.items()}
         sums = self._range_sums(amounts)
 
-        window = self._window()
+        window, is_own = _window([RANGE, *self._groups], self._order), F.expr(f"NOT {_BORROWED}")
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {name: F.lead(value, step).over(window) for name, (value, step) in neighbours.items()}
         for name, amount in amounts.items():
-            before, whole = self._carried(sums, name, types[name])
-            own = F.sum(F.when(~F.col(_BORROWED), amount))
-            if name in running:
-                columns[name] = before + own.over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            else:
-                everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-                columns[name] = F.coalesce(whole, own.over(everything))
+            (before, whole), own = self._carried(sums, name, types[name]), F.sum(F.when(is_own, amount))
+            columns[name] = before + own.over(so_far) if name in running else F.coalesce(whole, own.over(everything))
         reach = max((abs(step) for _, step in neighbours.values()), default=0)
-        rows = self._distribute(self._with_borrowed_rows(reach)).withColumns(columns)
-        return rows.filter(~F.col(_BORROWED)).drop(_RANGE, _PIECE, _BORROWED)
+        rows = self._ranges.distribute(self._with_borrowed_rows(reach))
+        return rows.withColumns(columns).filter(is_own).drop(RANGE, PIECE, _BORROWED)
 
-    def _measure(self, df: DataFrame) -> tuple[int, int]:
+    def _measure(self, rows: int | None) -> tuple[int, bool]:
+        """The row count, and whether to cut the rows. Groups that all fit in a task are left whole."""
         if self._is_one_sequence:
-            rows = df.count()
-            return rows, rows
-        sizes = df.groupBy(*self._groups).agg(F.expr("count(*) AS _size"))
-        return tuple(sizes.selectExpr("ifnull(sum(_size), 0)", "ifnull(max(_size), 0)").first())
-
-    def _range_count(self, df: DataFrame, largest_group: int) -> int:
-        limit = settings.group_row_limit(df.sparkSession)
-        if not self._is_one_sequence and largest_group <= limit:
-            return 1
-        busy = min(settings.shuffle_partitions(df.sparkSession), self.row_count // min(limit, MIN_RANGE_ROWS))
-        return min(MAX_RANGES, max(busy, math.ceil(self.row_count / MAX_RANGE_ROWS)))
-
-    def _sample_boundaries(self, keyed: DataFrame, ranges: int) -> list[str]:
-        """The keys, as JSON, at which ranges 1 and up begin. They affect balance, never the result."""
-        wanted = SAMPLED_KEYS_PER_RANGE * max(ranges, 16)
-        sample = keyed.select(_KEY).sample(min(1.0, wanted / self.row_count), seed=0)
-        keys = [key for (key,) in sample.orderBy(_KEY).limit(2 * wanted).select(F.to_json(_KEY, _EXACT_JSON)).collect()]
-        return list(dict.fromkeys(keys[len(keys) * number // ranges] for number in range(1, ranges) if keys))
-
-    def _assign_ranges(self, keyed: DataFrame) -> DataFrame:
-        """Find each row's range by binary search, and its piece if a boundary cuts its group.
-
-        Piece ``2r`` continues a group from before range ``r``; piece ``2r + 1`` starts one that goes on.
-        """
-        as_json = F.lit(f"[{','.join(self._boundaries)}]")
-        boundaries = F.from_json(as_json, ArrayType(keyed.schema[_KEY].dataType), _EXACT_JSON)
-        key, number = F.col(_KEY), F.col(_RANGE)
-        rows = keyed.withColumn(_RANGE, F.lit(0))
-        for power in reversed(range(len(self._boundaries).bit_length())):
-            is_past = F.get(boundaries, number + (2**power - 1)) <= key
-            rows = rows.withColumn(_RANGE, F.when(is_past, number + 2**power).otherwise(number))
-        continues = F.get(boundaries, number - 1)["group"] == key["group"]
-        goes_on = F.get(boundaries, number)["group"] == key["group"]
-        return _with_range(rows, number, F.when(continues, 2 * number).when(goes_on, 2 * number + 1)).drop(_KEY)
-
-    def _range_sums(self, amounts: Mapping[str, Column]) -> list[dict]:
-        """Each amount's sum per range and piece, in key order: at most three records per range."""
-        if not self._boundaries or not amounts:
+            return self.table.count() if rows is None else rows, True
+        limit = settings.group_row_limit(self.table.sparkSession)
+        if rows is not None and rows <= limit:
+            return rows, False
+        sizes = self.table.groupBy(*self._groups).agg(F.expr(f"count(*) AS {_ROWS}"))
+        rows, largest = sizes.agg(F.sum(_ROWS), F.max(_ROWS)).first()
+        return rows or 0, (largest or 0) > limit
+
+    def _range_sums(self, amounts: Mapping[str, Column]) -> list[Row]:
+        """Each amount's sum per range and piece: at most three records per range."""
+        if len(self._ranges) == 1 or not amounts:
             return []
-        sums = self._rows.groupBy(_RANGE, _PIECE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        return sorted((row.asDict() for row in sums.collect()), key=lambda row: (row[_RANGE], row[_PIECE] or 0))
+        sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+        return self._rows.groupBy(RANGE, PIECE).agg(*sums).collect()
 
-    def _carried(self, sums: list[dict], name: str, sum_type: str) -> tuple[Column, Column]:
+    def _carried(self, sums: list[Row], name: str, sum_type: str) -> tuple[Column, Column]:
         """What a row's group adds up to in earlier ranges, and in all ranges if it is cut."""
         if not sums:
-            return F.lit(0).cast(sum_type), F.lit(None).cast(sum_type)
-        pieces = range(2 * len(self._boundaries) + 2)
-        before, group_of, so_far = {}, {}, defaultdict(int)
-        for row in sums:
-            if (piece := row[_PIECE]) is not None:
-                boundary = json.loads(self._boundaries[(piece - 1) // 2], parse_float=_unsigned_zero)
-                group_of[piece] = group = repr(boundary["group"])
-                before[piece] = so_far[group]
-                so_far[group] += row[name]
-        earlier = constant_array((before.get(piece) for piece in pieces), sum_type)
-        whole = constant_array((so_far.get(group_of.get(piece)) for piece in pieces), sum_type)
-        return F.coalesce(F.get(earlier, _PIECE), F.lit(0)), F.get(whole, _PIECE)
-
-    def _range_starts(self, sums: list[dict], name: str) -> list[int]:
+            return F.expr(f"{sum_type}(0)"), F.expr(f"{sum_type}(NULL)")
+        cut = sorted((row[PIECE], row[name]) for row in sums if row[PIECE] is not None)
+        before, whole, so_far = [0] * 2 * len(self._ranges), [0] * 2 * len(self._ranges), Counter()
+        for piece, amount in cut:
+            before[piece] = so_far[self._ranges.group_of(piece)]
+            so_far[self._ranges.group_of(piece)] += amount
+        for piece, _ in cut:
+            whole[piece] = so_far[self._ranges.group_of(piece)]
+        earlier = F.coalesce(F.get(constant_array(before, sum_type), PIECE), F.lit(0))
+        return earlier, F.get(constant_array(whole, sum_type), PIECE)
+
+    def _range_starts(self, sizes: list[Row]) -> list[int]:
         """The position in the whole table of each range's first row."""
         if not self._is_one_sequence:
             raise ValueError("Positions through the whole table need across_groups=True.")
-        sizes = [0] * (len(self._boundaries) + 1)
-        for row in sums:
-            sizes[row[_RANGE]] += row[name]
-        starts = [0]
-        for size in sizes[:-1]:
-            starts.append(starts[-1] + size)
-        return starts
+        rows = [0] * len(self._ranges)
+        for size in sizes:
+            rows[size[RANGE]] += size[_ROWS]
+        return list(accumulate(rows[:-1], initial=0))
+
+    def _overall_position(self, sizes: list[Row]) -> Column:
+        first = F.get(constant_array(self._range_starts(sizes), "bigint"), RANGE)
+        return first + F.row_number().over(_window([RANGE], self._groups + self._order)) - 1
 
     def _with_borrowed_rows(self, reach: int) -> DataFrame:
         """Lend the outermost rows of cut groups to the ranges nearby, where they serve as neighbours."""
-        own = self._rows.withColumn(_BORROWED, F.lit(False))
-        if not reach or not self._boundaries:
-            return own
-        cut = self._rows.filter(F.col(_PIECE).isNotNull())
-        for direction, order in ((-1, _ascending(self._order)), (1, [key.desc_nulls_first() for key in self._order])):
-            ranked = cut.withColumn(_BORROWED, F.row_number().over(Window.partitionBy(_PIECE).orderBy(*order)))
-            nearby = F.sequence(F.col(_RANGE) + direction, F.col(_RANGE) + direction * reach)
-            lent = ranked.filter(F.col(_BORROWED) <= reach).withColumn(_RANGE, F.explode(nearby))
-            own = own.unionByName(lent.withColumn(_BORROWED, F.lit(True)))
-        return own
-
-    def _distribute(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(len(self._boundaries) + 1, _RANGE) if self._boundaries else rows
-
-    def _window(self):
-        return Window.partitionBy(_RANGE, *self._groups).orderBy(*_ascending(self._order))
-
-
-def _ascending(keys: Sequence[Column]) -> list[Column]:
-    return [key.asc_nulls_last() for key in keys]
-
-
-def _unsigned_zero(number: str) -> str:
-    return "0.0" if number == "-0.0" else number
-
-
-def _with_range(rows: DataFrame, number: Column, piece: Column) -> DataFrame:
-    # Filters are not pushed through a generator. Pushed into the binary search, they would triple
-    # in size at each of its steps.
-    found = F.inline(F.array(F.struct(number.alias("_found"), piece.alias(_PIECE))))
-    return rows.select("*", found).drop(_RANGE).withColumnRenamed("_found", _RANGE)
+        rows = self._rows.withColumn(_BORROWED, F.lit(False))
+        if not reach or len(self._ranges) == 1:
+            return rows
+        cut = self._rows.filter(F.col(PIECE).isNotNull())
+        for direction, outermost_first in ((-1, F.asc_nulls_last), (1, F.desc_nulls_first)):
+            rank = F.row_number().over(Window.partitionBy(PIECE).orderBy(*map(outermost_first, self._order)))
+            outermost = cut.withColumn(_BORROWED, rank).filter(F.col(_BORROWED) <= reach)
+            nearby = F.sequence(F.col(RANGE) + direction, F.col(RANGE) + direction * reach)
+            rows = rows.unionByName(outermost.withColumn(RANGE, F.explode(nearby)).withColumn(_BORROWED, F.lit(True)))
+        return rows

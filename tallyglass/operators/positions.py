@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnLike, as_column
 from tallyglass.functions.missing import present
-from tallyglass.operators.ordered import OrderedGroups, sort_key
+from tallyglass.operators.ordered import OrderedGroups
+from tallyglass.operators.ranges import sort_key
 
 
 def with_position(

@@ -70,7 +70,11 @@ def crosstab(df: DataFrame, row: str, column: str, levels: Sequence[Any] | None
 
 
 def melt(
-    df: DataFrame, ids: Sequence[str], columns: Sequence[str], variable_name: str = "variable", value_name: str = "value"
+    df: DataFrame,
+    ids: Sequence[str],
+    columns: Sequence[str],
+    variable_name: str = "variable",
+    value_name: str = "value",
 ) -> DataFrame:
     """One row per row and melted column; ``variable_no`` is that column's place in ``columns``.
 

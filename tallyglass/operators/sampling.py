@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column
@@ -17,8 +17,8 @@ from tallyglass.functions.randomness import random_bits, random_integer, random_
 from tallyglass.operators.frequencies import with_keys
 from tallyglass.operators.joins import LookupTable
 from tallyglass.operators.ordered import OrderedGroups
-from tallyglass.operators.positions import with_position
-from tallyglass.workspace import checkpoint
+from tallyglass.operators.positions import top_rows
+from tallyglass.workspace import store_and_measure
 
 _DIGIT_BITS = 12
 _SORTED_AT_ONCE = 10_000
@@ -93,16 +93,14 @@ def sample_per_class(df: DataFrame, key: Sequence[str], by: Sequence[str], size:
     are left at the scan; should a class come up short all the same, the net is widened.
     """
     rows = with_keys(df, by)
-    classes = LookupTable(rows.groupBy(*by).agg(F.expr("count(*) AS class_rows")))
     luck = random_uniform(key, seed)
-
-    def filled(count: Column) -> Column:
-        return F.coalesce(F.sum(F.least(count, F.lit(size))), F.lit(0))
-
-    needed = classes.table.agg(filled(F.col("class_rows"))).first()[0]
+    sizes = rows.groupBy(*by).agg(F.expr("count(*) AS class_rows"))
+    classes = LookupTable(sizes, needed=F.expr(f"ifnull(sum(least(class_rows, {size})), 0)"))
     net = size + _THINNING_MARGIN * (math.sqrt(size) + 2)
     while True:
-        caught = checkpoint(classes.attach_to(rows, by, "inner").filter(luck * F.col("class_rows") < net))
-        if caught.groupBy(*by).count().agg(filled(F.col("count"))).first()[0] == needed:
-            return with_position(caught, [luck, *key], "draw_no", by).filter(F.col("draw_no") < size)
+        caught = classes.attach_to(rows, by, "inner").filter(luck * F.col("class_rows") < net)
+        ranked = top_rows(caught, [luck, *key], size, by, "draw_no").withColumn("draw_no", F.col("draw_no") - 1)
+        drawn, figures = store_and_measure(ranked, rows=F.expr("count(*)"))
+        if figures["rows"] == classes.figures["needed"]:
+            return drawn
         net *= 2

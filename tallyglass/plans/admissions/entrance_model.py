@@ -1,5 +1,7 @@
 """Predicting the first entrance score from maths marks, sex and region."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +17,19 @@ from tallyglass.operators.sampling import train_test_split
 from tallyglass.plans.admissions.statistics import HISTOGRAM_BINS
 from tallyglass.plans.admissions.table import ADMISSIONS
 from tallyglass.plans.common import SEED
+from tallyglass.session import side_by_side
 from tallyglass.sources.versions import publish
 from tallyglass.workspace import new_folder
 
 NUMERIC, CATEGORICAL, TARGET = ["t1", "t2", "t3"], ["gt", "kv"], "dh1"
 TEST_SHARE = 0.2
 
-
-def chart_tables(candidates: DataFrame) -> dict[str, DataFrame]:
-    """What an analyst looks at before modelling: the maths mark's spread, by sex too, and the regions."""
-    return {
-        "t1_histogram": histogram(candidates, "t1", HISTOGRAM_BINS),
-        "t1_boxes_by_gt": box_summary(candidates, "t1", by=["gt"]),
-        "counts_by_kv": value_counts(candidates, "kv"),
-    }
+# What an analyst looks at before modelling: the maths mark's spread, by sex too, and the regions.
+CHARTS = {
+    "t1_histogram": lambda candidates: histogram(candidates, "t1", HISTOGRAM_BINS),
+    "t1_boxes_by_gt": lambda candidates: box_summary(candidates, "t1", by=["gt"]),
+    "counts_by_kv": lambda candidates: value_counts(candidates, "kv"),
+}
 
 
 def entrance_score_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,13 +40,17 @@ def entrance_score_regression(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or new_folder(spark, "entrance-model")
     raw = ADMISSIONS.read(spark, data_dir, "stt", TARGET, *NUMERIC, *CATEGORICAL)
     candidates = drop_null_rows(raw, "any", [TARGET, "t1", *CATEGORICAL])
-    for name, chart in chart_tables(candidates).items():
-        publish(chart, f"{out_dir}/charts/{name}")
 
-    split = train_test_split(candidates, ["stt"], TEST_SHARE, SEED)
-    model = LinearModel.fit(split.filter("NOT is_test"), TARGET, NUMERIC, CATEGORICAL)
-    model.save(spark, f"{out_dir}/model")
-    predictions = model.transform(split).select("stt", TARGET, "is_test", "predicted")
+    def store_chart(name: str) -> None:
+        publish(CHARTS[name](candidates), f"{out_dir}/charts/{name}")
+
+    def fit_and_predict() -> DataFrame:
+        split = train_test_split(candidates, ["stt"], TEST_SHARE, SEED)
+        model = LinearModel.fit(split.filter("NOT is_test"), TARGET, NUMERIC, CATEGORICAL)
+        model.save(spark, f"{out_dir}/model")
+        return model.transform(split).select("stt", TARGET, "is_test", "predicted")
+
+    predictions, *_ = side_by_side(spark, fit_and_predict, *[partial(store_chart, name) for name in CHARTS])
     return with_summary(predictions, regression_metrics(predictions.filter("is_test"), TARGET))
 
 

@@ -9,10 +9,10 @@ from tallyglass.functions import arrays, randomness, sequences
 from tallyglass.functions.columns import constant_array
 from tallyglass.operators import sampling
 from tallyglass.operators.ordered import OrderedGroups
-from tallyglass.operators.positions import with_position
 from tallyglass.operators.reshaping import melt
 from tallyglass.plans.admissions.table import ADMISSIONS, MARKS, SUBJECTS, marks_of_term
 from tallyglass.plans.common import SEED
+from tallyglass.session import side_by_side
 
 TEST_SHARE = 0.2
 
@@ -27,9 +27,14 @@ def melt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's place by the first entrance score, and by sex and the second one."""
-    ranked = with_position(ADMISSIONS.read(spark, data_dir, "stt", "gt", "dh1", "dh2"), ["dh1", "stt"], "dh1_position")
-    by_sex = OrderedGroups(ranked, ["dh2", "stt"], by=["gt"], across_groups=True)
-    return by_sex.with_position("position_in_gt", overall_name="gt_dh2_position")
+    candidates = ADMISSIONS.read(spark, data_dir, "stt", "gt", "dh1", "dh2")
+    by_score, by_sex = side_by_side(
+        spark,
+        lambda: OrderedGroups(candidates, ["dh1", "stt"]),
+        lambda: OrderedGroups(candidates, ["dh2", "stt"], by=["gt"], across_groups=True),
+    )
+    ranked = by_score.with_position("dh1_position")
+    return by_sex.with_position("position_in_gt", overall_name="gt_dh2_position", onto=ranked)
 
 
 def shuffle_and_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ def fill_gaps(candidates: DataFrame) -> DataFrame:
 
 def with_year_grades(candidates: DataFrame) -> DataFrame:
     """Add each school year's average ``tbm``, its grade ``xl`` and its four-point form ``us_tbm``."""
-    averages = {f"tbm{year}": scoring.weighted_score(marks_of_term(term), SUBJECT_WEIGHTS) for year, term in YEAR_TERMS.items()}
+    averages = {
+        f"tbm{year}": scoring.weighted_score(marks_of_term(term), SUBJECT_WEIGHTS) for year, term in YEAR_TERMS.items()
+    }
     grades = {f"xl{year}": scoring.grade_band(f"tbm{year}") for year in YEAR_TERMS}
     converted = {f"us_{name}": scoring.rescale(name, TEN_POINT_SCALE, FOUR_POINT_SCALE) for name in averages}
     return candidates.withColumns(averages).withColumns(grades | converted)

@@ -84,4 +84,4 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair sample of up to 500 points per region, to plot maths mark against entrance score."""
     points = ADMISSIONS.read(spark, data_dir, "stt", "t1", "dh1", "kv").dropna()
     drawn = sampling.sample_per_class(points, ["stt"], ["kv"], SCATTER_POINTS_PER_REGION, SEED)
-    return drawn.selectExpr("kv", "int(draw_no) AS draw_no", "class_rows", "stt", "t1", "dh1")
+    return drawn.select("kv", "draw_no", "class_rows", "stt", "t1", "dh1")

@@ -92,7 +92,8 @@ def tidy_readings(records: DataFrame) -> DataFrame:
     filled = fill_series_gaps(
         readings, "pulse", series=["patient_id", "lone_record"], order_by=["record_no", "variable_no"], peers=["sex"]
     )
-    return filled.selectExpr("record_no", "patient_id", *PERSON, "sex", "time_slot", "pulse", "cascade_fill AS pulse_filled")
+    tidy = filled.withColumnRenamed("cascade_fill", "pulse_filled")
+    return tidy.select("record_no", "patient_id", *PERSON, "sex", "time_slot", "pulse", "pulse_filled")
 
 
 def pulse_patients_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- One row per sentence. Each token is read with the white space after it, to see whether it closes one.
 WITH texts AS (
-    SELECT doc_id, regexp_extract_all(body, '(?:[\pL\pN_]+|[^\pL\pN_\s\v\pZ\x{85}]+)[\s\v\pZ\x{85}]?') AS spaced FROM corpus_files
+    SELECT doc_id, regexp_extract_all(body, '(?:[\pL\pN_]+|[^\pL\pN_\s\v\pZ\x{85}]+)[\s\v\pZ\x{85}]?') AS spaced
+    FROM corpus_files
 ), occurrences AS (
     SELECT doc_id, unnest(range(len(spaced))) AS place, unnest(spaced) AS piece FROM texts
 ), numbered AS (

@@ -28,7 +28,8 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing confirmed cases with their country's median, and missing recoveries with its mean."""
-    reports = delivered_once(CASE_REPORTS.read(spark, data_dir, "report_id", "country_region", "confirmed", "recovered"))
+    columns = ["report_id", "country_region", "confirmed", "recovered"]
+    reports = delivered_once(CASE_REPORTS.read(spark, data_dir, *columns))
     filled = filling.fill_by_group(reports, ["country_region"], {"confirmed": "median", "recovered": "mean"})
     return filled.toDF("report_id", "country_region", "confirmed_filled", "recovered_filled")
 
@@ -38,7 +39,7 @@ def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["report_id", "site_id", "report_date", "country_region", "recovered"]
     reports = delivered_once(site_days(CASE_REPORTS.read(spark, data_dir, *columns)))
     filled = filling.fill_series_gaps(
-        reports, "recovered", series=["site_id"], order_by=["report_day", "report_id"], peers=["country_region"], constant=0
+        reports, "recovered", ["site_id"], order_by=["report_day", "report_id"], peers=["country_region"], constant=0
     )
     source = replace_values("source", {"series": "site", "peers": "country"})
     return filled.select("report_id", "site_id", "simple_fill", "cascade_fill", source.alias("source"))
@@ -47,7 +48,8 @@ def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_tail_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten reports to arrive, the last ten, and the third quarter of them."""
     shown = ["report_id", "site_id", "report_date", "confirmed"]
-    ordered = OrderedGroups(delivered_once(CASE_REPORTS.read(spark, data_dir, "received_at", *shown)), ARRIVAL_ORDER)
+    reports = CASE_REPORTS.read(spark, data_dir, "received_at", *shown).distinct()
+    ordered = OrderedGroups(reports, ARRIVAL_ORDER, store=materialize)
     size = ordered.row_count
     spans = {"head": (0, PREVIEW_ROWS), "tail": (size - PREVIEW_ROWS, size), "slice": (size // 2, 3 * size // 4)}
     return ordered.slices(spans, "selection", "row_no").select("selection", "row_no", *shown)

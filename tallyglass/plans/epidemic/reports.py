@@ -8,6 +8,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyglass.functions.columns import once
 from tallyglass.functions.dates import parse_dates
 from tallyglass.functions.scoring import cut_edges
 from tallyglass.functions.strings import map_values, split_to_columns
@@ -32,7 +33,7 @@ SEVERITY_LABELS = ("normal", "medium", "worst")
 
 def with_report_day(reports: DataFrame) -> DataFrame:
     """Add ``report_day``; null where the date is unreadable or impossible."""
-    return reports.withColumn("report_day", parse_dates("report_date", DATE_FORMATS))
+    return reports.withColumn("report_day", once(parse_dates("report_date", DATE_FORMATS)))
 
 
 def split_country_region(reports: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def recode_region(reports: DataFrame) -> DataFrame:
 
 def grade_severity(reports: DataFrame) -> DataFrame:
     """Add the ``evaluation`` of the confirmed cases; null for a missing or negative count."""
-    return reports.withColumn("evaluation", cut_edges("confirmed", SEVERITY_EDGES, SEVERITY_LABELS, include_lowest=True))
+    severity = cut_edges("confirmed", SEVERITY_EDGES, SEVERITY_LABELS, include_lowest=True)
+    return reports.withColumn("evaluation", severity)
 
 
 def prepare_reports(reports: DataFrame) -> DataFrame:

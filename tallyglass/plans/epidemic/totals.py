@@ -37,7 +37,8 @@ def key_countries_pivot(spark: SparkSession, data_dir: str, out_dir: str | None
     totals = daily.groupBy("country").agg(F.sum("confirmed").alias("total"))
     countries = [row.country for row in head(totals, [-F.col("total"), "country"], KEY_COUNTRIES).collect()]
 
-    wide = pivot(daily.filter(F.col("country").isin(countries)), ["report_day"], "country", ["confirmed"], ["sum"], countries)
+    worst_hit = daily.filter(F.col("country").isin(countries))
+    wide = pivot(worst_hit, ["report_day"], "country", ["confirmed"], ["sum"], levels=countries)
     stored = publish(wide, f"{out_dir or new_folder(spark, 'key-countries')}/key_countries")
     cells = F.array(*map(as_column, stored.columns[1:])).cast("array<bigint>")
     return stored.select("report_day", F.posexplode(cells).alias("place", "confirmed")).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.operators import combining
-from tallyglass.operators.positions import with_position
+from tallyglass.operators.ordered import OrderedGroups
 from tallyglass.plans.admissions.table import ADMISSIONS, EXAM_SCORES
 from tallyglass.plans.exams.table import EXAM_RESULTS
 
@@ -31,9 +31,10 @@ def concat_columns_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reindex_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The admission records in the order in which the results name them, with gaps for unknown ones."""
-    labels = with_position(EXAM_RESULTS.read(spark, data_dir, "result_no", "stt"), ["result_no"], "list_no")
-    candidates = ADMISSIONS.read(spark, data_dir, "stt", "kt", *EXAM_SCORES)
-    return combining.reindex(candidates, labels, ["stt"]).select("list_no", "stt", "is_found", "kt", *EXAM_SCORES)
+    labels = EXAM_RESULTS.read(spark, data_dir, "result_no", "stt")
+    conformed = combining.reindex(ADMISSIONS.read(spark, data_dir, "stt", "kt", *EXAM_SCORES), labels, ["stt"])
+    numbered = OrderedGroups(labels, ["result_no"]).with_position("list_no", onto=conformed)
+    return numbered.select("list_no", "stt", "is_found", "kt", *EXAM_SCORES)
 
 
 def union_and_intersection(spark: SparkSession, data_dir: str) -> DataFrame:

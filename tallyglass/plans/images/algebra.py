@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions import arrays
 from tallyglass.operators import matrices
 from tallyglass.plans.images.digits import DIGIT_IMAGES, PIXELS, is_whole
-from tallyglass.sources.tables import Table
+from tallyglass.sources.tables import Table, spread
 
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, label int")
 
@@ -18,7 +18,7 @@ def _image_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def array_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image's shape and, if it is whole, its sums, mean, maximum and non-zero positions."""
-    images = DIGIT_IMAGES.read(spark, data_dir, "image_id", "pixels")
+    images = spread(DIGIT_IMAGES.read(spark, data_dir, "image_id", "pixels"), "image_id")
     shaped = images.withColumns({**arrays.matrix_shape("pixels"), "whole": F.when(is_whole(), F.col("pixels"))})
     reduced = shaped.withColumns(
         {
@@ -49,7 +49,9 @@ def array_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
 def array_rearrange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 64-element embedding as a matrix and a tensor, transposed, sliced, joined and stacked."""
     folded = EMBEDDINGS.read(spark, data_dir).select(
-        "vec_id", arrays.reshape("embedding", (8, 8)).alias("matrix"), arrays.reshape("embedding", (4, 4, 4)).alias("tensor")
+        "vec_id",
+        arrays.reshape("embedding", (8, 8)).alias("matrix"),
+        arrays.reshape("embedding", (4, 4, 4)).alias("tensor"),
     )
     return (
         folded.withColumn("transposed", arrays.transpose("matrix"))
@@ -74,7 +76,7 @@ def center_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each whole image minus the mean image, and its squared distance from that mean."""
     vectors = _image_vectors(spark, data_dir)
     minus_mean = [-value for value in matrices.mean_vector(vectors, "vector", PIXELS)]
-    centered = matrices.add_to_rows(vectors, "vector", minus_mean, "centered")
+    centered = matrices.add_to_rows(spread(vectors, "image_id"), "vector", minus_mean, "centered")
     return centered.select("image_id", "centered", arrays.dot("centered", "centered").alias("squared_distance"))
 
 

@@ -20,7 +20,7 @@ SIDE, WHITE, DIGITS = 28, 255, 10
 PIXELS = SIDE * SIDE
 
 LAYER_SIZES = (PIXELS, 10, 40, DIGITS)
-TRAINING = Training(passes=5, batch_size=16, learning_rate=0.01, seed=SEED)
+TRAINING = Training(passes=5, batch_size=32, learning_rate=0.01, seed=SEED)
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,8 @@ def digit_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def digit_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve: loss and accuracy on the training images after each of five passes."""
     history = train_digit_network(_usable(spark, data_dir, "train")).history
-    return small_table(spark, history, "epoch int, n bigint, loss double, accuracy double").withColumnRenamed("n", "n_images")
+    curve = small_table(spark, history, "epoch int, n bigint, loss double, accuracy double")
+    return curve.withColumnRenamed("n", "n_images")
 
 
 def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:

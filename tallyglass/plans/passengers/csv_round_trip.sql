@@ -1,4 +1,5 @@
 -- What a CSV export must give back: the labelled table, with NaN and empty text as null.
 SELECT row_number() OVER (ORDER BY passenger_id) - 1 AS row_no, passenger_id, survived, pclass, sibsp, parch,
-       if(isnan(COLUMNS('^(age|fare)$')), NULL, COLUMNS('^(age|fare)$')), nullif(COLUMNS('^(full_name|sex|ticket|cabin|embarked)$'), '')
+       if(isnan(COLUMNS('^(age|fare)$')), NULL, COLUMNS('^(age|fare)$')),
+       nullif(COLUMNS('^(full_name|sex|ticket|cabin|embarked)$'), '')
 FROM passengers

@@ -10,6 +10,7 @@ from tallyglass.functions import strings
 from tallyglass.functions.scoring import cut_edges
 from tallyglass.operators.filling import column_means, fill_by_group, fill_constant
 from tallyglass.operators.missing import Completeness
+from tallyglass.session import side_by_side
 from tallyglass.sources.csv_files import read_csv
 from tallyglass.sources.tables import Table
 from tallyglass.workspace import materialize
@@ -69,8 +70,10 @@ def derive_features(passengers: DataFrame) -> DataFrame:
 
 
 def _reported_features(passengers: DataFrame) -> DataFrame:
-    features = derive_features(passengers)
-    log.info("Missing before filling: %s", Completeness.of(passengers).n_missing)
+    features, before = side_by_side(
+        passengers.sparkSession, lambda: derive_features(passengers), lambda: Completeness.of(passengers)
+    )
+    log.info("Missing before filling: %s", before.n_missing)
     log.info("Missing after filling: %s", Completeness.of(features).n_missing)
     return features
 

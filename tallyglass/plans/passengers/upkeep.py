@@ -1,6 +1,7 @@
 """Housekeeping on the passenger list: filling, narrowing, appending and exporting it."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from tallyglass.operators.filling import fill_constant, fill_mean, fill_mode
 from tallyglass.operators.missing import Completeness, drop_null_columns
 from tallyglass.plans.clinic.pulse import PULSE_RECORDS
 from tallyglass.plans.passengers.features import PASSENGERS, UNKNOWN_CABIN
-from tallyglass.session import small_table
+from tallyglass.session import side_by_side, small_table
 from tallyglass.sources.csv_files import ROW_LABEL, read_csv, write_csv
 from tallyglass.sources.versions import publish
 from tallyglass.workspace import new_folder
@@ -41,11 +42,11 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_folder(spark, "narrowed-passengers")
     passengers = PASSENGERS.read(spark, data_dir)
     counts = Completeness.of(passengers)
+    rules = {"any": "any", "all": "all", "threshold": math.ceil(4 * counts.n_rows / 5)}
+    tables = {name: drop_null_columns(passengers, rule, counts) for name, rule in rules.items()}
+    side_by_side(spark, *[partial(publish, df, f"{out_dir}/{name}") for name, df in tables.items() if df.columns])
     verdicts = []
-    for name, rule in {"any": "any", "all": "all", "threshold": math.ceil(4 * counts.n_rows / 5)}.items():
-        narrowed = drop_null_columns(passengers, rule, counts)
-        if narrowed.columns:
-            publish(narrowed, f"{out_dir}/{name}")
+    for name, narrowed in tables.items():
         places = {column: place for place, column in enumerate(narrowed.columns)}
         for column, n_present in counts.n_present.items():
             verdict = {"rule": name, "column_name": column, "is_kept": column in places, "kept_no": places.get(column)}
@@ -57,7 +58,9 @@ def concat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passengers followed by the clinic's records, matched by column name and numbered afresh."""
     passengers = PASSENGERS.read(spark, data_dir, "full_name", "age", "passenger_id", "sex", "fare")
     records = PULSE_RECORDS.read(spark, data_dir, "full_name", "age", "record_no", "weight")
-    people = combining.concat_rows({"passengers": (passengers, ["passenger_id"]), "pulse_records": (records, ["record_no"])})
+    people = combining.concat_rows(
+        {"passengers": (passengers, ["passenger_id"]), "pulse_records": (records, ["record_no"])}
+    )
     return people.select("row_no", "source", "source_row_no", *passengers.columns, "record_no", "weight")
 
 

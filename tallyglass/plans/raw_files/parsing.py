@@ -13,6 +13,7 @@ HEART_EXAM_SCHEMA = (
     "age bigint, sex string, cp string, trestbps bigint, chol bigint, fbs string, restecg bigint, thalach bigint, "
     "exang bigint, oldpeak double, slope bigint, ca bigint, thal bigint, state bigint"
 )
+CODE_SCHEMA = "c0 bigint, c1 bigint, c2 bigint"
 SHELL_SIZE_SCHEMA = "presz double, postsz double, inc double, year int, lf int"
 TALLY_SCHEMA = "white bigint, red bigint, blue bigint, green bigint, animal string"
 # The lines of a tally log that hold banners and notes.
@@ -40,7 +41,7 @@ def read_headerless_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_pattern_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three whole numbers per line, separated by any run of non-digits."""
-    return delimited.read_pattern_delimited(_lines(spark, data_dir, "coded"), "c0 bigint, c1 bigint, c2 bigint", "[^0-9]+")
+    return delimited.read_pattern_delimited(_lines(spark, data_dir, "coded"), CODE_SCHEMA, "[^0-9]+")
 
 
 def read_whitespace_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from tallyglass.sources.tables import Table
 
 TAKINGS = Table(
     "takings",
-    "sold_on date, sales_region string, product string, category string, amount bigint, quantity bigint, discount bigint",
+    "sold_on date, sales_region string, product string, category string, "
+    "amount bigint, quantity bigint, discount bigint",
 )
 REGION_COLUMNS = {"North": "north", "South": "south", "East": "east", "West": "west"}
 PRODUCT_COLUMNS = {"A": "a", "B": "b"}

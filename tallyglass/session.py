@@ -1,9 +1,11 @@
-"""Starting a Spark session, and turning a few fitted figures into a table."""
+"""Starting a Spark session, running jobs on it side by side, and turning fitted figures into a table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -14,7 +16,8 @@ def build_session(name: str = "tallyglass", local_cores: int | None = None, **co
 
     The library works with any session; this is a convenience for scripts and tests.
     """
-    builder = SparkSession.builder.appName(name)
+    # Noting the Python call site of every expression takes longer than planning it.
+    builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", False)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={"spark.sql.shuffle.partitions": local_cores, "spark.ui.enabled": False}
@@ -22,6 +25,13 @@ def build_session(name: str = "tallyglass", local_cores: int | None = None, **co
     return builder.config(map=config).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one's tasks fill the cores that another leaves idle."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [each.result() for each in running]
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few records as a table that needs no job to be read. A field that a record lacks is null."""
     declared = DataType.fromDDL(schema)

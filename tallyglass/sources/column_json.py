@@ -38,11 +38,15 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return contents.unionByName(listed, True).groupBy("file_id").agg(F.max("document").alias("document"))
 
 
-def _last_of_each_name(members: Column) -> Column:
-    def is_last(member: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(members["key"], place + 2, F.array_size(members)), member["key"])
+def _members(parsed: Column) -> Column:
+    """The entries of a parsed JSON object. Of those with one name, only the last counts."""
+    names, entries = F.map_keys(parsed), F.map_entries(parsed)
 
-    return F.filter(members, is_last)
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.array_size(names)), entry["key"])
+
+    has_repeats = F.array_size(F.array_distinct(names)) < F.array_size(names)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
 
 
 def read_column_json(source: DataFrame | str) -> DataFrame:
@@ -54,25 +58,18 @@ def read_column_json(source: DataFrame | str) -> DataFrame:
     """
     documents = _documents(SparkSession.active(), source) if isinstance(source, str) else source
     is_valid = F.coalesce(F.col("document").rlike(_NUMERIC_DOCUMENT), F.lit(False))
-    parsed = F.map_entries(F.from_json("document", "map<string, map<string, double>>"))
-    cells = (
+    parsed = F.when(F.col("is_valid"), F.from_json("document", "map<string, map<string, double>>"))
+    all_labels = F.array_distinct(F.flatten(F.transform("columns", lambda column: F.map_keys(column["value"]))))
+    lacking = F.expr("transform(array_except(labels, map_keys(cells)), key -> struct(key, double(NULL) AS value))")
+    return (
         documents.withColumn("is_valid", is_valid)
-        .select("file_id", "is_valid", F.when(F.col("is_valid"), parsed).alias("members"))
-        .withColumn("members", _last_of_each_name(F.col("members")))
-        .withColumn("names", F.col("members.key"))
-        .select("file_id", "is_valid", "names", F.posexplode_outer("members.value").alias("column_no", "labelled"))
-        .select("*", F.posexplode_outer("labelled").alias("place", "row_label", "number"))
+        .select("file_id", "is_valid", parsed.alias("columns"))
+        .withColumn("columns", _members(F.col("columns")))
+        .withColumn("labels", all_labels)
+        .select("file_id", "is_valid", "labels", F.inline_outer("columns").alias("column_name", "cells"))
+        .select("*", F.inline_outer(F.concat(_members(F.col("cells")), lacking)).alias("row_label", "cell_value"))
         .filter("row_label IS NOT NULL OR NOT is_valid")
-    )
-    rows = cells.groupBy("file_id", "is_valid", "names", "row_label").agg(
-        F.collect_list(F.struct("column_no", "place", "number")).alias("cells")
-    )
-    return rows.select("*", F.posexplode_outer("names").alias("wanted", "column_name")).selectExpr(
-        "file_id",
-        "column_name",
-        "row_label",
-        "array_max(filter(cells, cell -> cell.column_no = wanted)).number AS cell_value",
-        "is_valid",
+        .select("file_id", "column_name", "row_label", "cell_value", "is_valid")
     )
 
 

@@ -20,6 +20,7 @@ from tallyglass.operators.positions import with_position
 from tallyglass.sources.lines import Lines, as_lines
 
 DEFAULT_MISSING = ("", "NA")
+_CELL_KINDS = ("missing", "integer", "decimal", "text")
 # Any integer of up to 18 digits fits in 64 bits.
 _SAFE_INTEGER_PATTERN = r"\A[+-]?[0-9]{1,18}\z"
 
@@ -63,9 +64,8 @@ def read_headed_csv(
     """
     columns, overrides = DataType.fromDDL(schema), missing_by_column or {}
     lines = _with_fields(as_lines(source).filter("line_no != 0"), csv_fields("line_text", separator))
-    texts = [
-        replace_sentinels(text, overrides.get(name, missing)) for text, name in zip(_by_position(columns), columns.names)
-    ]
+    markers = [overrides.get(name, missing) for name in columns.names]
+    texts = list(map(replace_sentinels, _by_position(columns), markers))
     rows = _typed(lines, columns, texts, F.array_size("_fields") == len(columns))
     return rows.withColumn("bad_line", F.expr("if(is_valid, NULL, line_text)")).drop("line_text", "_fields")
 
@@ -127,9 +127,9 @@ def read_embedded_table(
     columns, between = DataType.fromDDL(schema), re.escape(separator)
     lines = as_lines(source).filter(~F.col("line_no").isin(list(skip_lines)) & (F.col("line_text") != ""))
     names = F.split(F.min_by("line_text", "line_no"), between)
+    places = [(F.array_position(names, name) - 1).cast("int") for name in columns.names]
     headers = lines.groupBy("file_id").agg(
-        F.array_size(names).alias("_width"),
-        *[(F.array_position(names, name) - 1).cast("int").alias(f"_at_{place}") for place, name in enumerate(columns.names)],
+        F.array_size(names).alias("_width"), *[found.alias(f"_at_{place}") for place, found in enumerate(places)]
     )
     body = with_position(lines, ["line_no"], "row_no", by=["file_id"], start=-1).filter("row_no >= 0")
     if rows_per_file is not None:
@@ -159,7 +159,7 @@ def infer_csv_types(source: Lines, missing: Sequence[str] = DEFAULT_MISSING, sep
     )
     counts = cells.filter("line_no != 0").groupBy("file_id", "width", "place", kind.alias("kind")).count()
     names = cells.filter("line_no = 0").select("file_id", "width", "place", cell.alias("column_name"))
-    kinds = [F.expr(f"sum(if(kind = '{each}', count, 0)) AS n_{each}") for each in ("missing", "integer", "decimal", "text")]
+    kinds = [F.expr(f"sum(if(kind = '{each}', count, 0)) AS n_{each}") for each in _CELL_KINDS]
     return (
         names.join(counts, ["file_id", "width", "place"], "left")
         .groupBy("column_name")

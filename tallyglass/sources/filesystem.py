@@ -32,7 +32,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder is replaced or added to. No content is read."""
     files, located = _open(spark, path)
     content, status = files.getContentSummary(located), files.getFileStatus(located)
-    return f"{status.getPath().toString()} {content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
+    return f"{address(spark, path)} {content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 from tallyglass.session import small_table
 from tallyglass.sources import filesystem
 from tallyglass.sources.versions import complete_versions, new_version
-from tallyglass.workspace import checkpoint
+from tallyglass.workspace import store_and_measure
 
 DEFAULT_BUCKETS = 8
 
@@ -37,14 +37,16 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows into the table. Readers see all of the change or, after a failure, none."""
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
-        changes = checkpoint(self.resolve(rows).to(DataType.fromDDL(self.schema)))
-        touched = {number for (number,) in changes.select(bucket).distinct().collect()}
-        if not touched:
+        bucket = F.pmod(F.hash(*self.key), F.lit(self.buckets))
+        resolved = self.resolve(rows).to(DataType.fromDDL(self.schema))
+        changes, figures = store_and_measure(resolved, touched=F.collect_set(bucket))
+        if not figures["touched"]:
             return
-        merged = self.resolve(changes.unionByName(self._read_buckets(touched))).withColumn(self._bucket_name, bucket)
+        # Either side has one row per key by now. Spark partitions by the same hash as the buckets,
+        # so this one shuffle serves the merge and gives each bucket to a single writer.
+        both = changes.unionByName(self._read_buckets(set(figures["touched"]))).repartition(self.buckets, *self.key)
         with new_version(self.spark, self.folder) as path:
-            merged.hint("rebalance", self._bucket_name).write.partitionBy(self._bucket_name).parquet(path)
+            self.resolve(both).withColumn(self._bucket_name, bucket).write.partitionBy(self._bucket_name).parquet(path)
 
     @property
     def _bucket_name(self) -> str:

@@ -8,8 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyglass.operators.missing import nan_as_null
 from tallyglass.sources.tables import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives off the heap, and a batch uploads only its changes. Settings made on the session win.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_arrivals(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -26,16 +32,16 @@ def start(
     """Hand each batch's new and changed rows to ``store_batch``, keeping the progress under ``folder``.
 
     The query works off what has arrived and ends, or keeps looking at an interval such as ``"1 minute"``.
-    State is kept in RocksDB, off the heap, unless the session names another store.
     """
     config = stream.sparkSession.conf
     writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    is_store_chosen = config.get(_STATE_STORE, None) is not None
-    if not is_store_chosen:
-        config.set(_STATE_STORE, _ROCKSDB)
+    unset = [key for key in _STATE_DEFAULTS if config.get(key, None) is None]
     try:
+        for key in unset:
+            config.set(key, _STATE_DEFAULTS[key])
         return writer.option("checkpointLocation", f"{folder}/progress").start()
     finally:
-        if not is_store_chosen:
-            config.unset(_STATE_STORE)
+        # The query has taken its own copy of the settings.
+        for key in unset:
+            config.unset(key)

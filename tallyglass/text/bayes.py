@@ -17,7 +17,7 @@ from tallyglass.models.stored import StoredParameters
 from tallyglass.operators.joins import LookupTable
 from tallyglass.operators.positions import top_rows
 from tallyglass.sources.versions import current, new_version
-from tallyglass.workspace import checkpoint
+from tallyglass.workspace import store_and_measure
 
 POSITIVE, NEGATIVE = "pos", "neg"
 # Half a document is added to every count, so that no probability is 0 or 1.
@@ -64,16 +64,17 @@ class SentimentModel:
     def fit(cls, documents: DataFrame, label: str = "category") -> "SentimentModel":
         """Count in one pass over the documents labelled ``pos`` or ``neg``."""
         category = F.col(label)
-        # The empty term is in every document, so its counts are the sizes of the classes.
+        # The empty term is in every document, so the greatest counts are the sizes of the classes.
         contained = F.explode(F.array_append(tokens.distinct_terms("body"), "")).alias("term")
-        counts = checkpoint(
+        counts = (
             documents.filter(category.isin(POSITIVE, NEGATIVE))
             .select((category == POSITIVE).alias("is_positive"), contained)
             .groupBy("term")
             .agg(F.expr("count_if(is_positive) AS pos_docs"), F.expr("count_if(NOT is_positive) AS neg_docs"))
         )
-        sizes = counts.filter("term = ''").select("pos_docs", "neg_docs").collect()
-        return cls(counts.filter("term != ''"), ClassTotals(*(sizes[0] if sizes else (0, 0))))
+        sizes = {name: F.expr(f"ifnull(max({name}), 0)") for name in ("pos_docs", "neg_docs")}
+        counts, totals = store_and_measure(counts, **sizes)
+        return cls(counts.filter("term != ''"), ClassTotals(**totals))
 
     def save(self, folder: str) -> None:
         """Store the model as the folder's current version."""
@@ -90,11 +91,8 @@ class SentimentModel:
 
     @cached_property
     def _lookup(self) -> LookupTable:
-        return LookupTable(self.terms, is_stored=True)
-
-    @cached_property
-    def _empty_text_log_odds(self) -> float:
-        return self.totals.prior_log_odds + (self.terms.agg(F.sum(self.totals.evidence(False))).first()[0] or 0.0)
+        all_absent = F.coalesce(F.sum(self.totals.evidence(False)), F.lit(0.0))
+        return LookupTable(self.terms, is_stored=True, all_absent=all_absent)
 
     def classify(self, documents: DataFrame) -> DataFrame:
         """Judge whole documents by the vocabulary words that they contain and those that they lack.
@@ -103,15 +101,15 @@ class SentimentModel:
         """
         gain = self.totals.evidence(True) - self.totals.evidence(False)
         texts = documents.withColumn("body", tokens.distinct_terms("body"))
-        return self._judge(texts, "body", gain, self._empty_text_log_odds)
+        return self._judge(texts, "body", gain, self.totals.prior_log_odds + self._lookup.figures["all_absent"])
 
     def classify_sentences(self, documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
         """Judge each lower-cased piece between full stops, by its space-separated words.
 
         A sentence is too short for absent words to mean much, so only the present ones count.
         """
-        pieces = documents.select("doc_id", F.posexplode(F.split(F.lower("body"), r"\.")).alias("sentence_no", "sentence"))
-        sentences = pieces.filter("sentence != ''")
+        pieces = F.posexplode(F.split(F.lower("body"), r"\.")).alias("sentence_no", "sentence")
+        sentences = documents.select("doc_id", pieces).filter("sentence != ''")
         words = F.filter(F.array_distinct(F.split("sentence", " ")), lambda word: ~word.isin(sorted(stop_words)))
         texts = sentences.select("doc_id", "sentence_no", words.alias("words"))
         verdicts = self._judge(texts, "words", self.totals.evidence(True), self.totals.prior_log_odds)

@@ -13,7 +13,8 @@ from tallyglass.functions.arrays import indices_where
 from tallyglass.functions.columns import all_of, any_of
 from tallyglass.functions.strings import map_values
 from tallyglass.operators.joins import lookup
-from tallyglass.operators.positions import top_rows, with_position
+from tallyglass.operators.ordered import OrderedGroups
+from tallyglass.operators.positions import top_rows
 from tallyglass.operators.selection import rows_per_condition
 from tallyglass.workspace import materialize
 
@@ -62,12 +63,14 @@ def concordance(documents: DataFrame, phrases: Sequence[str], line_width: int =
 
     ``hit_no`` counts a phrase's hits through the corpus from 1, and ``is_shown`` marks the first page.
     """
-    rarest_words = [max(phrase.lower().split(), key=len) for phrase in phrases]
-    tokenised = _mentioning(documents, rarest_words).select("doc_id", tokens.tokenize("body").alias("tokens"))
-    hits = materialize(tokenised.select("doc_id", F.inline(F.concat(*[_hits(each, line_width) for each in phrases]))))
-    numbered = with_position(hits, ["doc_id", "token_no"], "hit_no", by=["phrase"], start=1)
-    return numbered.selectExpr(
-        "phrase", "doc_id", "token_no", "hit_no", "left_text", "hit_text", "right_text", f"hit_no <= {shown} AS is_shown"
+    longest_words = [max(phrase.lower().split(), key=len) for phrase in phrases]
+    tokenised = _mentioning(documents, longest_words).select("doc_id", tokens.tokenize("body").alias("tokens"))
+    hits = tokenised.select("doc_id", F.inline(F.concat(*[_hits(each, line_width) for each in phrases])))
+    return (
+        OrderedGroups(hits, ["doc_id", "token_no"], by=["phrase"], store=materialize)
+        .with_position("hit_no", start=1)
+        .select("phrase", "doc_id", "token_no", "hit_no", "left_text", "hit_text", "right_text")
+        .withColumn("is_shown", F.col("hit_no") <= shown)
     )
 
 
@@ -97,7 +100,8 @@ def common_contexts(documents: DataFrame, searches: Mapping[str, int]) -> DataFr
     """
     wanted = {search: sorted(set(search.lower().split())) for search in searches}
     all_words = sorted({word for words in wanted.values() for word in words})
-    uses = _occurrences(documents, tokens.lower_case(tokens.tokenize("body")), all_words).groupBy("word", *CONTEXT).count()
+    terms = tokens.lower_case(tokens.tokenize("body"))
+    uses = _occurrences(documents, terms, all_words).groupBy("word", *CONTEXT).count()
     shared = (
         rows_per_condition(uses, {search: F.col("word").isin(words) for search, words in wanted.items()}, "words")
         .groupBy("words", *CONTEXT)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyglass.functions import tokens
 from tallyglass.functions.columns import ColumnLike, any_of, as_column, let
 from tallyglass.functions.strings import map_values
-from tallyglass.operators.joins import LookupTable, collect_levels, with_summary
-from tallyglass.operators.positions import top_rows, with_position
+from tallyglass.operators.joins import LookupTable, collect_levels
+from tallyglass.operators.ordered import OrderedGroups
+from tallyglass.operators.positions import top_rows
 from tallyglass.operators.selection import rows_per_condition
 from tallyglass.workspace import checkpoint
 
@@ -46,22 +47,25 @@ def word_report(documents: DataFrame, stop_words: Collection[str], top: int = 10
 
 def search_vocabulary(documents: DataFrame, searches: Mapping[str, TokenTest]) -> DataFrame:
     """The distinct tokens that pass each named test, in sorted order, with ``n`` and ``n_docs``."""
-    found = F.sort_array(F.filter(tokens.tokenize("body"), lambda token: any_of(test(token) for test in searches.values())))
+
+    def is_sought(token: Column) -> Column:
+        return any_of(test(token) for test in searches.values())
 
     def with_first_marks(ordered: Column) -> Column:
         # Marking a token's first occurrence within its document saves a distinct count, and its shuffle.
-        return F.transform(
-            ordered,
-            lambda token, at: F.struct(token.alias("token"), (~token.eqNullSafe(F.get(ordered, at - 1))).alias("is_first")),
-        )
+        def marked(token: Column, at: Column) -> Column:
+            return F.struct(token.alias("token"), (~token.eqNullSafe(F.get(ordered, at - 1))).alias("is_first"))
+
+        return F.transform(ordered, marked)
 
+    found = F.sort_array(F.filter(tokens.tokenize("body"), is_sought))
     counts = (
         documents.select(F.inline(let(found, with_first_marks)))
         .groupBy("token")
         .agg(F.expr("count(*) AS n"), F.expr("count_if(is_first) AS n_docs"))
     )
     passed = rows_per_condition(counts, {name: test(F.col("token")) for name, test in searches.items()}, "search_name")
-    return with_position(checkpoint(passed), ["token"], "place", by=["search_name"], start=1)
+    return OrderedGroups(passed, ["token"], by=["search_name"], store=checkpoint).with_position("place", start=1)
 
 
 def ngram_frequency(documents: DataFrame, terms: ColumnLike, top: Mapping[int, int]) -> DataFrame:
@@ -109,14 +113,15 @@ def collocations(
         .groupBy("first_word", "second_word")
         .agg(F.expr("count(*) AS n"))
     )
-    word_counts = LookupTable(pairs.groupBy(F.col("first_word").alias("word")).agg(F.expr("double(sum(n)) AS uses")))
+    uses = pairs.groupBy(F.col("first_word").alias("word")).agg(F.expr("double(sum(n)) AS uses"))
+    word_counts = LookupTable(uses, size=F.expr("ifnull(sum(uses), 0)"))
     candidates = pairs.dropna().filter(F.col("n") >= min_count)
     for side in ("first", "second"):
         counted = word_counts.attach_to(candidates.withColumn("word", F.col(f"{side}_word")), ["word"], "inner")
         candidates = counted.drop("word").withColumnRenamed("uses", f"{side}_uses")
-    score = _log_likelihood_ratio(F.col("n"), F.col("first_uses"), F.col("second_uses"), F.col("size"))
-    sized = with_summary(candidates, word_counts.table.agg(F.sum("uses").alias("size")))
-    scored = sized.select("first_word", "second_word", "n", score.alias("score"))
+    size = F.lit(word_counts.figures["size"])
+    score = _log_likelihood_ratio(F.col("n"), F.col("first_uses"), F.col("second_uses"), size)
+    scored = candidates.select("first_word", "second_word", "n", score.alias("score"))
     leaders = top_rows(scored, [-F.round("score", 6), "first_word", "second_word"], top)
     return leaders.select("place", *scored.columns)
 
@@ -124,8 +129,9 @@ def collocations(
 def numbered_vocabulary(documents: DataFrame) -> DataFrame:
     """Every lower-cased ``term`` with its count ``n`` and its ``term_no``, from 0 for the most frequent."""
     spellings = term_frequency(documents, tokens.tokenize("body"))
-    counts = checkpoint(spellings.groupBy(F.lower("term").alias("term")).agg(F.sum("n").alias("n")))
-    return with_position(counts, [-F.col("n"), "term"], "term_no").select("term", "term_no", "n")
+    counts = spellings.groupBy(F.lower("term").alias("term")).agg(F.sum("n").alias("n"))
+    ordered = OrderedGroups(counts, [-F.col("n"), "term"], store=checkpoint)
+    return ordered.with_position("term_no").select("term", "term_no", "n")
 
 
 def presence_features(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -135,7 +141,10 @@ def presence_features(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     kept = [name for name in documents.columns if name != "body"]
     terms = documents.select(*kept, F.explode_outer(tokens.distinct_terms("body")).alias("term"))
-    numbered = LookupTable(vocabulary.select("term", "term_no"), is_stored=True).attach_to(terms, ["term"])
-    features = numbered.groupBy(*kept).agg(F.sort_array(F.collect_list("term_no")).alias("term_numbers"))
-    counted = features.withColumn("n_terms", F.array_size("term_numbers"))
-    return with_summary(counted, vocabulary.selectExpr("count(*) AS vocabulary_size"))
+    numbers = LookupTable(vocabulary.select("term", "term_no"), is_stored=True, size=F.expr("count(*)"))
+    return (
+        numbers.attach_to(terms, ["term"])
+        .groupBy(*kept)
+        .agg(F.sort_array(F.collect_list("term_no")).alias("term_numbers"))
+        .selectExpr("*", "array_size(term_numbers) AS n_terms", f"{numbers.figures['size']}L AS vocabulary_size")
+    )

@@ -6,11 +6,15 @@ so losing an executor never loses an intermediate result.
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may fall back on a temporary one."""
@@ -42,3 +46,10 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = new_folder(df.sparkSession, "rows")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def store_and_measure(df: DataFrame, store: Store = checkpoint, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Cut the lineage of ``df``, and take aggregates over all its rows in the same pass."""
+    observation = Observation()
+    stored = store(df.observe(observation, *[figure.alias(name) for name, figure in figures.items()]))
+    return stored, observation.get

@@ -118,7 +118,7 @@ def _passengers(rng: random.Random) -> list[dict]:
             "pclass": (pclass := rng.choice([1, 2, 3, 3, 3, 4, 5, None])),
             "full_name": rng.choice(names),
             "sex": rng.choice(["male", "male", "female", "female", "Male", "M", "", None]),
-            "age": {4: None, 5: 33.0}.get(pclass, _gappy(rng, rng.choice([12.0, 18.0, 60.0, 140.0, rng.random() * 70]))),
+            "age": {4: None, 5: 33.0}.get(pclass, _gappy(rng, rng.choice([12, 18, 60, 140, rng.random() * 70]))),
             "sibsp": rng.choice([0, 0, 1, None]),
             "parch": rng.choice([0, 0, 2, None]),
             "ticket": rng.choice(["NA", "A 1", "", None, " 7 "]),
@@ -137,7 +137,7 @@ def _takings(rng: random.Random) -> list[dict]:
             "sales_region": rng.choice(["North", "North", "South", "East", "north", "East ", None]),
             "product": rng.choice(["A", "B", "C", "a", None]),
             "category": rng.choice(["Garden", "Kitchen", None]),
-            **{measure: rng.choice([None, 0, -3, rng.randint(1, 99)]) for measure in ("amount", "quantity", "discount")},
+            **{name: rng.choice([None, 0, -3, rng.randint(1, 99)]) for name in ("amount", "quantity", "discount")},
         }
         for _ in range(90)
     ]
@@ -168,8 +168,8 @@ def _digit_images(rng: random.Random) -> list[dict]:
     broken += [[*image()[2:], [1] * 27, [1] * 29], [*image(), [0] * 28], [None]]
     images = [*broken, [[0] * 28] * 28, [[7] * 28] * 28, *[image() for _ in range(6)] * 3]
     return [
-        {"image_id": image_id, "pixels": pixels}
-        | {"digit": rng.choice([None, -1, 10, *range(10)]), "split_name": rng.choice(["train", "train", "test", "Test"])}
+        {"image_id": image_id, "pixels": pixels, "digit": rng.choice([None, -1, 10, *range(10)])}
+        | {"split_name": rng.choice(["train", "train", "test", "Test"])}
         for image_id, pixels in zip(_ids(len(images)), images)
     ]
 
@@ -216,7 +216,7 @@ def _raw_lines(rng: random.Random) -> list[dict]:
         ("log", ["a", "b", "white,red,blue,green,animal", *[rng.choice(tally) for _ in range(40)]]),
         ("log", ["a", "b", "", "note", "animal,red,size", "hen,1,2", "hen,2,3", "owl,x,", ",,"]),
         ("log", ["a", "b", "white"]),
-        *[("frame", [document]) for document in ['{"a":{"0":1,"1":null},"b":{"2":-2.5e1}}', "{}", "[1]", '{"a":{"0"', ""]],
+        *[("frame", [text]) for text in ['{"a":{"0":1,"1":null},"b":{"2":-2.5e1}}', "{}", "[1]", '{"a":{"0"', ""]],
     ]
     return [
         {"file_id": file_id, "line_no": line_no, "layout": layout, "line_text": text}

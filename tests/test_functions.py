@@ -145,4 +145,5 @@ def test_an_open_quote_gives_no_fields_and_a_long_field_is_no_problem(spark):
 def test_numbers_are_parsed_strictly(spark):
     texts = ["+7", "007", "7.0", " 7", "1e2", "1d", "NaN", "2147483648", ""]
     assert evaluate(spark, fields.parse_field("x", IntegerType()), texts) == [7, 7, *[None] * 7]
-    assert evaluate(spark, fields.parse_field("x", DoubleType()), texts) == [7, 7, 7, None, 100, None, None, 2**31, None]
+    decimals = evaluate(spark, fields.parse_field("x", DoubleType()), texts)
+    assert decimals == [7, 7, 7, None, 100, None, None, 2**31, None]

@@ -46,7 +46,8 @@ def test_the_digit_classifier_on_held_out_images(spark, tmp_path):
     rows = digit_classifier(spark, sample_tables("sf0.1"), str(tmp_path)).collect()
     assert {row.accuracy for row in rows} == {np.mean([row.predicted == row.digit for row in rows])}
     assert rows[0].accuracy >= 0.85
-    assert all(sum(row.probabilities) == pytest.approx(1) and row.predicted == np.argmax(row.probabilities) for row in rows)
+    assert all(sum(row.probabilities) == pytest.approx(1) for row in rows)
+    assert all(row.predicted == np.argmax(row.probabilities) for row in rows)
     history = network.Network.load(spark, f"{tmp_path}/model").history
     assert history[-1]["loss"] < 1 and history[-1]["accuracy"] >= 0.7
 

@@ -49,7 +49,8 @@ def test_features_come_from_training_rows_only(spark, odd_tables, candidates, tm
     expected = _features(candidates, candidates[candidates.dh1.notna()])
     assert_rows(found, zip(candidates.index.tolist(), candidates.dh1.notna().tolist(), expected.tolist()))
     stored = Preprocessor.load(spark, f"{tmp_path}/preprocessor")
-    assert_rows(ADMISSIONS.read(spark, odd_tables).select("stt", stored.features()), found.drop("is_training").collect())
+    again = ADMISSIONS.read(spark, odd_tables).select("stt", stored.features())
+    assert_rows(again, found.drop("is_training").collect())
 
 
 def test_constant_empty_and_unseen_features(spark):
@@ -104,10 +105,18 @@ def test_ols_coefficients_match_the_textbook_formulas(spark, odd_tables):
 
 
 def test_degenerate_regressions_report_only_what_is_defined(spark):
-    rows = spark.range(20).selectExpr("id / 10 AS a", "0.3D * a + 0.7D AS exact", "0.1D AS flat", "if(id < 2, id, NULL) AS few")
-    models = ols.fit_formulas(rows, {"perfect": "exact ~ a", "constant": "a ~ flat", "short": "few ~ a", "still": "flat ~ a"})
+    rows = spark.range(20).selectExpr(
+        "id / 10 AS a", "0.3D * a + 0.7D AS exact", "0.1D AS flat", "if(id < 2, id, NULL) AS few"
+    )
+    formulas = {"perfect": "exact ~ a", "constant": "a ~ flat", "short": "few ~ a", "still": "flat ~ a"}
+    models = ols.fit_formulas(rows, formulas)
     assert ols.coefficient_table(spark, models).filter("estimate IS NOT NULL").isEmpty()
-    expected = [("perfect", 20, 0.0, 1.0), ("constant", 20, None, None), ("short", 2, None, None), ("still", 20, 0.0, None)]
+    expected = [
+        ("perfect", 20, 0.0, 1.0),
+        ("constant", 20, None, None),
+        ("short", 2, None, None),
+        ("still", 20, 0.0, None),
+    ]
     assert_rows(ols.fit_table(spark, models).filter("f_value IS NULL").select("model", "n", "rss", "r2"), expected)
     with pytest.raises(ValueError):
         ols.fit_formulas(rows, {"typo": "exact ~ b"})
@@ -119,7 +128,8 @@ def test_tail_areas_match_their_closed_forms(t):
     assert significance.t_two_sided(-t, 2) == pytest.approx(1 - t / math.sqrt(2 + t * t), rel=1e-10)
     assert significance.t_two_sided(t, 1e12) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-5)
     for df in (1, 22, 19_997, 5e6):
-        assert significance.f_upper_tail(t, 2, df) == pytest.approx(math.exp(-df / 2 * math.log1p(2 * t / df)), rel=1e-8)
+        exact = math.exp(-df / 2 * math.log1p(2 * t / df))
+        assert significance.f_upper_tail(t, 2, df) == pytest.approx(exact, rel=1e-8)
 
 
 def test_critical_values_match_the_printed_table():
@@ -129,10 +139,11 @@ def test_critical_values_match_the_printed_table():
 
 def test_admission_coefficients_are_the_penalised_optimum(spark, odd_tables, candidates):
     rows = candidates.assign(t1=candidates.t1.fillna(candidates.t1.mean())).dropna(subset=["l1", "h1"])
-    x, y = rows.assign(one=1)[["one", "t1", "l1", "h1"]].to_numpy(), ((rows.dh1 + rows.dh2 + rows.dh3) / 3 >= 5).to_numpy()
+    terms = ["intercept", "t1", "l1", "h1"]
+    x, y = rows.assign(intercept=1)[terms].to_numpy(), ((rows.dh1 + rows.dh2 + rows.dh3) / 3 >= 5).to_numpy()
     point = _logistic_optimum(x, y)
     objective = (np.logaddexp(0, x @ point) - y * (x @ point)).sum() + point[1:] @ point[1:] / 2
-    expected = [(term, value, objective, len(y), int(y.sum())) for term, value in zip(["intercept", "t1", "l1", "h1"], point)]
+    expected = [(term, value, objective, len(y), int(y.sum())) for term, value in zip(terms, point)]
     assert_rows(admission_model.admission_model_coefficients(spark, odd_tables), expected)
 
 
@@ -147,7 +158,8 @@ def test_the_logistic_fit_agrees_with_mllib_on_separable_classes(spark):
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_is_always_predicted(spark, label):
     rows = spark.range(5).selectExpr("id", f"{label} AS label")
-    assert_rows(LogisticModel.fit(rows, ["id"], "label").transform(rows).drop("id").distinct(), [(label, 1.0 * label, label)])
+    scored = LogisticModel.fit(rows, ["id"], "label").transform(rows)
+    assert_rows(scored.drop("id").distinct(), [(label, float(label), label)])
 
 
 def test_a_later_run_evaluates_what_training_stored(spark, odd_tables, tmp_path):

@@ -19,7 +19,8 @@ def test_a_job_stores_its_result_and_by_products(spark, odd_tables, tmp_path):
     assert cli.main(["admissions_scorecard", "--data", odd_tables, "--out", str(tmp_path)]) == 0
     stored = read_published(spark, f"{tmp_path}/admissions_scorecard")
     assert (stored.count(), len(stored.columns)) == (150, 66)
-    assert_rows(read_csv(spark, f"{tmp_path}/scorecard_csv").select("stt", "tbm1"), stored.select("stt", "tbm1").collect())
+    exported = read_csv(spark, f"{tmp_path}/scorecard_csv")
+    assert_rows(exported.select("stt", "tbm1"), stored.select("stt", "tbm1").collect())
 
 
 def test_a_job_shows_its_result_and_reports_its_gaps(spark, odd_tables, capsys, caplog):

@@ -24,7 +24,9 @@ def test_a_shuffle_is_a_permutation_unrelated_to_the_key(spark):
     assert abs(np.corrcoef(order[1:], order[:-1])[0, 1]) < 4 / math.sqrt(size)
 
 
-@pytest.mark.parametrize("size, share, held_out", [(0, 0.2, 0), (1, 0.2, 1), (10, 0.3, 3), (100, 0.07, 7), (50, 1.0, 50)])
+@pytest.mark.parametrize(
+    "size, share, held_out", [(0, 0.2, 0), (1, 0.2, 1), (10, 0.3, 3), (100, 0.07, 7), (50, 1.0, 50)]
+)
 def test_a_split_has_its_exact_size(spark, size, share, held_out):
     assert sampling.train_test_split(spark.range(size), ["id"], share, 1).filter("is_test").count() == held_out
 
@@ -35,7 +37,8 @@ def test_a_split_is_the_start_of_the_shuffle_even_if_it_takes_several_scans(spar
     monkeypatch.setattr(sampling, "_SORTED_AT_ONCE", 1)
     split = sampling.train_test_split(rows.repartition(5), ["a", "b"], 0.2, 5)
     assert_rows(split.filter("is_test").select("b"), first)
-    assert set(sampling.train_test_split(rows, ["a", "b"], 0.2, 6).filter("is_test").select("b").collect()) != set(first)
+    other_seed = sampling.train_test_split(rows, ["a", "b"], 0.2, 6)
+    assert set(other_seed.filter("is_test").select("b").collect()) != set(first)
 
 
 def test_generated_columns(spark):
@@ -59,7 +62,8 @@ def test_a_resample_repeats_rows_as_often_as_chance_would(spark):
 
 
 def test_images_are_drawn_from_the_training_split_only(spark, odd_tables):
-    digits = {row["image_id"]: row["digit"] for row in records(odd_tables, "digit_images") if row["split_name"] == "train"}
+    images = records(odd_tables, "digit_images")
+    digits = {row["image_id"]: row["digit"] for row in images if row["split_name"] == "train"}
     drawn = sample_with_replacement(spark, odd_tables).collect()
     assert Counter(row.sample_name for row in drawn) == {"preview": 9, "resample": len(digits)}
     assert all((row.digit, row.population) == (digits[row.image_id], len(digits)) for row in drawn)

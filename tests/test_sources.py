@@ -36,11 +36,12 @@ def test_missing_markers_can_differ_by_column(spark, tmp_path):
     rows = delimited.read_headed_csv(folder, "region string, n int", missing_by_column={"region": ["?"]})
     expected = [(1, "NA", None, True, None), (3, None, 2, True, None), (4, None, None, False, "EU,x")]
     assert_rows(rows.drop("file_id"), expected)
-    assert_rows(delimited.infer_csv_types(folder).select("column_name", "n_integer", "n_text"), [("region", 0, 2), ("n", 1, 1)])
+    kinds = delimited.infer_csv_types(folder).select("column_name", "n_integer", "n_text")
+    assert_rows(kinds, [("region", 0, 2), ("n", 1, 1)])
 
 
 def test_headerless_columns_are_named_by_position_unless_named(spark, tmp_path):
-    rows = delimited.read_headerless_csv(folder_with(tmp_path, {"a.csv": '﻿1,"a,b"\n\n,,\n'})).drop("file_id")
+    rows = delimited.read_headerless_csv(folder_with(tmp_path, {"a.csv": '\ufeff1,"a,b"\n\n,,\n'})).drop("file_id")
     assert rows.columns == ["line_no", "row_no", "c0", "c1", "c2", "is_valid"]
     assert_rows(rows, [(0, 0, "1", "a,b", None, True), (2, 1, None, None, None, True)])
 
@@ -81,7 +82,8 @@ DOCUMENTS = [
 
 def test_column_json_matches_a_strict_parser(spark, tmp_path):
     folder = folder_with(tmp_path, {f"file {number}.json": text for number, text in enumerate(DOCUMENTS)})
-    found = [(int(row[0].removesuffix(".json").split("%20")[-1]), *row[1:]) for row in column_json.read_column_json(folder).collect()]
+    cells = column_json.read_column_json(folder).collect()
+    found = [(int(cell.file_id.removesuffix(".json").split("%20")[-1]), *cell[1:]) for cell in cells]
     assert_rows(found, [cell for number, text in enumerate(DOCUMENTS) for cell in _cells(number, text)])
 
 
@@ -93,19 +95,22 @@ def test_ingested_column_json(spark):
 
 def test_each_shard_is_written_as_one_json_file(spark, odd_tables, tmp_path):
     results = sorted(records(odd_tables, "exam_results"), key=lambda row: row["result_no"])
-    shards = sorted(column_json.write_column_json(EXAM_RESULTS.read(spark, odd_tables), str(tmp_path), "result_no", 50).collect())
+    exported = column_json.write_column_json(EXAM_RESULTS.read(spark, odd_tables), str(tmp_path), "result_no", 50)
+    shards = sorted(exported.collect())
     for number, shard in enumerate(shards):
         rows = results[50 * number : 50 * number + 50]
         assert shard[:4] == (number, len(rows), rows[0]["result_no"], rows[-1]["result_no"])
         members = [name for name in rows[0] if name != "result_no"]
-        assert json.loads(shard.document) == {name: {str(row["result_no"]): row[name] for row in rows} for name in members}
-    written = [path.read_text(encoding="utf-8").strip() for path in tmp_path.glob("*/*.json")]
-    assert len(shards) == 3 and sorted(map(json.loads, written), key=str) == sorted((json.loads(s.document) for s in shards), key=str)
+        expected = {name: {str(row["result_no"]): row[name] for row in rows} for name in members}
+        assert json.loads(shard.document) == expected
+    written = [json.loads(path.read_bytes()) for path in tmp_path.glob("*/*.json")]
+    assert len(shards) == len(written) == 3 and all(json.loads(shard.document) in written for shard in shards)
 
 
 @pytest.mark.parametrize("first_text", ["plain", "a\r\nb", "a\rb", "a\nb"])
 def test_csv_keeps_every_character_and_digit(spark, tmp_path, first_text):
-    texts = [first_text, 'q"\\",', "\r", "\n\n", "x\r\n", " ", "NA", "null", "#", "﻿x", "a\0b", '""', "\\", "é🙂" * 9_000]
+    texts = [first_text, 'q"\\",', "\r", "\n\n", "x\r\n", " ", "NA", "null", "#"]
+    texts += ["\ufeffx", "a\0b", '""', "\\", "é🙂" * 9_000]
     rows = [(text, math.pi * 10.0 ** (30 * place - 200)) for place, text in enumerate(texts)] + [(None, None)]
     csv_files.write_csv(table(spark, "text string, x double", rows).coalesce(1), str(tmp_path))
     assert list(map(tuple, csv_files.read_csv(spark, str(tmp_path), "text string, x double").collect())) == rows
@@ -125,7 +130,8 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
 
 
 def test_a_corpus_folder_in_whole_and_by_category(spark, tmp_path):
-    files = {"pos/17.txt": "﻿Good 🙂\r\n\n ", "pos/-2.txt": "x", "neg/cv_3.txt": "x", "neg/notes.md": "?", "a [b]/1.txt": "y"}
+    files = {"pos/17.txt": "\ufeffGood 🙂\r\n\n ", "pos/-2.txt": "x", "neg/cv_3.txt": "x"}
+    files |= {"neg/notes.md": "?", "a [b]/1.txt": "y"}
     folder = folder_with(tmp_path, files)
     assert corpus_categories(spark, folder) == ["a [b]", "neg", "pos"]
     positive = [(17, "pos/17.txt", "pos", files["pos/17.txt"], 11), (-2, "pos/-2.txt", "pos", "x", 1)]

@@ -37,7 +37,9 @@ def test_a_misspelt_column_is_an_error(gaps):
         selection.rename_columns(gaps, {"z": "y"})
 
 
-@pytest.mark.parametrize("rule, options", [("any", {}), ("all", {"how": "all"}), (3, {"thresh": 3}), (4, {"thresh": 4})])
+@pytest.mark.parametrize(
+    "rule, options", [("any", {}), ("all", {"how": "all"}), (3, {"thresh": 3}), (4, {"thresh": 4})]
+)
 def test_dropping_matches_pandas(gaps, rule, options):
     frame = pd.DataFrame(GAPS, columns=gaps.columns)
     assert sorted(row.c for row in missing.drop_null_rows(gaps, rule).collect()) == list(frame.dropna(**options).c)
@@ -55,7 +57,8 @@ def test_a_mode_fill_takes_the_smallest_of_a_tie(spark):
 
 
 def test_each_step_of_the_fill_cascade(spark, either_route):
-    series = {("a", "x"): [None, 2, 4, None, 8, 10, None, None], ("b", "x"): [None], ("c", None): [None], ("d", "y"): [1]}
+    series = {("a", "x"): [None, 2, 4, None, 8, 10, None, None]}
+    series |= {("b", "x"): [None], ("c", None): [None], ("d", "y"): [1]}
     rows = [(*keys, day, value) for keys, values in series.items() for day, value in enumerate(values)]
     readings = table(spark, "site string, land string, day int, x int", rows)
     filled = filling.fill_series_gaps(readings, "x", ["site"], ["day"], ["land"]).filter("x IS NULL")

@@ -15,7 +15,7 @@ from tests.support import assert_rows, records, sample_tables, table
 def test_sentiment_scores_match_a_sum_over_the_whole_vocabulary(spark, either_route, odd_tables):
     found = {row.doc_id: row for row in review_sentiment(spark, odd_tables).collect()}
     reviews = [row for row in records(odd_tables, "corpus_files") if row["category"] in ("pos", "neg")]
-    terms = {row["doc_id"]: {word.lower() for word in re.findall(r"\w+|[^\w\s]+", row["body"] or "")} for row in reviews}
+    terms = {row["doc_id"]: set(map(str.lower, re.findall(r"\w+|[^\w\s]+", row["body"] or ""))) for row in reviews}
     held_out = [row for row in found.values() if row.is_test]
     assert set(found) == set(terms) and len(held_out) == math.ceil(len(reviews) / 4)
 
@@ -40,7 +40,8 @@ def test_sentiment_beats_guessing_on_held_out_reviews(spark):
 
 def test_a_stored_model_scores_alike(spark, tmp_path):
     # The reviews are made up for the test.
-    reviews = table(spark, "doc_id int, category string, body string", [(1, "pos", "Fine film"), (2, "neg", "dull film")])
+    rows = [(1, "pos", "Fine film"), (2, "neg", "dull film")]
+    reviews = table(spark, "doc_id int, category string, body string", rows)
     model = SentimentModel.fit(reviews)
     model.save(str(tmp_path))
     judged = SentimentModel.load(spark, str(tmp_path)).classify(reviews)
