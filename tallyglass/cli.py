@@ -1,4 +1,4 @@
-"""Run any analysis from the command line: ``python -m tallyglass NAME --data FOLDER [--out FOLDER]``."""
+"""Run any job from the command line: ``python -m tallyglass NAME --data FOLDER [--out FOLDER]``."""
 
 import argparse
 import importlib
@@ -7,6 +7,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,53 +16,69 @@ from pyspark.sql import DataFrame
 from tallyglass import plans
 from tallyglass.session import build_session
 from tallyglass.sources.versions import publish
+from tallyglass.streaming import jobs as streaming_jobs
+
+Job = Callable[..., DataFrame]
 
 UNREADABLE_INPUT = 2
 # Spark's error conditions for input that is absent, damaged or of another shape.
-_INPUT_ERRORS = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA")
+_INPUT_ERRORS = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA", "FileNotFoundException")
+
 
+def _jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of ``(spark, data_dir)`` that a module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
 
-def analyses() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` in ``tallyglass.plans``, by name."""
+
+def analyses() -> dict[str, Job]:
+    """Every analysis in ``tallyglass.plans`` by name. A data set's ``table`` module holds only its readers."""
     found = {}
-    for info in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_own = function.__module__ == info.name and not name.startswith("_") and not info.name.endswith(".table")
-            if is_own and list(signature.parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = function
+    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        if not module.name.endswith(".table"):
+            found |= _jobs_in(importlib.import_module(module.name))
     return found
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyglass", description="Run one of the ready-made analyses.")
-    commands = parser.add_subparsers(title="analyses", metavar="NAME", required=True)
-    for name, analysis in analyses().items():
-        about = inspect.getdoc(analysis)
+    parser = argparse.ArgumentParser(prog="tallyglass", description="Run one of the ready-made jobs.")
+    commands = parser.add_subparsers(title="jobs", metavar="NAME", required=True)
+    for name, job in (analyses() | _jobs_in(streaming_jobs)).items():
+        about, is_stream = inspect.getdoc(job), job.__module__ == streaming_jobs.__name__
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("--data", required=True, help="the folder that holds the input")
-        command.add_argument("--out", help="where to store the result and by-products; without it, rows are shown")
-        command.set_defaults(analysis=analysis)
+        command.add_argument("--data", dest="data_dir", required=True, help="the folder that holds the input")
+        command.add_argument("--out", dest="out_dir", required=is_stream, help="where to store what the job makes")
+        if is_stream:
+            command.add_argument("--every", help="keep running, and look for new files at this interval")
+        command.set_defaults(job=job, is_stream=is_stream)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the named analysis and return the exit status. Unreadable input is reported in one line."""
+    """Run the named job and return the exit status. Unreadable input is reported in one line.
+
+    An analysis's result is stored under its name in the output folder, or else its first rows are shown.
+    """
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyglass").setLevel(logging.INFO)
-    analysis, name = options.analysis, options.analysis.__name__
-    stores = {"out_dir": options.out} if "out_dir" in inspect.signature(analysis).parameters else {}
+    name, accepted = options.job.__name__, inspect.signature(options.job).parameters
     try:
-        result = analysis(build_session(f"tallyglass {name}"), options.data, **stores)
-        if options.out:
-            publish(result, f"{options.out}/{name}")
+        spark = build_session(f"tallyglass {name}")
+        result = options.job(spark, **{key: value for key, value in vars(options).items() if key in accepted})
+        if options.out_dir and not options.is_stream:
+            publish(result, f"{options.out_dir}/{name}")
         else:
             result.show()
     except (PySparkException, Py4JJavaError) as error:
         reasons = [line for line in str(error).splitlines() if any(condition in line for condition in _INPUT_ERRORS)]
         if not reasons:
             raise
-        print(f"Cannot read the input in {options.data}: {reasons[0].strip()}", file=sys.stderr)
+        print(f"Cannot read the input of {name}: {reasons[0].strip(': ')}", file=sys.stderr)
         return UNREADABLE_INPUT
     return 0

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from tallyglass.functions.columns import ColumnLike, as_column, let
 
@@ -23,6 +24,14 @@ def indices_where(array: ColumnLike, test: Callable[[Column], Column]) -> Column
     return F.array_compact(F.transform(as_column(array), lambda element, index: F.when(test(element), index)))
 
 
+def rank_and_element_type(data_type: DataType) -> tuple[int, DataType]:
+    """How many axes an array type has, and the type of its innermost elements."""
+    rank = 0
+    while isinstance(data_type, ArrayType):
+        rank, data_type = rank + 1, data_type.elementType
+    return rank, data_type
+
+
 def matrix_shape(matrix: ColumnLike) -> dict[str, Column]:
     """``height``, ``width`` (of the longest row) and ``n_elements`` of a possibly ragged matrix."""
     matrix = as_column(matrix)

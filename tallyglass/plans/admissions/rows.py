@@ -9,14 +9,23 @@ from tallyglass.functions import arrays, randomness, sequences
 from tallyglass.functions.columns import constant_array
 from tallyglass.operators import sampling
 from tallyglass.operators.ordered import OrderedGroups
+from tallyglass.operators.positions import head, tail
 from tallyglass.operators.reshaping import melt
 from tallyglass.plans.admissions.table import ADMISSIONS, MARKS, SUBJECTS, marks_of_term
 from tallyglass.plans.common import SEED
 from tallyglass.session import side_by_side
 
+PREVIEW_ROWS = 10
 TEST_SHARE = 0.2
 
 
+def admissions_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the table: its first ten and its last ten candidates."""
+    candidates = ADMISSIONS.read(spark, data_dir)
+    first = head(candidates, ["stt"], PREVIEW_ROWS).selectExpr("'head' AS part", "*")
+    return first.union(tail(candidates, ["stt"], PREVIEW_ROWS).selectExpr("'tail' AS part", "*"))
+
+
 def melt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per candidate and school mark, with subject and term decoded from the column's name."""
     long = melt(ADMISSIONS.read(spark, data_dir), ["stt", "gt", "kt"], MARKS, value_name="score")

@@ -17,6 +17,11 @@ def _maths_class() -> Column:
     return cut_edges("t1", ATTAINMENT_EDGES, ATTAINMENT_NAMES, closed="left")
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of rows and columns."""
+    return missing.table_shape(ADMISSIONS.read(spark, data_dir))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's shape, and each column's kind, gaps and number of distinct values."""
     return missing.null_profile(ADMISSIONS.read(spark, data_dir))
@@ -62,6 +67,12 @@ def attainment_class_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.distribution_shape(marks, ["t1"], by=["t1_class"]).drop("column_name")
 
 
+def attainment_class_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A box plot of the first maths mark for each attainment class."""
+    marks = ADMISSIONS.read(spark, data_dir, "t1").withColumn("t1_class", _maths_class())
+    return distributions.box_summary(marks, "t1", by=["t1_class"])
+
+
 def attainment_line_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-line chart data: how often each maths mark occurs in each attainment class, zeros included."""
     marks = ADMISSIONS.read(spark, data_dir, "t1").withColumn("t1_class", _maths_class())

@@ -117,6 +117,17 @@ def pulse_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_counts(distinct_records(PULSE_RECORDS.read(spark, data_dir)))
 
 
+def pulse_gaps_by_time_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reading column of the raw records: its sex and hours, and its share of empty cells."""
+    cells = melt(PULSE_RECORDS.read(spark, data_dir), [], READINGS, value_name="cell")
+    applicable = cells.filter(~F.col("cell").eqNullSafe(NOT_APPLICABLE))
+    counts = applicable.groupBy("variable").agg(F.expr("count(*) AS readings"), F.expr("count(cell) AS entered"))
+    header = strings.extract_groups("variable", r"(\D)(\d\d)(\d\d)", ["sex", "from", "to"])
+    time_slot = strings.concat_strings([header["from"], header["to"]], "-")
+    empty_share = F.expr("1 - entered / readings AS empty_share")
+    return counts.select(header["sex"].alias("sex"), time_slot.alias("time_slot"), "readings", empty_share)
+
+
 def null_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the records' gaps lie: each column's missing rate in 100 bands of the file."""
     bands = missing.null_map(PULSE_RECORDS.read(spark, data_dir), "record_no")

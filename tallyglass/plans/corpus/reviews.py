@@ -37,6 +37,13 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_summary(judged, accuracy(judged.filter("is_test"), "category"))
 
 
+def sentiment_model_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on all labelled reviews and store the model for later scoring. Returns its table of terms."""
+    model = train_sentiment_model(labelled_reviews(spark, data_dir))
+    model.save(f"{out_dir or new_folder(spark, 'sentiment')}/sentiment_model")
+    return model.terms.withColumns(dict(zip(["pos_chance", "neg_chance"], model.totals.chances())))
+
+
 def review_informative_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 word features that best tell positive from negative reviews."""
     return train_sentiment_model(labelled_reviews(spark, data_dir)).informative_features(INFORMATIVE_FEATURES)

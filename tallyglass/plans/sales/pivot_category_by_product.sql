@@ -1,0 +1,11 @@
+-- Summed and mean takings by category against product.
+SELECT category,
+       coalesce(sum(amount) FILTER (product = 'A'), 0)::BIGINT AS amount__sum__a,
+       coalesce(sum(amount) FILTER (product = 'B'), 0)::BIGINT AS amount__sum__b,
+       coalesce(sum(amount) FILTER (product NOT IN ('A', 'B')), 0)::BIGINT AS amount__sum__rest,
+       coalesce(avg(amount) FILTER (product = 'A'), 0) AS amount__mean__a,
+       coalesce(avg(amount) FILTER (product = 'B'), 0) AS amount__mean__b,
+       coalesce(avg(amount) FILTER (product NOT IN ('A', 'B')), 0) AS amount__mean__rest
+FROM takings
+WHERE category IS NOT NULL AND product IS NOT NULL
+GROUP BY category

@@ -1,6 +1,6 @@
 """Pivot tables of the takings."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +23,32 @@ def _level(column: str, named: Mapping[str, str], rest: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.coalesce(map_values(column, named), F.lit(rest)))
 
 
+def _pivot_by_region(sales: DataFrame, index: Sequence[str]) -> DataFrame:
+    levelled = sales.withColumn("level", _level("sales_region", REGION_COLUMNS, "other_regions"))
+    return pivot(levelled, index, "level", ["amount"], ["sum"], [*REGION_COLUMNS.values(), "other_regions"])
+
+
+def _pivot_by_product(sales: DataFrame, index: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    levelled = sales.withColumn("level", _level("product", PRODUCT_COLUMNS, "rest"))
+    return pivot(levelled, index, "level", measures, ["sum", "mean"], [*PRODUCT_COLUMNS.values(), "rest"], fill=0)
+
+
 def pivot_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed takings with one row per day and one column per region."""
-    sales = TAKINGS.read(spark, data_dir).withColumn("level", _level("sales_region", REGION_COLUMNS, "other_regions"))
-    return pivot(sales, ["sold_on"], "level", ["amount"], ["sum"], [*REGION_COLUMNS.values(), "other_regions"])
+    return _pivot_by_region(TAKINGS.read(spark, data_dir), ["sold_on"])
+
+
+def pivot_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summed takings of the whole period in a single row, with one column per region."""
+    return _pivot_by_region(TAKINGS.read(spark, data_dir), [])
+
+
+def pivot_category_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed and mean takings by category against product, with 0 in empty cells."""
+    return _pivot_by_product(TAKINGS.read(spark, data_dir), ["category"], ["amount"])
 
 
 def pivot_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums and means of three measures by day and region against product, with 0 in empty cells."""
-    sales = TAKINGS.read(spark, data_dir).withColumn("level", _level("product", PRODUCT_COLUMNS, "rest"))
-    measures, levels = ["amount", "quantity", "discount"], [*PRODUCT_COLUMNS.values(), "rest"]
-    return pivot(sales, ["sold_on", "sales_region"], "level", measures, ["sum", "mean"], levels, fill=0)
+    measures = ["amount", "quantity", "discount"]
+    return _pivot_by_product(TAKINGS.read(spark, data_dir), ["sold_on", "sales_region"], measures)

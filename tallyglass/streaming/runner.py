@@ -18,11 +18,9 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_arrivals(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(spark: SparkSession, table: Table, folder: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's schema."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return nan_as_null(reader.parquet(folder))
 
 

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from tallyglass.functions import arrays, dates, fields, missing, scoring, strings, tokens
 from tests.support import table
@@ -88,6 +88,10 @@ def test_array_slices_are_python_slices(spark, start, stop):
     assert evaluate(spark, arrays.take_slice("x", start, stop), lists, "array<int>") == [x[start:stop] for x in lists]
 
 
+def test_rank_and_element_type_come_from_the_schema():
+    assert arrays.rank_and_element_type(ArrayType(ArrayType(DoubleType()))) == (2, DoubleType())
+
+
 def test_matrix_functions_match_numpy(spark):
     flat = np.array([3, 0, 9, -1, 9, 4, 0, 2, 5, 7, 1, 6])
     matrix, folded = flat.reshape(3, 4), arrays.reshape("x", (3, 4))

@@ -41,6 +41,14 @@ def test_unreadable_input_is_reported_and_stops_the_job(spark, tmp_path, capsys,
     assert not (tmp_path / "out" / job).exists()
 
 
+def test_a_stream_scores_with_the_model_that_another_job_stored(spark, odd_tables, tmp_path, capsys):
+    follow = ["follow_review_scores", "--data", f"{odd_tables}/corpus_files.parquet", "--out", str(tmp_path)]
+    assert cli.main(follow) == cli.UNREADABLE_INPUT
+    assert cli.main(["sentiment_model_terms", "--data", odd_tables, "--out", str(tmp_path)]) == 0
+    assert cli.main(follow) == 0
+    assert "pos" in capsys.readouterr().out
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
