@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -15,6 +15,7 @@ from tallyglass.functions.scoring import bin_number
 from tallyglass.operators.distributions import TOLERANCE, Distribution
 from tallyglass.operators.frequencies import value_counts, with_keys
 from tallyglass.operators.joins import lookup
+from tallyglass.workspace import checkpoint
 
 # The first bin of a cut reaches this share of the range below the least value, so as to include it.
 LOWEST_EDGE_MARGIN = 0.001
@@ -56,19 +57,12 @@ def histogram(df: DataFrame, column: str, bins: int | Literal["auto"] = "auto",
     low, high, bins = _automatic_bins(rows, column) if bins == "auto" else (*observed_range(rows, column), bins)
     low, high = (float(low), float(high)) if low < high else (float(low) - 0.5, float(high) + 0.5)
     number = F.floor((as_column(column).cast("double") - low) / (high - low) * bins + TOLERANCE)
-    filled = rows.groupBy(*by, F.least(number, F.lit(bins - 1)).cast("int").alias("_filled")).count()
-
-    # A group has at most one row per bin here. Each brings in the empty bins up to the next one.
-    window = Window.partitionBy(*by).orderBy("_filled")
-    first = F.when(F.row_number().over(window) == 1, 0).otherwise(F.col("_filled"))
-    spans = filled.withColumn("_span", F.sequence(first, F.lead("_filled", default=bins).over(window) - 1))
-    return spans.withColumn("bin", F.explode("_span")).select(
-        *by,
-        "bin",
-        (F.col("bin") * (high - low) / bins + low).alias("bin_low"),
-        ((F.col("bin") + 1) * (high - low) / bins + low).alias("bin_high"),
-        F.expr("if(bin = _filled, count, 0) AS n"),
-    )
+    counts = checkpoint(rows.groupBy(*by, F.least(number, F.lit(bins - 1)).cast("int").alias("bin")).count())
+    every_bin = F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
+    zeros = counts.select(*by, F.lit(0).alias("count")).distinct().withColumn("bin", every_bin)
+    lower, upper = [(F.col("bin") + side) * (high - low) / bins + low for side in (0, 1)]
+    filled = counts.unionByName(zeros).groupBy(*by, "bin").agg(F.sum("count").alias("n"))
+    return filled.select(*by, "bin", lower.alias("bin_low"), upper.alias("bin_high"), "n")
 
 
 def density_curve(df: DataFrame, column: str, by: Sequence[str] = (), points: int = 200) -> DataFrame:

@@ -170,14 +170,17 @@ def box_summary(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
     return Distribution(with_keys(df, by), column, by).box_summary()
 
 
-def flag_outliers(df: DataFrame, column: str, by: Sequence[str] = (), sigmas: Sequence[int] = (2, 3)) -> DataFrame:
-    """Judge each present value against its group.
+def flag_outliers(
+    df: DataFrame, column: str, by: Sequence[str] = (), sigmas: Sequence[int] = (2, 3), norm: DataFrame | None = None
+) -> DataFrame:
+    """Judge each present value against its group, as found in ``df`` itself or in the rows of ``norm``.
 
     Adds its ``z`` score, ``beyond_fence`` for the box-plot rule and a ``beyond_N_sigma`` flag per
-    entry of ``sigmas``. ``df`` is read twice, and not shuffled while the groups are few.
+    entry of ``sigmas``. ``df`` is read up to twice, and not shuffled while the groups are few.
     """
-    rows = with_keys(df, [*by, column])
-    figures = Distribution(rows, column, by).summary("mean", "std", "q1", "q3").toDF(*by, "_mean", "_std", "_q1", "_q3")
+    rows, usual = [with_keys(each, [*by, column]) for each in (df, df if norm is None else norm)]
+    summary = Distribution(usual, column, by).summary("mean", "std", "q1", "q3")
+    figures = summary.toDF(*by, "_mean", "_std", "_q1", "_q3")
     value, reach = as_column(column), FENCE_DISTANCE * (F.col("_q3") - F.col("_q1"))
     z = F.try_divide(value - F.col("_mean"), "_std")
     flags = {"z": z, "beyond_fence": ~value.between(F.col("_q1") - reach, F.col("_q3") + reach)}

@@ -9,12 +9,12 @@ from tallyglass.functions import strings
 from tallyglass.functions.columns import all_of, constant_array
 from tallyglass.functions.missing import present_count
 from tallyglass.operators import missing
-from tallyglass.operators.filling import fill_by_group, fill_mean, fill_series_gaps
+from tallyglass.operators.filling import fill_by_group, fill_constant, fill_series_gaps
 from tallyglass.operators.grouping import dedupe
 from tallyglass.operators.reshaping import melt
 from tallyglass.operators.selection import rows_per_condition
 from tallyglass.sources.tables import Table
-from tallyglass.workspace import materialize
+from tallyglass.workspace import materialize, store_and_measure
 
 # A reading's column is named by the patient's sex and the hours of the day from and to.
 READINGS = ["m0006", "m0612", "m1218", "f0006", "f0612", "f1218"]
@@ -47,37 +47,45 @@ def distinct_records(records: DataFrame) -> DataFrame:
     parsed = records.withColumns({**strings.split_to_columns("full_name", PERSON[:2]), "weight_kg": weight_kg})
     informative = missing.drop_null_rows(parsed.drop("full_name", "weight"), "all", ["age", "weight_kg"])
     kept = dedupe(informative, PERSON, order_by=["record_no"])
-    return materialize(kept.withColumns({"first_name": strings.strip_non_ascii("first_name"), "sex": _sex()}))
-
-
-def clean_records(records: DataFrame) -> DataFrame:
-    """The distinct records, with a missing age filled by the mean and a missing weight by that of the sex."""
-    kept = distinct_records(records)
-    log.info("Missing before filling: %s", missing.Completeness.of(kept, ["age", "weight_kg"]).n_missing)
-    return fill_by_group(fill_mean(kept, ["age"]), ["sex"], {"weight_kg": "mean"})
-
-
-def _reading_cells(records: DataFrame) -> DataFrame:
-    """One row per record and reading column, with ``sex`` and ``time_slot`` decoded from the header."""
-    cells = melt(records, ["record_no", "patient_id", *PERSON], READINGS, value_name="cell")
-    sexes = constant_array([name[0] for name in READINGS], "string")
-    slots = constant_array([f"{name[1:3]}-{name[3:]}" for name in READINGS], "string")
-    return cells.withColumns(
-        {
-            "sex": F.get(sexes, "variable_no"),
-            "time_slot": F.get(slots, "variable_no"),
-            "applies": ~F.col("cell").eqNullSafe(NOT_APPLICABLE),
-            "pulse": F.when(F.col("cell").rlike(r"\A[0-9]+\z"), F.col("cell").cast("double")),
-        }
-    ).drop("variable", "cell")
-
-
-def reading_counts(records: DataFrame) -> DataFrame:
-    """The reading ``cells`` of cleaned records, how many are ``readings`` that apply, and their gaps."""
-    counts = _reading_cells(records).selectExpr(
-        "count(*) AS cells", "count_if(applies) AS readings", "count_if(applies AND pulse IS NULL) AS missing_pulses"
+    return kept.withColumns({"first_name": strings.strip_non_ascii("first_name"), "sex": _sex()})
+
+
+def _applies(cell: str) -> Column:
+    return ~F.col(cell).eqNullSafe(NOT_APPLICABLE)
+
+
+def _pulse(cell: str) -> Column:
+    return F.when(F.col(cell).rlike(r"\A[0-9]+\z"), F.col(cell).cast("double"))
+
+
+def _reading_counts() -> dict[str, Column]:
+    """Aggregates over records: their reading ``cells``, the ``readings`` that apply, and the gaps in these."""
+    readings = sum(F.count_if(_applies(name)) for name in READINGS)
+    gaps = readings - sum(F.count(_pulse(name)) for name in READINGS)
+    cells = F.expr("count(*)") * len(READINGS)
+    return {"cells": cells, "readings": readings, "missing_pulses": gaps, "missing_share": F.try_divide(gaps, readings)}
+
+
+def clean_records(records: DataFrame, **also_report: Column) -> DataFrame:
+    """The distinct records, with a missing age filled by the mean and a missing weight by that of the sex.
+
+    The gaps before filling are logged, along with any further aggregates of the distinct records.
+    """
+    gaps = {f"missing_{name}": F.count_if(F.isnull(name)) for name in ("age", "weight_kg")}
+    kept, figures = store_and_measure(
+        distinct_records(records), materialize, mean_age=F.avg("age"), **gaps, **also_report
     )
-    return counts.withColumn("missing_share", F.try_divide("missing_pulses", "readings"))
+    mean_age = figures.pop("mean_age")
+    log.info("Missing before filling: %s", figures)
+    return fill_by_group(fill_constant(kept, {"age": mean_age}), ["sex"], {"weight_kg": "mean"})
+
+
+def _readings(records: DataFrame) -> DataFrame:
+    """One row per reading cell that applies, with ``sex`` and ``time_slot`` decoded from its header."""
+    cells = melt(records, ["record_no", "patient_id", *PERSON], READINGS, value_name="cell").filter(_applies("cell"))
+    sex = F.get(constant_array([name[0] for name in READINGS], "string"), "variable_no")
+    time_slot = F.get(constant_array([f"{name[1:3]}-{name[3:]}" for name in READINGS], "string"), "variable_no")
+    return cells.withColumns({"sex": sex, "time_slot": time_slot, "pulse": _pulse("cell")}).drop("variable", "cell")
 
 
 def tidy_readings(records: DataFrame) -> DataFrame:
@@ -85,9 +93,7 @@ def tidy_readings(records: DataFrame) -> DataFrame:
 
     A patient's readings form a series across visits, and a record without a patient id stands alone.
     """
-    cleaned = clean_records(records)
-    log.info("Reading cells: %s", reading_counts(cleaned).first().asDict())
-    readings = _reading_cells(cleaned).filter("applies").drop("applies")
+    readings = _readings(clean_records(records, **_reading_counts()))
     readings = readings.withColumn("lone_record", F.when(F.col("patient_id").isNull(), F.col("record_no")))
     filled = fill_series_gaps(
         readings, "pulse", series=["patient_id", "lone_record"], order_by=["record_no", "variable_no"], peers=["sex"]
@@ -114,13 +120,14 @@ def pulse_readings_with_patients(spark: SparkSession, data_dir: str) -> DataFram
 
 def pulse_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reading cells the distinct records have, how many apply, and the share without a pulse."""
-    return reading_counts(distinct_records(PULSE_RECORDS.read(spark, data_dir)))
+    counts = [count.alias(name) for name, count in _reading_counts().items()]
+    return distinct_records(PULSE_RECORDS.read(spark, data_dir)).agg(*counts)
 
 
 def pulse_gaps_by_time_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reading column of the raw records: its sex and hours, and its share of empty cells."""
     cells = melt(PULSE_RECORDS.read(spark, data_dir), [], READINGS, value_name="cell")
-    applicable = cells.filter(~F.col("cell").eqNullSafe(NOT_APPLICABLE))
+    applicable = cells.filter(_applies("cell"))
     counts = applicable.groupBy("variable").agg(F.expr("count(*) AS readings"), F.expr("count(cell) AS entered"))
     header = strings.extract_groups("variable", r"(\D)(\d\d)(\d\d)", ["sex", "from", "to"])
     time_slot = strings.concat_strings([header["from"], header["to"]], "-")

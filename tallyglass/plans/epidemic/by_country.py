@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.operators import frequencies, grouping
 from tallyglass.operators.distributions import flag_outliers
-from tallyglass.plans.epidemic.cleaning import delivered_once
 from tallyglass.plans.epidemic.reports import CASE_REPORTS
 
 COUNTRY = ["country_region"]
@@ -42,5 +41,6 @@ def modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that stand out within their country, by the box-plot fences or the sigma rules."""
-    flagged = flag_outliers(delivered_once(_confirmed(spark, data_dir)), "confirmed", COUNTRY)
-    return flagged.filter("beyond_fence OR beyond_2_sigma")
+    deliveries = _confirmed(spark, data_dir)
+    flagged = flag_outliers(deliveries, "confirmed", COUNTRY, norm=deliveries.distinct())
+    return flagged.filter("beyond_fence OR beyond_2_sigma").distinct()

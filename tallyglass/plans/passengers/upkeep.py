@@ -10,6 +10,7 @@ from tallyglass.operators import combining
 from tallyglass.operators.filling import fill_constant, fill_mean, fill_mode
 from tallyglass.operators.missing import Completeness, drop_null_columns
 from tallyglass.plans.clinic.pulse import PULSE_RECORDS
+from tallyglass.plans.common import folder_for_input
 from tallyglass.plans.passengers.features import PASSENGERS, UNKNOWN_CABIN
 from tallyglass.session import side_by_side, small_table
 from tallyglass.sources.csv_files import ROW_LABEL, read_csv, write_csv
@@ -65,7 +66,8 @@ def concat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the passengers as headed CSV with a row label, and return what is read back."""
-    folder = f"{out_dir or new_folder(spark, 'passenger-export')}/passengers_csv"
+    """Export the passengers as headed CSV with a row label, replacing an earlier export, and read it back."""
+    out_dir = out_dir or folder_for_input(spark, PASSENGERS.path(data_dir), "passenger-export")
+    folder = f"{out_dir}/passengers_csv"
     write_csv(PASSENGERS.read(spark, data_dir), folder, label_by=["passenger_id"])
     return read_csv(spark, folder, f"{ROW_LABEL} bigint, {PASSENGERS.schema}")

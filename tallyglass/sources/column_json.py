@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, MapType, StringType, StructField, Struct
 from tallyglass.functions.columns import as_column, quoted
 from tallyglass.operators.missing import nan_as_null
 from tallyglass.operators.positions import with_position
+from tallyglass.session import small_table
 from tallyglass.sources.versions import current, new_version
 from tallyglass.workspace import checkpoint
 
@@ -31,11 +32,11 @@ _NUMERIC_DOCUMENT = rf"\A{_SPACE}{_object_of(_object_of(_NUMBER + '|null'))}{_SP
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.text(current(spark, folder), wholetext=True)
-    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "file_id string")
-    contents = files.select(F.input_file_name().alias("file_id"), F.col("value").alias("document"))
+    files = spark.read.format("binaryFile").load(current(spark, folder))
+    contents = files.select(F.input_file_name().alias("file_id"), F.col("content").cast("string").alias("document"))
     # A scan passes over files of no bytes, which have to be reported as invalid too.
-    return contents.unionByName(listed, True).groupBy("file_id").agg(F.max("document").alias("document"))
+    listed = small_table(spark, [{"file_id": path} for path in files.inputFiles()], "file_id string")
+    return contents.unionByName(listed.subtract(contents.select("file_id")), allowMissingColumns=True)
 
 
 def _members(parsed: Column) -> Column:

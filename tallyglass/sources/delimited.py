@@ -17,7 +17,7 @@ from tallyglass.functions.fields import DECIMAL_PATTERN, csv_fields, parse_field
 from tallyglass.functions.missing import replace_sentinels
 from tallyglass.operators.joins import lookup
 from tallyglass.operators.positions import with_position
-from tallyglass.sources.lines import Lines, as_lines
+from tallyglass.sources.lines import Lines, as_lines, without_byte_order_mark
 
 DEFAULT_MISSING = ("", "NA")
 _CELL_KINDS = ("missing", "integer", "decimal", "text")
@@ -76,7 +76,7 @@ def read_headerless_csv(source: Lines, schema: str | None = None, separator: str
     Without a schema the columns are text named by position, ``c0``, ``c1`` and so on. Short lines end in
     nulls, while a line with too many fields or an unfit value isn't ``is_valid``.
     """
-    lines = as_lines(source).filter(F.col("line_text") != "")
+    lines = without_byte_order_mark(as_lines(source)).filter(F.col("line_text") != "")
     fields = csv_fields("line_text", separator)
     if schema is None:
         width = lines.agg(F.max(F.array_size(fields))).first()[0] or 0

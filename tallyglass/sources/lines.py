@@ -36,9 +36,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def as_lines(source: Lines) -> DataFrame:
-    """The lines of a folder or of a table of lines, without a file's leading byte-order mark."""
+    """The lines of a folder, or of a table that holds them already."""
     lines = read_lines(SparkSession.active(), source) if isinstance(source, str) else source
+    return lines.select("file_id", "line_no", "line_text")
+
+
+def without_byte_order_mark(lines: DataFrame) -> DataFrame:
+    """Remove the mark that some editors put at the start of a file."""
     text = F.col("line_text")
     is_marked = (F.col("line_no") == 0) & text.startswith(BYTE_ORDER_MARK)
-    unmarked = F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text)
-    return lines.select("file_id", "line_no", unmarked.alias("line_text"))
+    return lines.withColumn("line_text", F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text))

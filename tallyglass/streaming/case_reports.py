@@ -28,7 +28,7 @@ class SeverityCounts:
         """
         dated = prepare_reports(reports).dropna(subset=["report_day"]).select("report_id", *self.KEY, "confirmed")
         counts = (
-            dated.dropDuplicates(["report_id"])
+            runner.first_deliveries(dated, "report_id")
             .groupBy(*self.KEY)
             .agg(F.expr("count(*) AS n_reports"), F.expr("ifnull(sum(confirmed), 0) AS confirmed"))
         )

@@ -1,7 +1,8 @@
 """Reading a landing folder as a stream, and running a stream into a batch writer."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,20 @@ def read_arrivals(spark: SparkSession, table: Table, folder: str, files_per_batc
     return nan_as_null(reader.parquet(folder))
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, however far apart its equal rows arrive.
+
+    The state store's shuffle has no combining step. So copies are first merged where they are read, or
+    a flood of one row would all land on one task.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates([key])
+
+
 def start(
     stream: DataFrame, store_batch: Callable[[DataFrame, int], None], folder: str, every: str | None = None
 ) -> StreamingQuery:
