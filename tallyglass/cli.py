@@ -22,7 +22,7 @@ Job = Callable[..., DataFrame]
 
 UNREADABLE_INPUT = 2
 # Spark's error conditions for input that is absent, damaged or of another shape.
-_INPUT_ERRORS = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA", "FileNotFoundException")
+_INPUT_ERRORS = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA", "FileNotFound")
 
 
 def _jobs_in(module: ModuleType) -> dict[str, Job]:
@@ -75,8 +75,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
             publish(result, f"{options.out_dir}/{name}")
         else:
             result.show()
-    except (PySparkException, Py4JJavaError) as error:
-        reasons = [line for line in str(error).splitlines() if any(condition in line for condition in _INPUT_ERRORS)]
+    except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
+        lines = f"{type(error).__name__}: {error}".splitlines()
+        reasons = [line for line in lines if any(condition in line for condition in _INPUT_ERRORS)]
         if not reasons:
             raise
         print(f"Cannot read the input of {name}: {reasons[0].strip(': ')}", file=sys.stderr)

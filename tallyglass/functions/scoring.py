@@ -22,7 +22,8 @@ def weighted_score(scores: Sequence[ColumnLike], weights: Sequence[float]) -> Co
     Terms are added left to right and divided last. The order is part of the definition, as the last
     bit decides the grade of a score that lands on an edge.
     """
-    terms = [as_column(score) * weight for score, weight in zip(scores, weights, strict=True)]
+    pairs = zip(map(as_column, scores), weights, strict=True)
+    terms = [score if weight == 1 else score * weight for score, weight in pairs]
     return reduce(add, terms) / sum(weights)
 
 

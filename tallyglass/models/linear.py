@@ -2,13 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.arrays import dot
 from tallyglass.functions.columns import as_column, constant_array
 from tallyglass.models.preprocessing import Preprocessor
 from tallyglass.models.stored import StoredParameters
@@ -53,6 +53,10 @@ class LinearModel(StoredParameters):
         return cls(preprocessor, coefficients.tolist(), float(means[-1] - means[:-1] @ coefficients))
 
     def transform(self, df: DataFrame, name: str = "predicted") -> DataFrame:
-        """Add the prediction for each raw row."""
-        weights = constant_array(self.coefficients, "double")
-        return df.withColumn(name, dot(self.preprocessor.features(), weights) + self.intercept)
+        """Add the prediction for each raw row. A category's coefficient is looked up, so no vector is built."""
+        scaler, encoder, remaining = self.preprocessor.scaler, self.preprocessor.encoder, iter(self.coefficients)
+        terms = [value * next(remaining) for value in scaler.standardize_all(list(scaler.means))]
+        for column, categories in encoder.categories.items():
+            own = constant_array(islice(remaining, len(categories)), "double")
+            terms.append(F.coalesce(F.get(own, encoder.category_no(column)), F.lit(0.0)))
+        return df.withColumn(name, sum(terms, F.lit(self.intercept)))

@@ -198,13 +198,13 @@ class NetworkRegressor(StoredParameters):
         hidden: Sequence[int],
         training: Training = Training(),
     ) -> "NetworkRegressor":
-        """Fit the scaling and the network on ``df``, whose rows must be complete."""
+        """Fit the scaling and the network on ``df``, whose rows must all have a target."""
         scaler = Scaler.fit(df, [*features, target])
-        inputs, sizes = F.array(*map(scaler.standardize, features)), [len(features), *hidden, 1]
+        inputs, sizes = F.array(*scaler.standardize_all(features)), [len(features), *hidden, 1]
         network = Network.fit(df, key, inputs, scaler.standardize(target), sizes, training)
         return cls(list(features), target, scaler, network)
 
     def transform(self, df: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the prediction for each row. A missing feature counts as its training mean."""
-        inputs = F.array(*[F.coalesce(self.scaler.standardize(feature), F.lit(0.0)) for feature in self.features])
+        inputs = F.array(*self.scaler.standardize_all(self.features))
         return df.withColumn(name, self.scaler.restore(self.target, self.network.outputs(inputs)[0]))

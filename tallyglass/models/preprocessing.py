@@ -41,9 +41,13 @@ class Scaler(StoredParameters):
 
     def standardize(self, column: str) -> Column:
         """The column with zero mean and unit variance. A missing value stays missing."""
-        value = F.nanvl(as_column(column).cast("double"), F.lit(None).cast("double"))
+        value = F.expr(f"nanvl(double({quoted(column)}), double(NULL))")
         return (value - F.lit(self.means[column])) / F.lit(self.scales[column])
 
+    def standardize_all(self, columns: Sequence[str]) -> list[Column]:
+        """Several standardised columns, in which a missing value counts as the mean."""
+        return [F.coalesce(self.standardize(name), F.lit(0.0)) for name in columns]
+
     def restore(self, column: str, standardized: ColumnLike) -> Column:
         """A standardised value of ``column`` in its original units."""
         return as_column(standardized) * F.lit(self.scales[column]) + F.lit(self.means[column])
@@ -76,12 +80,15 @@ class OneHotEncoder(StoredParameters):
         categories = {name: sorted(seen) for name, seen in counts.items()}
         return cls(categories, {name: max(categories[name], key=counts[name].get, default=None) for name in columns})
 
-    def indicators(self, column: str) -> Column:
-        """One 0 or 1 per category. A gap counts as the mode, and an unseen value gives all zeros."""
-        categories = self.categories[column]
+    def category_no(self, column: str) -> Column:
+        """The 0-based place of a row's category. A gap counts as the mode, and an unseen value gives -1."""
         value = F.coalesce(F.expr(f"string({quoted(column)})"), F.lit(self.modes[column]))
-        place = F.array_position(constant_array(categories, "string"), value) - 1
-        return F.coalesce(indicator(place, len(categories), "double"), F.array_repeat(F.lit(0.0), len(categories)))
+        return (F.array_position(constant_array(self.categories[column], "string"), value) - 1).cast("int")
+
+    def indicators(self, column: str) -> Column:
+        """One 0 or 1 per category; all zeros for an unseen value."""
+        width = len(self.categories[column])
+        return F.coalesce(indicator(self.category_no(column), width, "double"), F.array_repeat(F.lit(0.0), width))
 
 
 @dataclass(frozen=True)
@@ -109,5 +116,5 @@ class Preprocessor(StoredParameters):
 
     def features(self) -> Column:
         """The feature vector of a raw row. It has the same length in every row, and no nulls."""
-        numbers = F.array(*[F.coalesce(self.scaler.standardize(name), F.lit(0.0)) for name in self.scaler.means])
+        numbers = F.array(*self.scaler.standardize_all(list(self.scaler.means)))
         return F.concat(numbers.cast("array<double>"), *map(self.encoder.indicators, self.encoder.categories))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
-from tallyglass.functions.columns import any_of, as_column, names_where
+from tallyglass.functions.columns import any_of, as_column, names_where, quoted
 from tallyglass.functions.missing import present
 from tallyglass.functions.strings import plain_decimal
 
@@ -29,7 +29,7 @@ def kind_of(data_type: DataType) -> Kind:
 
 def select_by_type(df: DataFrame, kind: Kind) -> DataFrame:
     """Keep the numeric columns, or the categorical ones."""
-    return df.select(*[as_column(field.name) for field in df.schema if kind_of(field.dataType) == kind])
+    return df.selectExpr(*[quoted(field.name) for field in df.schema if kind_of(field.dataType) == kind])
 
 
 def select_columns(df: DataFrame, *choices: str | int | slice) -> DataFrame:

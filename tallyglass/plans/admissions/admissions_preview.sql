@@ -1,6 +1,8 @@
 -- The first and the last ten candidates.
 WITH candidates AS (
-    SELECT stt, gt, kv, kt, if(isnan(COLUMNS('[1-6]$|dt')), NULL, COLUMNS('[1-6]$|dt')) FROM admissions
+    SELECT stt, if(isnan(COLUMNS('^.[1-6]$')), NULL, COLUMNS('^.[1-6]$')), gt, if(isnan(dt), NULL, dt) AS dt, kv,
+           if(isnan(COLUMNS('^dh')), NULL, COLUMNS('^dh')), kt
+    FROM admissions
 )
 (SELECT 'head' AS part, * FROM candidates ORDER BY stt LIMIT 10)
 UNION ALL

@@ -2,8 +2,8 @@
 WITH candidates AS (
     SELECT stt, gt, kv, kt, if(isnan(COLUMNS('[1-6]$|dt')), NULL, COLUMNS('[1-6]$|dt')) FROM admissions
 ), filled AS (
-    SELECT stt, gt, kv, kt, coalesce(dt, 0) AS dt,
-           coalesce(COLUMNS('^.+[1-6]$'), avg(COLUMNS('^.+[1-6]$')) OVER ())
+    SELECT stt, coalesce(COLUMNS('^.[1-6]$'), avg(COLUMNS('^.[1-6]$')) OVER ()), gt, coalesce(dt, 0) AS dt, kv,
+           coalesce(COLUMNS('^dh'), avg(COLUMNS('^dh')) OVER ()), kt
     FROM candidates
 ), averaged AS (
     SELECT *,

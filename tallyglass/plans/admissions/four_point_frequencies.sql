@@ -11,7 +11,8 @@ WITH candidates AS (
     SELECT variable, round(average / 10 * 4, 2) AS number_value, count(*) AS n
     FROM averages WHERE average IS NOT NULL GROUP BY ALL
 )
-SELECT *, row_number() OVER ordered AS place, n / sum(n) OVER (PARTITION BY variable) AS share,
+SELECT variable, row_number() OVER ordered AS place, number_value, n,
+       n / sum(n) OVER (PARTITION BY variable) AS share,
        (sum(n) OVER ordered)::BIGINT AS running_n, running_n / sum(n) OVER (PARTITION BY variable) AS running_share
 FROM counts
 WINDOW ordered AS (PARTITION BY variable ORDER BY number_value)

@@ -7,7 +7,8 @@ WITH cells AS (
 ), counts AS (
     SELECT variable, text_value, number_value, count(*) AS n FROM cells GROUP BY ALL
 )
-SELECT *, row_number() OVER ordered AS place, n / sum(n) OVER (PARTITION BY variable) AS share,
+SELECT variable, row_number() OVER ordered AS place, text_value, number_value, n,
+       n / sum(n) OVER (PARTITION BY variable) AS share,
        (sum(n) OVER ordered)::BIGINT AS running_n, running_n / sum(n) OVER (PARTITION BY variable) AS running_share
 FROM counts
 WINDOW ordered AS (PARTITION BY variable ORDER BY text_value, number_value)

@@ -20,6 +20,6 @@ WITH texts AS (
     SELECT first_word, second_word, n, 2 * sum(observed * ln(observed / expected)) AS score
     FROM cells WHERE observed > 0 AND expected > 0 GROUP BY ALL
 )
-SELECT *, (row_number() OVER (ORDER BY round(score, 6) DESC, first_word, second_word))::INT AS place
+SELECT (row_number() OVER (ORDER BY round(score, 6) DESC, first_word, second_word))::INT AS place, *
 FROM scored
 QUALIFY place <= 10

@@ -14,6 +14,7 @@ WITH texts AS (
     SELECT 'stage scene', left_token, right_token, count(*) FROM contexts WHERE word IN ('stage', 'scene')
     GROUP BY ALL HAVING count(DISTINCT word) = 2
 )
-SELECT *, (row_number() OVER (PARTITION BY words ORDER BY n DESC, left_token, right_token))::INT AS place
+SELECT words, (row_number() OVER (PARTITION BY words ORDER BY n DESC, left_token, right_token))::INT AS place,
+       left_token, right_token, n
 FROM counts
 QUALIFY place <= if(words = 'stage', 2, 20)

@@ -11,7 +11,7 @@ WITH texts AS (
     UNION ALL SELECT 'clean', lower(token), count(*) FROM content
         WHERE NOT regexp_full_match(token, '[[:punct:]]') GROUP BY ALL
 )
-SELECT *, (row_number() OVER (PARTITION BY stage ORDER BY n DESC, term))::INT AS place,
+SELECT stage, (row_number() OVER (PARTITION BY stage ORDER BY n DESC, term))::INT AS place, term, n,
        (sum(n) OVER (PARTITION BY stage))::BIGINT AS stage_tokens, count(*) OVER (PARTITION BY stage) AS stage_terms
 FROM counts
 QUALIFY place <= 10

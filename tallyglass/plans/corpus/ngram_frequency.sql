@@ -13,7 +13,7 @@ WITH texts AS (
     SELECT 2 AS gram_size, pair AS gram, count(*) AS n FROM runs GROUP BY ALL
     UNION ALL SELECT 3, triple, count(*) FROM runs GROUP BY triple
 )
-SELECT *, (row_number() OVER (PARTITION BY gram_size ORDER BY n DESC, gram))::INT AS place
+SELECT gram_size, (row_number() OVER (PARTITION BY gram_size ORDER BY n DESC, gram))::INT AS place, gram, n
 FROM counts
 WHERE gram IS NOT NULL
 QUALIFY place <= if(gram_size = 2, 15, 10)

@@ -15,4 +15,4 @@ WITH texts AS (
     WHERE word <> 'stage'
     GROUP BY word
 )
-SELECT *, (row_number() OVER (ORDER BY shared_contexts DESC, word))::INT AS place FROM counts QUALIFY place <= 20
+SELECT (row_number() OVER (ORDER BY shared_contexts DESC, word))::INT AS place, * FROM counts QUALIFY place <= 20

@@ -9,7 +9,8 @@ WITH rearranged AS (
            list_transform(range(1, 7), lambda r: embedding[8 * r + 2:8 * r + 7]) AS inner_block
     FROM embeddings WHERE len(embedding) = 64
 ), extended AS (
-    SELECT *, flatten(transposed) AS transposed_flat, matrix[1] AS first_row, transposed[2] AS second_column,
+    SELECT * EXCLUDE (inner_block), flatten(transposed) AS transposed_flat,
+           matrix[1] AS first_row, transposed[2] AS second_column, inner_block,
            matrix[1] || transposed[2] AS joined, [matrix[1], transposed[2]] AS stacked
     FROM rearranged
 )

@@ -4,7 +4,8 @@ WITH people AS (
     UNION ALL BY NAME
     SELECT 'pulse_records' AS source, full_name, age, record_no, weight FROM pulse_records
 )
-SELECT row_number() OVER (ORDER BY source, passenger_id, record_no) - 1 AS row_no,
+SELECT row_number() OVER (ORDER BY source, passenger_id, record_no) - 1 AS row_no, source,
        row_number() OVER (PARTITION BY source ORDER BY passenger_id, record_no) - 1 AS source_row_no,
-       * REPLACE (if(isnan(age), NULL, age) AS age, if(isnan(fare), NULL, fare) AS fare)
+       full_name, if(isnan(age), NULL, age) AS age, passenger_id, sex, if(isnan(fare), NULL, fare) AS fare,
+       record_no, weight
 FROM people

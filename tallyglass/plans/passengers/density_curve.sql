@@ -11,4 +11,4 @@ WITH ages AS (
            sum(exp(-pow((x - age) / bandwidth, 2) / 2) / (n * bandwidth * sqrt(2 * pi()))) AS density
     FROM grid JOIN ages USING (pclass) GROUP BY ALL
 )
-SELECT * REPLACE (if(density < 1e-9, 0, density) AS density) FROM curves
+SELECT pclass, point_no, x, if(density < 1e-9, 0, density) AS density, bandwidth FROM curves

@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+_DEFAULTS = {
+    # Noting the Python call site of every expression takes longer than planning it.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+}
+
 
 def build_session(name: str = "tallyglass", local_cores: int | None = None, **config: str) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on so many cores of this machine.
 
     The library works with any session; this is a convenience for scripts and tests.
     """
-    # Noting the Python call site of every expression takes longer than planning it.
-    builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", False)
+    builder = SparkSession.builder.appName(name).config(map=_DEFAULTS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={"spark.sql.shuffle.partitions": local_cores, "spark.ui.enabled": False}

@@ -17,7 +17,7 @@ def corpus_categories(spark: SparkSession, folder: str) -> list[str]:
     """The corpus's categories, which are its folders."""
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
-    return [name for name in filesystem.subfolders(spark, folder) if not name.startswith(("_", "."))]
+    return filesystem.subfolders(spark, folder)
 
 
 def read_corpus(spark: SparkSession, folder: str, categories: Sequence[str] | None = None) -> DataFrame:

@@ -21,11 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders directly in ``path``; none if it doesn't exist."""
+    """The sorted names of the folders directly in ``path``, but for hidden ones; none if it doesn't exist."""
     files, located = _open(spark, path)
     if not files.exists(located):
         return []
-    return sorted(entry.getPath().getName() for entry in files.listStatus(located) if entry.isDirectory())
+    names = [entry.getPath().getName() for entry in files.listStatus(located) if entry.isDirectory()]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -1,6 +1,6 @@
 """A stored Parquet table with one row per key, kept current by upserts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,20 +48,36 @@ class KeyedTable:
         with new_version(self.spark, self.folder) as path:
             self.resolve(both).withColumn(self._bucket_name, bucket).write.partitionBy(self._bucket_name).parquet(path)
 
+    def superseded(self) -> list[str]:
+        """The bucket folders that newer ones have replaced, which a retention job may clear.
+
+        Age alone doesn't tell: a bucket that no later batch touched is still current.
+        """
+        seen, paths = set(), []
+        for number, path in self._bucket_folders():
+            if number in seen:
+                paths.append(path)
+            seen.add(number)
+        return paths
+
     @property
     def _bucket_name(self) -> str:
         return f"bucket_of_{self.buckets}"
 
-    def _read_buckets(self, wanted: set[int]) -> DataFrame:
-        """Each wanted bucket, from the newest version that wrote it."""
-        paths: dict[int, str] = {}
+    def _bucket_folders(self) -> Iterator[tuple[int, str]]:
+        """The number and path of every stored bucket, newest first."""
         for version in complete_versions(self.spark, self.folder):
             for name in filesystem.subfolders(self.spark, version):
                 scheme, _, number = name.partition("=")
                 if scheme != self._bucket_name:
                     raise ValueError(f"{self.folder} was not written with {self.buckets} buckets.")
-                if int(number) in wanted:
-                    paths.setdefault(int(number), f"{version}/{name}")
+                yield int(number), f"{version}/{name}"
+
+    def _read_buckets(self, wanted: set[int]) -> DataFrame:
+        paths: dict[int, str] = {}
+        for number, path in self._bucket_folders():
+            if number in wanted:
+                paths.setdefault(number, path)
             if len(paths) == len(wanted):
                 break
         if not paths:

@@ -2,7 +2,7 @@
 
 Each write goes to a new numbered subfolder and counts once it is marked complete; readers take the
 newest complete one. A job that stops halfway therefore never damages the earlier output, and nothing
-is ever overwritten or deleted. Clearing out old versions is left to the store's retention rules.
+is ever overwritten or deleted. Clearing out old versions is left to a retention job.
 """
 
 import re
@@ -36,7 +36,10 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
 
 def current(spark: SparkSession, path: str) -> str:
     """Where to read ``path`` from: its newest complete version, or itself if it has no versions."""
-    return latest_version(spark, path) or path
+    latest = latest_version(spark, path)
+    if latest is None and _version_names(spark, path):
+        raise FileNotFoundError(f"No version of {path} is complete.")
+    return latest or path
 
 
 @contextmanager

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -56,6 +57,17 @@ def configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def run_selected(request, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run ``check`` on the ``name`` of every selected test that uses the requesting fixture, several at a time.
+
+    Queries on small tables spend their time in planning and leave most cores idle. Each test then reports
+    its own outcome from the finished future.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in dict.fromkeys(names)}
+
+
 def _is_close(one, other) -> bool:
     if isinstance(one, (list, tuple)) and isinstance(other, (list, tuple)):
         return len(one) == len(other) and all(map(_is_close, one, other))
@@ -79,14 +91,21 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def _spark_type(sql_type) -> str:
+    name = str(sql_type).lower()
+    if name.endswith("[]"):
+        return f"array<{_spark_type(name[:-2])}>"
+    return {"integer": "int", "varchar": "string"}.get(name, name)
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the columns and rows that DuckDB gets from the statement over the same tables."""
+    """The result has the columns, types and rows that DuckDB gets from the statement over the same tables."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         answer = database.sql(statement)
-        assert sorted(answer.columns) == sorted(result.columns)
-        assert_rows(result.select(*answer.columns), answer.fetchall())
+        assert list(zip(answer.columns, map(_spark_type, answer.types))) == result.dtypes
+        assert_rows(result, answer.fetchall())
 
 
 def plan_of(df: DataFrame) -> str:

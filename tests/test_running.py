@@ -10,7 +10,7 @@ from tallyglass.plans.common import sql_for
 from tallyglass.sources.csv_files import read_csv
 from tallyglass.sources.versions import read_published
 from tests.odd_tables import write_tables
-from tests.support import assert_rows
+from tests.support import assert_rows, run_selected
 
 WITHOUT_SQL = {name: each for name, each in cli.analyses().items() if not sql_for(each) and not name.endswith("_csv")}
 
@@ -57,8 +57,18 @@ def test_a_cluster_must_name_a_shared_folder():
     assert workspace.new_folder(named, "rows").startswith("hdfs:///scratch/tallyglass/rows-")
 
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_models_and_samples_cope_with_empty_and_tiny_tables(spark, empty_tables, tmp_path, name):
+@pytest.fixture(scope="module")
+def on_next_to_no_data(request, spark, empty_tables, tmp_path_factory):
+    tiny_tables = write_tables(tmp_path_factory.mktemp("tiny"), rows_per_table=2)
     fixed_rows = {"admission_model_coefficients": 4, "nicotine_ols_coefficients": 6}
-    assert len(WITHOUT_SQL[name](spark, empty_tables).collect()) == fixed_rows.get(name, 0)
-    WITHOUT_SQL[name](spark, write_tables(tmp_path, rows_per_table=2)).collect()
+
+    def check(name: str) -> None:
+        assert len(WITHOUT_SQL[name](spark, empty_tables).collect()) == fixed_rows.get(name, 0)
+        WITHOUT_SQL[name](spark, tiny_tables).collect()
+
+    return run_selected(request, check)
+
+
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_models_and_samples_cope_with_empty_and_tiny_tables(on_next_to_no_data, name):
+    on_next_to_no_data[name].result()

@@ -145,6 +145,8 @@ def test_a_stored_table_is_reused_but_a_half_written_one_is_not(spark, tmp_path)
     with pytest.raises(InterruptedError), versions.new_version(spark, folder) as path:
         spark.range(1).write.parquet(path)
         raise InterruptedError
+    with pytest.raises(FileNotFoundError):
+        versions.read_published(spark, folder)
     assert versions.materialize_if_absent(spark, folder, lambda: spark.range(3)).count() == 3
     assert versions.materialize_if_absent(spark, folder, lambda: pytest.fail("built again")).count() == 3
 
@@ -160,6 +162,8 @@ def test_upserts_can_be_repeated_and_rewrite_only_their_buckets(spark, odd_table
     storing.assign_scores(scores, table(spark, EXAM_RESULTS.schema, [(5, "a", 123_456, None, 9.5, None, None)]))
     assert_rows(scores.read(), [*before, (123_456, 5, 9.5, None, None, 5)])
     assert sum(path.is_dir() for path in Path(versions.latest_version(spark, str(tmp_path))).iterdir()) == 1
+    in_use = {path.rpartition("/")[0].removeprefix("file://") for path in scores.read().inputFiles()}
+    assert set(scores.superseded()) == set(map(str, tmp_path.glob("*/bucket*"))) - in_use
     with pytest.raises(ValueError, match="buckets"):
         storing.score_table(spark, str(tmp_path), buckets=3).read()
 

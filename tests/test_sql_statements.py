@@ -4,26 +4,47 @@ import pytest
 
 from tallyglass.cli import analyses
 from tallyglass.plans.common import sql_for
-from tests.support import assert_matches_sql, plan_of, sample_tables
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured, plan_of, run_selected, sample_tables
 
-every_analysis = pytest.mark.parametrize(
-    "analysis", [pytest.param(function, id=name) for name, function in analyses().items() if sql_for(function)]
-)
+WITH_SQL = {name: analysis for name, analysis in analyses().items() if sql_for(analysis)}
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+pytestmark = pytest.mark.parametrize("name", WITH_SQL)
 
-@every_analysis
-def test_on_sample_tables(spark, analysis):
-    result = analysis(spark, sample_tables())
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
-    assert_matches_sql(result, sql_for(analysis), sample_tables())
 
+def _compare_all(request, spark, data_dir: str):
+    def check(name: str) -> None:
+        result = WITH_SQL[name](spark, data_dir)
+        plan = plan_of(result)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_matches_sql(result, sql_for(WITH_SQL[name]), data_dir)
 
-@every_analysis
-def test_on_odd_tables_by_the_routes_for_huge_data(spark, odd_tables, as_if_huge, analysis):
-    assert_matches_sql(analysis(spark, odd_tables), sql_for(analysis), odd_tables)
+    return run_selected(request, check)
 
 
-@every_analysis
-def test_on_empty_tables(spark, empty_tables, analysis):
-    assert_matches_sql(analysis(spark, empty_tables), sql_for(analysis), empty_tables)
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark):
+    return _compare_all(request, spark, sample_tables())
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_tables):
+    with configured(spark, AS_IF_HUGE):
+        return _compare_all(request, spark, odd_tables)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_tables):
+    return _compare_all(request, spark, empty_tables)
+
+
+def test_on_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
+
+
+def test_on_odd_tables_by_the_routes_for_huge_data(on_odd_tables, name):
+    on_odd_tables[name].result()
+
+
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
