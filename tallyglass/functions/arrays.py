@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tallyglass.functions.columns import ColumnLike, as_column, let
+from tallyglass.functions.columns import ColumnLike, as_column, constant_array, let
 
 Operand = ColumnLike | float
 BinaryOperation = Callable[[Column, Column], Column]
@@ -178,10 +178,12 @@ def nonzero(array: ColumnLike) -> Column:
     return indices_where(array, lambda element: element != 0)
 
 
-def indicator(label: ColumnLike, width: int, element_type: str = "float") -> Column:
-    """``width`` zeros with a 1 at the index ``label``; null for a label outside that range."""
-    label = as_column(label)
-    zero, one = F.lit(0).cast(element_type), F.lit(1).cast(element_type)
-    index = label.cast("int")
-    marked = F.concat(F.array_repeat(zero, index), F.array(one), F.array_repeat(zero, width - 1 - index))
-    return F.when(label.between(0, width - 1), marked)
+def one_hot(index: ColumnLike, width: int, element_type: str = "float") -> Column:
+    """``width`` zeros with a 1 at ``index``, which must be below ``width``. An index of -1 marks nothing."""
+    sliding = constant_array([0] * (width - 1) + [1] + [0] * width, element_type)
+    return F.slice(sliding, width - as_column(index).cast("int"), width)
+
+
+def indicator(label: ColumnLike, width: int) -> Column:
+    """A class label as a one-hot array; null for a label outside 0 to ``width - 1``."""
+    return F.when(as_column(label).between(0, width - 1), one_hot(label, width))

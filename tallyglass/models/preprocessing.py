@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.arrays import indicator
+from tallyglass.functions.arrays import one_hot
 from tallyglass.functions.columns import ColumnLike, as_column, constant_array, quoted
 from tallyglass.functions.missing import present_sql
 from tallyglass.models.stored import StoredParameters
@@ -83,12 +83,12 @@ class OneHotEncoder(StoredParameters):
     def category_no(self, column: str) -> Column:
         """The 0-based place of a row's category. A gap counts as the mode, and an unseen value gives -1."""
         value = F.coalesce(F.expr(f"string({quoted(column)})"), F.lit(self.modes[column]))
-        return (F.array_position(constant_array(self.categories[column], "string"), value) - 1).cast("int")
+        place = F.array_position(constant_array(self.categories[column], "string"), value)
+        return F.coalesce(place.cast("int"), F.lit(0)) - 1
 
     def indicators(self, column: str) -> Column:
         """One 0 or 1 per category; all zeros for an unseen value."""
-        width = len(self.categories[column])
-        return F.coalesce(indicator(self.category_no(column), width, "double"), F.array_repeat(F.lit(0.0), width))
+        return one_hot(self.category_no(column), len(self.categories[column]), "double")
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ A window puts a whole group in one task, and a whole table if there are no group
 cut into key ranges of about equal size instead, and each task runs the window on its own range. Only
 a group that a range boundary cuts needs anything from other tasks, and there are at most two such
 pieces per range. Their sums are found by one narrow aggregate and put back into the plan as constants.
+For neighbours, the ranges overlap a little.
 """
 
 from collections import Counter
@@ -17,10 +18,11 @@ from pyspark.sql.types import IntegralType
 from tallyglass import settings
 from tallyglass.functions.columns import ColumnLike, as_column, constant_array, names_where
 from tallyglass.functions.missing import present
-from tallyglass.operators.ranges import PIECE, RANGE, KeyRanges
+from tallyglass.operators.ranges import BORROWED, PIECE, RANGE, KeyRanges
 from tallyglass.workspace import Store, store_and_measure
 
-_BORROWED, _ROWS = "_borrowed", "_rows"
+_ROWS = "_rows"
+_LABELS = (RANGE, PIECE, BORROWED)
 
 
 def _window(partition: Sequence[ColumnLike], order: Sequence[Column]) -> WindowSpec:
@@ -70,7 +72,7 @@ class OrderedGroups:
             rows = rows.withColumn(overall_name, self._overall_position(sizes) + start)
         before, _ = self._carried(sizes, _ROWS, "bigint")
         own = F.row_number().over(_window([RANGE, *self._groups], self._order))
-        return rows.withColumn(name, before + own + (start - 1)).drop(RANGE, PIECE)
+        return rows.withColumn(name, before + own + (start - 1)).drop(*_LABELS)
 
     def slices(self, spans: Mapping[str, tuple[int, int]], name: str, position_name: str) -> DataFrame:
         """The rows in named ``(start, stop)`` spans of the table. Ranges outside them aren't shuffled."""
@@ -84,7 +86,7 @@ class OrderedGroups:
         rows = self._ranges.distribute(self._rows.filter(F.col(RANGE).isin(wanted)))
         numbered = rows.withColumn(position_name, self._overall_position(sizes))
         inside = {label: as_column(position_name).between(start, stop - 1) for label, (start, stop) in spans.items()}
-        return numbered.withColumn(name, F.explode(names_where(inside))).drop(RANGE, PIECE)
+        return numbered.withColumn(name, F.explode(names_where(inside))).drop(*_LABELS)
 
     def with_windows(
         self,
@@ -95,7 +97,7 @@ class OrderedGroups:
         """Add window columns, each under its key's name, in a single shuffle of the rows.
 
         ``running`` sums an amount up to and including the row, and ``totals`` over its whole group;
-        nulls add nothing. ``neighbours`` takes a value from so many rows ahead, or behind if negative.
+        nulls add nothing. ``neighbours`` takes a value from a few rows ahead, or behind if negative.
         """
         running, neighbours = running or {}, neighbours or {}
         amounts = {**running, **(totals or {})}
@@ -104,7 +106,7 @@ class OrderedGroups:
         amounts = {name: F.coalesce(amount, F.lit(0)).cast(types[name]) for name, amount in amounts.items()}
         sums = self._range_sums(amounts)
 
-        window, is_own = _window([RANGE, *self._groups], self._order), F.expr(f"NOT {_BORROWED}")
+        window, is_own = _window([RANGE, *self._groups], self._order), F.expr(f"NOT {BORROWED}")
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {name: F.lead(value, step).over(window) for name, (value, step) in neighbours.items()}
@@ -112,8 +114,8 @@ class OrderedGroups:
             (before, whole), own = self._carried(sums, name, types[name]), F.sum(F.when(is_own, amount))
             columns[name] = before + own.over(so_far) if name in running else F.coalesce(whole, own.over(everything))
         reach = max((abs(step) for _, step in neighbours.values()), default=0)
-        rows = self._ranges.distribute(self._with_borrowed_rows(reach))
-        return rows.withColumns(columns).filter(is_own).drop(RANGE, PIECE, _BORROWED)
+        rows = self._ranges.distribute(self._ranges.label(self.table, reach) if reach else self._rows)
+        return rows.withColumns(columns).filter(is_own).drop(*_LABELS)
 
     def _measure(self, rows: int | None) -> tuple[int, bool]:
         """The row count, and whether to cut the rows. Groups that all fit in a task are left whole."""
@@ -128,7 +130,7 @@ class OrderedGroups:
 
     def _range_sums(self, amounts: Mapping[str, Column]) -> list[Row]:
         """Each amount's sum per range and piece: at most three records per range."""
-        if len(self._ranges) == 1 or not amounts:
+        if self._ranges.count == 1 or not amounts:
             return []
         sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
         return self._rows.groupBy(RANGE, PIECE).agg(*sums).collect()
@@ -138,7 +140,7 @@ class OrderedGroups:
         if not sums:
             return F.expr(f"{sum_type}(0)"), F.expr(f"{sum_type}(NULL)")
         cut = sorted((row[PIECE], row[name]) for row in sums if row[PIECE] is not None)
-        before, whole, so_far = [0] * 2 * len(self._ranges), [0] * 2 * len(self._ranges), Counter()
+        before, whole, so_far = [0] * 2 * self._ranges.count, [0] * 2 * self._ranges.count, Counter()
         for piece, amount in cut:
             before[piece] = so_far[self._ranges.group_of(piece)]
             so_far[self._ranges.group_of(piece)] += amount
@@ -151,7 +153,7 @@ class OrderedGroups:
         """The position in the whole table of each range's first row."""
         if not self._is_one_sequence:
             raise ValueError("Positions through the whole table need across_groups=True.")
-        rows = [0] * len(self._ranges)
+        rows = [0] * self._ranges.count
         for size in sizes:
             rows[size[RANGE]] += size[_ROWS]
         return list(accumulate(rows[:-1], initial=0))
@@ -159,16 +161,3 @@ class OrderedGroups:
     def _overall_position(self, sizes: list[Row]) -> Column:
         first = F.get(constant_array(self._range_starts(sizes), "bigint"), RANGE)
         return first + F.row_number().over(_window([RANGE], self._groups + self._order)) - 1
-
-    def _with_borrowed_rows(self, reach: int) -> DataFrame:
-        """Lend the outermost rows of cut groups to the ranges nearby, where they serve as neighbours."""
-        rows = self._rows.withColumn(_BORROWED, F.lit(False))
-        if not reach or len(self._ranges) == 1:
-            return rows
-        cut = self._rows.filter(F.col(PIECE).isNotNull())
-        for direction, outermost_first in ((-1, F.asc_nulls_last), (1, F.desc_nulls_first)):
-            rank = F.row_number().over(Window.partitionBy(PIECE).orderBy(*map(outermost_first, self._order)))
-            outermost = cut.withColumn(_BORROWED, rank).filter(F.col(_BORROWED) <= reach)
-            nearby = F.sequence(F.col(RANGE) + direction, F.col(RANGE) + direction * reach)
-            rows = rows.unionByName(outermost.withColumn(RANGE, F.explode(nearby)).withColumn(_BORROWED, F.lit(True)))
-        return rows

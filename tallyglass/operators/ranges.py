@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyglass import settings
-from tallyglass.functions.columns import once
 
-RANGE, PIECE = "_range", "_piece"
+RANGE, PIECE, BORROWED = "_range", "_piece", "_borrowed"
 
 MIN_RANGE_ROWS = 1_000
 MAX_RANGE_ROWS = 8_000_000
 MAX_RANGES = 16_384
 SAMPLED_KEYS_PER_RANGE = 64
+# Every range holds at least this many sampled rows, so a row's neighbours are at most one range away.
+MAX_REACH = 8
 
-_KEY = "_key"
+_KEY, _TARGET = "_key", "_target"
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -47,52 +48,69 @@ def range_count(spark: SparkSession, rows: int) -> int:
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """Ranges over the order by group, then within the group. ``boundaries`` holds each later range's first key.
+    """``count`` ranges over the order by group and then within the group, cut evenly through a sorted sample.
 
     A boundary cuts the group that it falls in. The rows of a cut group in range ``r`` are piece ``2r`` if
     the group comes from before the range, and piece ``2r + 1`` if it begins in the range and goes on.
     """
 
+    count: int = 1
     key: Column | None = None
-    boundaries: tuple[str, ...] = ()
+    sampled: Sequence[str] = ()
 
     @classmethod
     def sample(cls, df: DataFrame, groups: Sequence[Column], order: Sequence[Column], rows: int) -> "KeyRanges":
-        """Choose boundaries from a bounded sample of the keys. They affect balance, never a result."""
+        """Fetch a bounded sample of the keys, as JSON. It affects the balance of tasks, never a result."""
         count = range_count(df.sparkSession, rows)
         if count == 1:
             return cls()
         key = F.struct(sort_key(groups).alias("group"), sort_key(order).alias("order"))
         wanted = SAMPLED_KEYS_PER_RANGE * max(count, 16)
         drawn = df.sample(min(1.0, wanted / rows), seed=0).select(key.alias(_KEY)).orderBy(_KEY).limit(2 * wanted)
-        keys = [text for (text,) in drawn.select(F.to_json(_KEY, _EXACT_JSON)).collect()]
-        return cls(key, tuple(dict.fromkeys(keys[len(keys) * number // count] for number in range(1, count))))
-
-    def __len__(self) -> int:
-        return len(self.boundaries) + 1
-
-    def label(self, df: DataFrame) -> DataFrame:
-        """Add each row's range, found by binary search, and its piece, which is null if its group isn't cut."""
-        rows, piece = df.withColumn(RANGE, F.lit(0)), F.expr("int(NULL)")
-        if self.boundaries:
-            rows, key, number = rows.withColumn(_KEY, self.key), F.col(_KEY), F.col(RANGE)
-            listed = F.lit(f"[{','.join(self.boundaries)}]")
-            boundaries = F.from_json(listed, ArrayType(rows.schema[_KEY].dataType), _EXACT_JSON)
-            for power in reversed(range(len(self.boundaries).bit_length())):
-                is_past = F.get(boundaries, number + (2**power - 1)) <= key
+        sampled = [text for (text,) in drawn.select(F.to_json(_KEY, _EXACT_JSON)).collect()]
+        return cls(max(1, min(count, len(sampled) // MAX_REACH)), key, sampled)
+
+    def label(self, df: DataFrame, reach: int = 0) -> DataFrame:
+        """Add each row's range, found by binary search, and its piece, which is null if its group isn't cut.
+
+        With a ``reach``, ranges overlap by so many sampled keys, and so by at least as many rows. The
+        copies that a range gets from next door are marked as borrowed.
+        """
+        if reach > MAX_REACH:
+            raise ValueError(f"Neighbours can be at most {MAX_REACH} rows away.")
+        rows, number, piece = df.withColumn(RANGE, F.lit(0)), F.col(RANGE), F.expr("int(NULL)")
+        targets = F.array(number)
+        if self.count > 1:
+            rows, key = rows.withColumn(_KEY, self.key), F.col(_KEY)
+            starts = self._boundaries(rows, 0)
+            for power in reversed(range((self.count - 1).bit_length())):
+                is_past = F.get(starts, number + (2**power - 1)) <= key
                 rows = rows.withColumn(RANGE, F.when(is_past, number + 2**power).otherwise(number))
-            continues = F.get(boundaries, number - 1)["group"] == key["group"]
-            goes_on = F.get(boundaries, number)["group"] == key["group"]
+            continues = F.get(starts, number - 1)["group"] == key["group"]
+            goes_on = F.get(starts, number)["group"] == key["group"]
             piece = F.when(continues, 2 * number).when(goes_on, 2 * number + 1)
-        # A filter pushed into the search would triple in size at each of its steps.
-        found = rows.withColumn(_KEY, once(F.struct(RANGE, piece.alias(PIECE)))).drop(RANGE)
-        return found.select("*", f"{_KEY}.*").drop(_KEY)
+            if reach:
+                is_early = key <= F.get(self._boundaries(rows, reach - 1), number - 1)
+                is_late = key >= F.get(self._boundaries(rows, -reach), number)
+                first, last = F.when(is_early, number - 1), F.when(is_late, number + 1)
+                targets = F.sequence(first.otherwise(number), last.otherwise(number))
+        # The generator also keeps later filters out of the search, where they would triple at every step.
+        spread = rows.withColumn(PIECE, piece).withColumn(_TARGET, F.explode(targets))
+        return spread.withColumns({BORROWED: F.col(_TARGET) != number, RANGE: F.col(_TARGET)}).drop(_KEY, _TARGET)
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
         """Give each range a task of its own."""
-        return labelled.repartitionById(len(self), RANGE) if self.boundaries else labelled
+        return labelled.repartitionById(self.count, RANGE) if self.count > 1 else labelled
 
     def group_of(self, piece: int) -> str:
         """Text that is equal for exactly the pieces of one group."""
-        boundary = json.loads(self.boundaries[(piece - 1) // 2], parse_float=lambda x: "0.0" if x == "-0.0" else x)
-        return repr(boundary["group"])
+        boundary = self.sampled[self._start((piece + 1) // 2)]
+        return repr(json.loads(boundary, parse_float=lambda text: "0.0" if text == "-0.0" else text)["group"])
+
+    def _start(self, number: int) -> int:
+        return len(self.sampled) * number // self.count
+
+    def _boundaries(self, keyed: DataFrame, shift: int) -> Column:
+        """The sampled keys that lie ``shift`` places after the first keys of ranges 1 and up, as a constant."""
+        keys = ",".join(self.sampled[self._start(number) + shift] for number in range(1, self.count))
+        return F.from_json(F.lit(f"[{keys}]"), ArrayType(keyed.schema[_KEY].dataType), _EXACT_JSON)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions import strings
-from tallyglass.functions.columns import all_of, constant_array
+from tallyglass.functions.columns import all_of, constant_array, sql_text
 from tallyglass.functions.missing import present_count
 from tallyglass.operators import missing
 from tallyglass.operators.filling import fill_by_group, fill_constant, fill_series_gaps
@@ -20,6 +20,7 @@ from tallyglass.workspace import materialize, store_and_measure
 READINGS = ["m0006", "m0612", "m1218", "f0006", "f0612", "f1218"]
 # The mark in the reading columns of the other sex.
 NOT_APPLICABLE = "-"
+PULSE_PATTERN = r"\A[0-9]+\z"
 POUNDS_PER_KILOGRAM = 2.205
 
 VISIT_SCHEMA = "patient_id bigint, full_name string, age double, weight string, " + ", ".join(
@@ -28,6 +29,15 @@ VISIT_SCHEMA = "patient_id bigint, full_name string, age double, weight string,
 PULSE_RECORDS = Table("pulse_records", f"record_no bigint, {VISIT_SCHEMA}")
 PERSON = ["first_name", "last_name", "age", "weight_kg"]
 
+# What cleaning reports about the distinct records. Of all reading cells, only those that apply are readings.
+DETAIL_GAPS = {"missing_ages": "count_if(age IS NULL)", "missing_weights": "count_if(weight_kg IS NULL)"}
+READING_GAPS = {
+    "cells": f"count(*) * {len(READINGS)}",
+    "readings": "ifnull(sum(n_readings), 0)",
+    "missing_pulses": "ifnull(sum(n_readings - n_pulses), 0)",
+    "missing_share": "try_divide(sum(n_readings - n_pulses), sum(n_readings))",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -54,27 +64,21 @@ def _applies(cell: str) -> Column:
     return ~F.col(cell).eqNullSafe(NOT_APPLICABLE)
 
 
-def _pulse(cell: str) -> Column:
-    return F.when(F.col(cell).rlike(r"\A[0-9]+\z"), F.col(cell).cast("double"))
-
+def _with_reading_counts(records: DataFrame) -> DataFrame:
+    """Add how many of a record's reading cells apply, and how many of these hold a pulse."""
+    applies = " + ".join(f"int(NOT {name} <=> '{NOT_APPLICABLE}')" for name in READINGS)
+    is_pulse = " + ".join(f"int(({name} RLIKE {sql_text(PULSE_PATTERN)}) IS TRUE)" for name in READINGS)
+    return records.selectExpr("*", f"{applies} AS n_readings", f"{is_pulse} AS n_pulses")
 
-def _reading_counts() -> dict[str, Column]:
-    """Aggregates over records: their reading ``cells``, the ``readings`` that apply, and the gaps in these."""
-    readings = sum(F.count_if(_applies(name)) for name in READINGS)
-    gaps = readings - sum(F.count(_pulse(name)) for name in READINGS)
-    cells = F.expr("count(*)") * len(READINGS)
-    return {"cells": cells, "readings": readings, "missing_pulses": gaps, "missing_share": F.try_divide(gaps, readings)}
 
-
-def clean_records(records: DataFrame, **also_report: Column) -> DataFrame:
+def clean_records(records: DataFrame) -> DataFrame:
     """The distinct records, with a missing age filled by the mean and a missing weight by that of the sex.
 
-    The gaps before filling are logged, along with any further aggregates of the distinct records.
+    The gaps before filling are counted in the pass that stores the records, and logged.
     """
-    gaps = {f"missing_{name}": F.count_if(F.isnull(name)) for name in ("age", "weight_kg")}
-    kept, figures = store_and_measure(
-        distinct_records(records), materialize, mean_age=F.avg("age"), **gaps, **also_report
-    )
+    report = {name: F.expr(figure) for name, figure in (DETAIL_GAPS | READING_GAPS).items()}
+    counted = _with_reading_counts(distinct_records(records))
+    kept, figures = store_and_measure(counted, materialize, mean_age=F.avg("age"), **report)
     mean_age = figures.pop("mean_age")
     log.info("Missing before filling: %s", figures)
     return fill_by_group(fill_constant(kept, {"age": mean_age}), ["sex"], {"weight_kg": "mean"})
@@ -85,7 +89,8 @@ def _readings(records: DataFrame) -> DataFrame:
     cells = melt(records, ["record_no", "patient_id", *PERSON], READINGS, value_name="cell").filter(_applies("cell"))
     sex = F.get(constant_array([name[0] for name in READINGS], "string"), "variable_no")
     time_slot = F.get(constant_array([f"{name[1:3]}-{name[3:]}" for name in READINGS], "string"), "variable_no")
-    return cells.withColumns({"sex": sex, "time_slot": time_slot, "pulse": _pulse("cell")}).drop("variable", "cell")
+    pulse = F.when(F.col("cell").rlike(PULSE_PATTERN), F.col("cell").cast("double"))
+    return cells.withColumns({"sex": sex, "time_slot": time_slot, "pulse": pulse}).drop("variable", "cell")
 
 
 def tidy_readings(records: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def tidy_readings(records: DataFrame) -> DataFrame:
 
     A patient's readings form a series across visits, and a record without a patient id stands alone.
     """
-    readings = _readings(clean_records(records, **_reading_counts()))
+    readings = _readings(clean_records(records))
     readings = readings.withColumn("lone_record", F.when(F.col("patient_id").isNull(), F.col("record_no")))
     filled = fill_series_gaps(
         readings, "pulse", series=["patient_id", "lone_record"], order_by=["record_no", "variable_no"], peers=["sex"]
@@ -120,8 +125,8 @@ def pulse_readings_with_patients(spark: SparkSession, data_dir: str) -> DataFram
 
 def pulse_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reading cells the distinct records have, how many apply, and the share without a pulse."""
-    counts = [count.alias(name) for name, count in _reading_counts().items()]
-    return distinct_records(PULSE_RECORDS.read(spark, data_dir)).agg(*counts)
+    counted = _with_reading_counts(distinct_records(PULSE_RECORDS.read(spark, data_dir)))
+    return counted.selectExpr(*[f"{figure} AS {name}" for name, figure in READING_GAPS.items()])
 
 
 def pulse_gaps_by_time_slot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,11 @@ class SeverityCounts:
         # There are at most 24 rows per day, so one bucket is enough.
         self._table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, self.KEY, self._most_complete, buckets=1)
 
-    def follow(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, reports: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Start counting a stream of reports.
 
         A repeat may come any time later and no report is too late, so there is no watermark: the state
-        holds one id per report, spread evenly over the executors.
+        holds one id per report, spread evenly over its ``partitions``.
         """
         dated = prepare_reports(reports).dropna(subset=["report_day"]).select("report_id", *self.KEY, "confirmed")
         counts = (
@@ -32,7 +32,7 @@ class SeverityCounts:
             .groupBy(*self.KEY)
             .agg(F.expr("count(*) AS n_reports"), F.expr("ifnull(sum(confirmed), 0) AS confirmed"))
         )
-        return runner.start(counts, lambda batch, _: self._table.upsert(batch), self._folder, every)
+        return runner.start(counts, lambda batch, _: self._table.upsert(batch), self._folder, every, partitions)
 
     def read(self) -> DataFrame:
         """The counts so far."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyglass.operators.missing import nan_as_null
+from tallyglass.settings import configured
 from tallyglass.sources.tables import Table
 
 # State lives off the heap, and a batch uploads only its changes. Settings made on the session win.
@@ -40,21 +41,24 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
 
 def start(
-    stream: DataFrame, store_batch: Callable[[DataFrame, int], None], folder: str, every: str | None = None
+    stream: DataFrame,
+    store_batch: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each batch's new and changed rows to ``store_batch``, keeping the progress under ``folder``.
 
     The query works off what has arrived and ends, or keeps looking at an interval such as ``"1 minute"``.
+    Its state has so many ``partitions``, by default the session's shuffle width. Each costs a commit per
+    batch, and their number is fixed by the first run.
     """
     config = stream.sparkSession.conf
     writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [key for key in _STATE_DEFAULTS if config.get(key, None) is None]
-    try:
-        for key in unset:
-            config.set(key, _STATE_DEFAULTS[key])
+    own = {key: value for key, value in _STATE_DEFAULTS.items() if config.get(key, None) is None}
+    if partitions:
+        own["spark.sql.shuffle.partitions"] = str(partitions)
+    # A query takes its own copy of the session's settings as it starts.
+    with configured(stream.sparkSession, own):
         return writer.option("checkpointLocation", f"{folder}/progress").start()
-    finally:
-        # The query has taken its own copy of the settings.
-        for key in unset:
-            config.unset(key)

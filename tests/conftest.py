@@ -3,8 +3,9 @@
 import pytest
 
 from tallyglass.session import build_session
+from tallyglass.settings import configured
 from tests.odd_tables import write_tables
-from tests.support import AS_IF_HUGE, configured
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")

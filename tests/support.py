@@ -1,10 +1,9 @@
-"""Comparing results with each other and with SQL, and changing session settings for a while."""
+"""Building small tables, and comparing results with each other and with SQL."""
 
 import math
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -41,22 +40,6 @@ def records(data_dir: str, name: str) -> list[dict]:
     return [{column: None if value != value else value for column, value in row.items()} for row in rows]
 
 
-@contextmanager
-def configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply session settings within a block."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_selected(request, check: Callable[[str], None]) -> dict[str, Future]:
     """Run ``check`` on the ``name`` of every selected test that uses the requesting fixture, several at a time.
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyglass import settings
 from tallyglass.operators import combining, joins
-from tests.support import assert_rows, configured, plan_of, table
+from tallyglass.settings import configured
+from tests.support import assert_rows, plan_of, table
 
 LEFT = [(number, [1, 1, 1, None, None, 7, number][number % 7]) for number in range(70)]
 RIGHT = [(1, "a"), (1, "b"), (None, "c"), (6, "d"), (2**40, "e")]

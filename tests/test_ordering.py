@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators import positions
 from tallyglass.operators.ordered import OrderedGroups
-from tests.support import assert_rows, configured, plan_of, table
+from tallyglass.settings import configured
+from tests.support import assert_rows, plan_of, table
 
 
 @pytest.fixture
@@ -51,6 +52,14 @@ def test_windows_match_spark_windows_however_finely_the_rows_are_cut(spark, as_i
         assert_rows(found.select("id", "so_far", "all", "back", "on"), expected.collect())
 
 
+def test_neighbours_cross_boundaries_that_come_from_a_thin_sample(spark, as_if_huge):
+    rows = spark.range(30_000).withColumn("site", F.expr("id % 3"))
+    around = {"back": (F.col("id"), -2), "on": (F.col("id"), 1)}
+    found = OrderedGroups(rows, ["id"], ["site"]).with_windows(neighbours=around)
+    is_right = "back <=> if(id >= 6, id - 6, NULL) AND on <=> if(id < 29997, id + 3, NULL)"
+    assert found.selectExpr("count(*)", f"count_if({is_right})").first() == (30_000, 30_000)
+
+
 def test_positions_within_and_across_groups(either_route, rows):
     order = [F.asc_nulls_last("amount"), "id"]
     expected = rows.select(

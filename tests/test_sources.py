@@ -10,10 +10,11 @@ from tallyglass.plans.exams import storing
 from tallyglass.plans.exams.table import EXAM_RESULTS
 from tallyglass.plans.passengers.upkeep import drop_sparse_columns
 from tallyglass.plans.raw_files import parsing
+from tallyglass.settings import configured
 from tallyglass.sources import column_json, csv_files, delimited, versions
 from tallyglass.sources.corpus_folder import corpus_categories, read_corpus
 from tallyglass.sources.lines import read_lines
-from tests.support import assert_rows, configured, records, sample_tables, table
+from tests.support import assert_rows, records, sample_tables, table
 
 
 def folder_with(root: Path, files: dict[str, str]) -> str:

@@ -4,7 +4,8 @@ import pytest
 
 from tallyglass.cli import analyses
 from tallyglass.plans.common import sql_for
-from tests.support import AS_IF_HUGE, assert_matches_sql, configured, plan_of, run_selected, sample_tables
+from tallyglass.settings import configured
+from tests.support import AS_IF_HUGE, assert_matches_sql, plan_of, run_selected, sample_tables
 
 WITH_SQL = {name: analysis for name, analysis in analyses().items() if sql_for(analysis)}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
