@@ -10,8 +10,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tallyglass import settings
 from tallyglass.functions.columns import all_of, as_column, quoted
-from tallyglass.workspace import store_and_measure
+from tallyglass.workspace import materialize, store_and_measure
 
+LookupType = Literal["inner", "left", "left_semi"]
 JoinType = Literal["inner", "left", "full", "left_semi", "left_anti"]
 
 # Only the heaviest keys are salted. Any other key holds under a thousandth of the rows, and is
@@ -46,27 +47,43 @@ class LookupTable:
     """A table with one row per key, computed once and measured, to be joined to large tables.
 
     It is broadcast if its measured size allows, so that the large side isn't shuffled at all. Beyond
-    that size it takes part in a salted shuffle join. Further aggregates of the table can be taken in
-    the pass that measures it, and are then found in ``figures``.
+    that size it takes part in a salted shuffle join. If the table knows how often its keys are used, as
+    a vocabulary does, name that ``frequency``: the common keys are then still broadcast, and only the
+    rows with rare keys are shuffled.
+
+    Further aggregates of the table can be taken in the pass that measures it, and end up in ``figures``.
     """
 
-    def __init__(self, table: DataFrame, is_stored: bool = False, **figures: Column):
-        figures["_bytes"] = _size_in_bytes(table)
+    def __init__(self, table: DataFrame, is_stored: bool = False, frequency: Column | None = None, **figures: Column):
+        row_bytes, limit = _row_bytes(table), settings.broadcast_byte_limit(table.sparkSession)
+        figures["_bytes"] = F.sum(row_bytes)
+        if frequency is not None:
+            figures["_uses"] = F.sum(frequency)
         if is_stored:
             self.table = table
             self.figures = table.agg(*[figure.alias(name) for name, figure in figures.items()]).first().asDict()
         else:
             self.table, self.figures = store_and_measure(table, **figures)
-        self._is_small = self.figures["_bytes"] <= settings.broadcast_byte_limit(table.sparkSession)
+        self._is_small = (self.figures["_bytes"] or 0) <= limit
+        self._common = None
+        if frequency is not None and not self._is_small:
+            # Each of these rows has a greater share of the uses than of the limit, so together they fit in it.
+            self._common = self.table.filter(frequency * float(limit) > row_bytes * float(self.figures["_uses"]))
 
-    def attach_to(self, rows: DataFrame, on: Sequence[str], how: JoinType = "left") -> DataFrame:
+    def attach_to(self, rows: DataFrame, on: Sequence[str], how: LookupType = "left") -> DataFrame:
         """Join ``rows`` to the table. Null keys match nothing."""
+        on = list(on)
         if self._is_small:
-            return _join(rows, F.broadcast(self.table), on, how, nulls_match=False)
-        return balanced_join(rows, self.table, on, how)
+            return rows.join(F.broadcast(self.table), on, how)
+        if self._common is None:
+            return balanced_join(rows, self.table, on, how)
+        common = F.broadcast(self._common)
+        rare_rows = materialize(rows.join(common, on, "left_anti"))
+        matched = rows.join(common, on, "inner" if how == "left" else how)
+        return matched.unionByName(balanced_join(rare_rows, self.table, on, how))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: LookupType = "left") -> DataFrame:
     """Join per-key figures to ``rows``. Without keys, ``table`` is one row that applies to all."""
     return LookupTable(table).attach_to(rows, on, how) if on else with_summary(rows, table)
 
@@ -126,12 +143,12 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType, n
     return joined.drop(*renamed.values())
 
 
-def _size_in_bytes(table: DataFrame) -> Column:
-    """About how much memory the table takes as the build side of a hash join."""
+def _row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row takes on the build side of a hash join."""
     sizes = [f"{_ROW_OVERHEAD_BYTES + 16 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             sizes.append(f"2L * ifnull(octet_length({quoted(field.name)}), 0)")
         elif not isinstance(field.dataType, AtomicType):
             sizes.append(f"8L * ifnull(octet_length(to_json({quoted(field.name)})), 0)")
-    return F.expr(f"ifnull(sum({' + '.join(sizes)}), 0)")
+    return F.expr(" + ".join(sizes))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnLike, as_column, constant_array
 
-TaskSummary = Callable[[Iterator[pa.RecordBatch]], np.ndarray | None]
+TaskSummary = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -32,11 +32,14 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
 
 
 def sum_over_tasks(df: DataFrame, summarise: TaskSummary, cell_type: str = "double") -> DataFrame:
-    """Reduce each task's batches to one array, and add the arrays up: a ``total`` per flat ``cell`` number."""
+    """Reduce each task's batches to one array, and add the arrays up: a ``total`` per flat ``cell`` number.
+
+    A cell that is 0 in every task has no row.
+    """
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (summary := summarise(batches)) is not None:
-            yield pa.record_batch({"cell": np.arange(summary.size), "part": summary.ravel()})
+        summary = summarise(batches).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(summary), "part": summary[summary != 0]})
 
     parts = df.mapInArrow(cells, f"cell bigint, part {cell_type}")
     return parts.groupBy("cell").agg(F.sum("part").alias("total"))
@@ -70,11 +73,11 @@ def transpose_product(df: DataFrame, left: ColumnLike, right: ColumnLike, widths
             product += a.astype(product.dtype).T @ b.astype(product.dtype)
         return product.astype(np.int64) if is_whole else product
 
-    # A row of zeros changes no sum, and makes sure that an empty table gives a matrix of zeros.
-    zeros = [F.array_repeat(F.lit(0), width).cast(field.dataType) for width, field in zip(widths, pairs.schema)]
-    padded = pairs.union(df.sparkSession.range(1, numPartitions=1).select(*zeros))
-    totals = sum_over_tasks(padded, multiply, "bigint" if is_whole else "double")
-    return totals.selectExpr(f"int(cell div {widths[1]}) AS i", f"int(cell % {widths[1]}) AS j", "total AS entry")
+    totals = sum_over_tasks(pairs, multiply, "bigint" if is_whole else "double")
+    every_cell = df.sparkSession.range(widths[0] * widths[1]).toDF("cell")
+    return every_cell.join(totals, "cell", "left").selectExpr(
+        f"int(cell div {widths[1]}) AS i", f"int(cell % {widths[1]}) AS j", "ifnull(total, 0) AS entry"
+    )
 
 
 def mean_vector(df: DataFrame, vector: ColumnLike, width: int) -> list[float]:

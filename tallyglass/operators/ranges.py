@@ -78,25 +78,15 @@ class KeyRanges:
         """
         if reach > MAX_REACH:
             raise ValueError(f"Neighbours can be at most {MAX_REACH} rows away.")
-        rows, number, piece = df.withColumn(RANGE, F.lit(0)), F.col(RANGE), F.expr("int(NULL)")
-        targets = F.array(number)
-        if self.count > 1:
-            rows, key = rows.withColumn(_KEY, self.key), F.col(_KEY)
-            starts = self._boundaries(rows, 0)
-            for power in reversed(range((self.count - 1).bit_length())):
-                is_past = F.get(starts, number + (2**power - 1)) <= key
-                rows = rows.withColumn(RANGE, F.when(is_past, number + 2**power).otherwise(number))
-            continues = F.get(starts, number - 1)["group"] == key["group"]
-            goes_on = F.get(starts, number)["group"] == key["group"]
-            piece = F.when(continues, 2 * number).when(goes_on, 2 * number + 1)
-            if reach:
-                is_early = key <= F.get(self._boundaries(rows, reach - 1), number - 1)
-                is_late = key >= F.get(self._boundaries(rows, -reach), number)
-                first, last = F.when(is_early, number - 1), F.when(is_late, number + 1)
-                targets = F.sequence(first.otherwise(number), last.otherwise(number))
-        # The generator also keeps later filters out of the search, where they would triple at every step.
-        spread = rows.withColumn(PIECE, piece).withColumn(_TARGET, F.explode(targets))
-        return spread.withColumns({BORROWED: F.col(_TARGET) != number, RANGE: F.col(_TARGET)}).drop(_KEY, _TARGET)
+        if self.count == 1:
+            rows = df.selectExpr("*", f"0 AS {RANGE}", f"int(NULL) AS {PIECE}")
+        else:
+            rows = self._with_piece(self._with_range(df.withColumn(_KEY, self.key)))
+        targets = self._overlapping(rows, reach) if reach and self.count > 1 else F.array(RANGE)
+        # The generator also keeps later filters out of the search, where they would double at every step.
+        spread = rows.withColumn(_TARGET, F.explode(targets))
+        labels = {BORROWED: F.expr(f"{_TARGET} != {RANGE}"), RANGE: F.col(_TARGET)}
+        return spread.withColumns(labels).drop(_KEY, _TARGET)
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
         """Give each range a task of its own."""
@@ -110,7 +100,32 @@ class KeyRanges:
     def _start(self, number: int) -> int:
         return len(self.sampled) * number // self.count
 
-    def _boundaries(self, keyed: DataFrame, shift: int) -> Column:
-        """The sampled keys that lie ``shift`` places after the first keys of ranges 1 and up, as a constant."""
-        keys = ",".join(self.sampled[self._start(number) + shift] for number in range(1, self.count))
-        return F.from_json(F.lit(f"[{keys}]"), ArrayType(keyed.schema[_KEY].dataType), _EXACT_JSON)
+    def _boundaries(self, shift: int = 0) -> list[str]:
+        """The first keys of ranges 1 and up, or the sampled keys so many places after them."""
+        return [self.sampled[self._start(number) + shift] for number in range(1, self.count)]
+
+    def _with_range(self, keyed: DataFrame) -> DataFrame:
+        """Descend a balanced tree of the boundaries, gaining one bit of the range's number per level."""
+        boundaries, rows = self._boundaries(), keyed.withColumn(RANGE, F.lit(0))
+        key, doubled = F.col(_KEY), F.expr(f"2 * {RANGE}")
+        for height in reversed(range(len(boundaries).bit_length())):
+            level = _constant_keys(keyed, boundaries[2**height - 1 :: 2 ** (height + 1)])
+            rows = rows.withColumn(RANGE, doubled + F.when(key >= F.get(level, RANGE), 1).otherwise(0))
+        return rows
+
+    def _with_piece(self, ranged: DataFrame) -> DataFrame:
+        boundaries, number, group = _constant_keys(ranged, self._boundaries()), F.col(RANGE), F.col(f"{_KEY}.group")
+        cut_groups = boundaries["group"]
+        continues, goes_on = F.get(cut_groups, number - 1) == group, F.get(cut_groups, number) == group
+        return ranged.withColumn(PIECE, F.when(continues, 2 * number).when(goes_on, 2 * number + 1))
+
+    def _overlapping(self, ranged: DataFrame, reach: int) -> Column:
+        """A row's own range, and the one before or after it if the row lies near that boundary."""
+        key, number = F.col(_KEY), F.col(RANGE)
+        is_early = key <= F.get(_constant_keys(ranged, self._boundaries(reach - 1)), number - 1)
+        is_late = key >= F.get(_constant_keys(ranged, self._boundaries(-reach)), number)
+        return F.sequence(F.when(is_early, number - 1).otherwise(number), F.when(is_late, number + 1).otherwise(number))
+
+
+def _constant_keys(keyed: DataFrame, keys: Sequence[str]) -> Column:
+    return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(keyed.schema[_KEY].dataType), _EXACT_JSON)

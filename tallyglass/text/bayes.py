@@ -92,7 +92,7 @@ class SentimentModel:
     @cached_property
     def _lookup(self) -> LookupTable:
         all_absent = F.coalesce(F.sum(self.totals.evidence(False)), F.lit(0.0))
-        return LookupTable(self.terms, is_stored=True, all_absent=all_absent)
+        return LookupTable(self.terms, is_stored=True, frequency=F.expr("pos_docs + neg_docs"), all_absent=all_absent)
 
     def classify(self, documents: DataFrame) -> DataFrame:
         """Judge whole documents by the vocabulary words that they contain and those that they lack.

@@ -141,7 +141,7 @@ def presence_features(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     kept = [name for name in documents.columns if name != "body"]
     terms = documents.select(*kept, F.explode_outer(tokens.distinct_terms("body")).alias("term"))
-    numbers = LookupTable(vocabulary.select("term", "term_no"), is_stored=True, size=F.expr("count(*)"))
+    numbers = LookupTable(vocabulary, is_stored=True, frequency=F.col("n"), size=F.expr("count(*)"))
     return (
         numbers.attach_to(terms, ["term"])
         .groupBy(*kept)

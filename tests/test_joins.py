@@ -47,6 +47,16 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark):
         assert "Broadcast" not in plan_of(joins.lookup(rows, long_texts, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_large_lookup_broadcasts_its_common_keys_and_shuffles_the_rest(spark, as_if_huge, how):
+    rows = spark.range(3_000).selectExpr("id", "if(id > 0, 3000 div id, NULL) AS key")
+    counts = rows.filter("key < 1000").groupBy("key").count()
+    with configured(spark, {settings.BROADCAST_BYTE_LIMIT: "2000"}):
+        joined = joins.LookupTable(counts, frequency=F.col("count")).attach_to(rows, ["key"], how)
+    assert "BroadcastHashJoin" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
+    assert_rows(joined, rows.join(counts, "key", how).collect())
+
+
 def test_too_many_levels_are_refused_and_not_cut(spark):
     with configured(spark, {settings.LEVEL_LIMIT: "3"}):
         assert len(joins.collect_levels(spark.range(3), "ids")) == 3
