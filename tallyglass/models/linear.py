@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import as_column, constant_array
 from tallyglass.models.preprocessing import Preprocessor
 from tallyglass.models.stored import StoredParameters
-from tallyglass.operators.frequencies import with_keys
 from tallyglass.operators.matrices import as_matrix, fetch_cells, sum_over_tasks
+from tallyglass.operators.nulls import with_keys
 
 # Directions in which the features vary less than this, relative to the most, are taken for collinear.
 _COLLINEAR = 1e-10

@@ -12,7 +12,7 @@ from tallyglass.functions.arrays import dot
 from tallyglass.functions.columns import as_column, constant_array
 from tallyglass.functions.missing import present
 from tallyglass.models.stored import StoredParameters
-from tallyglass.operators.frequencies import with_keys
+from tallyglass.operators.nulls import with_keys
 from tallyglass.workspace import store_and_measure
 
 MAX_PASSES = 100

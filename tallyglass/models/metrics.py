@@ -1,14 +1,16 @@
-"""Judging predictions. Each measure is a one-row table; pass the rows that should be judged."""
+"""Judging predictions. Each measure is a one-row table; rows that lack either value don't count."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column
+from tallyglass.operators.nulls import with_keys
 
 
 def accuracy(df: DataFrame, actual: str, predicted: str = "predicted", name: str = "accuracy") -> DataFrame:
     """The share of rows whose prediction is right; null without rows."""
-    return df.agg(F.avg((as_column(actual) == as_column(predicted)).cast("int")).alias(name))
+    is_right = (as_column(actual) == as_column(predicted)).cast("int")
+    return with_keys(df, [actual, predicted]).agg(F.avg(is_right).alias(name))
 
 
 def regression_metrics(df: DataFrame, actual: str, predicted: str = "predicted") -> DataFrame:
@@ -18,7 +20,7 @@ def regression_metrics(df: DataFrame, actual: str, predicted: str = "predicted")
     """
     truth, guess = as_column(actual).cast("double"), as_column(predicted)
     mse = F.avg((truth - guess) ** 2)
-    return df.agg(
+    return with_keys(df, [actual, predicted]).agg(
         mse.alias("mse"),
         (1 - F.try_divide(mse, F.when(F.min(truth) < F.max(truth), F.var_pop(truth)))).alias("r2"),
         F.min(F.least(truth, guess)).alias("axis_min"),

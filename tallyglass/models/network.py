@@ -21,6 +21,7 @@ from tallyglass.functions.randomness import random_bits
 from tallyglass.models.preprocessing import Scaler
 from tallyglass.models.stored import StoredParameters
 from tallyglass.operators.matrices import as_matrix, as_vectors, fetch_cells, sum_over_tasks
+from tallyglass.operators.nulls import with_keys
 
 # The decay rates and the stabiliser of Adam (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _ENERGY_DECAY, _EPSILON = 0.9, 0.999, 1e-7
@@ -198,10 +199,11 @@ class NetworkRegressor(StoredParameters):
         hidden: Sequence[int],
         training: Training = Training(),
     ) -> "NetworkRegressor":
-        """Fit the scaling and the network on ``df``, whose rows must all have a target."""
-        scaler = Scaler.fit(df, [*features, target])
+        """Fit the scaling and the network on the rows that have a target."""
+        rows = with_keys(df, [target])
+        scaler = Scaler.fit(rows, [*features, target])
         inputs, sizes = F.array(*scaler.standardize_all(features)), [len(features), *hidden, 1]
-        network = Network.fit(df, key, inputs, scaler.standardize(target), sizes, training)
+        network = Network.fit(rows, key, inputs, scaler.standardize(target), sizes, training)
         return cls(list(features), target, scaler, network)
 
     def transform(self, df: DataFrame, name: str = "predicted") -> DataFrame:

@@ -82,7 +82,9 @@ class OneHotEncoder(StoredParameters):
 
     def category_no(self, column: str) -> Column:
         """The 0-based place of a row's category. A gap counts as the mode, and an unseen value gives -1."""
-        value = F.coalesce(F.expr(f"string({quoted(column)})"), F.lit(self.modes[column]))
+        cell = quoted(column)
+        text = F.expr(f"if(typeof({cell}) = 'string', string({cell}), nullif(string({cell}), 'NaN'))")
+        value = F.coalesce(text, F.lit(self.modes[column]))
         place = F.array_position(constant_array(self.categories[column], "string"), value)
         return F.coalesce(place.cast("int"), F.lit(0)) - 1
 

@@ -13,8 +13,9 @@ from tallyglass.functions.columns import as_column, constant_array
 from tallyglass.functions.missing import present
 from tallyglass.functions.scoring import bin_number
 from tallyglass.operators.distributions import TOLERANCE, Distribution
-from tallyglass.operators.frequencies import value_counts, with_keys
+from tallyglass.operators.frequencies import value_counts
 from tallyglass.operators.joins import lookup
+from tallyglass.operators.nulls import with_keys
 from tallyglass.workspace import checkpoint
 
 # The first bin of a cut reaches this share of the range below the least value, so as to include it.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import all_of, as_column, constant_array
 from tallyglass.functions.missing import present, present_sql
-from tallyglass.operators.frequencies import with_keys
+from tallyglass.operators.nulls import with_keys
 from tallyglass.operators.selection import rows_per_condition
 
 # A sum of squared deviations this far below the sum of squares has lost too many digits to be trusted.

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import all_of, as_column, constant_array, quoted
 from tallyglass.functions.missing import present, present_sql
-from tallyglass.operators.frequencies import with_keys
 from tallyglass.operators.joins import lookup
+from tallyglass.operators.nulls import nan_as_null, with_keys
 from tallyglass.operators.ordered import OrderedGroups
 from tallyglass.workspace import checkpoint
 
@@ -63,7 +63,7 @@ class Distribution:
 
     def __init__(self, df: DataFrame, column: str, by: Sequence[str] = ()):
         self.by = list(by)
-        values = df.select(*self.by, present(df, column).cast("double").alias("_value"))
+        values = nan_as_null(df, by).select(*self.by, present(df, column).cast("double").alias("_value"))
         counts = values.groupBy(*self.by, "_value").agg(F.expr("count(_value) AS _n"))
         ordered = OrderedGroups(counts, ["_value"], self.by, store=checkpoint)
         self._counts = ordered.table

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import ColumnLike, as_column, quoted
 from tallyglass.functions.missing import present, present_sql
 from tallyglass.operators.distributions import Distribution
-from tallyglass.operators.frequencies import column_modes, with_keys
+from tallyglass.operators.frequencies import column_modes
 from tallyglass.operators.joins import LookupTable, lookup, with_summary
+from tallyglass.operators.nulls import with_keys
 from tallyglass.operators.ordered import OrderedGroups
 
 

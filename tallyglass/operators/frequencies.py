@@ -10,16 +10,12 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import as_column, constant_array, sql_text
 from tallyglass.functions.missing import present_sql
 from tallyglass.operators.joins import collect_levels, lookup
+from tallyglass.operators.nulls import with_keys
 from tallyglass.operators.ordered import OrderedGroups
 from tallyglass.operators.selection import kind_of
 from tallyglass.workspace import checkpoint
 
 
-def with_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that have a value in every key. A missing key belongs to no group."""
-    return df.filter(" AND ".join(f"{present_sql(df, key)} IS NOT NULL" for key in keys)) if keys else df
-
-
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's distinct present values of ``column`` with their count ``n``."""
     keys = [*by, column]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.columns import all_of, as_column
 from tallyglass.functions.missing import present
 from tallyglass.functions.randomness import random_bits
-from tallyglass.operators.frequencies import with_keys
+from tallyglass.operators.nulls import with_keys
 from tallyglass.operators.ranges import sort_key
 from tallyglass.operators.selection import rows_per_condition
 

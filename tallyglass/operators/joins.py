@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tallyglass import settings
 from tallyglass.functions.columns import all_of, as_column, quoted
+from tallyglass.operators.nulls import nan_as_null
 from tallyglass.workspace import materialize, store_and_measure
 
 LookupType = Literal["inner", "left", "left_semi"]
@@ -72,7 +73,7 @@ class LookupTable:
 
     def attach_to(self, rows: DataFrame, on: Sequence[str], how: LookupType = "left") -> DataFrame:
         """Join ``rows`` to the table. Null keys match nothing."""
-        on = list(on)
+        rows, on = nan_as_null(rows, on), list(on)
         if self._is_small:
             return rows.join(F.broadcast(self.table), on, how)
         if self._common is None:
@@ -96,6 +97,7 @@ def balanced_join(
     A sample of the keys finds the heavy ones. Their left rows are dealt over several salts, and their
     right rows are repeated for each salt. All other rows join as usual.
     """
+    left, right = nan_as_null(left, on), nan_as_null(right, on)
     heavy, salts = _heavy_keys(left, on)
     if not heavy:
         return _join(left, right, on, how, nulls_match)

@@ -50,7 +50,7 @@ def top_rows(
     """
     keys = [present(df, key) for key in order_by]
     if by:
-        window = Window.partitionBy(*by).orderBy(*[key.asc_nulls_last() for key in keys])
+        window = Window.partitionBy(*[present(df, key) for key in by]).orderBy(*map(F.asc_nulls_last, keys))
         return df.withColumn(name, F.row_number().over(window)).filter(as_column(name) <= count)
     entry = F.struct(sort_key(keys).alias("key"), F.struct("*").alias("row"))
     leaders = head(df, order_by, count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))

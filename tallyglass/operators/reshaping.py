@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column, constant_array, quoted
 from tallyglass.functions.missing import present, present_sql
-from tallyglass.operators.frequencies import with_keys
 from tallyglass.operators.grouping import AGGREGATES
 from tallyglass.operators.joins import collect_levels
+from tallyglass.operators.nulls import with_keys
 from tallyglass.operators.selection import kind_of
 
 

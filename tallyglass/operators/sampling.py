@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column
 from tallyglass.functions.randomness import random_bits, random_integer, random_uniform
-from tallyglass.operators.frequencies import with_keys
 from tallyglass.operators.joins import LookupTable
+from tallyglass.operators.nulls import with_keys
 from tallyglass.operators.ordered import OrderedGroups
 from tallyglass.operators.positions import top_rows
 from tallyglass.workspace import store_and_measure

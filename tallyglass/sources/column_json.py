@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 from tallyglass.functions.columns import as_column, quoted
-from tallyglass.operators.missing import nan_as_null
+from tallyglass.operators.nulls import nan_as_null
 from tallyglass.operators.positions import with_position
 from tallyglass.session import small_table
 from tallyglass.sources.versions import current, new_version

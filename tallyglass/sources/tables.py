@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.operators.missing import nan_as_null
+from tallyglass.operators.nulls import nan_as_null
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyglass.operators.missing import nan_as_null
+from tallyglass.operators.nulls import nan_as_null
 from tallyglass.settings import configured
 from tallyglass.sources.tables import Table
 
