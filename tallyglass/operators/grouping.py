@@ -30,9 +30,9 @@ AGGREGATES: dict[str, Callable[[Column], Column]] = {
     "any": lambda values: F.coalesce(F.bool_or(values.cast("boolean")), F.lit(False)),
 }
 
-# A rank error of at most 0.1%, and a standard error of about 0.6% on distinct counts.
+# A rank error of at most 0.1%, and a standard error of about 0.8% on distinct counts.
 QUANTILE_ACCURACY = 1_000
-DISTINCT_SKETCH_BITS = 15
+DISTINCT_SKETCH_BITS = 14
 
 
 def group_aggregate(df: DataFrame, by: Sequence[str], outputs: Mapping[str, tuple[str, str]]) -> DataFrame:

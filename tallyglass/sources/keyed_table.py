@@ -1,18 +1,20 @@
 """A stored Parquet table with one row per key, kept current by upserts."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallyglass.session import small_table
 from tallyglass.sources import filesystem
-from tallyglass.sources.versions import complete_versions, new_version
+from tallyglass.sources.versions import complete_versions, latest_version, new_version
 from tallyglass.workspace import store_and_measure
 
-DEFAULT_BUCKETS = 8
+# Buckets start out small, so that the table can grow far beyond its first batch.
+FIRST_ROWS_PER_BUCKET = 500_000
+_BUCKET_PREFIX = "bucket_of_"
 
 
 @dataclass(frozen=True)
@@ -21,7 +23,9 @@ class KeyedTable:
 
     ``resolve`` reduces any rows of the table's schema to one per key. It must not care about their order
     or about repeats, as with a maximum. Then neither the cutting of batches nor a batch applied twice
-    changes the table. Choose ``buckets`` once, so that a bucket stays within a few gigabytes.
+    changes the table.
+
+    The first upsert fixes the number of ``buckets``: by default one per core, or more for a large batch.
     """
 
     spark: SparkSession
@@ -29,24 +33,27 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
-    buckets: int = DEFAULT_BUCKETS
+    buckets: int | None = None
 
     def read(self) -> DataFrame:
         """The current rows; none before the first upsert."""
-        return self._read_buckets(set(range(self.buckets)))
+        return self._read_buckets(range(self._stored_bucket_count()))
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows into the table. Readers see all of the change or, after a failure, none."""
-        bucket = F.pmod(F.hash(*self.key), F.lit(self.buckets))
-        resolved = self.resolve(rows).to(DataType.fromDDL(self.schema))
-        changes, figures = store_and_measure(resolved, touched=F.collect_set(bucket))
-        if not figures["touched"]:
+        count, resolved = self._stored_bucket_count(), self.resolve(rows).to(DataType.fromDDL(self.schema))
+        touched = F.collect_set(self._bucket(count or 1))
+        changes, figures = store_and_measure(resolved, rows=F.expr("count(*)"), touched=touched)
+        if not figures["rows"]:
             return
+        cores = self.spark.sparkContext.defaultParallelism
+        count = count or self.buckets or max(cores, figures["rows"] // FIRST_ROWS_PER_BUCKET)
         # Either side has one row per key by now. Spark partitions by the same hash as the buckets,
         # so this one shuffle serves the merge and gives each bucket to a single writer.
-        both = changes.unionByName(self._read_buckets(set(figures["touched"]))).repartition(self.buckets, *self.key)
+        both = changes.unionByName(self._read_buckets(set(figures["touched"]))).repartition(count, *self.key)
+        name = f"{_BUCKET_PREFIX}{count}"
         with new_version(self.spark, self.folder) as path:
-            self.resolve(both).withColumn(self._bucket_name, bucket).write.partitionBy(self._bucket_name).parquet(path)
+            self.resolve(both).withColumn(name, self._bucket(count)).write.partitionBy(name).parquet(path)
 
     def superseded(self) -> list[str]:
         """The bucket folders that newer ones have replaced, which a retention job may clear.
@@ -60,20 +67,23 @@ class KeyedTable:
             seen.add(number)
         return paths
 
-    @property
-    def _bucket_name(self) -> str:
-        return f"bucket_of_{self.buckets}"
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(count))
+
+    def _stored_bucket_count(self) -> int:
+        """The number of buckets, which their folders' names record; 0 if nothing is stored."""
+        version = latest_version(self.spark, self.folder)
+        if version is None:
+            return 0
+        return int(filesystem.subfolders(self.spark, version)[0].removeprefix(_BUCKET_PREFIX).partition("=")[0])
 
     def _bucket_folders(self) -> Iterator[tuple[int, str]]:
         """The number and path of every stored bucket, newest first."""
         for version in complete_versions(self.spark, self.folder):
             for name in filesystem.subfolders(self.spark, version):
-                scheme, _, number = name.partition("=")
-                if scheme != self._bucket_name:
-                    raise ValueError(f"{self.folder} was not written with {self.buckets} buckets.")
-                yield int(number), f"{version}/{name}"
+                yield int(name.partition("=")[2]), f"{version}/{name}"
 
-    def _read_buckets(self, wanted: set[int]) -> DataFrame:
+    def _read_buckets(self, wanted: Collection[int]) -> DataFrame:
         paths: dict[int, str] = {}
         for number, path in self._bucket_folders():
             if number in wanted:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyglass.plans.epidemic.reports import ARRIVAL_ORDER, COUNTS, prepare_reports, site_days
-from tallyglass.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from tallyglass.sources.keyed_table import KeyedTable
 from tallyglass.streaming import runner
 
 
@@ -52,7 +52,7 @@ class LatestFigures:
         "country_region string, confirmed bigint, recovered bigint, deaths bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self._folder = folder
         self._table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, ["site_id"], self._current, buckets)
 

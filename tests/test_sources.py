@@ -165,8 +165,10 @@ def test_upserts_can_be_repeated_and_rewrite_only_their_buckets(spark, odd_table
     assert sum(path.is_dir() for path in Path(versions.latest_version(spark, str(tmp_path))).iterdir()) == 1
     in_use = {path.rpartition("/")[0].removeprefix("file://") for path in scores.read().inputFiles()}
     assert set(scores.superseded()) == set(map(str, tmp_path.glob("*/bucket*"))) - in_use
-    with pytest.raises(ValueError, match="buckets"):
-        storing.score_table(spark, str(tmp_path), buckets=3).read()
+
+    reopened_with_other_buckets = storing.score_table(spark, str(tmp_path), buckets=3)
+    storing.assign_scores(reopened_with_other_buckets, results)
+    assert_rows(reopened_with_other_buckets.read(), [*before, (123_456, 5, 9.5, None, None, 5)])
 
 
 def test_narrowed_tables_are_delivered_with_all_their_rows(spark, odd_tables, tmp_path):
