@@ -5,10 +5,11 @@ reduced to counts per distinct value, which is usually a tiny fraction of them,
 ranked in key ranges. Every statistic is then a plain aggregate over the ranked counts.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import all_of, as_column, constant_array, quoted
@@ -21,6 +22,7 @@ from tallyglass.workspace import checkpoint
 FENCE_DISTANCE = 1.5
 # Differences this small are taken for floating-point noise.
 TOLERANCE = 1e-9
+_STEPS = 1_000
 
 
 def _quantile(p: str) -> str:
@@ -30,6 +32,21 @@ def _quantile(p: str) -> str:
     return f"({below} + ({above} - {below}) * ({p} * (max(_size) - 1) % 1))"
 
 
+def _points_near_value(probabilities: Sequence[float]) -> Column:
+    """The numbered probabilities whose quantile may depend on a row's value, and perhaps a few more.
+
+    A table of where each of a thousand steps begins in the sorted list finds them in constant time.
+    """
+    points = [{"point_no": number, "p": p} for number, p in enumerate(probabilities, start=1)]
+    begins = constant_array([bisect_left(probabilities, step / _STEPS) for step in range(_STEPS + 2)], "int")
+
+    def step_of(rank: str) -> Column:
+        return F.expr(f"int(least(greatest({rank}, 0) / greatest(_size - 1, 1), 1) * {_STEPS})")
+
+    first, end = F.get(begins, step_of("_upto - _n - 2")), F.get(begins, step_of("_upto + 1") + 1)
+    return F.slice(constant_array(points, "struct<point_no: int, p: double>"), first + 1, end - first)
+
+
 def _moment(power: int) -> str:
     return f"(sum(_n * pow(_value - try_divide(_sum, _size), {power})) / sum(_n))"
 
@@ -80,14 +97,10 @@ class Distribution:
         return self._ranked.groupBy(*self.by).agg(*[F.expr(f"{_STATISTICS[name]} AS {name}") for name in statistics])
 
     def quantiles(self, probabilities: Sequence[float]) -> DataFrame:
-        """One row per group with values and probability: ``point_no`` from 1, ``n``, ``p`` and ``quantile``."""
-        points = [{"point_no": number, "p": p} for number, p in enumerate(probabilities, start=1)]
-        listed = constant_array(points, "struct<point_no: int, p: double>")
-        last_rank, first, end = F.expr("_size - 1"), F.expr("_upto - _n"), F.col("_upto")
-        nearby = F.filter(listed, lambda point: (point["p"] * last_rank > first - 1) & (point["p"] * last_rank < end))
+        """One row per group with values and probability: ascending ``point_no``, ``n``, ``p`` and ``quantile``."""
         return (
             self._ranked.filter("_n > 0")
-            .select("*", F.inline(nearby))
+            .select("*", F.inline(_points_near_value(sorted(probabilities))))
             .groupBy(*self.by, "point_no", "p")
             .agg(F.max("_size").alias("n"), F.expr(f"{_quantile('p')} AS quantile"))
             .select(*self.by, "point_no", "n", "p", "quantile")
