@@ -27,6 +27,8 @@ from tallyglass.operators.nulls import with_keys
 _MOMENTUM_DECAY, _ENERGY_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 # Small inputs are spread over fewer tasks, so that each still takes this many steps in a pass.
 _MIN_STEPS_PER_TASK = 25
+# Large inputs get larger batches, so that the tasks' weights don't drift too far apart to be averaged.
+_MAX_STEPS_PER_TASK = 400
 _TALLIES = 3
 
 
@@ -62,10 +64,10 @@ def _loss(raw: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
     return float(-log_chances[right].sum()), slope
 
 
-def mean_gradient(layers: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The flat gradient of the mean loss, by back-propagation."""
+def _gradient(layers: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The flat gradient of the summed loss, by back-propagation."""
     *values, raw = _forward(layers, inputs)
-    slope, parts = _loss(raw, targets)[1] / len(inputs), []
+    slope, parts = _loss(raw, targets)[1], []
     for layer, value in zip(reversed(layers), reversed(values)):
         parts += [slope.sum(axis=0), (value.T @ slope).ravel()]
         if layer is not layers[0]:
@@ -75,7 +77,7 @@ def mean_gradient(layers: list[np.ndarray], inputs: np.ndarray, targets: np.ndar
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. The learning rate falls linearly from pass to pass."""
+    """How to train. ``batch_size`` is a minimum, and the learning rate falls linearly from pass to pass."""
 
     passes: int = 5
     batch_size: int = 32
@@ -83,6 +85,35 @@ class Training:
     seed: int = 42
 
 
+class _Adam:
+    """One task's copy of the weights. It takes a step whenever it has seen a batch's worth of rows."""
+
+    def __init__(self, sizes: Sequence[int], start: np.ndarray, batch_size: int, rate: float):
+        self.weights, self._batch_size, self._rate = start.copy(), batch_size, rate
+        self._layers = _layers(sizes, self.weights)
+        self._momentum, self._energy, self._pending = np.zeros((3, len(start)), start.dtype)
+        self._pending_rows = self._steps = 0
+
+    def learn(self, inputs: np.ndarray, targets: np.ndarray) -> None:
+        while len(inputs):
+            taken = min(self._batch_size - self._pending_rows, len(inputs))
+            self._pending += _gradient(self._layers, inputs[:taken], targets[:taken])
+            self._pending_rows += taken
+            inputs, targets = inputs[taken:], targets[taken:]
+            if self._pending_rows == self._batch_size:
+                self.step()
+
+    def step(self) -> None:
+        if not self._pending_rows:
+            return
+        gradient = self._pending / self._batch_size
+        self._pending[:], self._pending_rows, self._steps = 0, 0, self._steps + 1
+        self._momentum += (1 - _MOMENTUM_DECAY) * (gradient - self._momentum)
+        self._energy += (1 - _ENERGY_DECAY) * (gradient * gradient - self._energy)
+        unbiased = (1 - _ENERGY_DECAY**self._steps) ** 0.5 / (1 - _MOMENTUM_DECAY**self._steps)
+        self.weights -= self._rate * unbiased * self._momentum / (np.sqrt(self._energy) + _EPSILON)
+
+
 def _run_pass(examples: DataFrame, sizes: Sequence[int], start: np.ndarray, batch_size: int, rate: float) -> np.ndarray:
     """Judge the ``start`` weights on all rows and, unless ``rate`` is 0, train on from them.
 
@@ -91,21 +122,15 @@ def _run_pass(examples: DataFrame, sizes: Sequence[int], start: np.ndarray, batc
     """
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        weights, momentum, energy = start.copy(), np.zeros_like(start), np.zeros_like(start)
-        fixed, moving, tallies, steps = _layers(sizes, start), _layers(sizes, weights), np.zeros(_TALLIES), 0
+        fixed, learner, tallies = _layers(sizes, start), _Adam(sizes, start, batch_size, rate), np.zeros(_TALLIES)
         for batch in batches:
             inputs, targets = as_matrix(batch["inputs"], sizes[0]), batch["target"].to_numpy()
             raw = _forward(fixed, inputs)[-1].astype(np.float64)
             tallies += len(inputs), _loss(raw, targets)[0], (raw.argmax(axis=1) == targets).sum()
-            for first in range(0, len(inputs) if rate else 0, batch_size):
-                rows = slice(first, first + batch_size)
-                gradient = mean_gradient(moving, inputs[rows], targets[rows])
-                steps += 1
-                momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
-                energy += (1 - _ENERGY_DECAY) * (gradient * gradient - energy)
-                unbiased = (1 - _ENERGY_DECAY**steps) ** 0.5 / (1 - _MOMENTUM_DECAY**steps)
-                weights -= rate * unbiased * momentum / (np.sqrt(energy) + _EPSILON)
-        return np.concatenate([tallies, tallies[0] * weights.astype(np.float64)])
+            if rate:
+                learner.learn(inputs, targets)
+        learner.step()
+        return np.concatenate([tallies, tallies[0] * learner.weights.astype(np.float64)])
 
     return fetch_cells(sum_over_tasks(examples, run_task), _TALLIES + len(start))
 
@@ -145,18 +170,20 @@ class Network(StoredParameters):
 
         Each pass's record holds the mean ``loss`` and the ``accuracy`` over all ``n`` rows at its end.
         """
-        tasks = settings.shuffle_partitions(df.sparkSession)
+        weights, history, rows = _starting_weights(sizes, training.seed), [], df.count()
+        worthwhile = max(2, rows // (_MIN_STEPS_PER_TASK * training.batch_size))
+        tasks = min(settings.shuffle_partitions(df.sparkSession), worthwhile)
+        batch_size = max(training.batch_size, rows // (tasks * _MAX_STEPS_PER_TASK))
         order = random_bits(key, training.seed, "training")
         shuffled = df.repartition(tasks, order).sortWithinPartitions(order)
         examples = shuffled.select(
             as_column(inputs).cast("array<float>").alias("inputs"), as_column(target).cast("float").alias("target")
         ).persist()
         try:
-            weights, history, rows = _starting_weights(sizes, training.seed), [], examples.count()
-            shares = examples.coalesce(max(2, rows // (_MIN_STEPS_PER_TASK * training.batch_size)))
+            # Each job also judges the weights that it starts from, so one more job judges the last pass.
             for done in range(training.passes + 1 if rows else 0):
                 rate = training.learning_rate * (1 - done / training.passes)
-                sums = _run_pass(shares, sizes, weights, training.batch_size, rate) / rows
+                sums = _run_pass(examples, sizes, weights, batch_size, rate) / rows
                 if done:
                     history.append({"epoch": done, "n": rows, "loss": float(sums[1]), "accuracy": float(sums[2])})
                 weights = sums[_TALLIES:].astype(np.float32)

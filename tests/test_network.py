@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyglass.models import network
 from tallyglass.plans.cars.prices import CAR_PRICES, car_price_network
 from tallyglass.plans.images.digits import digit_classifier, digit_training_history
+from tallyglass.settings import configured
 from tests.support import assert_rows, records, sample_tables
 
 
@@ -18,11 +19,11 @@ def test_gradients_match_finite_differences(outputs):
     weights = network._starting_weights(sizes, 0).astype(np.float64)
     inputs, targets = rng.normal(size=(9, 4)), rng.integers(0, 3, 9).astype(np.float64)
 
-    def mean_loss(at: np.ndarray) -> float:
-        return network._loss(network._forward(network._layers(sizes, at), inputs)[-1], targets)[0] / 9
+    def loss(at: np.ndarray) -> float:
+        return network._loss(network._forward(network._layers(sizes, at), inputs)[-1], targets)[0]
 
-    slopes = [(mean_loss(weights + step) - mean_loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    assert network.mean_gradient(network._layers(sizes, weights), inputs, targets) == pytest.approx(slopes, abs=1e-7)
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert network._gradient(network._layers(sizes, weights), inputs, targets) == pytest.approx(slopes, abs=1e-7)
 
 
 def test_training_ignores_partitioning_and_its_history_describes_the_final_model(spark):
@@ -35,6 +36,13 @@ def test_training_ignores_partitioning_and_its_history_describes_the_final_model
     assert measured[1] > 0.9
 
 
+def test_a_batch_may_span_several_arrow_batches(spark):
+    rows = spark.range(500).selectExpr("id", "array(sin(id)) AS x", "2 * x[0] AS y")
+    whole = network.Network.fit(rows, ["id"], "x", "y", [1, 4, 1])
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert network.Network.fit(rows, ["id"], "x", "y", [1, 4, 1]).weights == pytest.approx(whole.weights, abs=1e-4)
+
+
 def test_equal_inputs_get_exactly_equal_outputs(spark):
     sizes = [101, 7, 3]
     untrained = network.Network(sizes, network._starting_weights(sizes, 0).tolist(), [])
