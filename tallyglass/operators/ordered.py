@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegralType
 from tallyglass import settings
 from tallyglass.functions.columns import ColumnLike, as_column, constant_array, names_where
 from tallyglass.functions.missing import present
-from tallyglass.operators.ranges import BORROWED, PIECE, RANGE, KeyRanges
+from tallyglass.operators.ranges import BORROWED, PIECE, RANGE, KeyRanges, range_count
 from tallyglass.workspace import Store, store_and_measure
 
 _ROWS = "_rows"
@@ -118,15 +118,16 @@ class OrderedGroups:
         return rows.withColumns(columns).filter(is_own).drop(*_LABELS)
 
     def _measure(self, rows: int | None) -> tuple[int, bool]:
-        """The row count, and whether to cut the rows. Groups that all fit in a task are left whole."""
+        """The row count, and whether to cut the rows. That pays only if a group would hold up its task."""
         if self._is_one_sequence:
             return self.table.count() if rows is None else rows, True
-        limit = settings.group_row_limit(self.table.sparkSession)
+        spark = self.table.sparkSession
+        limit = settings.group_row_limit(spark)
         if rows is not None and rows <= limit:
             return rows, False
         sizes = self.table.groupBy(*self._groups).agg(F.expr(f"count(*) AS {_ROWS}"))
-        rows, largest = sizes.agg(F.sum(_ROWS), F.max(_ROWS)).first()
-        return rows or 0, (largest or 0) > limit
+        rows, largest = sizes.selectExpr(f"ifnull(sum({_ROWS}), 0)", f"ifnull(max({_ROWS}), 0)").first()
+        return rows, largest > max(limit, rows / range_count(spark, rows) / 2)
 
     def _range_sums(self, amounts: Mapping[str, Column]) -> list[Row]:
         """Each amount's sum per range and piece: at most three records per range."""

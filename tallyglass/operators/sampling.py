@@ -5,11 +5,13 @@ how the rows are stored, partitioned or retried.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column
@@ -36,32 +38,43 @@ def shuffled(df: DataFrame, key: Sequence[str], seed: int) -> OrderedGroups:
     return OrderedGroups(df, [random_bits(key, seed), *key])
 
 
+def _last_held_out(ranks: DataFrame, share: float) -> Row | None:
+    """The greatest of the lowest ``share`` of the ranks, found without sorting them.
+
+    Each scan counts the next twelve bits of the hashes, and narrows the search to one of their values.
+    """
+    place = None
+    for shift in range(64 - _DIGIT_BITS, 0, -_DIGIT_BITS):
+        leading = F.shiftright("rank._bits", shift)
+        counts = sorted(ranks.groupBy(leading).count().collect())
+        starts = list(accumulate((count for _, count in counts), initial=0))
+        if place is None:
+            place = held_out_size(starts[-1], share) - 1
+        if place < 0:
+            return None
+        found = bisect_right(starts, place) - 1
+        value, count = counts[found]
+        ranks, place = ranks.filter(leading == value), place - starts[found]
+        if count <= _SORTED_AT_ONCE:
+            break
+    return ranks.orderBy("rank").offset(place).first()["rank"]
+
+
 def train_test_split(
     df: DataFrame, key: Sequence[str], test_share: float, seed: int, name: str = "is_test"
 ) -> DataFrame:
     """Mark exactly ``ceil(test_share * n)`` random rows: the first in the order of ``shuffled``.
 
-    No row is moved. The last test row's hash is found by counting the hashes' leading digits, twelve
-    bits per scan of the key, and the mark is a comparison with that constant.
+    No row is moved. The mark is a comparison with the last test row's hash, which is a constant.
     """
+    if not 0 <= test_share <= 1:
+        raise ValueError(f"The test share must lie between 0 and 1, not {test_share}.")
     rank = F.struct(random_bits(key, seed).alias("_bits"), *map(as_column, key))
-    candidates, remaining = df.select(rank.alias("rank")), None
-    for shift in range(64 - _DIGIT_BITS, 0, -_DIGIT_BITS):
-        digits = F.shiftright("rank._bits", shift)
-        counts = sorted(candidates.groupBy(digits).count().collect())
-        if remaining is None:
-            remaining = held_out_size(sum(count for _, count in counts), test_share)
-        if remaining == 0:
-            return df.withColumn(name, F.lit(False))
-        for value, count in counts:
-            if remaining <= count:
-                break
-            remaining -= count
-        candidates = candidates.filter(digits == value)
-        if count <= _SORTED_AT_ONCE:
-            break
-    last = candidates.orderBy("rank").offset(remaining - 1).first()["rank"]
-    return df.withColumn(name, rank <= F.struct(*map(F.lit, last)).cast(candidates.schema["rank"].dataType))
+    ranks = df.select(rank.alias("rank"))
+    last = _last_held_out(ranks, test_share)
+    if last is None:
+        return df.withColumn(name, F.lit(False))
+    return df.withColumn(name, rank <= F.struct(*map(F.lit, last)).cast(ranks.schema["rank"].dataType))
 
 
 def sample_with_replacement(

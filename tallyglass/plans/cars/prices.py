@@ -16,6 +16,7 @@ FEATURES = ["age", "km", "weight", "hp", "met_color", "cc", "doors"]
 CAR_PRICES = Table("car_prices", ", ".join(f"{name} bigint" for name in ["car_id", *FEATURES, "price"]))
 
 TEST_SHARE = 0.3
+# The units in each hidden layer of the price network.
 HIDDEN_LAYERS = (5, 5)
 TRAINING = Training(passes=5, batch_size=20, learning_rate=0.02, seed=SEED)
 

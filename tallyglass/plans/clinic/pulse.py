@@ -21,6 +21,7 @@ READINGS = ["m0006", "m0612", "m1218", "f0006", "f0612", "f1218"]
 # The mark in the reading columns of the other sex.
 NOT_APPLICABLE = "-"
 PULSE_PATTERN = r"\A[0-9]+\z"
+# The clinic's conversion factor.
 POUNDS_PER_KILOGRAM = 2.205
 
 VISIT_SCHEMA = "patient_id bigint, full_name string, age double, weight string, " + ", ".join(

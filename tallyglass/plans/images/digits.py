@@ -19,6 +19,7 @@ DIGIT_IMAGES = Table("digit_images", "image_id bigint, pixels array<array<int>>,
 SIDE, WHITE, DIGITS = 28, 255, 10
 PIXELS = SIDE * SIDE
 
+# The units per layer, from the pixels through two hidden layers to the ten digits.
 LAYER_SIZES = (PIXELS, 10, 40, DIGITS)
 TRAINING = Training(passes=5, batch_size=32, learning_rate=0.01, seed=SEED)
 

@@ -21,6 +21,7 @@ PASSENGERS = Table(
     "ticket string, fare double, cabin string, embarked string",
 )
 
+# The short codes for sex, and the titles that are picked out of a name.
 SEX_CODES = {"male": "M", "female": "F"}
 TITLES = ("Mr", "Mrs", "Miss", "Master")
 # Age groups, upper ends included.

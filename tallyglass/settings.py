@@ -14,8 +14,8 @@ LEVEL_LIMIT = "spark.tallyglass.levelLimit"
 
 
 def group_row_limit(spark: SparkSession) -> int:
-    """The most rows of one key that a single task handles. Larger groups are split or salted."""
-    return int(spark.conf.get(GROUP_ROW_LIMIT, "100000"))
+    """Up to this many rows of one key always go to a single task. Larger groups may be split or salted."""
+    return int(spark.conf.get(GROUP_ROW_LIMIT, "20000"))
 
 
 def broadcast_byte_limit(spark: SparkSession) -> int:

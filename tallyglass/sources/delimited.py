@@ -158,7 +158,7 @@ def infer_csv_types(source: Lines, missing: Sequence[str] = DEFAULT_MISSING, sep
         .otherwise("text")
     )
     counts = cells.filter("line_no != 0").groupBy("file_id", "width", "place", kind.alias("kind")).count()
-    names = cells.filter("line_no = 0").select("file_id", "width", "place", cell.alias("column_name"))
+    names = cells.filter("line_no = 0 AND place >= 0").select("file_id", "width", "place", cell.alias("column_name"))
     kinds = [F.expr(f"sum(if(kind = '{each}', count, 0)) AS n_{each}") for each in _CELL_KINDS]
     return (
         names.join(counts, ["file_id", "width", "place"], "left")

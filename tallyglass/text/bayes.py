@@ -1,7 +1,7 @@
 """A naive Bayes classifier of positive and negative texts, by which words they contain.
 
 The model is a table with a row per term, so the vocabulary needs no size limit. Scoring joins only the
-words that a text does contain; what all the absent ones add is one constant, worked out in training.
+words that a text does contain; what all the absent ones add is one constant per model.
 """
 
 import math
@@ -91,15 +91,21 @@ class SentimentModel:
 
     @cached_property
     def _lookup(self) -> LookupTable:
-        all_absent = F.coalesce(F.sum(self.totals.evidence(False)), F.lit(0.0))
-        return LookupTable(self.terms, is_stored=True, frequency=F.expr("pos_docs + neg_docs"), all_absent=all_absent)
+        evidence = self.terms.select(
+            "term",
+            F.expr("pos_docs + neg_docs AS uses"),
+            self.totals.evidence(True).alias("if_present"),
+            self.totals.evidence(False).alias("if_absent"),
+        )
+        all_absent = F.expr("ifnull(sum(if_absent), 0)")
+        return LookupTable(evidence, is_stored=True, frequency=F.col("uses"), all_absent=all_absent)
 
     def classify(self, documents: DataFrame) -> DataFrame:
         """Judge whole documents by the vocabulary words that they contain and those that they lack.
 
         ``body`` is replaced by ``known_terms``, ``log_odds`` and ``predicted``.
         """
-        gain = self.totals.evidence(True) - self.totals.evidence(False)
+        gain = F.expr("if_present - if_absent")
         texts = documents.withColumn("body", tokens.distinct_terms("body"))
         return self._judge(texts, "body", gain, self.totals.prior_log_odds + self._lookup.figures["all_absent"])
 
@@ -112,7 +118,7 @@ class SentimentModel:
         sentences = documents.select("doc_id", pieces).filter("sentence != ''")
         words = F.filter(F.array_distinct(F.split("sentence", " ")), lambda word: ~word.isin(sorted(stop_words)))
         texts = sentences.select("doc_id", "sentence_no", words.alias("words"))
-        verdicts = self._judge(texts, "words", self.totals.evidence(True), self.totals.prior_log_odds)
+        verdicts = self._judge(texts, "words", F.col("if_present"), self.totals.prior_log_odds)
         return sentences.join(verdicts, ["doc_id", "sentence_no"])
 
     def _judge(self, texts: DataFrame, terms: str, gain: Column, baseline: float) -> DataFrame:
@@ -120,7 +126,7 @@ class SentimentModel:
         matched = self._lookup.attach_to(texts.select(*keys, F.explode_outer(terms).alias("term")), ["term"])
         total = F.coalesce(F.sum(gain), F.lit(0.0)) + baseline
         judged = matched.groupBy(*keys).agg(
-            F.count("pos_docs").cast("int").alias("known_terms"),
+            F.count("uses").cast("int").alias("known_terms"),
             F.when(F.abs(total) > TIE, total).otherwise(0.0).alias("log_odds"),
         )
         return judged.withColumn("predicted", F.when(F.col("log_odds") < 0, NEGATIVE).otherwise(POSITIVE))

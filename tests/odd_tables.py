@@ -209,6 +209,7 @@ def _raw_lines(rng: random.Random) -> list[dict]:
         ("clinic", [header, *[csv_line(exam) for _ in range(90)]]),
         ("clinic", [header.replace("age", '"an,age"'), ",".join(exam)]),
         ("clinic", ["unused"]),
+        ("clinic", ['"open', "1"]),
         ("pulse", ["\ufeff" + ",".join(visit), *[csv_line(visit) for _ in range(90)], "\ufeff1,x"]),
         ("pulse", ["\ufeff", "5"]),
         ("coded", ["ID007QX5", "VOID", "", " ", "1a2b3c4", "-1.5", "9" * 19 + "x1", "0" * 30 + "1", "1٣2"]),

@@ -24,7 +24,7 @@ def rows(spark):
         [
             (
                 number,
-                rng.choice(["hot"] * 8 + [None, None, "", "ｚ", "🙂", f"rare {rng.randint(0, 20)}"]),
+                rng.choice(["hot"] * 12 + [None, None, "", "ｚ", "🙂", f"rare {rng.randint(0, 20)}"]),
                 rng.choice([0.0, -0.0, 0.0, 1.5]),
                 rng.choice([None, start + timedelta(microseconds=rng.randint(0, 9))]),
                 rng.choice([None, rng.randint(-9, 9)]),
@@ -49,6 +49,7 @@ def test_windows_match_spark_windows_however_finely_the_rows_are_cut(spark, as_i
         found = OrderedGroups(rows, ["moment", "id"], by).with_windows(
             running={"so_far": amount}, totals={"all": amount / 2}, neighbours={"back": (amount, -3), "on": (amount, 2)}
         )
+        assert "hashpartitioning" not in plan_of(found)
         assert_rows(found.select("id", "so_far", "all", "back", "on"), expected.collect())
 
 
@@ -79,6 +80,11 @@ def test_a_group_with_most_rows_is_spread_over_the_tasks(spark, as_if_huge):
     assert "SinglePartition" not in plan_of(positions.with_position(rows, ["id"], "place"))
 
 
+def test_many_even_groups_are_left_whole(spark, as_if_huge):
+    rows = spark.range(2_000).withColumn("site", F.expr("id % 100"))
+    assert "hashpartitioning" in plan_of(positions.with_position(rows, ["id"], "place", by=["site"]))
+
+
 def test_missing_values_sort_last(spark):
     rows = table(spark, "id int, x double", [(1, None), (2, 3.0), (0, math.nan), (3, -1.0), (4, math.nan)])
     assert [row.id for row in positions.sort_rows(rows, ["x", "id"]).collect()] == [3, 2, 0, 1, 4]

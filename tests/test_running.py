@@ -49,6 +49,17 @@ def test_a_stream_scores_with_the_model_that_another_job_stored(spark, odd_table
     assert "pos" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", ["fill_series_gaps", "shuffle_and_split", "review_sentiment"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, odd_tables, as_if_huge, job):
+    result = cli.analyses()[job](spark, odd_tables)
+    before = result.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(cached)
+    assert_rows(result, before)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
