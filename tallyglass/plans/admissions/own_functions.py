@@ -41,5 +41,5 @@ def apply_row_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_column_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mean written in Python, taken of every score over all candidates and per exam block."""
-    reduced = custom.apply_column(ADMISSIONS.read(spark, data_dir), SCORES, MEAN, "double", by=["kt"], overall=True)
+    reduced = custom.apply_column(ADMISSIONS.scan(spark, data_dir), SCORES, MEAN, "double", by=["kt"], overall=True)
     return reduced.selectExpr("if(kt IS NULL, 'all', 'kt') AS scope", "*")

@@ -28,7 +28,7 @@ def admissions_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def melt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per candidate and school mark, with subject and term decoded from the column's name."""
-    long = melt(ADMISSIONS.read(spark, data_dir), ["stt", "gt", "kt"], MARKS, value_name="score")
+    long = melt(ADMISSIONS.scan(spark, data_dir), ["stt", "gt", "kt"], MARKS, value_name="score")
     subject = F.get(constant_array([mark[0] for mark in MARKS], "string"), "variable_no")
     term = F.get(constant_array([int(mark[1]) for mark in MARKS], "int"), "variable_no")
     return long.select("stt", "gt", "kt", "variable", subject.alias("subject"), term.alias("term"), "score")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions import scoring
+from tallyglass.functions.columns import once
 from tallyglass.operators import frequencies
 from tallyglass.operators.filling import fill_constant, fill_mean
 from tallyglass.operators.grouping import group_aggregate, outcome_breakdowns
@@ -61,7 +62,7 @@ def admissions_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None
 
     With an ``out_dir``, the table is also exported there as CSV.
     """
-    cards = scorecard(ADMISSIONS.read(spark, data_dir))
+    cards = scorecard(ADMISSIONS.scan(spark, data_dir))
     if out_dir:
         write_csv(cards, f"{out_dir}/scorecard_csv")
     return cards
@@ -71,7 +72,7 @@ def scorecard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates, passes and the mean four-point average by exam block and final-year grade."""
     cards = scorecard(ADMISSIONS.read(spark, data_dir, *YEAR_MARKS, *EXAM_SCORES, "kt"))
     measures = {"candidates": ("kqxt", "size"), "passed": ("kqxt", "sum"), "mean_us_tbm3": ("us_tbm3", "mean")}
-    return group_aggregate(cards, ["kt", "xl3"], measures)
+    return group_aggregate(cards.withColumn("xl3", once(F.col("xl3"))), ["kt", "xl3"], measures)
 
 
 def admissions_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,22 +19,22 @@ def _maths_class() -> Column:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns."""
-    return missing.table_shape(ADMISSIONS.read(spark, data_dir))
+    return missing.table_shape(ADMISSIONS.scan(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's shape, and each column's kind, gaps and number of distinct values."""
-    return missing.null_profile(ADMISSIONS.read(spark, data_dir))
+    return missing.null_profile(ADMISSIONS.scan(spark, data_dir))
 
 
 def describe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every measured column."""
-    return distributions.describe(ADMISSIONS.read(spark, data_dir), [*SCORES, "dt"])
+    return distributions.describe(ADMISSIONS.scan(spark, data_dir), [*SCORES, "dt"])
 
 
 def score_distribution_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score's mean, median, mode, skewness and kurtosis, with a verdict on its shape."""
-    return distributions.distribution_shape(ADMISSIONS.read(spark, data_dir), SCORES)
+    return distributions.distribution_shape(ADMISSIONS.scan(spark, data_dir), SCORES)
 
 
 def nested_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def correlation_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covariance and correlation of every pair of scores, each pair on its own complete rows."""
-    return correlation.correlation_matrix(ADMISSIONS.read(spark, data_dir), SCORES)
+    return correlation.correlation_matrix(ADMISSIONS.scan(spark, data_dir), SCORES)
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions import strings
-from tallyglass.functions.columns import all_of, constant_array, sql_text
+from tallyglass.functions.columns import all_of, constant_array, once, sql_text
 from tallyglass.functions.missing import present_count
 from tallyglass.operators import missing
 from tallyglass.operators.filling import fill_by_group, fill_constant, fill_series_gaps
@@ -28,7 +28,8 @@ VISIT_SCHEMA = "patient_id bigint, full_name string, age double, weight string,
     f"{name} string" for name in READINGS
 )
 PULSE_RECORDS = Table("pulse_records", f"record_no bigint, {VISIT_SCHEMA}")
-PERSON = ["first_name", "last_name", "age", "weight_kg"]
+NAMES = ["first_name", "last_name"]
+PERSON = [*NAMES, "age", "weight_kg"]
 
 # What cleaning reports about the distinct records. Of all reading cells, only those that apply are readings.
 DETAIL_GAPS = {"missing_ages": "count_if(age IS NULL)", "missing_weights": "count_if(weight_kg IS NULL)"}
@@ -55,7 +56,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
     A person is known by names, age and weight, since the same one may be filed under several ids.
     """
     weight_kg = strings.normalize_units("weight", "kgs", {"lbs": POUNDS_PER_KILOGRAM})
-    parsed = records.withColumns({**strings.split_to_columns("full_name", PERSON[:2]), "weight_kg": weight_kg})
+    parsed = records.withColumn("weight_kg", once(weight_kg)).withColumns(strings.split_to_columns("full_name", NAMES))
     informative = missing.drop_null_rows(parsed.drop("full_name", "weight"), "all", ["age", "weight_kg"])
     kept = dedupe(informative, PERSON, order_by=["record_no"])
     return kept.withColumns({"first_name": strings.strip_non_ascii("first_name"), "sex": _sex()})

@@ -18,9 +18,16 @@ class Table:
         """Where the table lies."""
         return f"{data_dir}/{self.name}.parquet"
 
+    def scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table as stored, for operators that see to NaN themselves. No job is needed to infer a schema.
+
+        On a wide table, checking each cell twice would make the generated code too long for the JIT compiler.
+        """
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+
     def read(self, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-        """The named columns, or all of them, with NaN as null. No job is needed to infer a schema."""
-        df = spark.read.schema(self.schema).parquet(self.path(data_dir))
+        """The named columns, or all of them, with NaN as null."""
+        df = self.scan(spark, data_dir)
         return nan_as_null(df.selectExpr(*columns) if columns else df)
 
 
