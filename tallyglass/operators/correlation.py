@@ -7,10 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import all_of, as_column, constant_array
-from tallyglass.functions.missing import present, present_sql
-from tallyglass.operators.nulls import with_keys
-from tallyglass.operators.selection import rows_per_condition
+from tallyglass.functions.columns import as_column, constant_array
+from tallyglass.functions.missing import present_sql
+from tallyglass.operators.nulls import with_keys, with_overall
 
 # A sum of squared deviations this far below the sum of squares has lost too many digits to be trusted.
 _CANCELLATION = 1e-6
@@ -23,14 +22,7 @@ def correlation(df: DataFrame, first: str, second: str, by: Sequence[str] = (),
     """
     x, y = as_column(first).cast("double").alias("_x"), as_column(second).cast("double").alias("_y")
     pairs = with_keys(df, [first, second]).select(*by, x, y)
-    if overall and by:
-        has_keys = all_of(present(df, key).isNotNull() for key in by)
-        scoped = rows_per_condition(pairs, {"all": F.lit(True), "group": has_keys}, "_scope")
-        scoped = scoped.withColumns({key: F.when(F.col("_scope") == "group", as_column(key)) for key in by})
-        # A blank pair adds to no figure, and keeps the overall row when there are no rows at all.
-        pairs = scoped.unionByName(df.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
-    else:
-        pairs = with_keys(pairs, by)
+    pairs = with_overall(pairs, by) if overall else with_keys(pairs, by)
     return pairs.groupBy(*by).agg(
         F.expr("count(_x) AS n"),
         F.expr("covar_samp(_x, _y) AS covariance"),

@@ -1,28 +1,19 @@
-"""Running a caller's own Python functions over a table.
+"""Running a caller's own Python functions on each row of a table.
 
 These are the way out for logic that no built-in expression covers, and are much slower than one.
 Values travel in Arrow batches, and a missing value arrives as ``None``.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain
+from collections.abc import Callable, Sequence
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from tallyglass.functions.missing import present, present_sql
-
-# For each column, the number of values seen and the reduction's state.
-Partials = list[tuple[int, Any]]
-# A task passes its partial results on whenever it holds more groups than this.
-_GROUPS_HELD = 10_000
+from tallyglass.functions.missing import present
 
 
 def _per_row(function: Callable[..., Any], result_type: DataType) -> Callable[..., Column]:
@@ -53,92 +44,3 @@ def apply_expand(df: DataFrame, column: str, function: Callable[[Any], tuple | N
     """Add the columns of ``schema`` from a tuple computed from one value. ``None`` gives all nulls."""
     expanded = df.withColumn("_expanded", _per_row(function, DataType.fromDDL(schema))(present(df, column)))
     return expanded.select("*", "_expanded.*").drop("_expanded")
-
-
-@dataclass(frozen=True)
-class Reduction:
-    """A Python reduction in three parts, so that no task needs a whole column.
-
-    ``summarise`` turns some of the values, a non-empty NumPy array, into a small state. ``merge`` combines
-    two states and must not care about their order. ``finish`` turns a state into the result.
-    """
-
-    summarise: Callable[[np.ndarray], Any]
-    merge: Callable[[Any, Any], Any]
-    finish: Callable[[Any], Any] = lambda state: state
-
-
-def _combine(reduction: Reduction, one: Partials, other: Partials) -> Partials:
-    return [
-        (n + m, reduction.merge(mine, theirs) if n and m else mine if n else theirs)
-        for (n, mine), (m, theirs) in zip(one, other)
-    ]
-
-
-def _batch_partials(
-    reduction: Reduction, batch: pa.RecordBatch, keys: list[str], overall: bool
-) -> Iterator[tuple[tuple, Partials]]:
-    """Each group's partial results in one batch, given again under null keys for the whole table."""
-    numbered = pa.table(batch.append_column("row", pa.array(np.arange(len(batch)))))
-    for group in numbered.group_by(keys).aggregate([("row", "list")]).to_pylist() if keys else [{}]:
-        rows = batch.take(group["row_list"]) if keys else batch
-        values = [column.drop_null().to_numpy(zero_copy_only=False) for column in rows.columns[len(keys) :]]
-        partials = [(len(each), reduction.summarise(each) if len(each) else None) for each in values]
-        key = tuple(group[name] for name in keys)
-        if None not in key:
-            yield key, partials
-        if overall and keys:
-            yield (None,) * len(keys), partials
-
-
-def apply_column(
-    df: DataFrame,
-    columns: Sequence[str],
-    reduction: Reduction,
-    result_type: str,
-    by: Sequence[str] = (),
-    overall: bool = False,
-) -> DataFrame:
-    """Reduce each column's present values to one ``result`` per group and ``column_name``.
-
-    ``n`` counts those values, and the result is null without any. With ``overall``, further rows with
-    null keys cover the whole table. As in a built-in aggregate, only partial results are shuffled.
-    """
-    names, keys = list(columns), [f"key_{place}" for place in range(len(by))]
-    inputs = df.selectExpr(
-        *[f"{present_sql(df, name)} AS {key}" for name, key in zip(by, keys)],
-        *[f"{present_sql(df, name)} AS value_{place}" for place, name in enumerate(names)],
-    )
-    key_fields = [StructField(key, inputs.schema[key].dataType) for key in keys]
-    partial_schema = StructType([*key_fields, *DataType.fromDDL("partials binary")])
-    final_schema = StructType([*key_fields, *DataType.fromDDL(f"column_name string, n bigint, result {result_type}")])
-    partial_arrow, final_arrow = to_arrow_schema(partial_schema), to_arrow_schema(final_schema)
-    nothing: Partials = [(0, None)] * len(names)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[tuple, Partials] = {}
-        for batch in chain(batches, [None]):
-            for key, partials in _batch_partials(reduction, batch, keys, overall) if batch is not None else ():
-                groups[key] = _combine(reduction, groups.get(key, nothing), partials)
-            if batch is None or len(groups) > _GROUPS_HELD:
-                rows = [dict(zip(keys, key), partials=cloudpickle.dumps(held)) for key, held in groups.items()]
-                yield pa.RecordBatch.from_pylist(rows, partial_arrow)
-                groups.clear()
-
-    def conclude(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = nothing
-        for stored in chain.from_iterable(batch["partials"].to_pylist() for batch in batches):
-            merged = _combine(reduction, merged, cloudpickle.loads(stored))
-        group = {name: value.as_py() for name, value in zip(keys, key)}
-        rows = [
-            dict(group, column_name=name, n=n, result=reduction.finish(state) if n else None)
-            for name, (n, state) in zip(names, merged)
-        ]
-        yield pa.RecordBatch.from_pylist(rows, final_arrow)
-
-    partials = inputs.mapInArrow(summarise, partial_schema)
-    if overall or not by:
-        # The whole table has its rows even when it is empty.
-        blank = df.sparkSession.range(1, numPartitions=1).select(F.lit(cloudpickle.dumps(nothing)).alias("partials"))
-        partials = partials.unionByName(blank, allowMissingColumns=True)
-    return partials.groupBy(*keys).applyInArrow(conclude, final_schema).toDF(*by, "column_name", "n", "result")

@@ -1,4 +1,4 @@
-"""The two steps by which operators give NaN and missing keys their meaning."""
+"""The steps by which operators give NaN and missing keys their meaning."""
 
 from collections.abc import Sequence
 
@@ -15,6 +15,22 @@ def nan_as_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return df.selectExpr(*[changed.get(name, quoted(name)) for name in df.columns]) if changed else df
 
 
+def _has_keys(df: DataFrame, keys: Sequence[str]) -> str:
+    return " AND ".join(f"{present_sql(df, key)} IS NOT NULL" for key in keys)
+
+
 def with_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that have a value in every key. A missing key belongs to no group."""
-    return df.filter(" AND ".join(f"{present_sql(df, key)} IS NOT NULL" for key in keys)) if keys else df
+    return df.filter(_has_keys(df, keys)) if keys else df
+
+
+def with_overall(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``with_keys``, and all rows again under null keys, so that one aggregate gives both.
+
+    One blank row is added under the null keys. It keeps that group when there are no rows at all.
+    """
+    if keys:
+        twice = df.selectExpr("*", f"explode(if({_has_keys(df, keys)}, array(false, true), array(false))) AS _keyed")
+        cells = {key: f"if(_keyed, {quoted(key)}, NULL) AS {quoted(key)}" for key in keys}
+        df = twice.selectExpr(*[cells.get(name, quoted(name)) for name in df.columns])
+    return df.unionByName(df.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.functions.scoring import GRADE_EDGES, GRADE_LABELS
 from tallyglass.operators import custom
+from tallyglass.operators.reductions import Reduction, apply_column
 from tallyglass.plans.admissions.table import ADMISSIONS, ATTAINMENT_CODES, ATTAINMENT_EDGES, EXAM_SCORES, SCORES
 
-MEAN = custom.Reduction(
+MEAN = Reduction(
     summarise=lambda values: (float(values.sum()), len(values)),
     merge=lambda one, other: (one[0] + other[0], one[1] + other[1]),
     finish=lambda state: state[0] / state[1],
@@ -41,5 +42,5 @@ def apply_row_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_column_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mean written in Python, taken of every score over all candidates and per exam block."""
-    reduced = custom.apply_column(ADMISSIONS.scan(spark, data_dir), SCORES, MEAN, "double", by=["kt"], overall=True)
+    reduced = apply_column(ADMISSIONS.scan(spark, data_dir), SCORES, MEAN, "double", by=["kt"], overall=True)
     return reduced.selectExpr("if(kt IS NULL, 'all', 'kt') AS scope", "*")

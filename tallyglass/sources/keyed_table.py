@@ -26,6 +26,7 @@ class KeyedTable:
     changes the table.
 
     The first upsert fixes the number of ``buckets``: by default one per core, or more for a large batch.
+    A table may have many readers, but only one writer at a time.
     """
 
     spark: SparkSession

@@ -49,6 +49,12 @@ def test_a_stream_scores_with_the_model_that_another_job_stored(spark, odd_table
     assert "pos" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", ["follow_severity_counts", "follow_latest_figures"])
+def test_a_stream_works_off_what_has_landed(spark, odd_tables, tmp_path, capsys, job):
+    assert cli.main([job, "--data", f"{odd_tables}/case_reports.parquet", "--out", str(tmp_path)]) == 0
+    assert "2023-03" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("job", ["fill_series_gaps", "shuffle_and_split", "review_sentiment"])
 def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, odd_tables, as_if_huge, job):
     result = cli.analyses()[job](spark, odd_tables)

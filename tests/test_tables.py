@@ -1,11 +1,13 @@
 """Selecting, cleaning, reshaping and applying, held against pandas where it has the same operation."""
 
 import math
+import operator
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tallyglass.operators import custom, filling, grouping, missing, reshaping, selection
+from tallyglass.operators import custom, filling, grouping, missing, reductions, reshaping, selection
 from tests.support import assert_rows, table
 
 NAN = math.nan
@@ -95,17 +97,27 @@ def test_dedupe_takes_all_values_from_one_row(sales):
     assert_rows(last, [("n", "a", None), ("s", None, 9), (None, "A", 7)])
 
 
-def test_a_callers_reduction_with_its_own_result_type(as_if_huge, sales):
-    spread = custom.Reduction(
-        summarise=lambda values: (values.min(), values.max()),
-        merge=lambda one, other: (min(one[0], other[0]), max(one[1], other[1])),
-        finish=lambda ends: int(ends[1] - ends[0]),
-    )
-    assert_rows(custom.apply_column(sales, ["amount"], spread, "bigint"), [("amount", 5, 8)])
-    per_product = custom.apply_column(sales, ["amount"], spread, "bigint", by=["product"])
+SPREAD = reductions.Reduction(
+    summarise=lambda values: (values.min(), values.max()),
+    merge=lambda one, other: (min(one[0], other[0]), max(one[1], other[1])),
+    finish=lambda ends: int(ends[1] - ends[0]),
+)
+
+
+@pytest.mark.parametrize("spread", [SPREAD, lambda x: F.max(x) - F.min(x)], ids=["in Python", "as an expression"])
+def test_a_callers_reduction_with_its_own_result_type(as_if_huge, sales, spread):
+    assert_rows(reductions.apply_column(sales, ["amount"], spread, "bigint"), [("amount", 5, 8)])
+    per_product = reductions.apply_column(sales, ["amount"], spread, "bigint", by=["product"])
     assert_rows(per_product, [("A", "amount", 3, 6), ("B", "amount", 1, 0), ("a", "amount", 0, None)])
 
 
+def test_a_reduction_may_merge_in_place(spark, as_if_huge):
+    distinct = reductions.Reduction(summarise=set, merge=operator.ior, finish=len)
+    rows = spark.range(400).selectExpr("id % 2 AS kind", "id % 50 AS x")
+    found = reductions.apply_column(rows, ["x"], distinct, "int", by=["kind"], overall=True)
+    assert_rows(found, [(0, "x", 200, 25), (1, "x", 200, 25), (None, "x", 400, 50)])
+
+
 def test_a_callers_row_functions_see_none_for_gaps(gaps):
     applied = (
         gaps.transform(custom.apply_scalar, "b", repr, "shown", "string")
