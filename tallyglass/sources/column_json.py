@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
-from tallyglass.functions.columns import as_column, quoted
+from tallyglass.functions.columns import as_column, let, quoted
 from tallyglass.operators.nulls import nan_as_null
 from tallyglass.operators.positions import with_position
 from tallyglass.session import small_table
@@ -41,13 +41,15 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def _members(parsed: Column) -> Column:
     """The entries of a parsed JSON object. Of those with one name, only the last counts."""
-    names, entries = F.map_keys(parsed), F.map_entries(parsed)
+    names, values = F.map_keys(parsed), F.map_values(parsed)
+    placed = F.transform(names, lambda name, place: F.struct(name.alias("name"), place.alias("place")))
 
-    def is_last(entry: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(names, place + 2, F.array_size(names)), entry["key"])
+    def last_of_each_run(by_name: Column) -> Column:
+        kept = F.filter(by_name, lambda each, at: ~each["name"].eqNullSafe(F.get(by_name, at + 1)["name"]))
+        return F.transform(kept, lambda each: F.struct(each["name"].alias("key"), values[each["place"]].alias("value")))
 
     has_repeats = F.array_size(F.array_distinct(names)) < F.array_size(names)
-    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+    return F.when(has_repeats, let(F.sort_array(placed), last_of_each_run)).otherwise(F.map_entries(parsed))
 
 
 def read_column_json(source: DataFrame | str) -> DataFrame:

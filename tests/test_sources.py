@@ -88,6 +88,13 @@ def test_column_json_matches_a_strict_parser(spark, tmp_path):
     assert_rows(found, [cell for number, text in enumerate(DOCUMENTS) for cell in _cells(number, text)])
 
 
+def test_a_long_document_with_many_repeated_labels(spark):
+    members = ",".join(f'"{number % 40_000}":{number}' for number in range(60_000))
+    documents = table(spark, "file_id int, document string", [(1, '{"a":{' + members + "}}")])
+    cells = column_json.read_column_json(documents)
+    assert cells.selectExpr("count(*)", "min(cell_value)").first() == (40_000, 20_000)
+
+
 def test_ingested_column_json(spark):
     lines = [line for line in records(sample_tables("sf0.01"), "raw_lines") if line["layout"] == "frame"]
     expected = [cell for line in lines for cell in _cells(line["file_id"], line["line_text"])]
