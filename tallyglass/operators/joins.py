@@ -112,7 +112,8 @@ def _salted_join(
 ) -> DataFrame:
     is_heavy = _key_hash(left, on).isin(heavy)
     cells = [as_column(field.name) for field in left.schema if isinstance(field.dataType, AtomicType)]
-    dealt = F.when(is_heavy, F.pmod(F.hash(*cells), F.lit(salts))).otherwise(0)
+    # The task's number parts rows that are copies of each other, and is the same when the task is retried.
+    dealt = F.when(is_heavy, F.pmod(F.hash(*cells, F.spark_partition_id()), F.lit(salts))).otherwise(0)
     repeated = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
     joined = _join(left.withColumn(_SALT, dealt), right.withColumn(_SALT, repeated), [*on, _SALT], how, nulls_match)
     return joined.drop(_SALT)

@@ -31,8 +31,9 @@ def test_balanced_join(spark, either_route, how, nulls_match):
     assert_rows(joined.select(sorted(joined.columns)), _brute_force(how, nulls_match))
 
 
-def test_a_heavy_key_is_spread_over_the_tasks(spark, as_if_huge):
-    left = spark.range(9_000).withColumn("key", F.expr("if(id % 10 < 9, 0, id)"))
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "copies"])
+def test_a_heavy_key_is_spread_over_the_tasks(spark, as_if_huge, columns):
+    left = spark.range(9_000, numPartitions=24).withColumn("key", F.expr("if(id % 10 < 9, 0, id)")).select(columns)
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = joins.balanced_join(left, spark.range(9_000).toDF("key"), ["key"])
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
