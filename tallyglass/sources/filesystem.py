@@ -54,3 +54,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def make_folder_until_exit(spark: SparkSession, path: str) -> None:
+    """Create a folder that goes, with all that is put in it, when the application ends. An existing one is left."""
+    files, located = _open(spark, path)
+    if not files.exists(located):
+        files.mkdirs(located)
+        files.deleteOnExit(located)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that this run made. Never pass a path that a caller supplied."""
+    files, located = _open(spark, path)
+    files.delete(located, True)

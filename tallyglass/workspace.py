@@ -1,36 +1,62 @@
 """Shared scratch space, and the two ways of cutting a lineage in it.
 
 Everything lives under the folder named by ``spark.checkpoint.dir``, which all executors can reach,
-so losing an executor never loses an intermediate result.
+so losing an executor never loses an intermediate result. Scratch data has a lifetime: it is removed
+at the end of the enclosing ``scratch`` block, or else when the Spark application ends.
 """
 
-import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import get_ident
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyglass import settings
+from tallyglass.sources import filesystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_RUN = f"run-{uuid.uuid4().hex}"
+# The folder of the innermost ``scratch`` block, by thread.
+_block_folders: dict[int, str | None] = {}
 
 Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session may fall back on a temporary one."""
+    """The session's shared folder. A single-machine session that names none uses its warehouse."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(CHECKPOINT_DIR, None):
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyglass-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tallyglass/{purpose}-{uuid.uuid4().hex}"
+    """A scratch path that nothing else uses."""
+    parent = _block_folders.get(get_ident())
+    if parent is None:
+        parent = f"{shared_folder(spark)}/tallyglass/{_RUN}"
+        filesystem.make_folder_until_exit(spark, parent)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """Remove the scratch data made in a block when the block ends, and shuffle files as each step ends.
+
+    Gives the function that stores a result so that it outlives the block.
+    """
+    folder, results = new_folder(spark, "steps"), new_folder(spark, "results")
+    outer, _block_folders[get_ident()] = _block_folders.get(get_ident()), folder
+    try:
+        yield lambda df: _write_step(df, f"{results}/rows-{uuid.uuid4().hex}")
+    finally:
+        _block_folders[get_ident()] = outer
+        filesystem.remove(spark, folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -43,9 +69,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet. Suits row-level data, as later passes read only their columns."""
-    folder = new_folder(df.sparkSession, "rows")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    write = _write_step if _block_folders.get(get_ident()) else _write
+    return write(df, new_folder(df.sparkSession, "rows"))
 
 
 def store_and_measure(df: DataFrame, store: Store = checkpoint, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -53,3 +78,13 @@ def store_and_measure(df: DataFrame, store: Store = checkpoint, **figures: Colum
     observation = Observation()
     stored = store(df.observe(observation, *[figure.alias(name) for name, figure in figures.items()]))
     return stored, observation.get
+
+
+def _write(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _write_step(df: DataFrame, folder: str) -> DataFrame:
+    with settings.configured(df.sparkSession, _DROP_SHUFFLE_FILES):
+        return _write(df, folder)

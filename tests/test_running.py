@@ -7,6 +7,7 @@ import pytest
 
 from tallyglass import cli, workspace
 from tallyglass.plans.common import sql_for
+from tallyglass.sources import filesystem
 from tallyglass.sources.csv_files import read_csv
 from tallyglass.sources.versions import read_published
 from tests.odd_tables import write_tables
@@ -67,11 +68,26 @@ def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, odd_tables
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
-    assert workspace.new_folder(named, "rows").startswith("hdfs:///scratch/tallyglass/rows-")
+    assert workspace.shared_folder(named) == "hdfs:///scratch"
+
+
+def test_a_single_machine_without_a_shared_folder_uses_its_warehouse():
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]"), conf={"spark.sql.warehouse.dir": "/w/"})
+    assert workspace.shared_folder(session) == "/w/checkpoints"
+
+
+def test_scratch_data_goes_with_its_block_and_a_kept_result_with_the_next(spark):
+    with workspace.scratch(spark):
+        with workspace.scratch(spark) as keep:
+            step = workspace.materialize(spark.range(5))
+            result = keep(step.filter("id > 2"))
+        assert not filesystem.exists(spark, step.inputFiles()[0])
+        assert_rows(result, [(3,), (4,)])
+    assert not filesystem.exists(spark, result.inputFiles()[0])
 
 
 @pytest.fixture(scope="module")
