@@ -17,7 +17,7 @@ from tallyglass.llm.pieces.search import PerturbedSearch
 from tallyglass.llm.pieces.vocabulary import Vocabulary
 from tallyglass.llm.words import slabs, text_bytes
 
-_SAMPLES = "sample int, ids array<int>, log_prob double, log_inclusion double"
+_SAMPLES = "sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
 # The draws for a slab take about ten bytes per byte of text and sample.
 _SAMPLED_BYTES = 8_000_000
 _DECODED_AT_ONCE = 200_000
@@ -36,7 +36,8 @@ class PieceCodec:
 
         ``text`` makes way for ``sample``, from 0, its ``ids``, its ``log_prob`` under the model sharpened by
         ``alpha``, and ``log_inclusion``, the log of its chance of being drawn given the next best perturbed score.
-        Weighting by ``exp(log_prob - log_inclusion)`` gives unbiased estimates over all segmentations.
+        Weighting by ``exp(log_prob - log_inclusion)`` gives unbiased estimates over all segmentations. Each sample
+        is decoded at once, and ``round_trip`` says whether that gave back the text.
 
         Samples depend only on the seed and the row's key and text, so repeated rows get equal ones, and null is a
         key like any other. A text with fewer segmentations gives them all. An empty text has one, without ids,
@@ -57,6 +58,8 @@ class PieceCodec:
                 spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
                 lattice = Lattice(*text_bytes(spaced), vocabulary, transitions, alpha)
                 rows, columns = _search(lattice, slab.column("seed").to_numpy(), samples, texts.is_null())
+                del lattice
+                columns.append(pc.equal(_decode(vocabulary, columns[1]), texts.take(rows)).fill_null(True))
                 kept = slab.select(carried.names).columns
                 yield pa.record_batch([*(column.take(rows) for column in kept), *columns], carried.names + added.names)
 
@@ -72,15 +75,19 @@ class PieceCodec:
 
         @F.arrow_udf("string")
         def decode_pieces(column: pa.Array) -> pa.Array:
-            texts = []
-            for rows in arrays.portions(column.value_lengths().fill_null(0).to_numpy(), _DECODED_AT_ONCE):
-                spelled = shared.value.spell(*arrays.flat_lists(column[rows]))
-                texts += [text.removeprefix(b" ").decode(errors="replace") for text in spelled]
-            return pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
+            return _decode(shared.value, column)
 
         return decode_pieces(as_column(ids))
 
 
+def _decode(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
+    texts = []
+    for rows in arrays.portions(column.value_lengths().fill_null(0).to_numpy(), _DECODED_AT_ONCE):
+        spelled = vocabulary.spell(*arrays.flat_lists(column[rows]))
+        texts += [text.removeprefix(b" ").decode(errors="replace") for text in spelled]
+    return pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
+
+
 def _search(lattice: Lattice, seeds: np.ndarray, samples: int, is_null: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
     """The input row of each sample, and the samples' columns."""
     draws = [lattice.draw(arrays.mix_pair(seeds, np.full(len(seeds), number))) for number in range(samples)]

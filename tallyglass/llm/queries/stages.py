@@ -52,13 +52,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Replace each text by its sampled segmentations, as ``PieceCodec.sample`` gives them.
-
-    Each is decoded again, and ``round_trip`` says whether that gave back the text.
-    """
-    codec, digest = PieceCodec(spark, tables.piece_model_path(tokenizer_dir)), spare_name(docs, "digest")
-    samples = codec.sample(spread(docs, "doc_id").withColumn(digest, F.xxhash64("text")), seed=tables.SEED)
-    return samples.withColumn("round_trip", F.xxhash64(codec.decode("ids")) == F.col(digest)).drop(digest)
+    """Replace each text by its sampled segmentations, each checked by decoding; see ``PieceCodec.sample``."""
+    return PieceCodec(spark, tables.piece_model_path(tokenizer_dir)).sample(spread(docs, "doc_id"), seed=tables.SEED)
 
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:

@@ -86,10 +86,10 @@ def test_every_sample_is_distinct_and_decodes_to_its_text(spark, codec, model):
     texts = numbered([*ODD_TEXTS, *awkward])
     docs = corpus(spark, texts, False)
     sampled = codec.sample(docs, samples=3)
-    assert sampled.columns == [*docs.drop("text").columns, "sample", "ids", "log_prob", "log_inclusion"]
+    assert sampled.columns == [*docs.drop("text").columns, "sample", "ids", "log_prob", "log_inclusion", "round_trip"]
 
     rows = sampled.withColumn("decoded", codec.decode("ids")).collect()
-    assert all(row.decoded == texts[row.doc_id] for row in rows)
+    assert all(row.decoded == texts[row.doc_id] and row.round_trip for row in rows)
     assert all(model.decode(row.ids) == row.decoded for row in rows if row.ids is not None)
     assert all(row.log_prob <= 0 and -math.inf < row.log_inclusion <= 0 for row in rows)
     assert len({(row.doc_id, tuple(row.ids or ())) for row in rows}) == len(rows)
