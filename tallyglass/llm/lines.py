@@ -32,6 +32,8 @@ from tallyglass.workspace import materialize, scratch, store_and_measure
 MAX_DIFFERING_BITS = 16
 _FINGERPRINT_SLAB_BYTES = 500_000
 _SCREENED_AT_ONCE = 500_000
+# A block's number, its 32 bits and the line's length make one integer, which Spark sorts by radix.
+_LENGTH_BITS = 26
 
 _OCCURRENCES = "doc_id bigint, line_no int, line bigint, length int, fingerprint array<bigint>"
 
@@ -53,8 +55,8 @@ class LineDedup:
     tile_lines: int = 64
 
     def __post_init__(self):
-        if self.blocks < 4 or self.blocks % 2 or not 0 < self.similarity <= 1:
-            raise ValueError("Use an even number of 4 or more blocks, and a similarity above 0 and at most 1.")
+        if self.blocks not in range(4, 33, 2) or not 0 < self.similarity <= 1:
+            raise ValueError("Use an even number of 4 to 32 blocks, and a similarity above 0 and at most 1.")
 
     def remove(self, docs: DataFrame, count_name: str = "n_removed_lines") -> DataFrame:
         """The corpus with repeated lines taken out of ``text``, and their number in the column ``count_name``.
@@ -81,16 +83,18 @@ class LineDedup:
         """The ``doc_id`` and ``line_no`` of every occurrence that isn't its group's first."""
         occurrences = materialize(texts.mapInArrow(self._fingerprint, _OCCURRENCES))
         earliest = F.min(F.struct("doc_id", "line_no", "length", "fingerprint")).alias("first")
-        lines = materialize(occurrences.groupBy("line").agg(earliest).select("line", "first.*"))
+        merged = occurrences.groupBy("line").agg(earliest, F.expr("count(*) > 1 AS is_repeated"))
+        lines = materialize(merged.select("line", "first.*", "is_repeated"))
         suspects = materialize(self._suspects(lines))
-        wanted = materialize(lines.drop("fingerprint").join(suspects, "line", "left_semi"))
+        wanted = materialize(lines.select("line", "doc_id", "line_no").join(suspects, "line", "left_semi"))
         members = suspects.join(self._fetch(texts, wanted), "line")
 
         grouped = wanted.join(self._groups(members, suspects), "line")
         keepers = grouped.groupBy("component").agg(F.min_by("line", F.struct("doc_id", "line_no")).alias("line"))
         near_copies = grouped.join(keepers, "line", "left_anti").select("doc_id", "line_no")
-        copies = occurrences.select("doc_id", "line_no").join(lines, ["doc_id", "line_no"], "left_anti")
-        return copies.union(near_copies)
+        firsts = lines.filter("is_repeated").selectExpr("line", "(doc_id, line_no) AS first")
+        copies = attach(occurrences, firsts, ["line"], "inner").filter("(doc_id, line_no) != first")
+        return copies.select("doc_id", "line_no").union(near_copies)
 
     def _describe(self, lines: pa.Array) -> tuple[np.ndarray, dict[str, pa.Array]]:
         """Which lines have a word, and the hash, length, fingerprint and normalised text of those."""
@@ -119,20 +123,22 @@ class LineDedup:
 
     def _suspects(self, lines: DataFrame) -> DataFrame:
         """The ``bucket`` and ``line`` of every block in which a line may have a partner."""
-        fingerprint, blocks = F.col("fingerprint"), []
+        fingerprint, length, blocks = F.col("fingerprint"), F.least("length", F.lit(2**_LENGTH_BITS - 1)), []
         for block in range(self.blocks):
             bits = F.shiftright(fingerprint[block // 2], block % 2 * 32).bitwiseAND(2**32 - 1)
             other_bits = fingerprint[(block // 2 + 1) % (self.blocks // 2)]
-            blocks.append(F.struct((bits + (block << 32)).alias("bucket"), other_bits.alias("other_bits")))
-        keyed, order = lines.select("line", "length", F.inline(F.array(*blocks))), ["bucket", "length", "line"]
+            key = F.shiftleft(bits + (block << 32), _LENGTH_BITS) + length
+            blocks.append(F.struct(key.alias("key"), other_bits.alias("other_bits")))
+        keyed = lines.select("line", F.inline(F.array(*blocks)))
         # Ranges, unlike hashes, cut a hot bucket into pieces.
-        ranged = keyed.repartitionByRange(settings.shuffle_partitions(lines.sparkSession), *order)
-        return ranged.sortWithinPartitions(*order).mapInArrow(self._screen, "bucket bigint, line bigint")
+        ranged = keyed.repartitionByRange(settings.shuffle_partitions(lines.sparkSession), "key", "line")
+        return ranged.sortWithinPartitions("key").mapInArrow(self._screen, "bucket bigint, line bigint")
 
     def _screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Look outwards from each row until a partner turns up or the lengths no longer fit."""
         for table in in_tables(batches, _SCREENED_AT_ONCE):
-            bucket, length, bits = arrays.columns_of(table, "bucket", "length", "other_bits")
+            line, key, bits = arrays.columns_of(table, "line", "key", "other_bits")
+            bucket, length = key >> _LENGTH_BITS, key & (2**_LENGTH_BITS - 1)
             # The buckets at both ends may go on elsewhere.
             is_suspect = (bucket == bucket[0]) | (bucket == bucket[-1])
             for direction in (1, -1):
@@ -143,7 +149,7 @@ class LineDedup:
                     is_close = in_reach & (_differing_bits(bits[rows], bits[others]) <= MAX_DIFFERING_BITS)
                     is_suspect[rows[is_close]] = True
                     rows, others = rows[in_reach & ~is_close], others[in_reach & ~is_close]
-            yield from table.select(["bucket", "line"]).filter(is_suspect).to_batches()
+            yield pa.record_batch({"bucket": bucket[is_suspect], "line": line[is_suspect]})
 
     def _fetch(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
         """The wanted lines with their normalised text, from the documents where they first occur."""
@@ -198,7 +204,9 @@ class LineDedup:
             for table in _whole_cells(batches):
                 texts, (_, bits) = table.column("text").to_pylist(), arrays.flat_lists(table.column("fingerprint"))
                 columns = [
-                    *arrays.columns_of(table, "component", "is_seeker", "length"), bits.reshape(len(table), -1), texts
+                    *arrays.columns_of(
+                        table, "bucket", "component", "is_seeker", "length"
+                    ), bits.reshape(len(table), -1), texts
                 ]
                 starts, sizes = arrays.runs(*arrays.columns_of(table, "bucket", "cell"))
                 edges = [
@@ -213,11 +221,21 @@ class LineDedup:
         return together.mapInArrow(link, "one bigint, other bigint")
 
     def _cell_links(
-        self, components: np.ndarray, is_seeker: np.ndarray, lengths: np.ndarray, bits: np.ndarray, texts: list[str]
+        self,
+        buckets: np.ndarray,
+        components: np.ndarray,
+        is_seeker: np.ndarray,
+        lengths: np.ndarray,
+        bits: np.ndarray,
+        texts: list[str],
     ) -> Iterator[tuple[int, int]]:
-        """A pair's edit distance is checked only while its lines are not yet connected."""
-        is_close = _differing_bits(bits[:, None], bits).max(axis=2) <= MAX_DIFFERING_BITS
-        is_candidate = is_close & self._lengths_fit(lengths[:, None], lengths) & (is_seeker[:, None] | is_seeker)
+        """A pair's edit distance is checked only in the first block it shares, and while it isn't yet connected."""
+        earlier_blocks = bits.view("<u4")[:, : buckets[0] >> 32]
+        is_candidate = (earlier_blocks[:, None] != earlier_blocks).all(axis=2) & (is_seeker[:, None] | is_seeker)
+        if not is_candidate.any():
+            return
+        is_candidate &= _differing_bits(bits[:, None], bits).max(axis=2) <= MAX_DIFFERING_BITS
+        is_candidate &= self._lengths_fit(lengths[:, None], lengths)
         components = components.copy()
         for one in range(1, len(texts)):
             for other in (is_candidate[one, :one] & (components[:one] != components[one])).nonzero()[0]:
