@@ -1,9 +1,9 @@
 """Small dense ReLU networks, for classification and for regression.
 
-MLlib has only a sigmoid classifier that takes one step per pass over the data. Here every task runs
-mini-batch Adam over its own share of the rows, and Spark averages the tasks' weights after each pass
-(iterative parameter mixing; McDonald, Hall and Mann, 2010). A pass is thus one job, whose shuffle
-holds one set of weights per task.
+MLlib has only a sigmoid classifier that takes one step per pass over the data. Here every replica runs
+mini-batch Adam over its own share of the rows, and Spark averages the replicas' weights after each pass
+(iterative parameter mixing; McDonald, Hall and Mann, 2010). A pass is thus one job with a task per
+replica, whose shuffle holds one set of weights per task.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass import settings
 from tallyglass.functions.columns import ColumnLike, as_column
 from tallyglass.functions.randomness import random_bits
 from tallyglass.models.preprocessing import Scaler
@@ -25,10 +24,6 @@ from tallyglass.operators.nulls import with_keys
 
 # The decay rates and the stabiliser of Adam (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _ENERGY_DECAY, _EPSILON = 0.9, 0.999, 1e-7
-# Small inputs are spread over fewer tasks, so that each still takes this many steps in a pass.
-_MIN_STEPS_PER_TASK = 25
-# Large inputs get larger batches, so that the tasks' weights don't drift too far apart to be averaged.
-_MAX_STEPS_PER_TASK = 400
 _TALLIES = 3
 
 
@@ -77,9 +72,14 @@ def _gradient(layers: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray)
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. ``batch_size`` is a minimum, and the learning rate falls linearly from pass to pass."""
+    """How to train. These fields and the rows alone decide the model; no setting or cluster size does.
+
+    Rows are dealt to the ``replicas`` by their key's hash, so raise their number for a larger cluster. The
+    learning rate falls linearly from pass to pass.
+    """
 
     passes: int = 5
+    replicas: int = 4
     batch_size: int = 32
     learning_rate: float = 0.01
     seed: int = 42
@@ -114,7 +114,9 @@ class _Adam:
         self.weights -= self._rate * unbiased * self._momentum / (np.sqrt(self._energy) + _EPSILON)
 
 
-def _run_pass(examples: DataFrame, sizes: Sequence[int], start: np.ndarray, batch_size: int, rate: float) -> np.ndarray:
+def _run_pass(
+    examples: DataFrame, sizes: Sequence[int], input_scale: float, start: np.ndarray, batch_size: int, rate: float
+) -> np.ndarray:
     """Judge the ``start`` weights on all rows and, unless ``rate`` is 0, train on from them.
 
     Returns the row count, the summed loss and the number of right answers under ``start``, followed by
@@ -124,7 +126,7 @@ def _run_pass(examples: DataFrame, sizes: Sequence[int], start: np.ndarray, batc
     def run_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         fixed, learner, tallies = _layers(sizes, start), _Adam(sizes, start, batch_size, rate), np.zeros(_TALLIES)
         for batch in batches:
-            inputs, targets = as_matrix(batch["inputs"], sizes[0]), batch["target"].to_numpy()
+            inputs, targets = as_matrix(batch["inputs"], sizes[0]) * input_scale, batch["target"].to_numpy()
             raw = _forward(fixed, inputs)[-1].astype(np.float64)
             tallies += len(inputs), _loss(raw, targets)[0], (raw.argmax(axis=1) == targets).sum()
             if rate:
@@ -149,12 +151,13 @@ class Network(StoredParameters):
     """Layer ``sizes`` from input to output, the flat weights, and one record of ``history`` per pass.
 
     A single output is linear and learns by squared error. Several are a softmax over the classes 0, 1
-    and so on, and learn by cross-entropy.
+    and so on, and learn by cross-entropy. Inputs are multiplied by ``input_scale`` first.
     """
 
     sizes: list[int]
     weights: list[float]
     history: list[dict]
+    input_scale: float = 1.0
 
     @classmethod
     def fit(
@@ -165,35 +168,36 @@ class Network(StoredParameters):
         target: ColumnLike,
         sizes: Sequence[int],
         training: Training = Training(),
+        input_scale: float = 1.0,
     ) -> "Network":
         """Train on all rows. The unique ``key`` fixes their random order, so a rerun gives the same model.
 
         Each pass's record holds the mean ``loss`` and the ``accuracy`` over all ``n`` rows at its end.
         """
-        weights, history, rows = _starting_weights(sizes, training.seed), [], df.count()
-        worthwhile = max(2, rows // (_MIN_STEPS_PER_TASK * training.batch_size))
-        tasks = min(settings.shuffle_partitions(df.sparkSession), worthwhile)
-        batch_size = max(training.batch_size, rows // (tasks * _MAX_STEPS_PER_TASK))
+        weights, history = _starting_weights(sizes, training.seed), []
         order = random_bits(key, training.seed, "training")
-        shuffled = df.repartition(tasks, order).sortWithinPartitions(order)
+        shuffled = df.repartition(training.replicas, order).sortWithinPartitions(order)
         examples = shuffled.select(
             as_column(inputs).cast("array<float>").alias("inputs"), as_column(target).cast("float").alias("target")
         ).persist()
         try:
             # Each job also judges the weights that it starts from, so one more job judges the last pass.
-            for done in range(training.passes + 1 if rows else 0):
+            for done in range(training.passes + 1):
                 rate = training.learning_rate * (1 - done / training.passes)
-                sums = _run_pass(examples, sizes, weights, batch_size, rate) / rows
+                sums = _run_pass(examples, sizes, input_scale, weights, training.batch_size, rate)
+                if not (rows := int(sums[0])):
+                    break
+                sums /= rows
                 if done:
                     history.append({"epoch": done, "n": rows, "loss": float(sums[1]), "accuracy": float(sums[2])})
                 weights = sums[_TALLIES:].astype(np.float32)
         finally:
             examples.unpersist()
-        return cls(list(sizes), weights.tolist(), history)
+        return cls(list(sizes), weights.tolist(), history, input_scale)
 
     def outputs(self, inputs: ColumnLike) -> Column:
         """The class probabilities for a vector of inputs, or the one predicted number, as an array."""
-        width, layers = self.sizes[0], _layers(self.sizes, np.array(self.weights))
+        width, scale, layers = self.sizes[0], self.input_scale, _layers(self.sizes, np.array(self.weights))
 
         def row_by_row(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
             # A blocked matrix product rounds a row differently depending on its place in the batch.
@@ -201,7 +205,7 @@ class Network(StoredParameters):
 
         @F.arrow_udf("array<double>")
         def apply(vectors: pa.Array) -> pa.Array:
-            raw = _forward(layers, as_matrix(vectors, width).astype(np.float64), row_by_row)[-1]
+            raw = _forward(layers, as_matrix(vectors, width).astype(np.float64) * scale, row_by_row)[-1]
             return as_vectors(raw if raw.shape[1] == 1 else np.exp(_log_softmax(raw)))
 
         return apply(as_column(inputs))

@@ -53,12 +53,14 @@ def standardize_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
     return cars.select("car_id", F.inline(F.array(*cells))).withColumn("restored", F.round("restored", 6))
 
 
-def car_price_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def car_price_network(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, training: Training = TRAINING
+) -> DataFrame:
     """Train a small network on 70% of the complete listings, and predict the price of all of them.
 
     The model is stored in ``out_dir`` together with its scaling of features and price.
     """
     cars = train_test_split(CAR_PRICES.read(spark, data_dir).dropna(), ["car_id"], TEST_SHARE, SEED)
-    model = NetworkRegressor.fit(cars.filter("NOT is_test"), ["car_id"], FEATURES, "price", HIDDEN_LAYERS, TRAINING)
+    model = NetworkRegressor.fit(cars.filter("NOT is_test"), ["car_id"], FEATURES, "price", HIDDEN_LAYERS, training)
     model.save(spark, f"{out_dir or new_folder(spark, 'car-network')}/model")
     return model.transform(cars, "predicted_price")

@@ -43,7 +43,7 @@ def _usable(spark: SparkSession, data_dir: str, split_name: str) -> DataFrame:
 
 def train_digit_network(images: DataFrame, training: Training = TRAINING) -> Network:
     """Train on whole, labelled images, and log the loss after each pass."""
-    network = Network.fit(images, ["image_id"], pixel_features(), "digit", LAYER_SIZES, training)
+    network = Network.fit(images, ["image_id"], F.flatten("pixels"), "digit", LAYER_SIZES, training, 1 / WHITE)
     for record in network.history:
         log.info("Pass %(epoch)d over %(n)d images: loss %(loss).4f, accuracy %(accuracy).4f", record)
     return network
@@ -64,19 +64,21 @@ def image_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def digit_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def digit_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, training: Training = TRAINING
+) -> DataFrame:
     """Train on the training images and classify the test images. The model is stored with its history."""
-    network = train_digit_network(_usable(spark, data_dir, "train"))
+    network = train_digit_network(_usable(spark, data_dir, "train"), training)
     network.save(spark, f"{out_dir or new_folder(spark, 'digit-network')}/model")
-    probabilities = network.outputs(pixel_features()).alias("probabilities")
+    probabilities = network.outputs(F.flatten("pixels")).alias("probabilities")
     classified = checkpoint(_usable(spark, data_dir, "test").select("image_id", "digit", probabilities))
     classified = classified.withColumn("predicted", arrays.argmax("probabilities"))
     return with_summary(classified, accuracy(classified, "digit"))
 
 
-def digit_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def digit_training_history(spark: SparkSession, data_dir: str, training: Training = TRAINING) -> DataFrame:
     """The learning curve: loss and accuracy on the training images after each of five passes."""
-    history = train_digit_network(_usable(spark, data_dir, "train")).history
+    history = train_digit_network(_usable(spark, data_dir, "train"), training).history
     curve = small_table(spark, history, "epoch int, n bigint, loss double, accuracy double")
     return curve.withColumnRenamed("n", "n_images")
 

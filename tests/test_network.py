@@ -84,3 +84,12 @@ def test_the_price_network_beats_the_mean_and_is_stored_with_its_scaling(spark,
     stored = network.NetworkRegressor.load(spark, f"{tmp_path}/model")
     again = stored.transform(CAR_PRICES.read(spark, sample_tables("sf0.01")).dropna())
     assert_rows(again.select("car_id", "predicted"), zip(cars.car_id, cars.predicted_price))
+
+
+@pytest.mark.parametrize("job", [digit_classifier, digit_training_history, car_price_network])
+def test_the_shuffle_width_does_not_change_a_model(spark, job):
+    results = []
+    for width in ("4", "200"):
+        with configured(spark, {"spark.sql.shuffle.partitions": width}):
+            results.append(job(spark, sample_tables("sf0.01")).collect())
+    assert_rows(*results)
