@@ -1,22 +1,51 @@
 """Least-squares prediction from raw numeric and categorical columns."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import combinations, islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column, constant_array
 from tallyglass.models.preprocessing import Preprocessor
 from tallyglass.models.stored import StoredParameters
-from tallyglass.operators.matrices import as_matrix, fetch_cells, sum_over_tasks
 from tallyglass.operators.nulls import with_keys
 
-# Directions in which the features vary less than this, relative to the most, are taken for collinear.
-_COLLINEAR = 1e-10
+# The equations count as solved once their residual is this share of the right-hand side.
+_TOLERANCE = 1e-13
+
+
+class _Equations(NamedTuple):
+    """A sparse symmetric system: the row, column and value of each entry, and the right-hand side."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    right: np.ndarray
+
+    def diagonal(self) -> np.ndarray:
+        return np.bincount(self.rows, self.values * (self.rows == self.columns), len(self.right))
+
+    def solve(self) -> np.ndarray:
+        """By conjugate gradients scaled with the diagonal, which find a solution although indicators are collinear."""
+        scale, residual = 1 / np.maximum(self.diagonal(), 1.0), self.right.copy()
+        point = best = np.zeros(len(residual))
+        direction = scale * residual
+        energy = least = start = residual @ direction
+        for _ in range(100 + 10 * len(residual)):
+            image = np.bincount(self.rows, self.values * direction[self.columns], len(residual))
+            curvature = direction @ image
+            if energy <= _TOLERANCE**2 * start or curvature <= 0:
+                break
+            point, residual = point + energy / curvature * direction, residual - energy / curvature * image
+            earlier, energy = energy, residual @ (scale * residual)
+            direction = scale * residual + energy / earlier * direction
+            if energy < least:
+                best, least = point, energy
+        return best
 
 
 @dataclass(frozen=True)
@@ -29,28 +58,21 @@ class LinearModel(StoredParameters):
 
     @classmethod
     def fit(cls, df: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str] = ()) -> "LinearModel":
-        """Solve the normal equations, which one pass over the rows adds up.
+        """Solve the normal equations, which one aggregation of the rows adds up.
 
-        A full set of indicators is collinear with the intercept. The pseudo-inverse picks one of the
-        equally good solutions, where MLlib would fall back on an inexact iterative solver.
+        They are kept sparse: an entry per category and per pair of categories that occur together. Each column's
+        coefficients average 0 over the rows, so an unseen category is predicted like an average one.
         """
         rows = with_keys(df, [target])
         preprocessor = Preprocessor.fit(rows, numeric, categorical)
-        width = len(preprocessor.feature_names) + 2
-
-        def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            blocks = (as_matrix(batch.column(0), width) for batch in batches)
-            return sum((block.T @ block for block in blocks), np.zeros((width, width)))
-
-        extended = F.concat(F.array(F.lit(1.0)), preprocessor.features(), F.array(as_column(target).cast("double")))
-        totals = sum_over_tasks(rows.select(extended.alias("row")), products)
-        gram = fetch_cells(totals, width * width).reshape(width, width)
-        means = gram[0, 1:] / max(gram[0, 0], 1)
-        centred = gram[1:, 1:] - np.outer(gram[0, 1:], means)
-        spread = np.sqrt(np.maximum(np.diag(centred)[:-1], 1.0))
-        inverse = np.linalg.pinv(centred[:-1, :-1] / np.outer(spread, spread), rcond=_COLLINEAR, hermitian=True)
-        coefficients = inverse @ (centred[:-1, -1] / spread) / spread
-        return cls(preprocessor, coefficients.tolist(), float(means[-1] - means[:-1] @ coefficients))
+        starts = np.cumsum([1 + len(numeric), *map(len, preprocessor.encoder.categories.values())])
+        equations = _normal_equations(rows, target, preprocessor, starts)
+        solution, counts = equations.solve(), equations.diagonal()
+        for first, stop in pairwise(starts):
+            mean = solution[first:stop] @ counts[first:stop] / max(counts[0], 1)
+            solution[first:stop] -= mean
+            solution[0] += mean
+        return cls(preprocessor, solution[1:].tolist(), float(solution[0]))
 
     def transform(self, df: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the prediction for each raw row. A category's coefficient is looked up, so no vector is built."""
@@ -60,3 +82,42 @@ class LinearModel(StoredParameters):
             own = constant_array(islice(remaining, len(categories)), "double")
             terms.append(F.coalesce(F.get(own, encoder.category_no(column)), F.lit(0.0)))
         return df.withColumn(name, sum(terms, F.lit(self.intercept)))
+
+
+def _normal_equations(rows: DataFrame, target: str, preprocessor: Preprocessor, starts: np.ndarray) -> _Equations:
+    """The unknowns are the intercept, the numbers, and from ``starts`` on each categorical column's indicators."""
+    scaler, encoder = preprocessor.scaler, preprocessor.encoder
+    numbers = [F.lit(1.0), *scaler.standardize_all(list(scaler.means)), as_column(target).cast("double")]
+    xs, keys = [f"x{place}" for place in range(len(numbers))], [f"key{place}" for place in range(len(starts) - 1)]
+    coded = rows.select(*numbers, *map(encoder.category_no, encoder.categories)).toDF(*xs, *keys)
+
+    dense = len(xs) - 1
+    terms = [(one, other) for one in range(dense) for other in range(one, dense + 1)]
+    sums = [F.expr(f"sum({xs[one]} * {xs[other]})") for one, other in terms]
+    sets = [list(chosen) for size in range(3) for chosen in combinations(keys, size)]
+    fetched = (coded.groupingSets(sets, *keys) if keys else coded.groupBy()).agg(*sums).toArrow()
+    cells = np.array([column.to_numpy() for column in fetched.columns], float)
+    codes, totals = cells[: len(keys)], dict(zip(terms, np.nan_to_num(cells[len(keys) :])))
+    depth, size = (~np.isnan(codes)).sum(axis=0), starts[-1]
+
+    # The upper triangle, with the right-hand side as one more column.
+    unknown, count = [*range(dense), size], totals[0, 0]
+    entries = [(one, unknown[other], totals[one, other][depth == 0]) for one, other in terms]
+    for start, code in zip(starts, codes):
+        alone = (depth == 1) & (code >= 0)
+        own = start + code[alone]
+        entries += [(own, own, count[alone]), (own, size, totals[0, dense][alone])]
+        entries += [(number, own, totals[0, number][alone]) for number in range(dense)]
+    for (start, code), (other_start, other_code) in combinations(zip(starts, codes), 2):
+        both = (code >= 0) & (other_code >= 0)
+        entries.append((start + code[both], other_start + other_code[both], count[both]))
+
+    one, other, value = np.hstack([np.broadcast_arrays(*entry) for entry in entries])
+    one, other = one.astype(int), other.astype(int)
+    inside, mirrored = other < size, (other < size) & (one != other)
+    return _Equations(
+        np.append(one[inside], other[mirrored]),
+        np.append(other[inside], one[mirrored]),
+        np.append(value[inside], value[mirrored]),
+        np.bincount(one[~inside], value[~inside], size).astype(float),
+    )

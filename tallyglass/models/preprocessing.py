@@ -7,11 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.arrays import one_hot
-from tallyglass.functions.columns import ColumnLike, as_column, constant_array, quoted
+from tallyglass.functions.arrays import one_hot, place_in_sorted
+from tallyglass.functions.columns import ColumnLike, as_column, quoted
 from tallyglass.functions.missing import present_sql
 from tallyglass.models.stored import StoredParameters
-from tallyglass.operators.joins import collect_levels
 from tallyglass.session import side_by_side
 
 
@@ -70,12 +69,12 @@ class OneHotEncoder(StoredParameters):
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "OneHotEncoder":
-        """Fit in one scan. More categories than the level limit are an error."""
+        """Fit in one scan. There may be any number of categories: their list is as long as one feature vector."""
         counts: dict[str, dict[str, int]] = {name: {} for name in columns}
         if columns:
             texts = ", ".join(f"string({present_sql(df, name)})" for name in columns)
             cells = df.selectExpr(f"posexplode(array({texts}))").filter("col IS NOT NULL")
-            for place, category, count in collect_levels(cells.groupBy("pos", "col").count(), "categories"):
+            for place, category, count in cells.groupBy("pos", "col").count().collect():
                 counts[columns[place]][category] = count
         categories = {name: sorted(seen) for name, seen in counts.items()}
         return cls(categories, {name: max(categories[name], key=counts[name].get, default=None) for name in columns})
@@ -84,9 +83,7 @@ class OneHotEncoder(StoredParameters):
         """The 0-based place of a row's category. A gap counts as the mode, and an unseen value gives -1."""
         cell = quoted(column)
         text = F.expr(f"if(typeof({cell}) = 'string', string({cell}), nullif(string({cell}), 'NaN'))")
-        value = F.coalesce(text, F.lit(self.modes[column]))
-        place = F.array_position(constant_array(self.categories[column], "string"), value)
-        return F.coalesce(place.cast("int"), F.lit(0)) - 1
+        return place_in_sorted(self.categories[column], F.coalesce(text, F.lit(self.modes[column])))
 
     def indicators(self, column: str) -> Column:
         """One 0 or 1 per category; all zeros for an unseen value."""

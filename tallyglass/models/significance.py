@@ -1,11 +1,10 @@
 """Tail areas of the F and t distributions, for the handful of figures that a regression reports."""
 
+import itertools
 import math
 
 _TINY = 1e-300
 _STIRLING_FROM = 1e4
-# More degrees of freedom than this change a tail area by less than they add in rounding error.
-_EFFECTIVELY_INFINITE_DF = 1e9
 
 
 def _log_beta(a: float, b: float) -> float:
@@ -18,26 +17,30 @@ def _log_beta(a: float, b: float) -> float:
 
 
 def _beta_tail(a: float, b: float, odds: float) -> float:
-    """The regularised incomplete beta function at ``x = 1 / (1 + odds)``, by its continued fraction."""
-    x = 1 / (1 + odds)
-    fraction = upper = 1.0
+    """The regularised incomplete beta function at ``x = 1 / (1 + odds)``.
+
+    This continued fraction (DiDonato and Morris, 1992) takes ``x`` and ``1 - x`` apart, so nothing cancels in it
+    however large ``a`` is.
+    """
+    x, rest = 1 / (1 + odds), 1 / (1 + 1 / odds)
+    lead = a * rest - b * x + 1
+    fraction = upper = a * lead / (a + 1) or _TINY
     lower = 0.0
-    for term in range(1, 100_000):
-        m = term // 2
-        factor = -(a + m) * (a + b + m) if term % 2 else m * (b - m)
-        step = factor * x / ((a + term - 1) * (a + term))
-        lower, upper = 1 / (1 + step * lower or _TINY), 1 + step / upper or _TINY
+    for m in itertools.count(1):
+        ratio = m * (b - m) * x / (a + 2 * m - 1)
+        above = ratio * (a + m - 1) * (a + b + m - 1) * x / (a + 2 * m - 1)
+        below = m + ratio + (a + m) * (lead + m * (1 + rest)) / (a + 2 * m + 1)
+        lower, upper = 1 / (below + above * lower or _TINY), below + above / upper or _TINY
         fraction *= upper * lower
-        if term % 2 and abs(upper * lower - 1) < 1e-15:
+        if not abs(upper * lower - 1) > 1e-15:
             break
-    return math.exp(-a * math.log1p(odds) - b * math.log1p(1 / odds) - _log_beta(a, b)) / (a * fraction)
+    return math.exp(-a * math.log1p(odds) - b * math.log1p(1 / odds) - _log_beta(a, b)) / fraction
 
 
 def f_upper_tail(f: float, numerator_df: float, denominator_df: float) -> float:
     """The chance of a value above ``f`` under the F distribution."""
     if f <= 0:
         return 1.0
-    denominator_df = min(denominator_df, _EFFECTIVELY_INFINITE_DF)
     a, b, odds = denominator_df / 2, numerator_df / 2, f * numerator_df / denominator_df
     return _beta_tail(a, b, odds) if odds > (b + 1) / (a + 1) else 1 - _beta_tail(b, a, 1 / odds)
 

@@ -1,7 +1,7 @@
 """Predicting admission from three school marks: prepare once, train, and evaluate in a later run.
 
 The three jobs share a store, which holds the ``prepared`` data set and the trained ``model`` with its
-held-out rows. Without an ``out_dir`` the store is a folder tied to the present state of the input.
+held-out rows. Without an ``out_dir`` the store is a folder named after the input, which it outlives.
 """
 
 import logging

@@ -29,11 +29,17 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when the file or folder is replaced or added to. No content is read."""
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under a path, and of their bytes. No content is read."""
     files, located = _open(spark, path)
-    content, status = files.getContentSummary(located), files.getFileStatus(located)
-    return f"{address(spark, path)} {content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
+    content = files.getContentSummary(located)
+    return content.getFileCount(), content.getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds since 1970."""
+    files, located = _open(spark, path)
+    return files.getFileStatus(located).getModificationTime()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -68,3 +74,11 @@ def remove(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this run made. Never pass a path that a caller supplied."""
     files, located = _open(spark, path)
     files.delete(located, True)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a folder to a path that is still free, making any missing folders above it."""
+    (files, located), (_, target) = _open(spark, path), _open(spark, new_path)
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(located, target):
+        raise OSError(f"Cannot move {path} to {new_path}.")

@@ -4,14 +4,19 @@ import pytest
 
 from tallyglass.session import build_session
 from tallyglass.settings import configured
+from tallyglass.workspace import CHECKPOINT_DIR
 from tests.odd_tables import write_tables
 from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session("tallyglass tests", local_cores=4, **{"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get(CHECKPOINT_DIR, None):
+        shared = str(tmp_path_factory.mktemp("shared"))
+        with configured(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+            session.conf.set(CHECKPOINT_DIR, shared)
     return session
 
 

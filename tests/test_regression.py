@@ -2,6 +2,9 @@
 
 import math
 import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -18,6 +21,7 @@ from tallyglass.plans.admissions import admission_model, entrance_model
 from tallyglass.plans.admissions.table import ADMISSIONS
 from tallyglass.plans.cigarettes.nicotine import nicotine_ols_coefficients
 from tallyglass.sources.versions import read_published
+from tallyglass.workspace import CHECKPOINT_DIR, shared_folder
 from tests.support import assert_rows, records, table
 
 
@@ -126,8 +130,8 @@ def test_degenerate_regressions_report_only_what_is_defined(spark):
 def test_tail_areas_match_their_closed_forms(t):
     assert significance.t_two_sided(t, 1) == pytest.approx(1 - 2 * math.atan(t) / math.pi, rel=1e-10)
     assert significance.t_two_sided(-t, 2) == pytest.approx(1 - t / math.sqrt(2 + t * t), rel=1e-10)
-    assert significance.t_two_sided(t, 1e12) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-5)
-    for df in (1, 22, 19_997, 5e6):
+    assert significance.t_two_sided(t, 1e15) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-10)
+    for df in (1, 22, 19_997, 5e6, 1e14):
         exact = math.exp(-df / 2 * math.log1p(2 * t / df))
         assert significance.f_upper_tail(t, 2, df) == pytest.approx(exact, rel=1e-8)
 
@@ -188,3 +192,44 @@ def test_the_default_store_follows_the_input(spark, odd_tables, tmp_path):
     assert admission_model.admissions_prepare_once(spark, str(tmp_path)).inputFiles() == first.inputFiles()
     shutil.copy(f"{source}/part-1.parquet", parts)
     assert admission_model.admissions_prepare_once(spark, str(tmp_path)).count() == 2 * first.count()
+
+
+def test_another_process_finds_the_data_set_and_model_once_the_input_is_gone(spark, odd_tables, tmp_path):
+    raw = Path(shutil.copy(f"{ADMISSIONS.path(odd_tables)}/part-0.parquet", ADMISSIONS.path(str(tmp_path))))
+    prepared = admission_model.admissions_prepare_once(spark, str(tmp_path))
+    held_out = admission_model.admission_model_train(spark, str(tmp_path)).filter("is_test").count()
+    raw.touch()
+    assert admission_model.admissions_prepare_once(spark, str(tmp_path)).inputFiles() == prepared.inputFiles()
+    raw.unlink()
+    script = f"""
+from tallyglass.plans.admissions.admission_model import admission_model_evaluate, admissions_prepare_once
+from tallyglass.session import build_session
+spark = build_session(local_cores=2, **{ {CHECKPOINT_DIR: shared_folder(spark)} })
+print(*[job(spark, "{tmp_path}").count() for job in (admissions_prepare_once, admission_model_evaluate)])
+"""
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1], timeout=300)
+    assert list(map(int, printed.split()[-2:])) == [prepared.count(), held_out]
+
+
+def test_features_and_regression_with_very_many_categories(spark):
+    rows = spark.range(30_003).selectExpr(
+        "id", "string(id % 10001) AS shop", "string(id % 7) AS day", "sin(id) AS x", "cos(id * id) + id % 7 + x AS y"
+    )
+    model = LinearModel.fit(rows, "y", ["x"], ["day", "shop"])
+    found = model.transform(rows).toPandas()
+    # Taking each shop's means out leaves a small dense problem with the same residuals.
+    within = pd.get_dummies(found[["y", "x", "day"]], dtype=float).pipe(
+        lambda part: part - part.groupby(found.shop).transform("mean")
+    )
+    residuals = within.y - within.iloc[:, 1:] @ np.linalg.lstsq(within.iloc[:, 1:], within.y, rcond=1e-9)[0]
+    assert np.abs(found.y - found.predicted - residuals).max() < 1e-6
+
+    names = model.preprocessor.feature_names
+    for shop, vector in rows.filter("id IN (0, 9999, 10000)").select("shop", model.preprocessor.features()).collect():
+        assert [name for name, value in zip(names, vector, strict=True) if value and "shop" in name] == [f"shop={shop}"]
+    assert rows.selectExpr("'unseen' AS shop").select(model.preprocessor.encoder.category_no("shop")).first()[0] == -1
+
+
+def test_a_regression_on_collinear_numbers_alone(spark):
+    rows = spark.range(50).selectExpr("double(id) AS a", "2 * a AS b", "3 * a + 1 AS y")
+    assert LinearModel.fit(rows, "y", ["a", "b"]).transform(rows).filter("abs(y - predicted) > 1e-8").isEmpty()
