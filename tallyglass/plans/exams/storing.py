@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyglass.operators.binning import observed_range
 from tallyglass.plans.exams.table import EXAM_RESULTS
 from tallyglass.sources import column_json
-from tallyglass.sources.keyed_table import KeyedTable
+from tallyglass.sources.keyed_table import ROWS_PER_BUCKET, KeyedTable
 from tallyglass.workspace import new_folder
 
 SCORE_SCHEMA = "stt bigint, result_no bigint, score double, attempts bigint, qualified string, first_result_no bigint"
@@ -21,9 +21,9 @@ def _latest_per_candidate(assignments: DataFrame) -> DataFrame:
     return resolved.select("stt", "latest.*", "first_result_no")
 
 
-def score_table(spark: SparkSession, folder: str, buckets: int | None = None) -> KeyedTable:
+def score_table(spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> KeyedTable:
     """The stored table of each candidate's current score, and the result that first put them there."""
-    return KeyedTable(spark, folder, SCORE_SCHEMA, ["stt"], _latest_per_candidate, buckets)
+    return KeyedTable(spark, folder, SCORE_SCHEMA, ["stt"], _latest_per_candidate, rows_per_bucket)
 
 
 def assign_scores(table: KeyedTable, results: DataFrame) -> None:

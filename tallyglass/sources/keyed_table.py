@@ -1,32 +1,43 @@
 """A stored Parquet table with one row per key, kept current by upserts."""
 
-from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import dataclass
+import json
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallyglass.session import small_table
 from tallyglass.sources import filesystem
 from tallyglass.sources.versions import complete_versions, latest_version, new_version
-from tallyglass.workspace import store_and_measure
 
-# Buckets start out small, so that the table can grow far beyond its first batch.
-FIRST_ROWS_PER_BUCKET = 500_000
-_BUCKET_PREFIX = "bucket_of_"
+ROWS_PER_BUCKET = 2_000_000
+MAX_LAYERS = 8
+_MANIFEST = "_layers.json"
+
+
+class Layer(NamedTuple):
+    """A version folder that holds rows, one per key, and their number."""
+
+    name: str
+    rows: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows are spread over hash buckets of ``key``, and an upsert rewrites only the buckets it touches.
+    """An upsert writes only its own rows, as a new layer, and reading merges the layers.
 
     ``resolve`` reduces any rows of the table's schema to one per key. It must not care about their order
     or about repeats, as with a maximum. Then neither the cutting of batches nor a batch applied twice
     changes the table.
 
-    The first upsert fixes the number of ``buckets``: by default one per core, or more for a large batch.
-    A table may have many readers, but only one writer at a time.
+    Beyond ``MAX_LAYERS`` the newest are compacted, into as many hash buckets as their rows need. An older layer
+    joins in only once the newer ones add up to its size, so a row is rewritten a logarithmic number of times.
+    A table may have many readers, but only one writer at a time. A writer removes the layers that it wrote
+    itself one compaction after they were replaced, which leaves readers that long to finish.
     """
 
     spark: SparkSession
@@ -34,63 +45,63 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
-    buckets: int | None = None
+    rows_per_bucket: int = ROWS_PER_BUCKET
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
-        """The current rows; none before the first upsert."""
-        return self._read_buckets(range(self._stored_bucket_count()))
+        """The current rows; none before the first upsert. After ``compact`` this is a plain scan."""
+        layers = self.layers()
+        return self._resolved(self._scan(layers)) if len(layers) > 1 else self._scan(layers)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows into the table. Readers see all of the change or, after a failure, none."""
-        count, resolved = self._stored_bucket_count(), self.resolve(rows).to(DataType.fromDDL(self.schema))
-        touched = F.collect_set(self._bucket(count or 1))
-        changes, figures = store_and_measure(resolved, rows=F.expr("count(*)"), touched=touched)
-        if not figures["rows"]:
-            return
-        cores = self.spark.sparkContext.defaultParallelism
-        count = count or self.buckets or max(cores, figures["rows"] // FIRST_ROWS_PER_BUCKET)
-        # Either side has one row per key by now. Spark partitions by the same hash as the buckets,
-        # so this one shuffle serves the merge and gives each bucket to a single writer.
-        both = changes.unionByName(self._read_buckets(set(figures["touched"]))).repartition(count, *self.key)
-        name = f"{_BUCKET_PREFIX}{count}"
-        with new_version(self.spark, self.folder) as path:
-            self.resolve(both).withColumn(name, self._bucket(count)).write.partitionBy(name).parquet(path)
+        layers = self._add_layer(self.layers(), self._resolved(rows))
+        if len(layers) > MAX_LAYERS:
+            outgrown = (
+                place
+                for place, layer in enumerate(layers)
+                if layer.rows <= sum(newer.rows for newer in layers[place + 1 :])
+            )
+            self._merge(layers, next(outgrown, len(layers) - 2))
+
+    def compact(self) -> None:
+        """Merge all layers into one."""
+        if len(layers := self.layers()) > 1:
+            self._merge(layers, 0)
+
+    def layers(self) -> list[Layer]:
+        """The layers in use, oldest first."""
+        version = latest_version(self.spark, self.folder)
+        listed = json.loads(filesystem.read_text(self.spark, f"{version}/{_MANIFEST}")) if version else []
+        return [Layer(*entry) for entry in listed]
 
     def superseded(self) -> list[str]:
-        """The bucket folders that newer ones have replaced, which a retention job may clear.
-
-        Age alone doesn't tell: a bucket that no later batch touched is still current.
-        """
-        seen, paths = set(), []
-        for number, path in self._bucket_folders():
-            if number in seen:
-                paths.append(path)
-            seen.add(number)
-        return paths
-
-    def _bucket(self, count: int) -> Column:
-        return F.pmod(F.hash(*self.key), F.lit(count))
-
-    def _stored_bucket_count(self) -> int:
-        """The number of buckets, which their folders' names record; 0 if nothing is stored."""
-        version = latest_version(self.spark, self.folder)
-        if version is None:
-            return 0
-        return int(filesystem.subfolders(self.spark, version)[0].removeprefix(_BUCKET_PREFIX).partition("=")[0])
-
-    def _bucket_folders(self) -> Iterator[tuple[int, str]]:
-        """The number and path of every stored bucket, newest first."""
-        for version in complete_versions(self.spark, self.folder):
-            for name in filesystem.subfolders(self.spark, version):
-                yield int(name.partition("=")[2]), f"{version}/{name}"
-
-    def _read_buckets(self, wanted: Collection[int]) -> DataFrame:
-        paths: dict[int, str] = {}
-        for number, path in self._bucket_folders():
-            if number in wanted:
-                paths.setdefault(number, path)
-            if len(paths) == len(wanted):
-                break
-        if not paths:
+        """The version folders no longer in use. Those of earlier writers are left for a retention job."""
+        in_use = {f"{self.folder}/{layer.name}" for layer in self.layers()}
+        return [path for path in list(complete_versions(self.spark, self.folder))[1:] if path not in in_use]
+
+    def _merge(self, layers: list[Layer], first: int) -> None:
+        for path in self._written.intersection(self.superseded()):
+            filesystem.remove(self.spark, path)
+            self._written.remove(path)
+        buckets = math.ceil(sum(layer.rows for layer in layers[first:]) / self.rows_per_bucket)
+        # Each layer has one row per key, so this one shuffle is even, serves the merge and forms the buckets.
+        self._add_layer(layers[:first], self._resolved(self._scan(layers[first:]).repartition(buckets, *self.key)))
+
+    def _add_layer(self, older: list[Layer], rows: DataFrame) -> list[Layer]:
+        written = Observation()
+        with new_version(self.spark, self.folder) as path:
+            rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
+            layer = Layer(path.rpartition("/")[2], written.get["rows"])
+            layers = [*older, layer] if layer.rows else older
+            filesystem.write_text(self.spark, f"{path}/{_MANIFEST}", json.dumps(layers))
+        self._written.add(path)
+        return layers
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        return self.resolve(rows).to(DataType.fromDDL(self.schema))
+
+    def _scan(self, layers: list[Layer]) -> DataFrame:
+        if not layers:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths.values())
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.folder}/{layer.name}" for layer in layers])

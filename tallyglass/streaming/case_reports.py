@@ -17,8 +17,7 @@ class SeverityCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        # There are at most 24 rows per day, so one bucket is enough.
-        self._table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, self.KEY, self._most_complete, buckets=1)
+        self._table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, self.KEY, self._most_complete)
 
     def follow(self, reports: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Start counting a stream of reports.
@@ -52,9 +51,9 @@ class LatestFigures:
         "country_region string, confirmed bigint, recovered bigint, deaths bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, ["site_id"], self._current, buckets)
+        self._table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, ["site_id"], self._current)
 
     def follow(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start upserting a stream of reports. The stored table is the only state."""
