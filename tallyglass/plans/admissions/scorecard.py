@@ -64,7 +64,7 @@ def admissions_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     cards = scorecard(ADMISSIONS.scan(spark, data_dir))
     if out_dir:
-        write_csv(cards, f"{out_dir}/scorecard_csv")
+        write_csv(cards, out_dir, "scorecard_csv")
     return cards
 
 

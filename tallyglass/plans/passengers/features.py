@@ -84,6 +84,10 @@ def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported_features(PASSENGERS.read(spark, data_dir))
 
 
-def passenger_features_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each passenger's analysis features, from a folder of headed CSV that is parsed only once."""
-    return _reported_features(materialize(read_csv(spark, data_dir, PASSENGERS.schema, keep_empty_text=True)))
+def passenger_features_from_csv(spark: SparkSession, data_dir: str, multiline: bool = False) -> DataFrame:
+    """Each passenger's analysis features, from a folder of headed CSV that is parsed only once.
+
+    Ask for ``multiline`` if names in files from elsewhere may hold line breaks.
+    """
+    passengers = read_csv(spark, data_dir, PASSENGERS.schema, keep_empty_text=True, multiline=multiline)
+    return _reported_features(materialize(passengers))

@@ -68,6 +68,5 @@ def concat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the passengers as headed CSV with a row label, replacing an earlier export, and read it back."""
     out_dir = out_dir or folder_for_input(spark, PASSENGERS.path(data_dir), "passenger-export")
-    folder = f"{out_dir}/passengers_csv"
-    write_csv(PASSENGERS.read(spark, data_dir), folder, label_by=["passenger_id"])
+    folder = write_csv(PASSENGERS.read(spark, data_dir), out_dir, "passengers_csv", label_by=["passenger_id"])
     return read_csv(spark, folder, f"{ROW_LABEL} bigint, {PASSENGERS.schema}")

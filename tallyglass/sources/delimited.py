@@ -5,8 +5,10 @@ a rejected row can be traced to its place. A record is one line. For well-formed
 span lines, see ``sources.csv_files``.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +17,17 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from tallyglass.functions.columns import all_of, as_column
 from tallyglass.functions.fields import DECIMAL_PATTERN, csv_fields, parse_field
 from tallyglass.functions.missing import replace_sentinels
-from tallyglass.operators.joins import lookup
+from tallyglass.operators.joins import LookupTable, collect_levels, lookup
 from tallyglass.operators.positions import with_position
+from tallyglass.operators.reshaping import distinct_names
+from tallyglass.sources.inference import SAFE_INTEGER_PATTERN, with_inferred_types, without_markers
 from tallyglass.sources.lines import Lines, as_lines, without_byte_order_mark
+from tallyglass.workspace import materialize, store_and_measure
 
 DEFAULT_MISSING = ("", "NA")
 _CELL_KINDS = ("missing", "integer", "decimal", "text")
-# Any integer of up to 18 digits fits in 64 bits.
-_SAFE_INTEGER_PATTERN = r"\A[+-]?[0-9]{1,18}\z"
+
+log = logging.getLogger(__name__)
 
 
 def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
@@ -153,7 +158,7 @@ def infer_csv_types(source: Lines, missing: Sequence[str] = DEFAULT_MISSING, sep
     cell = F.col("cell")
     kind = (
         F.when(cell.isin(*missing), "missing")
-        .when(cell.rlike(_SAFE_INTEGER_PATTERN), "integer")
+        .when(cell.rlike(SAFE_INTEGER_PATTERN), "integer")
         .when(cell.rlike(DECIMAL_PATTERN), "decimal")
         .otherwise("text")
     )
@@ -171,3 +176,47 @@ def infer_csv_types(source: Lines, missing: Sequence[str] = DEFAULT_MISSING, sep
             "n_text = 0 AS is_numeric",
         )
     )
+
+
+class LoadedCsv(NamedTuple):
+    """A typed table, and the lines that were left out of it."""
+
+    table: DataFrame
+    dropped: DataFrame
+
+
+def load_csv(
+    source: Lines,
+    missing: Sequence[str] = DEFAULT_MISSING,
+    missing_by_column: Mapping[str, Sequence[str]] | None = None,
+    separator: str = ",",
+) -> LoadedCsv:
+    """Read headed CSV into a typed table without being given a schema.
+
+    Columns go by each file's own header, so files may differ in their order and choice, and are typed from all
+    their values. A short line ends in nulls. One with surplus fields or an open quote is dropped, and the number
+    of those is logged. Of two fields with one name the first counts, and names that Spark can't tell apart are
+    numbered; ``header`` in a column's metadata is its name as written. For the markers see ``read_headed_csv``.
+    """
+    lines = without_byte_order_mark(as_lines(source)).filter("line_text != ''")
+    fields = csv_fields("line_text", separator)
+    headers = LookupTable(lines.filter("line_no = 0").select("file_id", fields.alias("_names")))
+    found = collect_levels(headers.table.select(F.posexplode("_names")).groupBy("col").min("pos"), "column names")
+    names = [name for name, _ in sorted(found, key=lambda row: row[::-1])]
+
+    records = headers.attach_to(lines.filter("line_no != 0"), ["file_id"]).withColumn("_fields", fields)
+    is_kept = F.expr("ifnull(array_size(_fields) <= array_size(_names), false)")
+    slots = [f"_cell_{place}" for place in range(len(names))]
+    cells = [F.get("_fields", (F.array_position("_names", name) - 1).cast("int")) for name in names]
+    cut = records.select("file_id", "line_no", F.when(~is_kept, F.col("line_text")), *cells)
+    stored, figures = store_and_measure(
+        cut.toDF("file_id", "line_no", "line_text", *slots), materialize, dropped=F.count("line_text")
+    )
+    log.info("Dropped %d records with surplus fields or an open quote", figures["dropped"])
+
+    markers = {slot: (missing_by_column or {}).get(name, missing) for slot, name in zip(slots, names)}
+    typed = with_inferred_types(without_markers(stored.filter("line_text IS NULL"), slots, missing, markers), slots)
+    shown = distinct_names(["file_id", "line_no", *names])[2:]
+    columns = [F.col(slot).alias(label, metadata={"header": name}) for slot, label, name in zip(slots, shown, names)]
+    dropped = stored.filter("line_text IS NOT NULL").select("file_id", "line_no", "line_text")
+    return LoadedCsv(typed.select("file_id", "line_no", *columns), dropped)

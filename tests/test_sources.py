@@ -4,17 +4,19 @@ import json
 import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyglass.plans.epidemic.reports import CASE_REPORTS, case_severity, case_severity_from_csv
 from tallyglass.plans.exams import storing
 from tallyglass.plans.exams.table import EXAM_RESULTS
-from tallyglass.plans.passengers.upkeep import drop_sparse_columns
+from tallyglass.plans.passengers.upkeep import csv_round_trip, drop_sparse_columns
 from tallyglass.plans.raw_files import parsing
 from tallyglass.settings import configured
 from tallyglass.sources import column_json, csv_files, delimited, versions
 from tallyglass.sources.corpus_folder import corpus_categories, read_corpus
 from tallyglass.sources.lines import read_lines
-from tests.support import assert_rows, records, sample_tables, table
+from tests.support import assert_rows, plan_of, records, sample_tables, table
 
 
 def folder_with(root: Path, files: dict[str, str]) -> str:
@@ -120,21 +122,81 @@ def test_csv_keeps_every_character_and_digit(spark, tmp_path, first_text):
     texts = [first_text, 'q"\\",', "\r", "\n\n", "x\r\n", " ", "NA", "null", "#"]
     texts += ["\ufeffx", "a\0b", '""', "\\", "é🙂" * 9_000]
     rows = [(text, math.pi * 10.0 ** (30 * place - 200)) for place, text in enumerate(texts)] + [(None, None)]
-    csv_files.write_csv(table(spark, "text string, x double", rows).coalesce(1), str(tmp_path))
-    assert list(map(tuple, csv_files.read_csv(spark, str(tmp_path), "text string, x double").collect())) == rows
+    folder = csv_files.write_csv(table(spark, "text string, x double", rows).coalesce(1), str(tmp_path))
+    assert list(map(tuple, csv_files.read_csv(spark, folder, "text string, x double").collect())) == rows
 
 
 def test_csv_can_tell_empty_text_from_null(spark, tmp_path):
     rows = [(1, ""), (2, None), (None, "x")]
-    csv_files.write_csv(table(spark, "id int, text string", rows), str(tmp_path), quote_empty_text=True)
-    assert_rows(csv_files.read_csv(spark, str(tmp_path), "id int, text string", keep_empty_text=True), rows)
-    assert_rows(csv_files.read_csv(spark, str(tmp_path)), [(1, None), (2, None), (None, "x")])
+    folder = csv_files.write_csv(table(spark, "id int, text string", rows), str(tmp_path), quote_empty_text=True)
+    assert_rows(csv_files.read_csv(spark, folder, "id int, text string", keep_empty_text=True), rows)
+    assert_rows(csv_files.read_csv(spark, folder), [(1, None), (2, None), (None, "x")])
 
 
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     csv_files.write_csv(spark.range(9), str(tmp_path))
-    csv_files.write_csv(spark.range(5, 7), str(tmp_path), label_by=["id"])
-    assert_rows(csv_files.read_csv(spark, str(tmp_path)), [(0, 5), (1, 6)])
+    folder = csv_files.write_csv(spark.range(5, 7), str(tmp_path), label_by=["id"])
+    assert_rows(csv_files.read_csv(spark, folder), [(0, 5), (1, 6)])
+
+
+def test_plain_readers_see_a_repeated_export_once_and_other_files_are_untouched(spark, odd_tables, tmp_path):
+    out_dir = folder_with(tmp_path, {"notes.txt": "mine", "photos/list.txt": "mine too"})
+    for _ in range(2):
+        csv_round_trip(spark, odd_tables, out_dir)
+    expected = [(str(row["passenger_id"]),) for row in records(odd_tables, "passengers")]
+    for is_recursive in (False, True):
+        reader = spark.read.options(header=True, multiLine=True, escape='"', recursiveFileLookup=is_recursive)
+        assert_rows(reader.csv(f"{out_dir}/passengers_csv").select("passenger_id"), expected)
+    with pytest.raises(FileExistsError):
+        csv_files.write_csv(spark.range(1), out_dir, "photos")
+    assert [(tmp_path / name).read_text() for name in ("notes.txt", "photos/list.txt")] == ["mine", "mine too"]
+
+
+@pytest.mark.parametrize("schema", [None, "size double, region string, n bigint"])
+def test_a_marker_leaves_a_column_numeric_and_may_still_be_a_code(spark, tmp_path, schema):
+    folder = folder_with(tmp_path, {"a.csv": "size,region,n\n1.5,NA,1\nNA,EU,?\n"})
+    read = csv_files.read_csv(spark, folder, schema, missing=["NA", "?"], missing_by_column={"region": []})
+    assert read.dtypes == [("size", "double"), ("region", "string"), ("n", "bigint")]
+    assert_rows(read, [(1.5, "NA", 1), (None, "EU", None)])
+
+
+def test_one_large_report_file_is_read_in_several_splits(spark, tmp_path):
+    reports = CASE_REPORTS.read(spark, sample_tables())
+    (file,) = Path(csv_files.write_csv(reports.coalesce(1), str(tmp_path), quote_empty_text=True)).glob("*.csv")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        graded = case_severity_from_csv(spark, str(file))
+        assert graded.rdd.getNumPartitions() > 3
+        assert_rows(graded, case_severity(spark, sample_tables()).collect())
+
+
+def test_files_with_different_headers_load_as_one_typed_table(spark, either_route, tmp_path):
+    first = 'n,x,code,none\n+1,"2",NA,\n\nNA,1e3\n1,2,3,4,5\n1,"open\n'
+    folder = folder_with(tmp_path, {"a.csv": first, "b.csv": 'code,N,n\n"a,""b",1234567890123456789,-7\n'})
+    loaded, dropped = delimited.load_csv(folder, missing_by_column={"code": [""]})
+    assert loaded.dtypes[2:] == [
+        ("code", "string"), ("n", "bigint"), ("N (2)", "double"), ("x", "double"), ("none", "double")
+    ]
+    expected = [
+        (1, "NA", 1, None, 2.0, None),
+        (3, None, None, None, 1000.0, None),
+        (1, 'a,"b', -7, 1.234567890123e18, None, None),
+    ]
+    assert_rows(loaded.drop("file_id"), expected)
+    assert_rows(dropped.drop("file_id"), [(4, "1,2,3,4,5"), (5, '1,"open')])
+
+
+def test_inferred_cells_stand_in_the_column_of_their_type(spark, tmp_path):
+    lines = [(1, number, "clinic", text) for number, text in enumerate(["ca,cp,chol", "?,NA,1.5", "2,x,NA"])]
+    table(spark, parsing.RAW_LINES.schema, lines).write.parquet(parsing.RAW_LINES.path(str(tmp_path)))
+    expected = [
+        (1, "ca", "bigint", None, None, None),
+        (1, "cp", "string", None, None, "NA"),
+        (1, "chol", "double", None, 1.5, None),
+        (2, "ca", "bigint", 2, None, None),
+        (2, "cp", "string", None, None, "x"),
+        (2, "chol", "double", None, None, None),
+    ]
+    assert_rows(parsing.load_csv_inferred(spark, str(tmp_path)).drop("file_id"), expected)
 
 
 def test_a_corpus_folder_in_whole_and_by_category(spark, tmp_path):
@@ -159,7 +221,7 @@ def test_a_stored_table_is_reused_but_a_half_written_one_is_not(spark, tmp_path)
     assert versions.materialize_if_absent(spark, folder, lambda: pytest.fail("built again")).count() == 3
 
 
-def test_upserts_can_be_repeated_and_rewrite_only_their_buckets(spark, odd_tables, tmp_path):
+def test_upserts_can_be_repeated(spark, odd_tables, tmp_path):
     results, scores = EXAM_RESULTS.read(spark, odd_tables), storing.score_table(spark, str(tmp_path))
     assert scores.read().isEmpty()
     for batch in ("result_no < 90", "result_no >= 90", "result_no < 90", "false"):
@@ -169,13 +231,34 @@ def test_upserts_can_be_repeated_and_rewrite_only_their_buckets(spark, odd_table
 
     storing.assign_scores(scores, table(spark, EXAM_RESULTS.schema, [(5, "a", 123_456, None, 9.5, None, None)]))
     assert_rows(scores.read(), [*before, (123_456, 5, 9.5, None, None, 5)])
-    assert sum(path.is_dir() for path in Path(versions.latest_version(spark, str(tmp_path))).iterdir()) == 1
-    in_use = {path.rpartition("/")[0].removeprefix("file://") for path in scores.read().inputFiles()}
-    assert set(scores.superseded()) == set(map(str, tmp_path.glob("*/bucket*"))) - in_use
 
-    reopened_with_other_buckets = storing.score_table(spark, str(tmp_path), buckets=3)
-    storing.assign_scores(reopened_with_other_buckets, results)
-    assert_rows(reopened_with_other_buckets.read(), [*before, (123_456, 5, 9.5, None, None, 5)])
+    reopened = storing.score_table(spark, str(tmp_path))
+    storing.assign_scores(reopened, results)
+    assert_rows(reopened.read(), [*before, (123_456, 5, 9.5, None, None, 5)])
+
+
+def test_an_upsert_costs_what_its_batch_costs_and_compaction_resizes_the_buckets(spark, tmp_path):
+    scores = storing.score_table(spark, str(tmp_path), rows_per_bucket=30_000)
+
+    def assign(rows: int, batch: int) -> None:
+        cells = [f"{batch}L AS result_no", f"{batch}D AS score", "1L AS attempts", "'yes' AS qualified"]
+        storing.assign_scores(scores, spark.range(rows).selectExpr("id AS stt", *cells))
+
+    def stored_rows() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("*/*.parquet"))
+
+    assign(100_000, 0)
+    assign(50, 1)
+    assert stored_rows() == 100_050
+    for batch in range(2, 9):
+        assign(50, batch)
+    assert [layer.rows for layer in scores.layers()] == [100_000, 50]
+
+    scores.compact()
+    assert len(scores.read().inputFiles()) == 4 and "Exchange" not in plan_of(scores.read())
+    assert_rows(scores.read().groupBy("score", "first_result_no").count(), [(0.0, 0, 99_950), (8.0, 0, 50)])
+    # The eight small layers are gone, and the two replaced just now stay for their readers.
+    assert len(scores.superseded()) == 2 and stored_rows() == 200_050
 
 
 def test_narrowed_tables_are_delivered_with_all_their_rows(spark, odd_tables, tmp_path):
