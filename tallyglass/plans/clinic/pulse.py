@@ -73,16 +73,19 @@ def _with_reading_counts(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", f"{applies} AS n_readings", f"{is_pulse} AS n_pulses")
 
 
-def clean_records(records: DataFrame) -> DataFrame:
-    """The distinct records, with a missing age filled by the mean and a missing weight by that of the sex.
-
-    The gaps before filling are counted in the pass that stores the records, and logged.
-    """
+def _stored_records(records: DataFrame) -> tuple[DataFrame, float | None]:
+    """The distinct records and their mean age. Their gaps are counted in the pass that stores them, and logged."""
     report = {name: F.expr(figure) for name, figure in (DETAIL_GAPS | READING_GAPS).items()}
     counted = _with_reading_counts(distinct_records(records))
     kept, figures = store_and_measure(counted, materialize, mean_age=F.avg("age"), **report)
     mean_age = figures.pop("mean_age")
     log.info("Missing before filling: %s", figures)
+    return kept, mean_age
+
+
+def clean_records(records: DataFrame) -> DataFrame:
+    """The distinct records, with a missing age filled by the mean and a missing weight by that of the sex."""
+    kept, mean_age = _stored_records(records)
     return fill_by_group(fill_constant(kept, {"age": mean_age}), ["sex"], {"weight_kg": "mean"})
 
 
@@ -95,18 +98,19 @@ def _readings(records: DataFrame) -> DataFrame:
     return cells.withColumns({"sex": sex, "time_slot": time_slot, "pulse": pulse}).drop("variable", "cell")
 
 
-def tidy_readings(records: DataFrame) -> DataFrame:
-    """From raw records to one row per reading, with the cleaned names, age and weight and no gaps.
+def tidy_readings(records: DataFrame, with_person: bool = True) -> DataFrame:
+    """From raw records to one row per reading without gaps, and ``with_person`` the cleaned names, age and weight.
 
     A patient's readings form a series across visits, and a record without a patient id stands alone.
     """
-    readings = _readings(clean_records(records))
+    readings = _readings(clean_records(records) if with_person else _stored_records(records)[0])
     readings = readings.withColumn("lone_record", F.when(F.col("patient_id").isNull(), F.col("record_no")))
     filled = fill_series_gaps(
         readings, "pulse", series=["patient_id", "lone_record"], order_by=["record_no", "variable_no"], peers=["sex"]
     )
     tidy = filled.withColumnRenamed("cascade_fill", "pulse_filled")
-    return tidy.select("record_no", "patient_id", *PERSON, "sex", "time_slot", "pulse", "pulse_filled")
+    person = PERSON if with_person else []
+    return tidy.select("record_no", "patient_id", *person, "sex", "time_slot", "pulse", "pulse_filled")
 
 
 def pulse_patients_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,7 @@ def pulse_patients_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pulse_readings_tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pulse reading, with every gap filled from the readings nearest to it."""
-    return pulse_readings_with_patients(spark, data_dir).drop(*PERSON)
+    return tidy_readings(PULSE_RECORDS.read(spark, data_dir), with_person=False)
 
 
 def pulse_readings_with_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +136,12 @@ def pulse_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pulse_gaps_by_time_slot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reading column of the raw records: its sex and hours, and its share of empty cells."""
+    """For each reading column of the raw records: its sex and hours, and its share of null or empty cells."""
     cells = melt(PULSE_RECORDS.read(spark, data_dir), [], READINGS, value_name="cell")
     applicable = cells.filter(_applies("cell"))
-    counts = applicable.groupBy("variable").agg(F.expr("count(*) AS readings"), F.expr("count(cell) AS entered"))
+    counts = applicable.groupBy("variable").agg(
+        F.expr("count(*) AS readings"), F.expr("count_if(cell != '') AS entered")
+    )
     header = strings.extract_groups("variable", r"(\D)(\d\d)(\d\d)", ["sex", "from", "to"])
     time_slot = strings.concat_strings([header["from"], header["to"]], "-")
     empty_share = F.expr("1 - entered / readings AS empty_share")
