@@ -1,4 +1,4 @@
-"""Reading dates from a column that mixes several formats."""
+"""Reading dates and timestamps from a column that mixes several formats."""
 
 import re
 from collections.abc import Sequence
@@ -6,16 +6,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import ColumnLike, as_column
+from tallyglass.functions.columns import ColumnLike, as_column, let
 
 # What each field of a date format looks like in text. The calendar has no year 0.
 _FIELD_SHAPES = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
+# A space and a 24-hour time at the end of a text: H:mm, HH:mm:ss or HH:mm:ss.SSSSSS.
+_TIME_OF_DAY = r" (?:(?:[01]?\d|2[0-3]):[0-5]\d|(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{6})?)\z"
 
 
 def _shape(date_format: str) -> str:
     def shape_of(part: re.Match) -> str:
         return _FIELD_SHAPES.get(part[0], ".+") if part[0].isalpha() else re.escape(part[0])
 
+    if re.search("[HhKkmsS]", re.sub("'[^']*'", "", date_format)):
+        raise ValueError(f"{date_format} has a time of day, which a date would lose. Use parse_timestamps.")
     return r"\A" + re.sub(r"([A-Za-z])\1*|.", shape_of, date_format.replace("'", "")) + r"\z"
 
 
@@ -27,3 +31,14 @@ def parse_dates(text: ColumnLike, formats: Sequence[str]) -> Column:
     """
     text = as_column(text)
     return F.coalesce(*[F.when(text.rlike(_shape(each)), F.try_to_date(text, each)) for each in formats])
+
+
+def parse_timestamps(text: ColumnLike, date_formats: Sequence[str]) -> Column:
+    """The moment, without a zone, of a date that may be followed by one space and a 24-hour time.
+
+    The time may be given to the minute, second or microsecond, and a date alone is midnight. Other text gives
+    null. The session's time zone plays no part, so no hour is lost to daylight saving.
+    """
+    text = as_column(text)
+    day = let(F.regexp_replace(text, _TIME_OF_DAY, ""), lambda date_text: parse_dates(date_text, date_formats))
+    return F.concat(day.cast("string"), F.regexp_extract(text, _TIME_OF_DAY, 0)).try_cast("timestamp_ntz")

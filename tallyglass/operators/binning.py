@@ -66,11 +66,13 @@ def histogram(df: DataFrame, column: str, bins: int | Literal["auto"] = "auto",
     return filled.select(*by, "bin", lower.alias("bin_low"), upper.alias("bin_high"), "n")
 
 
-def density_curve(df: DataFrame, column: str, by: Sequence[str] = (), points: int = 200) -> DataFrame:
+def density_curve(
+    df: DataFrame, column: str, by: Sequence[str] = (), points: int = 200, area: float = 1.0
+) -> DataFrame:
     """A Gaussian kernel density estimate with Scott's bandwidth, on a grid over each group's range.
 
     The sum is exact, and is taken over distinct values with their counts. A group with fewer than two
-    different values has no curve.
+    different values has no curve. Give a histogram's ``area`` to lay the curve over it.
     """
     rows = with_keys(df, [*by, column]).select(*by, as_column(column).cast("double").alias("_value"))
     figures = rows.groupBy(*by).agg(
@@ -91,5 +93,6 @@ def density_curve(df: DataFrame, column: str, by: Sequence[str] = (), points: in
             F.expr(f"sum(n * exp(-pow({kernel}, 2) / 2)) / max(_size * bandwidth * sqrt(2 * pi())) AS density"),
             F.expr("max(bandwidth) AS bandwidth"),
         )
+        .withColumn("density", F.col("density") * area)
         .withColumn("density", F.when(F.col("density") < TOLERANCE, 0.0).otherwise(F.col("density")))
     )

@@ -20,8 +20,23 @@ def _in_order(tables: Sequence[OrderedTable]) -> list[OrderedGroups]:
     return side_by_side(tables[0][0].sparkSession, *[partial(OrderedGroups, *table) for table in tables])
 
 
-def merge_on_key(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
-    """Join on equal keys, where missing keys match each other. Put the side that repeats keys left."""
+def merge_on_key(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: JoinType = "inner",
+    suffixes: Sequence[str] = ("_x", "_y"),
+) -> DataFrame:
+    """Join on equal keys, where missing keys match each other. Put the side that repeats keys left.
+
+    Other columns that both sides have get their side's suffix.
+    """
+    shared = set.intersection(*(set(map(str.lower, side.columns)) for side in (left, right))) - set(map(str.lower, on))
+    if how not in ("left_semi", "left_anti"):
+        left, right = (
+            side.toDF(*[name + suffix if name.lower() in shared else name for name in side.columns])
+            for side, suffix in zip((left, right), suffixes, strict=True)
+        )
     return balanced_join(left, right, on, how, nulls_match=True)
 
 

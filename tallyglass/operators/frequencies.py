@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column, constant_array, sql_text
 from tallyglass.functions.missing import present_sql
-from tallyglass.operators.joins import collect_levels, lookup
+from tallyglass.operators.joins import LookupTable, lookup
 from tallyglass.operators.nulls import with_keys
 from tallyglass.operators.ordered import OrderedGroups
 from tallyglass.operators.selection import kind_of
+from tallyglass.session import side_by_side
 from tallyglass.workspace import checkpoint
 
 
@@ -123,18 +124,22 @@ def count_series(df: DataFrame, columns: Sequence[str], levels: Sequence[str]) -
 def crosstab_shares(df: DataFrame, row: str, column: str) -> DataFrame:
     """Every combination of two variables' values, with ``n``, ``row_share`` and ``column_share``.
 
-    Combinations that never occur have ``n`` 0. ``row`` may have any number of values, while those of
-    ``column`` are held to the level limit, like the columns of a pivot.
+    Combinations that never occur have ``n`` 0. Either variable may have any number of values: both are
+    numbered, and the cells are counted off evenly over the tasks.
     """
     counts = checkpoint(value_counts(df, column, [row]).toDF("_row", "_column", "n"))
-    level_type = counts.schema["_column"].dataType.simpleString()
-    column_totals = collect_levels(counts.groupBy("_column").sum("n"), f"values of {column}")
-    levels = F.array(*[F.struct(F.lit(level), F.lit(total).cast("long")) for level, total in column_totals])
-    grid = (
-        counts.groupBy("_row")
-        .agg(F.sum("n").alias("row_total"), F.map_from_entries(F.collect_list(F.struct("_column", "n"))).alias("cells"))
-        .select("*", F.inline(levels.cast(f"array<struct<_column: {level_type}, column_total: bigint>>")))
-        .withColumn("n", F.expr("ifnull(try_element_at(cells, _column), 0)"))
+
+    def margin(name: str) -> LookupTable:
+        totals = counts.groupBy(name).agg(F.sum("n").alias(f"{name}_total"))
+        return LookupTable(OrderedGroups(totals, [name]).with_position(f"{name}_no"), levels=F.expr("count(*)"))
+
+    rows, columns = side_by_side(df.sparkSession, lambda: margin("_row"), lambda: margin("_column"))
+    width = columns.figures["levels"]
+    cells = df.sparkSession.range(rows.figures["levels"] * width)
+    numbered = cells.selectExpr(f"id div {width or 1} AS _row_no", f"id % {width or 1} AS _column_no")
+    grid = columns.attach_to(rows.attach_to(numbered, ["_row_no"]), ["_column_no"])
+    filled = grid.join(counts, ["_row", "_column"], "left").fillna({"n": 0})
+    shares = filled.selectExpr(
+        "_row", "_column", "n", "n / _row_total AS row_share", "n / _column_total AS column_share"
     )
-    shares = grid.selectExpr("_row", "_column", "n", "n / row_total AS row_share", "n / column_total AS column_share")
     return shares.withColumnsRenamed({"_row": row, "_column": column})

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.functions.arrays import nested_shape, rank_and_element_type
 from tallyglass.functions.columns import ColumnLike, as_column, constant_array
 
 TaskSummary = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
@@ -67,9 +68,11 @@ def transpose_product(df: DataFrame, left: ColumnLike, right: ColumnLike, widths
             a, b = as_matrix(batch["left"], widths[0]), as_matrix(batch["right"], widths[1])
             if is_whole:
                 bound += len(a) * max(int(a.max()), -int(a.min())) * max(int(b.max()), -int(b.min()))
-            if bound >= 2**53 and product.dtype != object:
-                # Doubles are no longer exact, so go on with Python's unbounded integers.
-                product = product.astype(np.int64).astype(object)
+            if bound >= 2**53 and product.dtype == np.float64:
+                product = product.astype(np.int64)
+            if bound >= 2**63:
+                # Only Python's unbounded integers can tell whether the result still fits.
+                product = product.astype(object)
             product += a.astype(product.dtype).T @ b.astype(product.dtype)
         return product.astype(np.int64) if is_whole else product
 
@@ -97,3 +100,14 @@ def add_to_rows(df: DataFrame, vector: ColumnLike, addend: Sequence[float], name
     """Add one vector to the vector of every row."""
     constant = constant_array(addend, "double")
     return df.withColumn(name, F.zip_with(as_column(vector), constant, lambda one, other: one + other))
+
+
+def array_profile(df: DataFrame, column: str) -> DataFrame:
+    """An array column's declared rank and element type, with a row for each shape that occurs in it."""
+    rank, element_type = rank_and_element_type(df.schema[column].dataType)
+    shapes = df.select(*[figure.alias(name) for name, figure in nested_shape(column, rank).items()])
+    counts = shapes.groupBy("shape", "is_ragged").agg(
+        F.expr("count(*) AS n_arrays"), F.expr("ifnull(sum(n_elements), 0) AS n_elements")
+    )
+    declared = {"column_name": column, "n_dimensions": rank, "element_type": element_type.simpleString()}
+    return counts.select(*[F.lit(value).alias(name) for name, value in declared.items()], "*")

@@ -49,6 +49,9 @@ def top_rows(
     Each task passes on only its own leaders, so the size of a group doesn't matter.
     """
     keys = [present(df, key) for key in order_by]
+    if by and count >= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark prunes only shorter rankings before the shuffle, and would put a whole group in one task.
+        return with_position(df, order_by, name, by=by, start=1).filter(as_column(name) <= count)
     if by:
         window = Window.partitionBy(*[present(df, key) for key in by]).orderBy(*map(F.asc_nulls_last, keys))
         return df.withColumn(name, F.row_number().over(window)).filter(as_column(name) <= count)

@@ -26,6 +26,12 @@ def distinct_names(wanted: Sequence[str]) -> list[str]:
     return list(names.values())
 
 
+def pivot_levels(df: DataFrame, index: Sequence[str], column: str) -> list[Any]:
+    """The sorted values of ``column`` among the rows that have all their keys: the columns of a pivot."""
+    found = collect_levels(with_keys(df, [*index, column]).select(as_column(column)).distinct(), f"values of {column}")
+    return sorted(level for (level,) in found)
+
+
 def pivot(
     df: DataFrame,
     index: Sequence[str],
@@ -43,8 +49,7 @@ def pivot(
     """
     rows = with_keys(df, [*index, column])
     if levels is None:
-        found = collect_levels(rows.select(as_column(column)).distinct(), f"values of {column}")
-        levels = sorted(level for (level,) in found)
+        levels = pivot_levels(df, index, column)
     if not levels:
         return rows.select(*index).distinct()
     measures = [(value, how) for value in values for how in aggregates]

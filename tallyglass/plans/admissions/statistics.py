@@ -54,6 +54,24 @@ def histogram_fixed_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return binning.histogram(ADMISSIONS.read(spark, data_dir, "t1"), "t1", HISTOGRAM_BINS)
 
 
+def maths_mark_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three charts of the first maths mark: class frequencies, a histogram per class, and the density over all."""
+    marks = ADMISSIONS.read(spark, data_dir, "t1").dropna()
+    total, spread = marks.selectExpr("count(*)", "ifnull(max(t1) - min(t1), 0)").first()
+    grouped = marks.withColumn("group_name", F.explode(F.array(F.lit("all"), _maths_class())))
+    counts = frequencies.value_counts(grouped, "group_name").selectExpr(
+        "'frequency' AS chart", "group_name", "0 AS point_no", "n", f"n / {total or 1} AS share"
+    )
+    bars = binning.histogram(grouped, "t1", HISTOGRAM_BINS, ["group_name"]).selectExpr(
+        "'histogram' AS chart", "group_name", "bin AS point_no", "bin_low AS x", "bin_high AS x_end", "n"
+    )
+    curve = binning.density_curve(marks, "t1", area=total * spread / HISTOGRAM_BINS).selectExpr(
+        "'density' AS chart", "'all' AS group_name", "point_no", "x", "density AS height"
+    )
+    charts = counts.unionByName(bars, allowMissingColumns=True).unionByName(curve, allowMissingColumns=True)
+    return charts.select("chart", "group_name", "point_no", "x", "x_end", "n", "share", "height")
+
+
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first maths mark's quantiles against normal ones, overall and per attainment class."""
     groups = F.explode(F.array(F.lit("all"), _maths_class()))

@@ -7,9 +7,10 @@ id of its own. The counts are the site's running totals.
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import once
-from tallyglass.functions.dates import parse_dates
+from tallyglass.functions.dates import parse_dates, parse_timestamps
 from tallyglass.functions.scoring import cut_edges
 from tallyglass.functions.strings import map_values, split_to_columns
 from tallyglass.sources.csv_files import read_csv
@@ -36,6 +37,13 @@ def with_report_day(reports: DataFrame) -> DataFrame:
     return reports.withColumn("report_day", once(parse_dates("report_date", DATE_FORMATS)))
 
 
+def read_stamps(reports: DataFrame, column: str = "stamp_text") -> DataFrame:
+    """Add ``parsed_at`` for dates that may have a time of day, and a ``status``: parsed, missing or unreadable."""
+    parsed = reports.withColumn("parsed_at", once(parse_timestamps(column, DATE_FORMATS)))
+    status = F.when(F.isnotnull("parsed_at"), "parsed").when(F.col(column) != "", "unreadable").otherwise("missing")
+    return parsed.withColumn("status", status)
+
+
 def split_country_region(reports: DataFrame) -> DataFrame:
     """Add ``country`` and ``region`` from the two halves of ``country_region``."""
     return reports.withColumns(split_to_columns("country_region", ["country", "region"], ";"))

@@ -16,6 +16,12 @@ def _image_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.filter(is_whole()).select("image_id", F.flatten("pixels").alias("vector"))
 
 
+def array_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank, element type and occurring shapes of the images and the embeddings, to check before using them."""
+    pixels = matrices.array_profile(DIGIT_IMAGES.scan(spark, data_dir), "pixels")
+    return pixels.union(matrices.array_profile(EMBEDDINGS.scan(spark, data_dir), "embedding"))
+
+
 def array_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image's shape and, if it is whole, its sums, mean, maximum and non-zero positions."""
     images = spread(DIGIT_IMAGES.read(spark, data_dir, "image_id", "pixels"), "image_id")

@@ -1,13 +1,18 @@
 """Pivot tables of the takings."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.functions.columns import as_column, constant_array
 from tallyglass.functions.strings import map_values
-from tallyglass.operators.reshaping import pivot
+from tallyglass.operators.reshaping import pivot, pivot_levels
+from tallyglass.session import side_by_side
 from tallyglass.sources.tables import Table
+from tallyglass.sources.versions import publish
+from tallyglass.workspace import new_folder
 
 TAKINGS = Table(
     "takings",
@@ -28,9 +33,36 @@ def _pivot_by_region(sales: DataFrame, index: Sequence[str]) -> DataFrame:
     return pivot(levelled, index, "level", ["amount"], ["sum"], [*REGION_COLUMNS.values(), "other_regions"])
 
 
-def _pivot_by_product(sales: DataFrame, index: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    levelled = sales.withColumn("level", _level("product", PRODUCT_COLUMNS, "rest"))
-    return pivot(levelled, index, "level", measures, ["sum", "mean"], [*PRODUCT_COLUMNS.values(), "rest"], fill=0)
+def _stored_cells(sales: DataFrame, folder: str, name: str, index: str, column: str, with_mean: bool) -> DataFrame:
+    """Store a wide table with columns for every label found, and list its cells as they are read back."""
+    labels, aggregates = pivot_levels(sales, [index], column), ["sum", "mean"] if with_mean else ["sum"]
+    wide = publish(pivot(sales, [index], column, ["amount"], aggregates, labels), f"{folder}/{name}")
+    key, *cells = map(as_column, wide.columns)
+    totals, means = F.array(*cells[: len(labels)]), F.array(*cells[len(labels) :])
+    long = wide.select(
+        key.cast("string").alias("row_label"),
+        means.cast("array<double>").alias("means"),
+        F.posexplode(totals.cast("array<bigint>")).alias("place", "total"),
+    )
+    return long.select(
+        F.lit(name).alias("pivot_name"),
+        "row_label",
+        F.get(constant_array(labels, "string"), "place").alias("column_label"),
+        F.expr("place + 1 AS column_no"),
+        "total",
+        F.get("means", "place").alias("mean"),
+    )
+
+
+def sales_pivot_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the takings by region against product, and their sum and mean by day against region. Returns the cells."""
+    cells = partial(_stored_cells, TAKINGS.read(spark, data_dir), out_dir or new_folder(spark, "sales-pivots"))
+    by_product, by_region = side_by_side(
+        spark,
+        lambda: cells("region_by_product", "sales_region", "product", with_mean=False),
+        lambda: cells("day_by_region", "sold_on", "sales_region", with_mean=True),
+    )
+    return by_product.union(by_region)
 
 
 def pivot_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +76,12 @@ def pivot_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_category_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summed and mean takings by category against product, with 0 in empty cells."""
-    return _pivot_by_product(TAKINGS.read(spark, data_dir), ["category"], ["amount"])
+    """Summed and mean takings by category against every product found, with 0 in empty cells."""
+    return pivot(TAKINGS.read(spark, data_dir), ["category"], "product", ["amount"], ["sum", "mean"], fill=0)
 
 
 def pivot_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums and means of three measures by day and region against product, with 0 in empty cells."""
-    measures = ["amount", "quantity", "discount"]
-    return _pivot_by_product(TAKINGS.read(spark, data_dir), ["sold_on", "sales_region"], measures)
+    sales = TAKINGS.read(spark, data_dir).withColumn("level", _level("product", PRODUCT_COLUMNS, "rest"))
+    measures, levels = ["amount", "quantity", "discount"], [*PRODUCT_COLUMNS.values(), "rest"]
+    return pivot(sales, ["sold_on", "sales_region"], "level", measures, ["sum", "mean"], levels, fill=0)

@@ -78,7 +78,7 @@ def _spark_type(sql_type) -> str:
     name = str(sql_type).lower()
     if name.endswith("[]"):
         return f"array<{_spark_type(name[:-2])}>"
-    return {"integer": "int", "varchar": "string"}.get(name, name)
+    return {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}.get(name, name)
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:

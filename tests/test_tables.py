@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.operators import custom, filling, grouping, missing, reductions, reshaping, selection
-from tests.support import assert_rows, table
+from tallyglass.operators.combining import merge_on_key
+from tallyglass.operators.frequencies import crosstab_shares
+from tallyglass.operators.matrices import array_profile
+from tallyglass.operators.positions import top_rows
+from tallyglass.plans.epidemic.reports import read_stamps
+from tallyglass.plans.sales.pivots import pivot_category_by_product, sales_pivot_tables
+from tallyglass.settings import configured
+from tallyglass.sources.versions import read_published
+from tests.support import assert_rows, records, sample_tables, table
 
 NAN = math.nan
 GAPS = [(1.0, NAN, 1, None), (2.0, 2.0, 2, None), (None, None, 3, None), (4.0, 4.0, 4, "x"), (5.0, 5.0, 5, "")]
@@ -126,3 +134,59 @@ def test_a_callers_row_functions_see_none_for_gaps(gaps):
     )
     found = applied.filter("c IN (1, 3)").select("shown", "listed", "half", "rest")
     assert_rows(found, [("None", [], None, None), ("None", [3], 1, 1)])
+
+
+def test_sales_pivots_give_every_product_its_own_columns(spark, tmp_path):
+    data_dir = sample_tables("sf0.1")
+    sales = pd.DataFrame(records(data_dir, "takings"))
+    assert {"A", "a", "L"} < set(sales["product"])
+    by_category = sales.pivot_table("amount", "category", "product", ["sum", "mean"], fill_value=0, dropna=False)
+    by_category = by_category.loc[by_category.index.notna(), by_category.columns.get_level_values(1).notna()]
+    found = pivot_category_by_product(spark, data_dir).toPandas().set_index("category").sort_index()
+    assert found.to_numpy() == pytest.approx(by_category.to_numpy())
+
+    sales_pivot_tables(spark, data_dir, str(tmp_path))
+    stored = read_published(spark, f"{tmp_path}/region_by_product").toPandas().set_index("sales_region").sort_index()
+    by_region = sales.pivot_table("amount", "sales_region", "product", "sum")
+    assert stored.to_numpy() == pytest.approx(by_region.to_numpy(), nan_ok=True)
+
+
+def test_a_crosstab_may_have_very_many_levels(spark):
+    rows = spark.range(10_001).selectExpr("id % 2 AS side", "id AS level")
+    cells = [(side, level, int(level % 2 == side)) for side in (0, 1) for level in range(10_001)]
+    assert_rows(
+        crosstab_shares(rows, "side", "level"), [(side, level, n, n / (5001 - side), n / 1) for side, level, n in cells]
+    )
+
+
+def test_columns_of_both_sides_of_a_merge_get_suffixes(spark):
+    merged = merge_on_key(
+        table(spark, "k int, v int", [(1, 2)]), table(spark, "k int, V int, w int", [(1, 3, 4)]), ["k"]
+    )
+    assert merged.first().asDict() == {"k": 1, "v_x": 2, "V_y": 3, "w": 4}
+
+
+def test_a_long_ranking_per_group(spark, as_if_huge):
+    ranked = top_rows(spark.range(4000).selectExpr("id", "id % 2 AS side"), ["id"], 1500, by=["side"])
+    assert_rows(ranked, [(number, number % 2, number // 2 + 1) for number in range(3000)])
+
+
+def test_arrays_of_three_dimensions_are_profiled(spark):
+    cubes = [[[[1, 2], [3, None]]], [[[1, 2], [3, 4]]], [[[1]], None], [], None]
+    found = array_profile(table(spark, "cube array<array<array<int>>>", zip(cubes)), "cube")
+    shapes = [("1x2x2", False, 2, 8), ("2x1x1", True, 1, 1), ("0x0x0", False, 1, 0), (None, None, 1, 0)]
+    assert_rows(found, [("cube", 3, "int", *shape) for shape in shapes])
+
+
+def test_timestamps_keep_their_time_even_in_an_hour_that_daylight_saving_skips(spark):
+    readable = {
+        "3/12/2023 2:30": "2023-03-12 02:30:00",
+        "2023-03-12 23:59:59.000007": "2023-03-12 23:59:59.000007",
+        "03/06/2023": "2023-03-06 00:00:00",
+    }
+    unreadable = ["2/30/2023", "3/6/2023 24:00", "3/6/2023 1:02:03", "3/6/2023  1:02", "3/6/2023 01:02:60", " 1:02"]
+    expected = [(text, moment, "parsed") for text, moment in readable.items()]
+    expected += [(text, None, "unreadable") for text in unreadable] + [("", None, "missing"), (None, None, "missing")]
+    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        parsed = read_stamps(table(spark, "stamp_text string", [row[:1] for row in expected]))
+        assert_rows(parsed.selectExpr("stamp_text", "string(parsed_at)", "status"), expected)
