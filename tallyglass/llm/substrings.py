@@ -27,7 +27,7 @@ from tallyglass.functions.columns import as_column
 from tallyglass.llm import arrays
 from tallyglass.llm.corpus import attach, distinct_documents, ids_and_texts, spare_name
 from tallyglass.llm.recurrence import Recurring, map_recurring
-from tallyglass.llm.words import WHITE_SPACE, Words, slabs, word_rule
+from tallyglass.llm.words import WHITE_SPACE, Words, slabs, string_array, word_rule
 from tallyglass.workspace import materialize, scratch, store_and_measure
 
 _WORD_RULE = word_rule(WHITE_SPACE)
@@ -38,8 +38,9 @@ _ORIGIN_WORDS = 4096
 # Automata read a word as so many symbols, which keeps both their depth and their branching low.
 _SYMBOLS_PER_WORD = 3
 
-_STRETCHES = "doc_id bigint, stretches array<struct<start: bigint, windows: bigint, origin: bigint, is_later: boolean>>"
-_PASSAGES = "doc_id bigint, start bigint, windows bigint, origin bigint, is_later boolean, text string"
+# A run of recurring windows. A document's runs are joined back to it as one packed value.
+_STRETCH = np.dtype([("start", "<i4"), ("windows", "<i4"), ("origin", "<i4"), ("is_later", "?")])
+_PASSAGES = "doc_id bigint, start int, windows int, origin int, is_later boolean, text string"
 
 
 @dataclass(frozen=True)
@@ -67,16 +68,15 @@ class SubstringDedup:
         docs = distinct_documents(docs)
         cuts, outcome = spare_name(docs, "cuts"), spare_name(docs, "outcome")
         with scratch(docs.sparkSession) as keep:
-            repeats = self._occurrences(ids_and_texts(docs)).filter("NOT is_first")
-            starts = keep(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias(cuts)))
+            spans = keep(self._later_spans(self._occurrences(ids_and_texts(docs))).toDF("doc_id", cuts))
 
         @F.arrow_udf("text string, n_words bigint, n_removed bigint")
-        def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-            rows = map(self._cut, texts.cast(pa.binary()).to_pylist(), starts.to_pylist())
+        def cut(texts: pa.Array, bounds: pa.Array) -> pa.Array:
+            rows = map(_cut, texts.cast(pa.binary()).to_pylist(), bounds.to_pylist())
             fields = {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}
             return pa.array(rows, pa.struct(fields), size=len(texts))
 
-        marked = attach(docs, starts).select(*map(as_column, docs.columns), cut("text", cuts).alias(outcome))
+        marked = attach(docs, spans).select(*map(as_column, docs.columns), cut("text", cuts).alias(outcome))
         added = {name: F.col(outcome)[name] for name in ("text", "n_words", "n_removed")}
         return marked.withColumns(added).drop(outcome)
 
@@ -86,7 +86,17 @@ class SubstringDedup:
         The columns are ``phrase_id``, ``doc_id``, the 0-based word ``start`` and ``is_first``.
         """
         with scratch(docs.sparkSession) as keep:
-            return keep(self._occurrences(ids_and_texts(distinct_documents(docs))))
+            found = self._occurrences(ids_and_texts(distinct_documents(docs)))
+            return keep(found.join(_firsts(found), ["doc_id", "start"], "left").fillna({"is_first": False}))
+
+    def _later_spans(self, found: DataFrame) -> DataFrame:
+        """Per document, the alternating starts and stops of the word ranges that later occurrences cover."""
+        marked = found.selectExpr("doc_id", "start", "false AS is_first").union(_firsts(found))
+        later = "sort_array(array_except(collect_list(start), collect_list(start) FILTER (WHERE is_first))) AS starts"
+        opening = f"filter(starts, (start, at) -> ifnull(start - get(starts, at - 1) > {self.width}, true))"
+        closing = f"filter(starts, (start, at) -> ifnull(get(starts, at + 1) - start > {self.width}, true))"
+        bounds = f"sort_array(concat({opening}, transform({closing}, start -> start + {self.width})))"
+        return marked.groupBy("doc_id").agg(F.expr(later)).filter("size(starts) > 0").selectExpr("doc_id", bounds)
 
     def _occurrences(self, texts: DataFrame) -> DataFrame:
         words = F.col("windows") + (self.width - 1)
@@ -108,10 +118,7 @@ class SubstringDedup:
         )
         paired = patterns.groupBy("shard", "part").cogroup(streams.groupBy("shard", "part"))
         schema = "phrase_id binary, doc_id bigint, start bigint"
-        found = materialize(paired.applyInArrow(lambda known, stream: self._locate(known, stream), schema))
-        firsts = found.groupBy("phrase_id").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-        marks = firsts.selectExpr("phrase_id", "first.*", "true AS is_first")
-        return found.join(marks, ["phrase_id", "doc_id", "start"], "left").fillna({"is_first": False})
+        return materialize(paired.applyInArrow(lambda known, stream: self._locate(known, stream), schema))
 
     def _recurring_passages(self, texts: DataFrame) -> DataFrame:
         """The runs of recurring windows that have one origin, each with its words."""
@@ -122,16 +129,18 @@ class SubstringDedup:
 
         def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for slab in slabs(batches):
-                words, stretches = Words.split(slab.column("text"), _WORD_RULE), slab.column("stretches")
-                rows, fields = pc.list_parent_indices(stretches), pa.RecordBatch.from_struct_array(stretches.flatten())
-                start, windows = arrays.columns_of(fields, "start", "windows")
-                first = arrays.offsets(words.counts)[rows] + start
-                last = first + windows + self.width - 2
+                words, packed = Words.split(slab.column("text"), _WORD_RULE), slab.column("stretches")
+                runs = np.frombuffer(b"".join(packed.to_pylist()), _STRETCH)
+                rows = arrays.row_numbers(pc.binary_length(packed).to_numpy() // _STRETCH.itemsize)
+                fields = pa.record_batch({name: runs[name].copy() for name in _STRETCH.names})
+                first = arrays.offsets(words.counts)[rows] + runs["start"]
+                last = first + runs["windows"] + self.width - 2
                 bounds = zip(words.starts[first].tolist(), (words.starts[last] + words.lengths[last]).tolist())
                 passages = pa.array([words.data[begin:end].tobytes() for begin, end in bounds], pa.string())
                 yield fields.add_column(0, "doc_id", slab.column("doc_id").take(rows)).append_column("text", passages)
 
-        stretches = materialize(map_recurring(texts, fingerprints, size // _BYTES_PER_WORD, _stretches, _STRETCHES))
+        schema = "doc_id bigint, stretches binary"
+        stretches = materialize(map_recurring(texts, fingerprints, size // _BYTES_PER_WORD, _stretches, schema))
         return attach(texts, stretches, how="inner").mapInArrow(excerpt, _PASSAGES)
 
     def _locate(self, known: pa.Table, stream: pa.Table) -> pa.Table:
@@ -174,15 +183,19 @@ class SubstringDedup:
         phrases = pc.binary_join(arrays.list_array(widths, words.take(arrays.ranges(starts, widths))), " ")
         return pa.array(map(xxhash.xxh3_128_digest, phrases.cast(pa.binary()).to_pylist()), pa.binary())
 
-    def _cut(self, text: bytes | None, starts: list[int] | None) -> tuple[bytes | None, int, int]:
-        if not starts:
-            return text, len(text.split()) if text else 0, 0
-        words, kept, resume = _SPACED_WORD.findall(text), [], 0
-        for start in [*starts, len(words)]:
-            kept += words[resume:start]
-            resume = start + self.width
-        indent = text[: len(text) - len(text.lstrip())]
-        return indent + b"".join(kept), len(words), len(words) - len(kept)
+
+def _firsts(found: DataFrame) -> DataFrame:
+    firsts = found.groupBy("phrase_id").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    return firsts.selectExpr("first.*", "true AS is_first")
+
+
+def _cut(text: bytes | None, bounds: list[int] | None) -> tuple[bytes | None, int, int]:
+    if not bounds:
+        return text, len(text.split()) if text else 0, 0
+    words, edges = _SPACED_WORD.findall(text), [0, *bounds, None]
+    kept = [word for start, stop in zip(edges[0::2], edges[1::2]) for word in words[start:stop]]
+    indent = text[: len(text) - len(text.lstrip())]
+    return indent + b"".join(kept), len(words), len(words) - len(kept)
 
 
 def _stretches(found: Recurring) -> pa.Table:
@@ -191,9 +204,9 @@ def _stretches(found: Recurring) -> pa.Table:
     is_later = (found.doc_id != found.first_doc_id) | (found.place != found.first_place)
     drift = found.place - np.arange(len(origins))
     starts, windows = arrays.runs(found.doc_id, drift, found.place // _ORIGIN_WORDS, origins, is_later)
-    fields = {"start": found.place[starts], "windows": windows, "origin": origins[starts], "is_later": is_later[starts]}
+    fields = [found.place[starts], windows, origins[starts].astype(np.int32), is_later[starts]]
     documents, counts = arrays.runs(found.doc_id[starts])
-    stretches = arrays.list_array(counts, pa.record_batch(fields).to_struct_array())
+    stretches = string_array(counts * _STRETCH.itemsize, np.rec.fromarrays(fields, _STRETCH).tobytes(), pa.binary())
     return pa.table({"doc_id": found.doc_id[starts[documents]], "stretches": stretches})
 
 

@@ -44,7 +44,7 @@ def text_bytes(texts: pa.Array, before: str = "", after: str = "") -> tuple[byte
     return joined.buffers()[2][: bounds[-1]].to_pybytes(), bounds
 
 
-def string_array(lengths: np.ndarray, data: np.ndarray, kind: pa.DataType) -> pa.Array:
+def string_array(lengths: np.ndarray, data: np.ndarray | bytes, kind: pa.DataType) -> pa.Array:
     """Consecutive stretches of bytes as an Arrow column of strings or binaries."""
     bounds = pa.array(offsets(lengths), pa.int32())
     return pa.Array.from_buffers(kind, len(lengths), [None, bounds.buffers()[1], pa.py_buffer(data)])
