@@ -24,6 +24,7 @@ from tallyglass.operators.ordered import OrderedGroups
 from tallyglass.sources.versions import publish, read_published
 from tallyglass.workspace import materialize
 
+SEGMENT_BYTES = 6_000_000
 QUERY_BLOCK_BYTES = 2_000_000
 
 _WORD_RULE = word_rule(ASCII_NON_ALPHANUMERIC, lower_case=True)
@@ -47,7 +48,7 @@ class PositionalIndex:
         """
 
         def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for slab in slabs(batches):
+            for slab in slabs(batches, SEGMENT_BYTES):
                 yield from _segment(slab)
 
         postings = ids_and_texts(distinct_documents(docs)).mapInArrow(invert, _POSTINGS)

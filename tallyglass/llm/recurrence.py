@@ -18,7 +18,7 @@ from tallyglass import settings
 from tallyglass.llm.arrays import mix, mix_pair, ranges, row_numbers, runs
 from tallyglass.llm.words import slabs
 
-BUCKET_ENTRIES = 1_000_000
+BUCKET_ENTRIES = 500_000
 # One sender addresses at most so many buckets, so that its arrays stay long. More are reached in several hops.
 MAX_FAN_OUT = 8192
 

@@ -14,6 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
@@ -53,7 +54,7 @@ class SubstringDedup:
     """
 
     width: int = 20
-    shard_words: int = 500_000
+    shard_words: int = 250_000
 
     def __post_init__(self):
         if self.width < 1:
@@ -72,9 +73,9 @@ class SubstringDedup:
 
         @F.arrow_udf("text string, n_words bigint, n_removed bigint")
         def cut(texts: pa.Array, bounds: pa.Array) -> pa.Array:
-            rows = map(_cut, texts.cast(pa.binary()).to_pylist(), bounds.to_pylist())
-            fields = {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}
-            return pa.array(rows, pa.struct(fields), size=len(texts))
+            rows = (_cut(text.as_py(), own.as_py()) for text, own in zip(texts.cast(pa.binary()), bounds))
+            kind = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
+            return pa.concat_arrays([pa.array(some, kind) for some in iter(lambda: list(islice(rows, 256)), [])])
 
         marked = attach(docs, spans).select(*map(as_column, docs.columns), cut("text", cuts).alias(outcome))
         added = {name: F.col(outcome)[name] for name in ("text", "n_words", "n_removed")}
@@ -159,9 +160,9 @@ class SubstringDedup:
                 automaton.add_word(phrase, len(phrase_starts))
                 phrase_starts.append(start)
         automaton.make_automaton()
-        matches = list(automaton.iter(_spell(streamed.as_strings(), vocabulary))) if phrase_starts else []
+        matches = automaton.iter(_spell(streamed.as_strings(), vocabulary)) if phrase_starts else []
 
-        ends, phrases = np.array(matches, np.int64).reshape(-1, 2).T
+        ends, phrases = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
         firsts, bounds = (ends + 1 - length) // _SYMBOLS_PER_WORD, arrays.offsets(streamed.counts)
         rows = np.searchsorted(bounds, firsts, "right") - 1
         doc_ids, starts = arrays.columns_of(stream, "doc_id", "start")

@@ -10,8 +10,8 @@ import xxhash
 
 from tallyglass.llm.arrays import mix, mix_pair, offsets, portions, ranges, row_numbers
 
-# About a million words, whose working arrays take some 150 MB.
-SLAB_BYTES = 6_000_000
+# About half a million words, whose working arrays take some 100 MB.
+SLAB_BYTES = 3_000_000
 _ROW_BYTES = 32
 # Longer words are hashed one by one.
 _SHORT_WORD_BYTES = 64
@@ -32,6 +32,8 @@ def word_rule(separators: bytes, lower_case: bool = False, fold_digits: bool = F
 def slabs(batches: Iterable[pa.RecordBatch], capacity: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``capacity`` bytes of ``text`` at most. A text is never cut."""
     for batch in batches:
+        # Workers are reused, and Arrow would hold on to what an earlier job needed.
+        pa.default_memory_pool().release_unused()
         sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy()
         for rows in portions(sizes + _ROW_BYTES, capacity):
             yield batch[rows]
