@@ -28,7 +28,9 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
     docs = distinct_documents(docs)
     with scratch(docs.sparkSession) as keep:
         keys = docs.select("doc_id", as_column(stratum).alias("stratum"))
-        shuffled = OrderedGroups(keys, [random_bits(["doc_id"], seed, "shard"), "doc_id"], by=["stratum"])
+        shuffled = OrderedGroups(
+            keys, [random_bits(["doc_id"], seed, "shard"), "doc_id"], ["stratum"], across_groups=True
+        )
         ranked = shuffled.with_windows(running={"rank": F.lit(1)}, totals={"rows": F.lit(1)})
         fractions = ranked.selectExpr("doc_id", "stratum", "(rank - 0.5D) / rows AS fraction")
         interleaved = OrderedGroups(fractions, ["fraction", "stratum", "doc_id"], store=materialize)
