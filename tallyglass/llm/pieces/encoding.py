@@ -18,8 +18,8 @@ from tallyglass.llm.pieces.vocabulary import Vocabulary
 from tallyglass.llm.words import slabs, text_bytes
 
 _SAMPLES = "sample int, ids array<int>, log_prob double, log_inclusion double, round_trip boolean"
-# The draws for a slab take about ten bytes per byte of text and sample.
-_SAMPLED_BYTES = 8_000_000
+# Bytes of text times samples in one slab, whose lattice and draws then take some 150 MB.
+_SAMPLED_BYTES = 5_000_000
 _DECODED_AT_ONCE = 200_000
 
 

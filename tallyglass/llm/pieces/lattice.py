@@ -51,7 +51,7 @@ class Lattice:
         self._add_edges(
             _matches(chunk_bytes, position_of, remaining, vocabulary, transitions), position_of, remaining, node_at
         )
-        self._add_chances(alpha * vocabulary.log_weights[self.piece], arrays.offsets(np.bincount(remaining)[1:]))
+        self._add_chances((alpha * vocabulary.log_weights)[self.piece], arrays.offsets(np.bincount(remaining)[1:]))
         self.first_chunks = np.searchsorted(starts, bounds)
         self.entry_nodes = node_at[arrays.offsets(lengths)[:-1]][coded.indices.to_numpy()]
 
@@ -60,7 +60,7 @@ class Lattice:
         for _, nodes, _ in matches:
             counts[nodes] += 1
         self.first_edge = arrays.offsets(counts)
-        self.piece, self.target = np.empty(self.first_edge[-1], np.int32), np.empty(self.first_edge[-1], np.intp)
+        self.piece, self.target = np.empty((2, self.first_edge[-1]), np.int32)
         free = self.first_edge[1:] - 1
         for length, nodes, pieces in matches:
             slots = free[nodes]
@@ -75,7 +75,8 @@ class Lattice:
             edges = slice(first_edge[first], first_edge[stop])
             scores[edges] += onward[self.target[edges]]
             onward[first:stop] = np.logaddexp.reduceat(scores[edges], first_edge[first:stop] - edges.start)
-        self.log_chance = scores - np.repeat(onward[:-1], np.diff(first_edge))
+        scores -= np.repeat(onward[:-1], np.diff(first_edge))
+        self.log_chance = scores
         # A node's last edge takes whatever rounding has left over.
         self._share = np.exp(self.log_chance)
         self._share[first_edge[1:] - 1] = np.inf
