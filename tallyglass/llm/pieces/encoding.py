@@ -27,7 +27,8 @@ class PieceCodec:
     """Encodes and decodes with a loss-free SentencePiece model, which is read once and broadcast."""
 
     def __init__(self, spark: SparkSession, model_path: str):
-        self._vocabulary = spark.sparkContext.broadcast(Vocabulary.load(model_path))
+        # Only plain values are broadcast, as executors may lack this package.
+        self._vocabulary = spark.sparkContext.broadcast(vars(Vocabulary.load(model_path)))
 
     def sample(
         self, docs: DataFrame, samples: int = 2, alpha: float = 1.0, seed: int = 0, key: str = "doc_id"
@@ -52,7 +53,8 @@ class PieceCodec:
         carried = seeded.drop("text", "seed").schema
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary, transitions = shared.value, shared.value.transitions()
+            vocabulary = Vocabulary(**shared.value)
+            transitions = vocabulary.transitions()
             for slab in slabs(batches, _SAMPLED_BYTES // max(samples, 2)):
                 texts = slab.column("text")
                 spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
@@ -75,7 +77,7 @@ class PieceCodec:
 
         @F.arrow_udf("string")
         def decode_pieces(column: pa.Array) -> pa.Array:
-            return _decode(shared.value, column)
+            return _decode(Vocabulary(**shared.value), column)
 
         return decode_pieces(as_column(ids))
 

@@ -78,11 +78,15 @@ class PositionalIndex:
 
         def search_block(block: pa.Table) -> DataFrame:
             queries = _Queries.of(block, width)
-            terms, shared = spark.createDataFrame(
-                pa.table({"term": queries.terms})
-            ), spark.sparkContext.broadcast(queries)
-            lists = self.postings.join(F.broadcast(terms), "term", "left_semi").groupBy("segment")
-            matches = materialize(lists.applyInArrow(lambda rows: _Segment(rows, shared.value).matches(slop), schema))
+            # Only plain values are broadcast, as executors may lack this package.
+            shared = spark.sparkContext.broadcast(tuple(queries))
+
+            def search_segment(rows: pa.Table) -> pa.Table:
+                return _Segment(rows, _Queries(*shared.value)).matches(slop)
+
+            terms = spark.createDataFrame(pa.table({"term": queries.terms}))
+            lists = self.postings.join(F.broadcast(terms), "term", "left_semi")
+            matches = materialize(lists.groupBy("segment").applyInArrow(search_segment, schema))
             shared.destroy()
             return matches
 

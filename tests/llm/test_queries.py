@@ -2,8 +2,12 @@
 
 import base64
 import hashlib
+import os
 import random
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -120,3 +124,18 @@ def test_no_pages_and_no_messages_give_no_rows(spark):
     assert_rows(reports.url_verdicts(pages, pages), [])
     messages = table(spark, "message_id bigint, sent bigint, role string, text string", [])
     assert_rows(as_conversations(link_replies(messages)), [])
+
+
+def test_operators_that_broadcast_need_no_copy_of_the_package_on_executors(tmp_path, texts):
+    script = f"""
+import sys
+sys.path.append({str(Path(__file__).parents[2])!r})
+from tallyglass.llm.queries.reports import benchmark_contamination, sampled_segmentations
+from tallyglass.session import build_session
+spark = build_session(local_cores=2)
+for report in (benchmark_contamination, sampled_segmentations):
+    print(report(spark, {sample_tables()!r}).select("doc_id").distinct().count())
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=tmp_path, env=environment, timeout=300)
+    assert list(map(int, printed.split()[-2:])) == [len(texts)] * 2
