@@ -1,18 +1,21 @@
 """Deciding whether two strings are within a Levenshtein distance of each other."""
 
-# Ways to get back in step after differing words: so many skipped on each side, fewest first.
-_SKIPS = [(one, total - one) for total in range(1, 9) for one in range(total + 1)]
+from itertools import count
 
 
 def within_distance(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements of code points turn one into the other.
 
     Near copies are settled in linear time by finding some edit script that is short enough. Only if that
-    fails is the shortest one measured.
+    fails is the shortest one measured, in quadratic time. Cutting equally much off both ends never raises a
+    distance, so unrelated strings are already told apart by their first quarters.
     """
     if abs(len(one) - len(other)) > limit:
         return False
-    return _greedy_script(one.split(" "), other.split(" ")) <= limit or levenshtein(one, other) <= limit
+    if _greedy_script(one.split(" "), other.split(" ")) <= limit:
+        return True
+    cuts = (min(len(one), len(other)) * quarters // 4 for quarters in (3, 2, 0))
+    return all(levenshtein(one[: len(one) - cut], other[: len(other) - cut]) <= limit for cut in cuts)
 
 
 def levenshtein(one: str, other: str) -> int:
@@ -36,18 +39,23 @@ def levenshtein(one: str, other: str) -> int:
 def _greedy_script(one: list[str], other: list[str]) -> int:
     """The cost of an edit script that rewrites whole words, each with its space, until the texts agree again."""
     cost = here = there = 0
-    while here < len(one) or there < len(other):
-        if one[here : here + 1] == other[there : there + 1]:
+    size, other_size = len(one), len(other)
+    while here < size or there < other_size:
+        while here < size and there < other_size and one[here] == other[there]:
             here, there = here + 1, there + 1
-            continue
-        in_step = (
-            (mine, yours)
-            for mine, yours in _SKIPS
-            if one[here + mine : here + mine + 2] == other[there + yours : there + yours + 2]
-        )
-        mine, yours = next(in_step, (1, 1))
-        cost += max(
-            sum(map(len, words)) + len(words) for words in (one[here : here + mine], other[there : there + yours])
-        )
-        here, there = here + mine, there + yours
+        mine, yours = _next_agreement(one, other, here, there)
+        cost += max(sum(map(len, words)) + len(words) for words in (one[here:mine], other[there:yours]))
+        here, there = mine, yours
     return cost
+
+
+def _next_agreement(one: list[str], other: list[str], here: int, there: int) -> tuple[int, int]:
+    """The nearest places from which three words agree; the ends of both texts at the latest."""
+    mine, yours = {}, {}
+    for step in count():
+        my_words, your_words = tuple(one[here + step : here + step + 3]), tuple(other[there + step : there + step + 3])
+        mine.setdefault(my_words, here + step)
+        yours.setdefault(your_words, there + step)
+        for words in (my_words, your_words):
+            if words in mine and words in yours:
+                return mine[words], yours[words]

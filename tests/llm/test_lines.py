@@ -106,3 +106,10 @@ def test_edit_distance_equals_the_full_table(one, other, limit):
             row.append(min(above[place] + (mine != yours), above[place + 1] + 1, row[-1] + 1))
     assert levenshtein(one, other) == row[-1]
     assert within_distance(one, other, limit) == (row[-1] <= limit)
+
+
+def test_a_huge_near_copy_is_settled_without_the_full_table(monkeypatch):
+    monkeypatch.setattr("tallyglass.llm.edit_distance.levenshtein", lambda *_: pytest.fail("quadratic"))
+    words = prose(random.Random(4), 100_000)
+    changed = edited(random.Random(5), words[:1000] + words[4000:], 500)
+    assert within_distance(" ".join(words), " ".join(changed), 50_000)
