@@ -12,7 +12,7 @@ BLANK_LINE = b"\r\n\r\n"
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):([^\r\n]*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
-_HEADER_SIZES = (2_048, 1_048_576)
+_USUAL_HEADER_BYTES = 2_048
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 # Gives so many bytes from an offset, or fewer at the end of the data.
@@ -48,12 +48,7 @@ def parse_record(read: Reader, offset: int, max_bytes: int) -> Record:
     """The record at an offset. Raises ``Damage`` unless its syntax, length and digests all hold."""
     if not VERSION_LINE.match(read(offset, 16)):
         raise Damage("no version line")
-    header, found = b"", b""
-    for size in _HEADER_SIZES:
-        if not found:
-            header, found, _ = read(offset, size).partition(BLANK_LINE)
-    if not found:
-        raise Damage("header without end")
+    header = _read_header(read, offset, max_bytes)
     fields = _parse_fields(header)
     length, start = int(fields["content-length"]), len(header) + len(BLANK_LINE)
     if length > max_bytes:
@@ -74,6 +69,18 @@ def parse_record(read: Reader, offset: int, max_bytes: int) -> Record:
     return Record(fields, http_header, payload, len(whole))
 
 
+def _read_header(read: Reader, offset: int, max_bytes: int) -> bytes:
+    """Read ever more until the blank line turns up. A zero byte shows that binary data has begun instead."""
+    size = _USUAL_HEADER_BYTES
+    while True:
+        header, found, _ = read(offset, size).partition(BLANK_LINE)
+        if found:
+            return header
+        if len(header) < size or size > max_bytes or 0 in header:
+            raise Damage("header without end")
+        size *= 4
+
+
 def _parse_fields(header: bytes) -> dict[str, str]:
     """Repeated fields are joined by commas. A repeated required one shows that two headers have run together."""
     fields = {}

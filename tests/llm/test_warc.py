@@ -56,6 +56,7 @@ def test_a_failed_check_quarantines_exactly_the_damaged_bytes(damaged, reason, p
 
 def test_cut_nested_and_wholly_gzipped_files():
     assert outline(b"") == []
+    assert outline(record("a", **{"WARC-Target-URI": "x" * 3_000_000})) == ["a"]
     assert outline(record("x")[:45] + record("a") + record("y")[:45]) == ["malformed field", "a", "header without end"]
     assert outline(record("a") + gzip.compress(record("b"))[:-20]) == ["a", "gzip member cut short"]
     assert outline(record("outer", record("inner") + gzip.compress(record("packed")))) == ["outer"]
