@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnLike, as_column, names_where
 from tallyglass.functions.missing import present
-from tallyglass.operators.joins import JoinType, balanced_join
+from tallyglass.operators.joins import JoinType, balanced_join, symmetric_join
 from tallyglass.operators.ordered import OrderedGroups
 from tallyglass.session import side_by_side
 from tallyglass.workspace import materialize
@@ -27,7 +27,7 @@ def merge_on_key(
     how: JoinType = "inner",
     suffixes: Sequence[str] = ("_x", "_y"),
 ) -> DataFrame:
-    """Join on equal keys, where missing keys match each other. Put the side that repeats keys left.
+    """Join on equal keys, where missing keys match each other. Either side may have very frequent keys.
 
     Other columns that both sides have get their side's suffix.
     """
@@ -37,7 +37,7 @@ def merge_on_key(
             side.toDF(*[name + suffix if name.lower() in shared else name for name in side.columns])
             for side, suffix in zip((left, right), suffixes, strict=True)
         )
-    return balanced_join(left, right, on, how, nulls_match=True)
+    return symmetric_join(left, right, on, how, nulls_match=True)
 
 
 def concat_columns(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

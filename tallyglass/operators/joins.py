@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row
@@ -11,6 +12,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from tallyglass import settings
 from tallyglass.functions.columns import all_of, as_column, quoted
 from tallyglass.operators.nulls import nan_as_null
+from tallyglass.session import side_by_side
 from tallyglass.workspace import materialize, store_and_measure
 
 LookupType = Literal["inner", "left", "left_semi"]
@@ -98,18 +100,42 @@ def balanced_join(
     right rows are repeated for each salt. All other rows join as usual.
     """
     left, right = nan_as_null(left, on), nan_as_null(right, on)
-    heavy, salts = _heavy_keys(left, on)
+    return _salted_join(left, right, on, how, nulls_match, *_heavy_keys(left, on))
+
+
+def symmetric_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType = "inner", nulls_match: bool = False
+) -> DataFrame:
+    """A ``balanced_join`` in which keys may be very frequent on either side.
+
+    The keys that are heavy in ``right`` are joined on their own, with the sides exchanged.
+    """
+    left, right = nan_as_null(left, on), nan_as_null(right, on)
+    if how in ("left_semi", "left_anti"):
+        return balanced_join(left, right.select(*map(as_column, on)).distinct(), on, how, nulls_match)
+    samples = [partial(_heavy_keys, side, on) for side in (left, right)]
+    heavy_left, (heavy, salts) = side_by_side(left.sparkSession, *samples)
     if not heavy:
-        return _join(left, right, on, how, nulls_match)
-    if how == "full":
-        unmatched = _join(right, left.select(*map(as_column, on)).distinct(), on, "left_anti", nulls_match)
-        return _salted_join(left, right, on, "left", nulls_match, heavy, salts).unionByName(unmatched, True)
-    return _salted_join(left, right, on, how, nulls_match, heavy, salts)
+        return _salted_join(left, right, on, how, nulls_match, *heavy_left)
+    is_heavy = _key_hash(right, on).isin(heavy)
+    crowd, partners = right.filter(is_heavy), left.filter(is_heavy)
+    parts = [
+        _salted_join(left.filter(~is_heavy), right.filter(~is_heavy), on, how, nulls_match, *heavy_left),
+        _salted_join(crowd, partners, on, "left" if how == "full" else "inner", nulls_match, heavy, salts),
+    ]
+    if how != "inner":
+        parts.append(symmetric_join(partners, crowd, on, "left_anti", nulls_match))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType, nulls_match: bool, heavy: list[int], salts: int
 ) -> DataFrame:
+    if not heavy:
+        return _join(left, right, on, how, nulls_match)
+    if how == "full":
+        unmatched = _join(right, left.select(*map(as_column, on)).distinct(), on, "left_anti", nulls_match)
+        return _salted_join(left, right, on, "left", nulls_match, heavy, salts).unionByName(unmatched, True)
     is_heavy = _key_hash(left, on).isin(heavy)
     cells = [as_column(field.name) for field in left.schema if isinstance(field.dataType, AtomicType)]
     # The task's number parts rows that are copies of each other, and is the same when the task is retried.

@@ -31,6 +31,25 @@ def test_balanced_join(spark, either_route, how, nulls_match):
     assert_rows(joined.select(sorted(joined.columns)), _brute_force(how, nulls_match))
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "full", "left_anti"])
+def test_keys_may_be_heavy_on_either_side_or_both(spark, as_if_huge, how, nulls_match):
+    left = table(spark, "id int, key int", LEFT)
+    right = table(spark, "key bigint, tag string", [*RIGHT * 4, (7, "f"), (99, "g")])
+    plain = left.join(right, left.key.eqNullSafe(right.key) if nulls_match else left.key == right.key, how)
+    expected = plain if how == "left_anti" else plain.select("id", F.coalesce(left.key, right.key), "tag")
+    joined = joins.symmetric_join(left, right, ["key"], how, nulls_match)
+    assert_rows(joined.select(sorted(joined.columns)), expected.collect())
+
+
+def test_a_merge_spreads_a_key_that_is_heavy_on_the_right(spark, as_if_huge):
+    right = spark.range(9_000, numPartitions=4).withColumn("key", F.expr("if(id % 10 < 9, 0, id)"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        merged = combining.merge_on_key(spark.range(9_000).toDF("key"), right, ["key"])
+        sizes = [size for _, size in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9_000 and max(sizes) < 5_000
+
+
 @pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "copies"])
 def test_a_heavy_key_is_spread_over_the_tasks(spark, as_if_huge, columns):
     left = spark.range(9_000, numPartitions=24).withColumn("key", F.expr("if(id % 10 < 9, 0, id)")).select(columns)
