@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -62,7 +62,8 @@ class LogisticModel(StoredParameters):
     """The minimum of the summed log loss plus ``penalty`` times half the squared weights.
 
     ``coefficients`` starts with the unpenalised intercept. It is ``None`` if training saw fewer than two
-    classes, and the model then always answers with the class it saw.
+    classes, and the model then always answers with the class it saw. ``n_right`` counts the training
+    rows that it predicts correctly.
     """
 
     features: list[str]
@@ -70,6 +71,7 @@ class LogisticModel(StoredParameters):
     n_positive: int
     coefficients: list[float] | None = None
     objective: float | None = None
+    n_right: int | None = None
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0) -> "LogisticModel":
@@ -90,16 +92,22 @@ class LogisticModel(StoredParameters):
         patterns, sums = store_and_measure(merged, n=F.sum("n"), ones=F.sum("ones"))
         n, n_positive = sums["n"] or 0, sums["ones"] or 0
         if n_positive in (0, n):
-            return cls(list(features), n, n_positive)
+            return cls(list(features), n, n_positive, n_right=n)
         start = np.array([math.log(n_positive / (n - n_positive))] + [0.0] * len(features))
         point, objective = _minimise(patterns, start, penalty)
-        return cls(list(features), n, n_positive, point.tolist(), objective)
+        model = cls(list(features), n, n_positive, point.tolist(), objective)
+        return replace(model, n_right=model._count_right(patterns))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1, and the ``predicted`` label."""
         scored = df.withColumn("probability", self._probability(df))
         return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
+    def _count_right(self, patterns: DataFrame) -> int:
+        values = [F.col("x")[place] for place in range(1, len(self.features) + 1)]
+        rows = patterns.select(*values, "n", "ones").toDF(*self.features, "_rows", "_ones")
+        return self.transform(rows).selectExpr("sum(if(predicted = 1, _ones, _rows - _ones))").first()[0]
+
     def _probability(self, df: DataFrame) -> Column:
         if self.coefficients is None:
             return F.lit(1.0 if self.n_positive else 0.0)

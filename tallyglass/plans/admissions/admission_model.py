@@ -54,7 +54,7 @@ def _train(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
         examples.filter("is_test").drop("is_test").write.parquet(f"{path}/holdout")
         model.write(spark, path)
     log.info("Trained on %d candidates; the model and its held-out rows are in %s", model.n, path)
-    return model.transform(examples)
+    return model.transform(examples).withColumn("train_accuracy", F.try_divide(F.lit(model.n_right), F.lit(model.n)))
 
 
 def admission_model_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,8 +62,7 @@ def admission_model_train(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     The held-out features and labels are stored in one table, in the same version as the model.
     """
-    scored = _train(spark, data_dir, _store(spark, data_dir, out_dir))
-    return with_summary(scored, accuracy(scored.filter("NOT is_test"), LABEL, name="train_accuracy"))
+    return _train(spark, data_dir, _store(spark, data_dir, out_dir))
 
 
 def admission_model_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
