@@ -20,6 +20,8 @@ from tallyglass.workspace import checkpoint
 
 # The first bin of a cut reaches this share of the range below the least value, so as to include it.
 LOWEST_EDGE_MARGIN = 0.001
+# One far outlier can call for millions of automatic bins, so they are listed in runs of this many.
+_BINS_AT_ONCE = 65_536
 
 
 def observed_range(df: DataFrame, column: str) -> tuple[float, float]:
@@ -39,9 +41,9 @@ def cut_equal_width(df: DataFrame, column: str, bins: int, extremes: tuple[float
     return binned.withColumns({"bin_low": F.get(shown, "bin"), "bin_high": F.get(shown, F.col("bin") + 1)})
 
 
-def _automatic_bins(rows: DataFrame, column: str) -> tuple[float, float, int]:
+def _automatic_bins(values: Distribution) -> tuple[float, float, int]:
     """The range, and the larger of the bin counts by Sturges' and by Freedman and Diaconis' rule."""
-    count, low, high, q1, q3 = Distribution(rows, column).summary("n", "lowest", "highest", "q1", "q3").first()
+    count, low, high, q1, q3 = values.summary("n", "lowest", "highest", "q1", "q3").first()
     if low == high:
         return low or 0, high or 0, 1
     by_size = math.ceil(math.log2(count) + 1)
@@ -49,18 +51,33 @@ def _automatic_bins(rows: DataFrame, column: str) -> tuple[float, float, int]:
     return low, high, max(by_size, by_spread)
 
 
-def histogram(df: DataFrame, column: str, bins: int | Literal["auto"] = "auto", by: Sequence[str] = ()) -> DataFrame:
+def _with_every_bin(groups: DataFrame, bins: int) -> DataFrame:
+    runs = groups.selectExpr("*", f"explode(sequence(0L, {bins - 1}, {_BINS_AT_ONCE})) AS _first")
+    run = f"sequence(int(_first), int(least(_first + {_BINS_AT_ONCE}, {bins}) - 1))"
+    return runs.withColumn("bin", F.explode(F.expr(run))).drop("_first")
+
+
+def histogram(
+    df: DataFrame,
+    column: str,
+    bins: int | Literal["auto"] = "auto",
+    by: Sequence[str] = (),
+    frequency: str | None = None,
+) -> DataFrame:
     """Counts in equal bins over the observed range, which all groups share. Empty bins have ``n`` 0.
 
-    Bins are closed on the left, and the last also on the right.
+    Bins are closed on the left, and the last also on the right. A row may stand for ``frequency`` rows.
     """
     rows = with_keys(df, [*by, column])
-    low, high, bins = _automatic_bins(rows, column) if bins == "auto" else (*observed_range(rows, column), bins)
+    if bins == "auto":
+        low, high, bins = _automatic_bins(Distribution(rows, column, frequency=frequency))
+    else:
+        low, high = observed_range(rows, column)
     low, high = (float(low), float(high)) if low < high else (float(low) - 0.5, float(high) + 0.5)
     number = F.floor((as_column(column).cast("double") - low) / (high - low) * bins + TOLERANCE)
-    counts = checkpoint(rows.groupBy(*by, F.least(number, F.lit(bins - 1)).cast("int").alias("bin")).count())
-    every_bin = F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))
-    zeros = counts.select(*by, F.lit(0).alias("count")).distinct().withColumn("bin", every_bin)
+    binned = rows.groupBy(*by, F.least(number, F.lit(bins - 1)).cast("int").alias("bin"))
+    counts = checkpoint(binned.agg(F.sum(as_column(frequency) if frequency else F.lit(1)).alias("count")))
+    zeros = _with_every_bin(counts.select(*by, F.lit(0).alias("count")).distinct(), bins)
     lower, upper = [(F.col("bin") + side) * (high - low) / bins + low for side in (0, 1)]
     filled = counts.unionByName(zeros).groupBy(*by, "bin").agg(F.sum("count").alias("n"))
     return filled.select(*by, "bin", lower.alias("bin_low"), upper.alias("bin_high"), "n")

@@ -76,12 +76,14 @@ class Distribution:
     """The distribution of a numeric column within each group of ``by``, from one scan of ``df``.
 
     Null is a group like any other here. A group whose values are all missing stays, with ``n`` 0.
+    If the rows are counted already, name the column with their ``frequency``.
     """
 
-    def __init__(self, df: DataFrame, column: str, by: Sequence[str] = ()):
+    def __init__(self, df: DataFrame, column: str, by: Sequence[str] = (), frequency: str | None = None):
         self.by = list(by)
-        values = nan_as_null(df, by).select(*self.by, present(df, column).cast("double").alias("_value"))
-        counts = values.groupBy(*self.by, "_value").agg(F.expr("count(_value) AS _n"))
+        values = nan_as_null(df, by).withColumn("_value", present(df, column).cast("double"))
+        size = f"sum(if(_value IS NULL, 0, {quoted(frequency)}))" if frequency else "count(_value)"
+        counts = values.groupBy(*self.by, "_value").agg(F.expr(f"{size} AS _n"))
         ordered = OrderedGroups(counts, ["_value"], self.by, store=checkpoint)
         self._counts = ordered.table
         self._ranked = ordered.with_windows(
@@ -178,9 +180,9 @@ def nested_summary(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame
     return Distribution(grouped, column, ["depth", *keys]).summary(*statistics)
 
 
-def box_summary(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """The figures of a box plot for each group that has values."""
-    return Distribution(with_keys(df, by), column, by).box_summary()
+def box_summary(df: DataFrame, column: str, by: Sequence[str] = (), frequency: str | None = None) -> DataFrame:
+    """The figures of a box plot for each group that has values. A row may stand for ``frequency`` rows."""
+    return Distribution(with_keys(df, by), column, by, frequency).box_summary()
 
 
 def flag_outliers(

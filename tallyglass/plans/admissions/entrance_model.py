@@ -10,7 +10,6 @@ from tallyglass.models.metrics import regression_metrics
 from tallyglass.models.preprocessing import Preprocessor
 from tallyglass.operators.binning import histogram
 from tallyglass.operators.distributions import box_summary
-from tallyglass.operators.frequencies import value_counts
 from tallyglass.operators.joins import with_summary
 from tallyglass.operators.missing import drop_null_rows
 from tallyglass.operators.sampling import train_test_split
@@ -19,19 +18,29 @@ from tallyglass.plans.admissions.table import ADMISSIONS
 from tallyglass.plans.common import SEED
 from tallyglass.session import side_by_side
 from tallyglass.sources.versions import publish
-from tallyglass.workspace import new_folder
+from tallyglass.workspace import checkpoint, new_folder
 
 NUMERIC, CATEGORICAL, TARGET = ["t1", "t2", "t3"], ["gt", "kv"], "dh1"
 TEST_SHARE = 0.2
 
 # What an analyst looks at before modelling: the maths mark's spread, by sex too, and the regions.
+# All are drawn from one count of the candidates by sex, region and mark.
 CHARTS = {
-    "t1_histogram": lambda candidates: histogram(candidates, "t1", HISTOGRAM_BINS),
-    "t1_boxes_by_gt": lambda candidates: box_summary(candidates, "t1", by=["gt"]),
-    "counts_by_kv": lambda candidates: value_counts(candidates, "kv"),
+    "t1_histogram": lambda counts: histogram(counts, "t1", HISTOGRAM_BINS, frequency="count"),
+    "t1_boxes_by_gt": lambda counts: box_summary(counts, "t1", by=["gt"], frequency="count"),
+    "counts_by_kv": lambda counts: counts.groupBy("kv").agg(F.sum("count").alias("n")),
 }
 
 
+def _store_charts(candidates: DataFrame, folder: str) -> None:
+    counts = checkpoint(candidates.groupBy("gt", "kv", "t1").count())
+
+    def store(name: str) -> None:
+        publish(CHARTS[name](counts), f"{folder}/{name}")
+
+    side_by_side(candidates.sparkSession, *[partial(store, name) for name in CHARTS])
+
+
 def entrance_score_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the regression on four fifths of the candidates, predict all, and report the held-out error.
 
@@ -41,16 +50,13 @@ def entrance_score_regression(spark: SparkSession, data_dir: str, out_dir: str |
     raw = ADMISSIONS.read(spark, data_dir, "stt", TARGET, *NUMERIC, *CATEGORICAL)
     candidates = drop_null_rows(raw, "any", [TARGET, "t1", *CATEGORICAL])
 
-    def store_chart(name: str) -> None:
-        publish(CHARTS[name](candidates), f"{out_dir}/charts/{name}")
-
     def fit_and_predict() -> DataFrame:
         split = train_test_split(candidates, ["stt"], TEST_SHARE, SEED)
         model = LinearModel.fit(split.filter("NOT is_test"), TARGET, NUMERIC, CATEGORICAL)
         model.save(spark, f"{out_dir}/model")
         return model.transform(split).select("stt", TARGET, "is_test", "predicted")
 
-    predictions, *_ = side_by_side(spark, fit_and_predict, *[partial(store_chart, name) for name in CHARTS])
+    predictions, _ = side_by_side(spark, fit_and_predict, partial(_store_charts, candidates, f"{out_dir}/charts"))
     return with_summary(predictions, regression_metrics(predictions.filter("is_test"), TARGET))
 
 

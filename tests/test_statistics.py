@@ -109,3 +109,15 @@ def test_products_of_fractions_and_of_ragged_vectors(spark):
     assert_rows(matrices.transpose_product(rows, "a", "b", (1, 2)), [(0, 0, 1.5), (0, 1, 2.0)])
     with pytest.raises(PythonException, match="must have 3 elements"):
         matrices.transpose_product(rows, "a", "b", (1, 3)).collect()
+
+
+def test_counted_rows_give_the_charts_of_the_rows_themselves(spark):
+    rows = spark.range(500).selectExpr("id % 3 AS kind", "if(id % 50 = 0, NULL, double(900 div (id + 1))) AS x")
+    counts = rows.groupBy("kind", "x").count()
+    for chart in (binning.histogram, distributions.box_summary):
+        assert_rows(chart(counts, "x", by=["kind"], frequency="count"), chart(rows, "x", by=["kind"]).collect())
+
+
+def test_a_far_outlier_gets_all_of_its_automatic_bins(spark):
+    found = binning.histogram(table(spark, "x double", zip([0.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 700_001.0])), "x")
+    assert found.selectExpr("count(*)", "min(bin)", "max(bin)", "sum(n)").first() == (200_001, 0, 200_000, 8)
