@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from tallyglass.functions import strings
 from tallyglass.functions.scoring import cut_edges
 from tallyglass.operators.filling import column_means, fill_by_group, fill_constant
 from tallyglass.operators.missing import Completeness
-from tallyglass.session import side_by_side
 from tallyglass.sources.csv_files import read_csv
 from tallyglass.sources.tables import Table
 from tallyglass.workspace import materialize
@@ -45,8 +45,8 @@ def with_family_size(passengers: DataFrame) -> DataFrame:
     return passengers.withColumns({"family_size": size, "alone": (size == 1).cast("int")})
 
 
-def derive_features(passengers: DataFrame) -> DataFrame:
-    """Name parts, title, coded sex, filled age and its group, family size and cabin type."""
+def derive_features(passengers: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Name parts, title, coded sex, filled age and its group, family size, cabin type and any ``carried`` columns."""
     return (
         passengers.transform(fill_ages)
         .transform(with_family_size)
@@ -66,16 +66,18 @@ def derive_features(passengers: DataFrame) -> DataFrame:
             strings.prefix_category("cabin", UNKNOWN_CABIN).alias("cabin_type"),
             "fare",
             "embarked",
+            *carried,
         )
     )
 
 
 def _reported_features(passengers: DataFrame) -> DataFrame:
-    features, before = side_by_side(
-        passengers.sparkSession, lambda: derive_features(passengers), lambda: Completeness.of(passengers)
-    )
-    log.info("Missing before filling: %s", before.n_missing)
-    log.info("Missing after filling: %s", Completeness.of(features).n_missing)
+    """The raw columns are carried along, so that one scan counts the gaps before and after."""
+    raw = {f"_raw_{name}": name for name in passengers.columns}
+    both = derive_features(passengers.withColumns({copy: F.col(name) for copy, name in raw.items()}), list(raw))
+    features, missing = both.drop(*raw), Completeness.of(both).n_missing
+    log.info("Missing before filling: %s", {name: missing[copy] for copy, name in raw.items()})
+    log.info("Missing after filling: %s", {name: missing[name] for name in features.columns})
     return features
 
 

@@ -11,7 +11,7 @@ from tallyglass.sources import filesystem
 from tallyglass.sources.csv_files import read_csv
 from tallyglass.sources.versions import read_published
 from tests.odd_tables import write_tables
-from tests.support import assert_rows, run_selected
+from tests.support import assert_rows, records, run_selected
 
 WITHOUT_SQL = {name: each for name, each in cli.analyses().items() if not sql_for(each) and not name.endswith("_csv")}
 
@@ -31,6 +31,14 @@ def test_a_job_shows_its_result_and_reports_its_gaps(spark, odd_tables, capsys,
     assert "Missing before filling" in caplog.text and "missing_share" in caplog.text
 
 
+def test_the_gaps_of_passengers_are_reported_before_and_after_filling(spark, odd_tables, caplog):
+    with caplog.at_level(logging.INFO, "tallyglass"):
+        features = cli.analyses()["passenger_features"](spark, odd_tables).toArrow().to_pylist()
+    for moment, rows in (("before", records(odd_tables, "passengers")), ("after", features)):
+        gaps = {name: sum(row[name] is None for row in rows) for name in rows[0]}
+        assert f"Missing {moment} filling: {gaps}" in caplog.messages
+
+
 @pytest.mark.parametrize("job", ["entrance_score_regression", "admission_model_train"])
 @pytest.mark.parametrize("is_damaged", [False, True])
 def test_unreadable_input_is_reported_and_stops_the_job(spark, tmp_path, capsys, job, is_damaged):
