@@ -29,6 +29,7 @@ from tallyglass.llm.components import connected_components, local_roots
 from tallyglass.llm.corpus import attach, distinct_documents, ids_and_texts, without_documents
 from tallyglass.llm.recurrence import Recurring, map_recurring
 from tallyglass.llm.words import WHITE_SPACE, Words, distinct_per_row, slabs, word_rule
+from tallyglass.operators.joins import balanced_join
 from tallyglass.operators.ordered import OrderedGroups
 from tallyglass.workspace import materialize, scratch, store_and_measure
 
@@ -152,7 +153,8 @@ class JaccardJoin:
             F.min("size").alias("smallest"), F.max("size").alias("largest")
         )
         fits = self._reaches(F.col("largest"), size) & self._reaches(size, F.col("smallest"))
-        meetings = entries.join(hosts, "column").filter((F.col("host") != F.col("tile")) & fits)
+        # In a large group of near copies, even the rarest columns are those of the whole group.
+        meetings = balanced_join(entries, hosts, ["column"]).filter((F.col("host") != F.col("tile")) & fits)
         return meetings.select("set_id", "host").distinct()
 
     def _multiply(self, tiles: DataFrame, summarise: Callable[[_Links], pa.Table], schema: str) -> DataFrame:
