@@ -1,9 +1,9 @@
 """Removing lines that are equal or nearly equal to an earlier line anywhere in the corpus.
 
 Equal lines are merged first. Each distinct line's SimHash is cut into 32-bit blocks: by the pigeonhole
-principle two fingerprints that differ in fewer bits than there are blocks agree in one of them, and most that
-differ in somewhat more do too. Lines that share a block are screened by length and fingerprint, and only
-those that pass have their text fetched and their edit distance checked.
+principle two fingerprints that differ in fewer bits than there are blocks agree in one of them. As a word sways
+only half of the blocks, most that differ in more do too. Lines that share a block are screened by length and
+fingerprint, and only those that pass have their text fetched and their edit distance checked.
 
 A bucket of very many near copies is cut into overlapping tiles. Once those are linked up, only the lines that
 are still outside the bucket's main group are compared with the rest, so no link is lost and none is repeated
@@ -203,11 +203,8 @@ class LineDedup:
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _whole_cells(batches):
                 texts, (_, bits) = table.column("text").to_pylist(), arrays.flat_lists(table.column("fingerprint"))
-                columns = [
-                    *arrays.columns_of(
-                        table, "bucket", "component", "is_seeker", "length"
-                    ), bits.reshape(len(table), -1), texts
-                ]
+                numbers = arrays.columns_of(table, "bucket", "component", "is_seeker", "length")
+                columns = [*numbers, bits.reshape(len(table), -1), texts]
                 starts, sizes = arrays.runs(*arrays.columns_of(table, "bucket", "cell"))
                 edges = [
                     edge

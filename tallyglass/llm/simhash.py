@@ -10,6 +10,9 @@ from tallyglass.llm.words import ASCII_NON_ALPHANUMERIC, Words, word_rule
 _WORD_RULE = word_rule(ASCII_NON_ALPHANUMERIC, fold_digits=True)
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 _FEATURE_BITS = 40
+# Unrelated lines would often agree in a block that fewer words than this decide.
+_QUORUM = 5
+_LOW_BLOCK, _HIGH_BLOCK = np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF << 32)
 # Votes are counted in the eight bytes of an integer at once, so for 255 features at a time.
 _LOWEST_BITS, _VOTES_AT_ONCE = np.uint64(0x0101010101010101), 255
 
@@ -31,26 +34,43 @@ def sequence_hashes(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def simhashes(counts: np.ndarray, hashes: np.ndarray, parts: int) -> np.ndarray:
-    """For each line, ``parts`` 64-bit integers whose bits are majority votes of its distinct words.
+    """For each line, ``parts`` integers of two 32-bit blocks, whose bits are majority votes of its distinct words.
+
+    The hyperplanes are sparse (Achlioptas, 2003): in each part, a word votes in just one of the two blocks. An added
+    or dropped word thus leaves the other block as it was, however short the line, and a replaced word does so in
+    every second part. Where a block's own words fall short of a quorum, all of the line's words vote in it.
 
     Counting a word once keeps common words from pulling all long lines together. No line may be empty.
     """
     keys = np.sort(arrays.row_numbers(counts).view(np.uint64) << _FEATURE_BITS | hashes >> (64 - _FEATURE_BITS))
     keys = keys[arrays.runs(keys)[0]]
-    firsts, voters = arrays.runs(keys >> _FEATURE_BITS)
+    firsts, words = arrays.runs(keys >> _FEATURE_BITS)
     features = keys << (64 - _FEATURE_BITS)
 
-    rounds = -(-voters // _VOTES_AT_ONCE)
+    rounds = -(-words // _VOTES_AT_ONCE)
     round_starts = np.repeat(firsts, rounds) + _VOTES_AT_ONCE * arrays.ranges(0, rounds)
     tallies = np.empty((len(round_starts), parts, 8), np.uint64)
+    voters = np.empty((len(words), parts, 2), np.int64)
     for part in range(parts):
-        ballots = arrays.mix(features + np.uint64(part + 1))
+        seats, voters[:, part] = _seats(features >> (63 - part) & 1, firsts, words)
+        ballots = arrays.mix(features + np.uint64(part + 1)) & seats
         for bit in range(8):
             tallies[:, part, bit] = np.add.reduceat(ballots & _LOWEST_BITS, round_starts)
             ballots >>= 1
 
-    tallies, first_rounds = tallies.view(np.uint8).reshape(-1, 64 * parts), arrays.offsets(rounds)[:-1]
-    is_set = tallies[first_rounds] > (voters // 2).astype(np.uint8)[:, None]
+    # The low four bytes of each tally count for a part's low block, and the others for its high block.
+    by_block = tallies.view(np.uint32).reshape(-1, parts, 8, 2).swapaxes(2, 3).copy().view(np.uint8)
+    ties, first_rounds = (voters // 2)[..., None], arrays.offsets(rounds)[:-1]
+    is_set = by_block[first_rounds] > ties.astype(np.uint8)
     for line in np.flatnonzero(rounds > 1):
-        is_set[line] = tallies[first_rounds[line] :][: rounds[line]].sum(axis=0) > voters[line] // 2
-    return np.packbits(is_set, axis=1).view(np.int64)
+        is_set[line] = by_block[first_rounds[line] :][: rounds[line]].sum(axis=0) > ties[line]
+    return np.packbits(is_set.reshape(-1, 64 * parts), axis=1).view(np.int64)
+
+
+def _seats(is_high: np.ndarray, firsts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of one part on which each word votes, and each line's number of voters in the low and high block."""
+    high = np.add.reduceat(is_high, firsts).view(np.int64)
+    own = np.column_stack([words - high, high])
+    is_open = own < _QUORUM
+    open_bits = is_open[:, 0] * _LOW_BLOCK | is_open[:, 1] * _HIGH_BLOCK
+    return _LOW_BLOCK << 32 * is_high | np.repeat(open_bits, words), np.where(is_open, words[:, None], own)

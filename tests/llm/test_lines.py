@@ -88,15 +88,37 @@ def test_case_digits_punctuation_and_a_typo_do_not_hide_a_copy(spark):
     assert_rows(cleaned, [(1, texts[1], 0), (2, "Own words\n---\n---", 2), (3, "", 1)])
 
 
-def test_most_lines_with_one_word_in_fifty_edited_are_candidates():
+@pytest.mark.parametrize("new_words", [0, 1], ids=["dropped", "replaced"])
+@pytest.mark.parametrize(("length", "recall"), [(12, 0.6), (20, 0.9), (50, 0.95), (600, 0.95)])
+def test_most_lines_with_one_word_edited_are_candidates(length, recall, new_words):
     draw = random.Random(3)
-    lines = [prose(draw, 50) for _ in range(500)]
-    changed = [[*words[:20], "changed", *words[21:]] for words in lines]
+    lines = [prose(draw, length) for _ in range(500)]
+    changed = [[*words[:7], *prose(draw, new_words), *words[8:]] for words in lines]
     bits = [fingerprints(list(map(" ".join, each)), LineDedup().blocks // 2) for each in (lines, changed)]
-    assert are_candidates(*bits).mean() > 0.7
+    assert are_candidates(*bits).mean() > recall
     assert not are_candidates(bits[0][1:], bits[0][:-1]).any()
 
 
+@pytest.mark.parametrize("length", [60, 262, 700])
+def test_an_added_word_leaves_a_block_of_every_part_as_it_was(length):
+    words = prose(random.Random(length), length + 20)
+    bits = fingerprints([" ".join(words[:stop]) for stop in range(length - 20, length + 20)], 6)
+    blocks = bits.view(np.int32).reshape(-1, 6, 2)
+    assert (blocks[1:] == blocks[:-1]).any(axis=2).all()
+
+
+def test_the_quorum_keeps_common_words_from_crowding_a_bucket(monkeypatch):
+    draw = random.Random(6)
+    lines = [" ".join(["the", "of", *prose(draw, 5)]) for _ in range(2000)]
+
+    def largest_bucket() -> int:
+        return max(np.unique_counts(block).counts.max() for block in fingerprints(lines, 6).view(np.int32).T)
+
+    assert largest_bucket() <= 3
+    monkeypatch.setattr(simhash, "_QUORUM", 0)
+    assert largest_bucket() > 30
+
+
 @given(SHORT_TEXTS, SHORT_TEXTS, st.integers(0, 12))
 def test_edit_distance_equals_the_full_table(one, other, limit):
     row = list(range(len(other) + 1))
