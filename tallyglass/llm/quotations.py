@@ -5,6 +5,7 @@ wrapped anew, cut to a few sentences, nested, or interleaved with the answer.
 """
 
 import re
+from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
 
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column
 from tallyglass.llm.corpus import attach, distinct_documents
+from tallyglass.llm.words import ASCII_NON_ALPHANUMERIC, word_rule
 from tallyglass.operators.ordered import OrderedGroups
 from tallyglass.workspace import materialize, scratch, store_and_measure
 
 _MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(wrote|writes|said|a écrit|escribió|schrieb\b.{0,80}) ?:\Z", re.IGNORECASE)
-_SENTENCE_END = re.compile(r"[.!?]\s|[。！？]")
-_WORD = re.compile(r"\w+")
+_SENTENCE_END = re.compile(r"[.!?。！？](?:\s|(?<![.!?]))")
+_OTHER_SEPARATOR = re.compile(r"[^\x00-\x7F\w]")
+_WORD_RULE = word_rule(ASCII_NON_ALPHANUMERIC.translate(None, b"_\n"))
 
 _PARSED = "content string, passages array<struct<passage: bigint, level: int, words: int>>"
 
@@ -55,11 +58,19 @@ def parse_message(text: str | None) -> Parsed:
         if level == 0 and (block := "\n".join(bodies).rstrip().lstrip("\n")):
             own.append(block)
         for _, paragraph in groupby(bodies, lambda body: bool(body.strip())):
-            for words in filter(None, map(_WORD.findall, _SENTENCE_END.split(" ".join(paragraph).casefold()))):
-                passages[xxhash.xxh3_64_intdigest(" ".join(words).encode()) - 2**63, level] = len(words)
+            for words in _sentences(" ".join(paragraph)):
+                passages[xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63, level] = len(words)
     return Parsed("\n\n".join(own), [(*key, words) for key, words in passages.items()])
 
 
+def _sentences(paragraph: str) -> Iterator[list[bytes]]:
+    """The case-folded runs of letters, digits and underscores in each sentence of one line that has some."""
+    lines = _SENTENCE_END.sub("\n", paragraph.casefold())
+    if not lines.isascii():
+        lines = _OTHER_SEPARATOR.sub(" ", lines)
+    return filter(None, map(bytes.split, lines.encode().translate(_WORD_RULE).split(b"\n")))
+
+
 def link_replies(messages: DataFrame, scope: str | None = None, min_words: int = 3) -> DataFrame:
     """Find what each message (``message_id``, ``sent``, ``role``, ``text``) answers, and order the threads.
 

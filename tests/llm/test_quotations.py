@@ -1,8 +1,12 @@
 """Threads are rebuilt from quotes alone. All messages are made up for the tests."""
 
 import random
+import re
 import textwrap
 
+from hypothesis import given
+from hypothesis import strategies as st
+
 from tallyglass.llm.quotations import as_conversations, link_replies, parse_message
 from tests.llm.corpora import prose
 from tests.support import assert_rows, table
@@ -22,6 +26,15 @@ def test_levels_attributions_and_wrapping():
     assert passages[0][0] == parse_message("Is the shop open?").passages[0][0]
 
 
+@given(st.text("aBß語_1 \t\xa0,«.!?。！", max_size=40))
+def test_a_passage_depends_only_on_the_words_of_its_sentence(line):
+    sentences = [re.findall(r"\w+", each) for each in re.split(r"[.!?]\s|[。！？]", line.casefold())]
+    plain = list(dict.fromkeys(" ".join(words) for words in sentences if words))
+    passages = parse_message(line).passages
+    assert passages == parse_message("\n\n".join(plain)).passages
+    assert [words for _, _, words in passages] == [len(each.split()) for each in plain]
+
+
 def test_a_forest_with_a_hub_and_a_long_chain_is_recovered(spark, either_route):
     draw, own, mails, expected = random.Random(5), {}, {}, {}
     chain, hub, tree = range(29), [30] * 49, [draw.randrange(80, message) for message in range(81, 120)]
