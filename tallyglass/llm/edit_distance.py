@@ -12,7 +12,10 @@ def within_distance(one: str, other: str, limit: int) -> bool:
     """
     if abs(len(one) - len(other)) > limit:
         return False
-    if _greedy_script(one.split(" "), other.split(" ")) <= limit:
+    words, other_words = one.split(" "), other.split(" ")
+    if len(words) == len(other_words) and _replacing_script(words, other_words) <= limit:
+        return True
+    if _greedy_script(words, other_words) <= limit:
         return True
     cuts = (min(len(one), len(other)) * quarters // 4 for quarters in (3, 2, 0))
     return all(levenshtein(one[: len(one) - cut], other[: len(other) - cut]) <= limit for cut in cuts)
@@ -36,6 +39,11 @@ def levenshtein(one: str, other: str) -> int:
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
+def _replacing_script(one: list[str], other: list[str]) -> int:
+    """The cost of an edit script that rewrites each differing word where it stands."""
+    return sum(max(len(mine), len(yours)) for mine, yours in zip(one, other) if mine != yours)
+
+
 def _greedy_script(one: list[str], other: list[str]) -> int:
     """The cost of an edit script that rewrites whole words, each with its space, until the texts agree again."""
     cost = here = there = 0

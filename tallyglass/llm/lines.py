@@ -233,13 +233,16 @@ class LineDedup:
             return
         is_candidate &= _differing_bits(bits[:, None], bits).max(axis=2) <= MAX_DIFFERING_BITS
         is_candidate &= self._lengths_fit(lengths[:, None], lengths)
-        components = components.copy()
-        for one in range(1, len(texts)):
-            for other in (is_candidate[one, :one] & (components[:one] != components[one])).nonzero()[0]:
-                limit = self._edit_limit(max(len(texts[one]), len(texts[other])))
-                if components[one] != components[other] and within_distance(texts[one], texts[other], limit):
-                    yield components[one], components[other]
-                    components[components == components[one]] = components[other]
+        labels, (later, earlier) = components.tolist(), is_candidate.nonzero()
+        is_ordered = later > earlier
+        for one, other in zip(later[is_ordered].tolist(), earlier[is_ordered].tolist()):
+            mine, yours = labels[one], labels[other]
+            if mine != yours and self._are_similar(texts[one], texts[other]):
+                yield mine, yours
+                labels = [yours if label == mine else label for label in labels]
+
+    def _are_similar(self, one: str, other: str) -> bool:
+        return within_distance(one, other, self._edit_limit(max(len(one), len(other))))
 
     def _edit_limit(self, length: int | np.ndarray) -> float | np.ndarray:
         """The edits that a line may take. The tiny addend undoes the rounding of a decimal fraction."""
