@@ -18,7 +18,16 @@ from pyspark.sql.types import IntegralType
 from tallyglass import settings
 from tallyglass.functions.columns import ColumnLike, as_column, constant_array, names_where
 from tallyglass.functions.missing import present
-from tallyglass.operators.ranges import BORROWED, PIECE, RANGE, KeyRanges, range_count
+from tallyglass.operators.ranges import (
+    BORROWED,
+    PIECE,
+    RANGE,
+    KeyRanges,
+    exact_json,
+    json_constants,
+    range_count,
+    sort_key,
+)
 from tallyglass.workspace import Store, store_and_measure
 
 _ROWS = "_rows"
@@ -117,6 +126,17 @@ class OrderedGroups:
         rows = self._ranges.distribute(self._ranges.label(self.table, reach) if reach else self._rows)
         return rows.withColumns(columns).filter(is_own).drop(*_LABELS)
 
+    def with_latest(self, name: str, value: Column) -> DataFrame:
+        """Add the group's last ``value`` that isn't null, up to and including the row, in a single shuffle.
+
+        Over the union of two tables this is an as-of join. Values should be short, as two per range enter the plan.
+        """
+        so_far = _window([RANGE, *self._groups], self._order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        latest = F.last(value, ignorenulls=True).over(so_far)
+        if self._ranges.count > 1:
+            latest = F.coalesce(latest, self._handed_on(value))
+        return self._ranges.distribute(self._rows).withColumn(name, latest).drop(*_LABELS)
+
     def _measure(self, rows: int | None) -> tuple[int, bool]:
         """The row count, and whether to cut the rows. That pays only if a group would hold up its task."""
         if self._is_one_sequence:
@@ -150,6 +170,18 @@ class OrderedGroups:
         earlier = F.coalesce(F.get(constant_array(before, sum_type), PIECE), F.lit(0))
         return earlier, F.get(constant_array(whole, sum_type), PIECE)
 
+    def _handed_on(self, value: Column) -> Column:
+        """The last value that a row's group has in earlier ranges."""
+        boxed = F.struct(value.alias("value"))
+        filled = self._rows.filter(F.isnotnull(PIECE) & value.isNotNull())
+        last = dict(filled.groupBy(PIECE).agg(exact_json(F.max_by(boxed, sort_key(self._order)))).collect())
+        before, so_far = ["null"], {}
+        for piece in range(1, 2 * self._ranges.count - 1):
+            group = self._ranges.group_of(piece)
+            before.append(so_far.get(group, "null"))
+            so_far[group] = last.get(piece, before[piece])
+        return F.get(json_constants(before, filled.select(boxed).schema[0].dataType), PIECE)["value"]
+
     def _range_starts(self, sizes: list[Row]) -> list[int]:
         """The position in the whole table of each range's first row."""
         if not self._is_one_sequence:

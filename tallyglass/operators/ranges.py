@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from tallyglass import settings
 
@@ -39,6 +39,16 @@ def sort_key(columns: Sequence[Column]) -> Column:
     return F.struct(*fields)
 
 
+def exact_json(struct: Column) -> Column:
+    """A struct as text from which ``json_constants`` restores it without loss."""
+    return F.to_json(struct, _EXACT_JSON)
+
+
+def json_constants(texts: Sequence[str], kind: DataType) -> Column:
+    """A constant array of the structs that ``exact_json`` wrote."""
+    return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(kind), _EXACT_JSON)
+
+
 def range_count(spark: SparkSession, rows: int) -> int:
     """As many ranges as the shuffle is wide, fewer for a small table and more for a huge one."""
     smallest = min(settings.group_row_limit(spark), MIN_RANGE_ROWS)
@@ -67,7 +77,7 @@ class KeyRanges:
         key = F.struct(sort_key(groups).alias("group"), sort_key(order).alias("order"))
         wanted = SAMPLED_KEYS_PER_RANGE * max(count, 16)
         drawn = df.sample(min(1.0, wanted / rows), seed=0).select(key.alias(_KEY)).orderBy(_KEY).limit(2 * wanted)
-        sampled = [text for (text,) in drawn.select(F.to_json(_KEY, _EXACT_JSON)).collect()]
+        sampled = [text for (text,) in drawn.select(exact_json(F.col(_KEY))).collect()]
         return cls(max(1, min(count, len(sampled) // MAX_REACH)), key, sampled)
 
     def label(self, df: DataFrame, reach: int = 0) -> DataFrame:
@@ -128,4 +138,4 @@ class KeyRanges:
 
 
 def _constant_keys(keyed: DataFrame, keys: Sequence[str]) -> Column:
-    return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(keyed.schema[_KEY].dataType), _EXACT_JSON)
+    return json_constants(keys, keyed.schema[_KEY].dataType)
