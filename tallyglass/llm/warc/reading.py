@@ -3,6 +3,7 @@
 import io
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,8 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from tallyglass.llm.corpus import spare_name
-from tallyglass.llm.warc.salvage import Finding, salvage
+from tallyglass.llm.warc.records import Reader
+from tallyglass.llm.warc.salvage import Finding, Span, pieces, salvage, sound_span
 from tallyglass.operators.joins import balanced_join
+from tallyglass.workspace import materialize
 
 FINDINGS = """
     file string, start bigint, stop bigint, inner_start bigint, inner_stop bigint, gap_reason string,
@@ -21,38 +24,44 @@ FINDINGS = """
     fields map<string, string>, http_header binary, payload binary
 """
 MAX_RECORD_BYTES = 256 * 1024 * 1024
+SPLIT_BYTES = 128 * 1024 * 1024
 
-_TASK_BYTES = 128 * 1024 * 1024
 _BUFFER_BYTES = 4 * 1024 * 1024
 _ROW_BYTES = 1024
 
 
-def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """One row for each sound record and each damaged gap of the ``.warc`` and ``.warc.gz`` files under a path.
 
     A gap has a ``gap_reason`` and its byte range, and a record has the other columns of ``FINDINGS``; see
     ``salvage``. Store the result before taking both ``sound_records`` and ``quarantined_gaps`` from it. Files are
     streamed, so memory is bounded by one record, and a block over ``max_record_bytes`` is logged as a gap.
-    Empty files and folders give no rows.
+    A file over ``split_bytes`` is read by several tasks, with the same result. Empty files and folders give no rows.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = listing.load(path).selectExpr("_metadata.file_path AS file", "length")
-    count, size = files.selectExpr("count(*)", "ifnull(sum(length), 0)").first()
-    tasks = max(1, min(count, max(math.ceil(size / _TASK_BYTES), spark.sparkContext.defaultParallelism)))
+    count, size, largest = files.selectExpr("count(*)", "ifnull(sum(length), 0)", "ifnull(max(length), 0)").first()
+    tasks = max(1, math.ceil(size / split_bytes), min(count, spark.sparkContext.defaultParallelism))
+    parts = files.filter(F.col("length") <= split_bytes).selectExpr("file", "0L AS start", "length AS stop")
+    if largest > split_bytes:
+        parts = parts.union(_cut(files.filter(F.col("length") > split_bytes), max_record_bytes, split_bytes, tasks))
     schema = to_arrow_schema(DataType.fromDDL(FINDINGS))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for address in (address for batch in batches for address in batch.column("file").to_pylist()):
-            for finding in _findings(address, max_record_bytes):
-                rows.append(_row(address, finding))
-                held += _ROW_BYTES + (finding.record.size if finding.record else 0)
-                if held >= _BUFFER_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held = [], 0
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            with _opened(part["file"]) as read:
+                for finding in salvage(read, max_record_bytes, part["start"], part["stop"]):
+                    rows.append(_row(part["file"], finding))
+                    held += _ROW_BYTES + (finding.record.size if finding.record else 0)
+                    if held >= _BUFFER_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.repartitionByRange(tasks, "file").mapInArrow(scan, FINDINGS)
+    return parts.repartitionByRange(tasks, "file", "start").mapInArrow(scan, FINDINGS)
 
 
 def sound_records(findings: DataFrame) -> DataFrame:
@@ -83,7 +92,32 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return records.filter(~is_revisit).withColumn("original", own).unionByName(resolved)
 
 
-def _findings(address: str, max_record_bytes: int) -> Iterator[Finding]:
+def _cut(files: DataFrame, max_record_bytes: int, split_bytes: int, tasks: int) -> DataFrame:
+    """The ``start`` and ``stop`` of each file's pieces. All splits are searched at once, and then reconciled."""
+
+    def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with _opened(row["file"]) as read:
+                span = sound_span(read, max_record_bytes, Span(*row["split"]))
+            yield pa.RecordBatch.from_pylist([row | {"span": list(span)}])
+
+    def reconcile(rows: pa.Table) -> pa.Table:
+        address = rows.column("file")[0].as_py()
+        guesses = sorted((Span(*row["split"]), Span(*row["span"])) for row in rows.to_pylist())
+        with _opened(address) as read:
+            found = pieces(read, max_record_bytes, guesses)
+            return pa.Table.from_pylist([{"file": address, **piece._asdict()} for piece in found])
+
+    starts = files.selectExpr("*", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start")
+    splits = starts.selectExpr("file", f"array(start, least(start + {split_bytes}L, length)) AS split")
+    guessed = splits.repartitionByRange(tasks, "file", "split").mapInArrow(
+        guess, "file string, split array<bigint>, span array<bigint>"
+    )
+    return materialize(guessed.groupBy("file").applyInArrow(reconcile, "file string, start bigint, stop bigint"))
+
+
+@contextmanager
+def _opened(address: str) -> Iterator[Reader]:
     store, path = fs.FileSystem.from_uri(address)
     with io.BufferedReader(store.open_input_file(path), _BUFFER_BYTES) as stream:
 
@@ -91,7 +125,7 @@ def _findings(address: str, max_record_bytes: int) -> Iterator[Finding]:
             stream.seek(offset)
             return stream.read(size)
 
-        yield from salvage(read, max_record_bytes)
+        yield read
 
 
 def _row(address: str, finding: Finding) -> dict:

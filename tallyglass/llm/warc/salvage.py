@@ -1,8 +1,9 @@
 """Scanning an archive for all records that still pass their checks, and for the byte gaps between them."""
 
+import math
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from tallyglass.llm.warc.records import VERSION_LINE, Damage, Reader, Record, parse_record
@@ -30,15 +31,60 @@ class Finding(NamedTuple):
     inner_stop: int | None = None
 
 
-def salvage(read: Reader, max_record_bytes: int, has_members: bool = True) -> Iterator[Finding]:
-    """Account for every byte of plain or gzipped data, in order, holding one record at a time.
+class Span(NamedTuple):
+    """A range of bytes in a file."""
+
+    start: int
+    stop: int
+
+
+def salvage(
+    read: Reader, max_record_bytes: int, start: int = 0, stop: float = math.inf, has_members: bool = True
+) -> Iterator[Finding]:
+    """Account for every byte of plain or gzipped data, or of one of its ``pieces``, holding one record at a time.
 
     After a failed check the search resumes at the next byte, for a gzip member or a version line, so a record
     is found even inside the bytes that a damaged length laid claim to. False starts only widen the gap. A member
     with a wrong checksum is a gap as a whole, as nothing vouches for the headers in it.
     """
-    offset, gap = 0, None
-    while start := read(offset, len(_GZIP_MAGIC)):
+    for _, findings in _walk(read, max_record_bytes, start, stop, has_members):
+        yield from findings
+
+
+def sound_span(read: Reader, max_record_bytes: int, split: Span) -> Span:
+    """From the first sound record or member that begins in a split to the end of the last, wherever that lies.
+
+    Without any, the span is empty and lies at the split's end. Members are checked, but not parsed.
+    """
+    first = last = None
+    for span, _ in _walk(read, max_record_bytes, *split, has_members=True):
+        first, last = first or span, span or last
+    return Span(first.start, last.stop) if first else Span(split.stop, split.stop)
+
+
+def pieces(read: Reader, max_record_bytes: int, guesses: Sequence[tuple[Span, Span]]) -> Iterator[Span]:
+    """Cut a file into pieces that give the findings of the whole, from each split in order and its ``sound_span``.
+
+    A split that begins inside a record may have taken an archive in that record's payload for the real thing. The
+    split before it shows this, and only then is a split searched again, from where the record ends.
+    """
+    done, size = 0, guesses[-1][0].stop
+    for split, span in guesses:
+        if span.start < done:
+            span = sound_span(read, max_record_bytes, Span(done, split.stop))
+        if span.start < span.stop:
+            yield Span(done, span.stop)
+            done = span.stop
+    if done < size:
+        yield Span(done, size)
+
+
+def _walk(
+    read: Reader, max_record_bytes: int, offset: int, limit: float, has_members: bool
+) -> Iterator[tuple[Span | None, Iterable[Finding]]]:
+    """The span and findings of each sound record or member that begins before the limit. Gaps come without a span."""
+    gap = None
+    while offset < limit and (start := read(offset, len(_GZIP_MAGIC))):
         try:
             if has_members and start == _GZIP_MAGIC:
                 stop, findings = _open_member(read, offset, max_record_bytes)
@@ -47,27 +93,28 @@ def salvage(read: Reader, max_record_bytes: int, has_members: bool = True) -> It
                 stop = offset + record.size
                 findings = [Finding(offset, stop, record)]
         except Damage as damage:
-            resume = _next_start(read, offset + 1, _ANY_START if has_members else VERSION_LINE)
+            resume = _next_start(read, offset + 1, limit, _ANY_START if has_members else VERSION_LINE)
             gap = gap._replace(stop=resume) if gap else Finding(offset, resume, reason=str(damage))
             offset = resume
             continue
         if gap:
-            yield gap
-        yield from findings
+            yield None, [gap]
+        yield Span(offset, stop), findings
         offset, gap = stop, None
     if gap:
-        yield gap
+        yield None, [gap]
 
 
-def _next_start(read: Reader, offset: int, pattern: re.Pattern) -> int:
-    """Where the pattern next matches, or the end of the data."""
-    while True:
+def _next_start(read: Reader, offset: int, limit: float, pattern: re.Pattern) -> int:
+    """Where the pattern next matches, or the end of the data. The search is given up beyond the limit."""
+    while offset < limit:
         chunk = read(offset, _CHUNK_BYTES)
         if match := pattern.search(chunk):
             return offset + match.start()
         if len(chunk) < _CHUNK_BYTES:
             return offset + len(chunk)
         offset += _CHUNK_BYTES - _LONGEST_START
+    return offset
 
 
 def _open_member(read: Reader, offset: int, max_record_bytes: int) -> tuple[int, Iterator[Finding]]:
