@@ -121,15 +121,29 @@ def as_conversations(linked: DataFrame, turns_per_row: int = 256) -> DataFrame:
 
 
 def _parents(parsed: DataFrame, min_words: int) -> DataFrame:
-    """Counting a passage's originals up to each use turns "the latest earlier one" into an equi-join."""
-    uses = parsed.select("message_id", "sent", "scope", F.inline("passages"))
+    """Trace each message's shallowest quotes, and the deeper ones only where those lead nowhere.
+
+    Mails that carry their whole thread along thus cost no more shuffling than those that quote one message.
+    """
+    levels = parsed.selectExpr("*", "array_min(array_remove(passages.level, 0)) AS shallowest")
+    uses = levels.select("message_id", "sent", "scope", "shallowest", F.inline("passages"))
     uses = uses.withColumn("passage", F.xxhash64("scope", "passage")).drop("scope")
+    parents = materialize(_best_originals(uses.filter("level IN (0, shallowest)"), min_words))
+
+    nested = levels.filter("array_max(passages.level) > shallowest").select("message_id")
+    orphans = materialize(nested.join(parents, "message_id", "left_anti"))
+    if orphans.isEmpty():
+        return parents
+    deeper = materialize(attach(uses.filter("level > shallowest"), orphans, ["message_id"], "left_semi"))
+    originals = attach(uses.filter("level = 0"), materialize(deeper.select("passage").distinct()), ["passage"], "inner")
+    return parents.union(_best_originals(materialize(deeper.unionByName(originals)), min_words))
+
+
+def _best_originals(uses: DataFrame, min_words: int) -> DataFrame:
+    """Join each quoted passage to its latest earlier original, and let the quoted words vote for a parent."""
     in_time = OrderedGroups(uses, ["sent", "message_id", -F.col("level")], by=["passage"])
-    counted = materialize(in_time.with_windows(running={"edition": F.expr("int(level = 0)")}))
-    originals = counted.filter("level = 0").selectExpr(
-        "passage", "edition", "message_id AS parent_id", "sent AS parent_sent"
-    )
-    traced = attach(counted.filter("level > 0"), originals, ["passage", "edition"], "inner")
+    own = F.expr("if(level = 0, struct(message_id AS parent_id, sent AS parent_sent), NULL)")
+    traced = in_time.with_latest("original", own).filter("level > 0 AND original IS NOT NULL").select("*", "original.*")
     votes = traced.groupBy("message_id", "parent_id", "parent_sent", "level").agg(F.sum("words").alias("words"))
     merit = F.struct(-F.col("level"), "words", F.isnull("parent_sent"), "parent_sent", "parent_id", "level")
     best = votes.filter(F.col("words") >= min_words).groupBy("message_id").agg(F.max(merit).alias("best"))
