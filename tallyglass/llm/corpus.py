@@ -38,6 +38,16 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
 
 
+def over_all_cores(docs: DataFrame) -> DataFrame:
+    """Deal a scan's documents over all cores ahead of heavy per-row work, if too few of its splits hold rows.
+
+    Counting those reads no column. A large corpus has splits enough, and is left alone.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    filled_splits = docs.select(F.spark_partition_id()).distinct().count()
+    return docs.repartition(cores, "doc_id") if 2 * filled_splits <= cores else docs
+
+
 def attach(rows: DataFrame, stored: DataFrame, on: Sequence[str] = ("doc_id",), how: LookupType = "left") -> DataFrame:
     """Join a stored table with one row per key: broadcast if measured small, else with hot keys salted."""
     return LookupTable(stored, is_stored=True).attach_to(rows, on, how)

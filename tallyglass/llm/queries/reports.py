@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.llm import decontamination, quality, sharding, urls
+from tallyglass.llm.corpus import over_all_cores
 from tallyglass.llm.jaccard import JaccardJoin
 from tallyglass.llm.lines import LineDedup
 from tallyglass.llm.queries import stages, tables
 from tallyglass.llm.substrings import SubstringDedup
 from tallyglass.llm.warc import reading, writing
-from tallyglass.sources.tables import spread
 from tallyglass.workspace import new_folder, scratch
 
 CRAWL_RULES = (
@@ -66,7 +66,7 @@ def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the rules keep it once they are calibrated on the labels."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    docs = spread(tables.DOCUMENTS.scan(spark, data_dir), "doc_id")
+    docs = over_all_cores(tables.DOCUMENTS.scan(spark, data_dir))
     judged = quality.judge_documents(docs, tables.LABELS.scan(spark, data_dir))
     return judged.select(
         "doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.llm import decontamination, quality
-from tallyglass.llm.corpus import distinct_documents, spare_name, without_documents
+from tallyglass.llm.corpus import distinct_documents, over_all_cores, spare_name, without_documents
 from tallyglass.llm.jaccard import JaccardJoin
 from tallyglass.llm.lines import LineDedup
 from tallyglass.llm.pieces.encoding import PieceCodec
 from tallyglass.llm.queries import tables
-from tallyglass.sources.tables import spread
 from tallyglass.workspace import scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -24,7 +23,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject once calibrated on the folder's labels. Null and empty texts go."""
     docs = distinct_documents(docs)
-    judged = quality.judge_documents(spread(docs, "doc_id"), tables.LABELS.scan(spark, data_dir))
+    judged = quality.judge_documents(over_all_cores(docs), tables.LABELS.scan(spark, data_dir))
     return without_documents(docs, judged.filter("NOT kept"))
 
 
@@ -53,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Replace each text by its sampled segmentations, each checked by decoding; see ``PieceCodec.sample``."""
-    return PieceCodec(spark, tables.piece_model_path(tokenizer_dir)).sample(spread(docs, "doc_id"), seed=tables.SEED)
+    return PieceCodec(spark, tables.piece_model_path(tokenizer_dir)).sample(over_all_cores(docs), seed=tables.SEED)
 
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
