@@ -1,39 +1,40 @@
 """Scoring reviews as they arrive, with a sentiment model that was stored beforehand."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyglass.operators.grouping import dedupe
 from tallyglass.plans.corpus.table import unlabelled
-from tallyglass.session import small_table
-from tallyglass.sources import filesystem
-from tallyglass.sources.versions import latest_version, publish
+from tallyglass.sources.keyed_table import KeyedTable
 from tallyglass.streaming import runner
 from tallyglass.text.bayes import SentimentModel
 
 
 class ReviewScores:
-    """An append-only table with the verdict on every unlabelled review, stored batch by batch."""
+    """A table with the verdict on every unlabelled review, to which each batch appends its own.
+
+    Batches are compacted as they pile up, so a reader opens a few folders however long the job has run. A batch
+    that is stored again after a failure changes nothing.
+    """
 
     SCHEMA = "doc_id bigint, known_terms int, log_odds double, predicted string"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder, self._table = spark, folder, f"{folder}/table"
+        self._spark, self._folder = spark, folder
+        one_per_review = partial(dedupe, keys=["doc_id"], order_by=["known_terms", "log_odds"])
+        self.table = KeyedTable(spark, f"{folder}/table", self.SCHEMA, ["doc_id"], one_per_review)
 
     def follow(self, documents: DataFrame, model_folder: str, every: str | None = None) -> StreamingQuery:
         """Load the model once, and start scoring a stream of documents with it."""
         model = SentimentModel.load(self._spark, model_folder)
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            part = f"{self._table}/batch-{batch_id:08d}"
-            if latest_version(self._spark, part) is None:
-                publish(model.classify(batch), part)
+            self.table.upsert(model.classify(batch))
 
         return runner.start(unlabelled(documents), append, self._folder, every)
 
     def read(self) -> DataFrame:
         """The scores so far. A batch that is only half written doesn't show."""
-        batches = filesystem.subfolders(self._spark, self._table)
-        parts = [part for name in batches if (part := latest_version(self._spark, f"{self._table}/{name}"))]
-        if not parts:
-            return small_table(self._spark, [], self.SCHEMA)
-        return self._spark.read.schema(self.SCHEMA).parquet(*parts)
+        return self.table.read()
