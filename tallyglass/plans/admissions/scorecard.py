@@ -50,7 +50,9 @@ def with_decision(candidates: DataFrame) -> DataFrame:
 
 def scorecard(candidates: DataFrame) -> DataFrame:
     """The whole preparation. After one scan for the means it is a projection, with no shuffle."""
-    return candidates.transform(fill_gaps).transform(with_year_grades).transform(with_decision)
+    # The generator parts filling from grading. As one method, their generated code is too long for the JIT compiler.
+    filled = fill_gaps(candidates).withColumn("kt", once(F.col("kt")))
+    return filled.transform(with_year_grades).transform(with_decision)
 
 
 def _filled(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
