@@ -3,11 +3,14 @@
 Equal lines are merged first. Each distinct line's SimHash is cut into 32-bit blocks: by the pigeonhole
 principle two fingerprints that differ in fewer bits than there are blocks agree in one of them. As a word sways
 only half of the blocks, most that differ in more do too. Lines that share a block are screened by length and
-fingerprint, and only those that pass have their text fetched and their edit distance checked.
+fingerprint, and only those that pass have their edit distance checked.
 
 A bucket of very many near copies is cut into overlapping tiles. Once those are linked up, only the lines that
 are still outside the bucket's main group are compared with the rest, so no link is lost and none is repeated
 for every pair.
+
+Fingerprints settle close copies cheaply, but lines can be similar without a single word in common. ``EditJoin``
+therefore finds all links that remain between the groups, in time that grows with the square of the distinct lines.
 """
 
 from collections.abc import Iterator
@@ -25,6 +28,7 @@ from tallyglass.llm import arrays, simhash
 from tallyglass.llm.components import connected_components, in_tables
 from tallyglass.llm.corpus import attach, distinct_documents, ids_and_texts, spare_name
 from tallyglass.llm.edit_distance import within_distance
+from tallyglass.llm.edit_join import EditJoin
 from tallyglass.llm.words import slabs
 from tallyglass.workspace import materialize, scratch, store_and_measure
 
@@ -43,10 +47,9 @@ class LineDedup:
     """Keeps the first occurrence, by ``doc_id`` and line number, of each connected group of similar lines.
 
     Lines end at ``\\n`` and are compared as ``simhash.normalised_words``. Two are linked if they are then equal,
-    or if they share one of their ``blocks`` fingerprint blocks, differ in at most ``MAX_DIFFERING_BITS`` of each
-    64, and one minus their edit distance over the greater length is at least ``similarity``. More blocks find
-    more of the similar pairs. Lines without a word, or under ``min_length`` once normalised, are left alone.
-    Equality is judged by a 64-bit hash. ``tile_lines`` bounds a task's work and never changes a result.
+    or if one minus their edit distance over the greater length is at least ``similarity``. Every such pair counts.
+    Lines without a word, or under ``min_length`` once normalised, are left alone. Equality is judged by a 64-bit
+    hash. The number of fingerprint ``blocks`` and ``tile_lines`` shape the work and never change a result.
     """
 
     similarity: float = 0.85
@@ -86,10 +89,11 @@ class LineDedup:
         merged = occurrences.groupBy("line").agg(earliest, F.expr("count(*) > 1 AS is_repeated"))
         lines = materialize(merged.select("line", "first.*", "is_repeated"))
         suspects = materialize(self._suspects(lines))
-        wanted = materialize(lines.select("line", "doc_id", "line_no").join(suspects, "line", "left_semi"))
-        members = suspects.join(self._fetch(texts, wanted), "line")
+        wanted = lines.select("line", "doc_id", "line_no")
+        fetched = self._fetch(texts, wanted)
+        close_groups = self._groups(suspects.join(fetched, "line"), suspects)
 
-        grouped = wanted.join(self._groups(members, suspects), "line")
+        grouped = wanted.join(self._completed(close_groups, fetched), "line")
         keepers = grouped.groupBy("component").agg(F.min_by("line", F.struct("doc_id", "line_no")).alias("line"))
         near_copies = grouped.join(keepers, "line", "left_anti").select("doc_id", "line_no")
         firsts = lines.filter("is_repeated").selectExpr("line", "(doc_id, line_no) AS first")
@@ -180,6 +184,11 @@ class LineDedup:
             groups = connected_components(groups.union(missed)).toDF("line", "component")
         return groups
 
+    def _completed(self, groups: DataFrame, lines: DataFrame) -> DataFrame:
+        """The groups once the similar lines that their fingerprints didn't bring together are linked too."""
+        labelled = attach(lines, groups, ["line"]).selectExpr("ifnull(component, line) AS component", "length", "text")
+        return connected_components(groups.union(EditJoin(self.similarity).links(labelled))).toDF("line", "component")
+
     def _missed_links(self, crowds: DataFrame) -> DataFrame:
         """Compare the lines outside a crowded bucket's largest group with all of its lines, tile by tile."""
         sizes = crowds.groupBy("bucket", "component").count()
@@ -244,9 +253,8 @@ class LineDedup:
     def _are_similar(self, one: str, other: str) -> bool:
         return within_distance(one, other, self._edit_limit(max(len(one), len(other))))
 
-    def _edit_limit(self, length: int | np.ndarray) -> float | np.ndarray:
-        """The edits that a line may take. The tiny addend undoes the rounding of a decimal fraction."""
-        return (1 - self.similarity) * length + 1e-9
+    def _edit_limit(self, length: int | np.ndarray) -> np.ndarray:
+        return EditJoin(self.similarity).edit_limit(length)
 
     def _lengths_fit(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         return np.abs(one - other) <= self._edit_limit(np.maximum(one, other))

@@ -3,9 +3,11 @@
 import random
 import re
 from collections.abc import Iterable, Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyglass.llm.edit_distance import levenshtein
 from tests.support import table
 
 # Names that the operators use for their own columns.
@@ -27,6 +29,20 @@ def edited(draw: random.Random, words: list[str], edits: int) -> list[str]:
     return words
 
 
+def mistyped(draw: random.Random, text: str, edits: int) -> str:
+    """The text with so many characters replaced, dropped or added."""
+    for _ in range(edits):
+        place, (dropped, added) = draw.randrange(len(text)), draw.choice([(1, "é"), (1, ""), (0, "q")])
+        text = text[:place] + added + text[place + dropped :]
+    return text
+
+
+def are_similar(one: str, other: str, similarity: float) -> bool:
+    """Whether two texts reach an edit similarity, in exact arithmetic."""
+    limit = (1 - Fraction(str(similarity))) * max(len(one), len(other))
+    return abs(len(one) - len(other)) <= limit and levenshtein(one, other) <= limit
+
+
 def corpus(spark: SparkSession, texts: Mapping[int, str | None], with_odd_rows: bool = True) -> DataFrame:
     """The texts by id, with clashing extra columns, and with repeated and null ids that change no result."""
     rows = list(texts.items())

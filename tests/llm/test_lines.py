@@ -1,6 +1,7 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tallyglass.llm import simhash
 from tallyglass.llm.edit_distance import levenshtein, within_distance
 from tallyglass.llm.lines import MAX_DIFFERING_BITS, LineDedup
-from tests.llm.corpora import ODD_TEXTS, corpus, edited, numbered, prose, smallest_reachable
+from tests.llm.corpora import ODD_TEXTS, are_similar, corpus, edited, mistyped, numbered, prose, smallest_reachable
 from tests.support import assert_rows
 
 SHORT_TEXTS = st.text("ab é", max_size=25)
@@ -34,9 +35,7 @@ def expected_texts(texts: dict, dedup: LineDedup) -> list[tuple]:
     for place, line in normal.items():
         if line:
             first.setdefault(line, place)
-    distinct, bits = list(first), fingerprints(list(first), dedup.blocks // 2)
-    pairs = [(distinct[a], distinct[b]) for a, b in np.argwhere(np.triu(are_candidates(bits[:, None], bits), 1))]
-    links = [(first[a], first[b]) for a, b in pairs if 1 - levenshtein(a, b) / max(len(a), len(b)) >= dedup.similarity]
+    links = [(first[a], first[b]) for a, b in combinations(first, 2) if are_similar(a, b, dedup.similarity)]
     keepers, rows = set(smallest_reachable(first.values(), links).values()), []
     for doc, text in texts.items():
         own = [place for place in lines if place[0] == doc]
@@ -77,6 +76,19 @@ def test_crowded_buckets_lose_no_link(spark, as_if_huge, texts):
     assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), expected_texts(texts, dedup))
 
 
+def test_copies_are_found_down_to_the_least_similarity_and_no_further(spark):
+    # The lines and their typing errors are made up for the test.
+    draw, lines = random.Random(7), []
+    for words in [2, 3, 5, 8, 12, 20, 50, 120] * 2:
+        line = " ".join(prose(draw, words))
+        limit = len(line) * 15 // 100
+        spread = "".join("x" if place % 6 == 2 and place < 6 * limit else each for place, each in enumerate(line))
+        lines += [line, spread, mistyped(draw, line, limit), "z" * (limit + 1) + line[limit + 1 :]]
+    texts = numbered(lines)
+    cleaned = LineDedup().remove(corpus(spark, texts, False))
+    assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), expected_texts(texts, LineDedup()))
+
+
 def test_case_digits_punctuation_and_a_typo_do_not_hide_a_copy(spark):
     paragraph = " ".join(prose(random.Random(2), 200))
     texts = {
