@@ -10,7 +10,7 @@ from tallyglass.llm.lines import LineDedup
 from tallyglass.llm.queries import stages, tables
 from tallyglass.llm.substrings import SubstringDedup
 from tallyglass.llm.warc import reading, writing
-from tallyglass.workspace import new_folder, scratch
+from tallyglass.workspace import new_folder, scratch, store_and_measure
 
 CRAWL_RULES = (
     urls.HostRule("allow", "org", "/"),
@@ -74,18 +74,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive all pages, and list the records as the salvage reader finds them."""
+    """Archive all pages, and list the records as the salvage reader finds them.
+
+    Pages of any size are read back. A gap in the archives would lose pages, and raises a ``RuntimeError``.
+    """
     with scratch(spark) as keep:
-        path = writing.write_archives(tables.PAGES.scan(spark, data_dir), out_dir or new_folder(spark, "archives"))
-        records = reading.sound_records(reading.read_archives(spark, path)).selectExpr(
+        folder = out_dir or new_folder(spark, "archives")
+        path, largest = writing.write_and_measure(tables.PAGES.scan(spark, data_dir), folder)
+        findings = reading.read_archives(spark, path, max_record_bytes=largest).selectExpr(
             f"bigint(fields['{writing.PAGE_ID_FIELD.lower()}']) AS page_id",
             "bigint(length(payload)) AS payload_bytes",
             "payload_digest",
             "record_type",
             "record_id",
             "refers_to",
+            "concat(gap_reason, ' at byte ', start, ' of ', file) AS gap",
         )
-        listing = keep(records)
+        listing, gaps = store_and_measure(findings, keep, count=F.count("gap"), example=F.min("gap"))
+        if gaps["count"]:
+            raise RuntimeError(f"The archives just written have {gaps['count']} gap(s), such as: {gaps['example']}")
     return reading.resolve_revisits(listing, ["page_id", "payload_bytes"]).selectExpr(
         "page_id",
         "original.payload_bytes",

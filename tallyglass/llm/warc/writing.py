@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from string import punctuation
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,6 +28,13 @@ _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCo
 _COMPRESSION_LEVEL = 4
 
 
+class Archives(NamedTuple):
+    """A folder of archives, and the bytes of its largest record before compression."""
+
+    path: str
+    max_record_bytes: int
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -43,6 +51,17 @@ def write_archives(
 
     A file appears under its name only when it is complete, and a retried task writes the same files again.
     """
+    return write_and_measure(pages, folder, captured_at, min_revisit_bytes, file_bytes).path
+
+
+def write_and_measure(
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime | None = None,
+    min_revisit_bytes: int = 0,
+    file_bytes: int = FILE_BYTES,
+) -> Archives:
+    """As ``write_archives``, and also give the limit under which a reader takes every record."""
     spark, date = pages.sparkSession, (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = distinct_documents(pages.select("page_id", "url", "html"), "page_id", "html")
     rows = rows.selectExpr("page_id", "url", "binary(ifnull(html, '')) AS payload").withColumn(
@@ -55,19 +74,25 @@ def write_archives(
         address = filesystem.address(spark, path)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            largest = 0
+
+            def member(record: bytes) -> bytes:
+                nonlocal largest
+                largest = max(largest, len(record))
+                return gzip.compress(record, _COMPRESSION_LEVEL, mtime=0)
+
             records = (
                 _record(date, **batch.slice(row, 1).to_pylist()[0]) for batch in batches for row in range(len(batch))
             )
-            members = (gzip.compress(record, _COMPRESSION_LEVEL, mtime=0) for record in records)
-            yield pa.record_batch({"files": [_write_files(members, address, file_bytes)]})
+            _write_files(map(member, records), address, file_bytes)
+            yield pa.record_batch({"largest": [largest]})
 
-        linked.sortWithinPartitions("page_id").mapInArrow(
-            write, "files bigint"
-        ).write.format("noop").mode("append").save()
-    return path
+        written = linked.sortWithinPartitions("page_id").mapInArrow(write, "largest bigint")
+        (max_record_bytes,) = written.selectExpr("ifnull(max(largest), 0)").first()
+    return Archives(path, max_record_bytes)
 
 
-def _write_files(members: Iterator[bytes], address: str, file_bytes: int) -> int:
+def _write_files(members: Iterator[bytes], address: str, file_bytes: int) -> None:
     (store, root), task = fs.FileSystem.from_uri(address), TaskContext.get()
     count, member = 0, next(members, None)
     while member:
@@ -80,7 +105,6 @@ def _write_files(members: Iterator[bytes], address: str, file_bytes: int) -> int
                 member = next(members, None)
         store.move(draft, f"{root}/{name}")
         count += 1
-    return count
 
 
 def _record(date: str, page_id: int, url: str | None, payload: bytes, sha1: bytes, response: dict | None) -> bytes:

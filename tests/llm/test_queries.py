@@ -7,6 +7,7 @@ import random
 import subprocess
 import sys
 import zlib
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ import pytest
 
 from tallyglass.llm.queries import reports, stages, tables
 from tallyglass.llm.quotations import as_conversations, link_replies
+from tallyglass.llm.warc import reading
 from tallyglass.plans.common import sql_for
 from tests.llm.corpora import CLASHING, corpus, prose
 from tests.llm.test_decontamination import expected_report
@@ -68,6 +70,29 @@ def test_the_archive_report_gives_revisits_their_full_payload(spark, tmp_path):
     assert_rows(reports.archive_round_trip(spark, str(tmp_path)), expected)
 
 
+def test_the_archive_report_reads_pages_beyond_the_readers_usual_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reading, "read_archives", partial(reading.read_archives, max_record_bytes=1000))
+    pages = [(1, "u", "é" * 2000), (2, "u", "é" * 2000), (3, "u" * 20_000, "a")]
+    table(spark, tables.PAGES.schema, pages).write.parquet(tables.PAGES.path(str(tmp_path)))
+    listed = reports.archive_round_trip(spark, str(tmp_path)).select("page_id", "payload_bytes", "refers_to")
+    assert_rows(listed, [(1, 4000, 2), (2, 4000, None), (3, 1, None)])
+
+
+def test_the_archive_report_fails_if_its_archives_have_a_gap(spark, tmp_path, monkeypatch):
+    read_archives = reading.read_archives
+
+    def read_damaged(*arguments, **options):
+        # The damage is made up for the test.
+        (file,) = tmp_path.rglob("*.warc.gz")
+        file.write_bytes(file.read_bytes()[:-5])
+        return read_archives(*arguments, **options)
+
+    monkeypatch.setattr(reading, "read_archives", read_damaged)
+    table(spark, tables.PAGES.schema, [(1, "u", "a")]).write.parquet(tables.PAGES.path(str(tmp_path)))
+    with pytest.raises(RuntimeError, match="1 gap.*cut short at byte 0"):
+        reports.archive_round_trip(spark, str(tmp_path), str(tmp_path / "archives"))
+
+
 def test_each_stage_drops_what_it_should_and_keeps_all_columns(spark, tmp_path):
     draw, data_dir = random.Random(0), str(tmp_path)
     article, question, (footer, other) = prose(draw, 200), prose(draw, 30), (" ".join(prose(draw, 40)) for _ in "ab")
