@@ -24,6 +24,11 @@ _MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(wrote|writes|said|a écrit|escribió|schrieb\b.{0,80}) ?:\Z", re.IGNORECASE)
 _SENTENCE_END = re.compile(r"[.!?。！？](?:\s|(?<![.!?]))")
 _OTHER_SEPARATOR = re.compile(r"[^\x00-\x7F\w]")
+# Thai, Lao, Myanmar, Khmer, kana and the Chinese characters, which are written without spaces between words.
+_UNSPACED = re.compile(
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\uFF66-\uFF9F\U00020000-\U0003FFFF]"
+)
 _WORD_RULE = word_rule(ASCII_NON_ALPHANUMERIC.translate(None, b"_\n"))
 
 _PARSED = "content string, passages array<struct<passage: bigint, level: int, words: int>>"
@@ -59,7 +64,7 @@ def parse_message(text: str | None) -> Parsed:
             own.append(block)
         for _, paragraph in groupby(bodies, lambda body: bool(body.strip())):
             for words in _sentences(" ".join(paragraph)):
-                passages[xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63, level] = len(words)
+                passages[xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63, level] = _word_count(words)
     return Parsed("\n\n".join(own), [(*key, words) for key, words in passages.items()])
 
 
@@ -71,13 +76,20 @@ def _sentences(paragraph: str) -> Iterator[list[bytes]]:
     return filter(None, map(bytes.split, lines.encode().translate(_WORD_RULE).split(b"\n")))
 
 
+def _word_count(words: list[bytes]) -> int:
+    """Each character of a script without spaces counts as a word."""
+    passage = b" ".join(words)
+    return len(words) if passage.isascii() else len(_UNSPACED.sub(" _ ", passage.decode()).split())
+
+
 def link_replies(messages: DataFrame, scope: str | None = None, min_words: int = 3) -> DataFrame:
     """Find what each message (``message_id``, ``sent``, ``role``, ``text``) answers, and order the threads.
 
     A quoted passage is traced to the latest earlier message that has it as its own text, among those with the same
-    value in the ``scope`` column if one is named. The parent is the original with at least ``min_words`` quoted
-    words at the shallowest level, then the most words, then the latest. So if the quoted message is missing, a
-    reply hangs on the one quoted within it.
+    value in the ``scope`` column if one is named. The parent is the original quoted at the shallowest level, then
+    with the most words, then the latest. So if the quoted message is missing, a reply hangs on the one quoted
+    within it. A quote of under ``min_words`` words counts if one of its passages has just one earlier original, as
+    a "Thanks" that several have written doesn't tell who is meant. Scripts without spaces count by characters.
 
     Gives ``message_id``, ``sent``, ``role``, ``content`` without quotes, ``parent_id``, its ``quote_level``,
     ``conversation_id`` (the thread's first message), ``depth``, and ``turn``, which counts from 0 by depth and
@@ -144,9 +156,16 @@ def _best_originals(uses: DataFrame, min_words: int) -> DataFrame:
     in_time = OrderedGroups(uses, ["sent", "message_id", -F.col("level")], by=["passage"])
     own = F.expr("if(level = 0, struct(message_id AS parent_id, sent AS parent_sent), NULL)")
     traced = in_time.with_latest("original", own).filter("level > 0 AND original IS NOT NULL").select("*", "original.*")
-    votes = traced.groupBy("message_id", "parent_id", "parent_sent", "level").agg(F.sum("words").alias("words"))
+    # A passage's latest earlier original is its only one if it is also its first.
+    first = F.min_by("message_id", F.struct(F.isnull("sent"), "sent", "message_id")).alias("first_id")
+    short = uses.filter((F.col("level") == 0) & (F.col("words") < min_words))
+    traced = attach(traced, materialize(short.groupBy("passage").agg(first)), ["passage"])
+    votes = traced.groupBy("message_id", "parent_id", "parent_sent", "level").agg(
+        F.sum("words").alias("words"), F.expr("bool_or(parent_id <=> first_id) AS is_sole_original")
+    )
     merit = F.struct(-F.col("level"), "words", F.isnull("parent_sent"), "parent_sent", "parent_id", "level")
-    best = votes.filter(F.col("words") >= min_words).groupBy("message_id").agg(F.max(merit).alias("best"))
+    telling = votes.filter((F.col("words") >= min_words) | F.col("is_sole_original"))
+    best = telling.groupBy("message_id").agg(F.max(merit).alias("best"))
     return best.selectExpr("message_id", "best.parent_id", "best.level AS quote_level")
 
 

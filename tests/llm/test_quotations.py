@@ -32,7 +32,7 @@ def test_a_passage_depends_only_on_the_words_of_its_sentence(line):
     plain = list(dict.fromkeys(" ".join(words) for words in sentences if words))
     passages = parse_message(line).passages
     assert passages == parse_message("\n\n".join(plain)).passages
-    assert [words for _, _, words in passages] == [len(each.split()) for each in plain]
+    assert [words for _, _, words in passages] == [len(re.findall("語|[^語 ]+", each)) for each in plain]
 
 
 def test_a_forest_with_a_hub_and_a_long_chain_is_recovered(spark, either_route):
@@ -59,6 +59,24 @@ def test_a_forest_with_a_hub_and_a_long_chain_is_recovered(spark, either_route):
     assert sorted(row.turn for row in rows if row.conversation_id == 30) == list(range(50))
 
 
+def test_short_quotes_count_unless_their_original_is_in_doubt(spark, either_route):
+    # The messages are made up for the test.
+    mails = [
+        ("Shall we meet on Monday?", None),
+        ("> Shall we meet on Monday?\nWhy not?", 0),
+        ("> > Shall we meet on Monday?\n> Why not?\nThen it is settled.", 1),
+        ("Why not?", None),
+        ("> Why not?\nTwo have asked that by now.", None),
+        ("明天我们去哪里？", None),
+        ("明天我们去哪里？", None),
+        ("> 明天我们去哪里？\n好。", 6),
+        ("> 好。\nありがとう。", 7),
+    ]
+    rows = [(-sent, sent, "user", text, "x") for sent, (text, _) in enumerate(mails)]
+    linked = link_replies(table(spark, MESSAGES, rows))
+    assert_rows(linked.selectExpr("sent", "-parent_id"), [(sent, parent) for sent, (_, parent) in enumerate(mails)])
+
+
 def test_repeated_missing_and_impossible_originals(spark):
     rows = [
         (1, 10, "user", "How do I bake bread?", "food"),
@@ -67,7 +85,7 @@ def test_repeated_missing_and_impossible_originals(spark):
         (4, 30, "assistant", "> how do i bake bread\nWith flour.", "food"),
         (5, 40, None, "> > How do I bake bread?\n> A message that was lost.\nAgreed.", "food"),
         (6, 5, "user", "> How do I bake bread?\nSent too early.", "food"),
-        (7, None, "user", "> With flour.\nToo short a quote.", "food"),
+        (7, None, "user", "> With flour.\nA short quote with one original.", "food"),
         (8, 50, "user", "> It quotes only itself.\nIt quotes only itself.", None),
         (9, 60, "user", None, None),
         (10, 60, "user", "", None),
@@ -77,8 +95,9 @@ def test_repeated_missing_and_impossible_originals(spark):
     assert linked.count() == 10
     assert_rows(
         linked.filter("depth > 0").select("message_id", "parent_id", "quote_level", "turn"),
-        [(4, 2, 1, 1), (5, 2, 2, 2)],
+        [(4, 2, 1, 1), (5, 2, 2, 2), (7, 4, 1, 3)],
     )
     chats = as_conversations(linked, turns_per_row=2).filter("conversation_id IN (2, 9)")
-    expected = [(2, 0, ["How do I bake bread?", "With flour."]), (2, 1, ["Agreed."]), (9, 0, [None])]
+    expected = [(2, 0, ["How do I bake bread?", "With flour."]), (9, 0, [None])]
+    expected += [(2, 1, ["Agreed.", "A short quote with one original."])]
     assert_rows(chats.select("conversation_id", "part", "messages.content"), expected)
