@@ -1,6 +1,6 @@
 """Which of a corpus's fingerprints occur more than once, when there is one for every word.
 
-A Spark row per fingerprint would cost several times the size of the text, so they travel as compressed arrays.
+A Spark row per fingerprint would cost several times the size of the text, so they travel in array columns.
 Each slab of documents sends its distinct fingerprints, with their counts, to the buckets that their values
 choose. The buckets add the counts up and report the recurring ones back to their slabs. A fingerprint thus
 reaches its bucket once per slab, even if a third of all documents hold it.
@@ -13,16 +13,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyglass import settings
-from tallyglass.llm.arrays import mix, mix_pair, ranges, row_numbers, runs
+from tallyglass.llm.arrays import flat_lists, list_array, mix, mix_pair, ranges, row_numbers, runs
 from tallyglass.llm.words import slabs
 
 BUCKET_ENTRIES = 500_000
-# One sender addresses at most so many buckets, so that its arrays stay long. More are reached in several hops.
-MAX_FAN_OUT = 8192
 
-_PARCELS = "bucket int, entries int, planes binary"
+# A row holds what one slab has for one bucket. Its arrays are the fields after the slab, in their order.
+_PLACES = {"doc_id": pa.int64(), "place": pa.int32(), "tag": pa.int32()}
+_SENT = _PLACES | {"count": pa.int32(), "fingerprint": pa.int64()}
+_ANSWERED = _PLACES | {"count": pa.int64(), "first_doc_id": pa.int64(), "first_place": pa.int32()}
 _FIELDS = 7
 # The fields of an entry on the way out. A fingerprint's first entry in a slab carries the count, and its later
 # ones carry none and follow it by a shared tag.
@@ -42,7 +45,6 @@ class Recurring(NamedTuple):
 
 
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-_Addresser = Callable[[np.ndarray], np.ndarray]
 
 
 def map_recurring(
@@ -51,80 +53,51 @@ def map_recurring(
     expected: int,
     report: Callable[[Recurring], pa.Table],
     schema: str,
-    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Apply ``report`` to the recurring fingerprints of a table of unique ``doc_id`` and ``text``.
 
     ``fingerprints`` gives a count per text and the flat values; a value's place is its index within its text.
     ``expected`` is about how many there are in all. It affects the size of tasks and never the result.
     """
-    width = settings.shuffle_partitions(texts.sparkSession)
-    needed = math.ceil(expected / BUCKET_ENTRIES)
-    outward = _Route(_by_fingerprint, max(needed, width), width, max_fan_out)
-    # A slab comes back in one piece, so spare buckets keep large ones from meeting.
-    homeward = _Route(_by_slab, max(8 * needed, width), width, 8 * max_fan_out)
+    buckets = max(math.ceil(expected / BUCKET_ENTRIES), settings.shuffle_partitions(texts.sparkSession))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
             entries = _slab_entries(slab.column("doc_id").to_numpy(), *fingerprints(slab.column("text")))
-            yield from outward.dispatch(entries).to_batches()
-
-    sent = texts.mapInArrow(send, _PARCELS)
-    answers = outward.deliver(sent, lambda entries: homeward.dispatch(_count(entries)), _PARCELS)
-    return homeward.deliver(answers, lambda entries: report(_reunite(entries)), schema)
-
-
-class _Route:
-    """Takes entries to the buckets that ``address`` names, gaining a digit of the bucket's number per shuffle."""
-
-    def __init__(self, address: _Addresser, buckets: int, tasks: int, max_fan_out: int):
-        self._address, self._tasks = address, tasks
-        self._hops = max(1, math.ceil(math.log(buckets, max_fan_out)))
-        self._fan_out = math.ceil(buckets ** (1 / self._hops))
-
-    def dispatch(self, entries: np.ndarray, hop: int = 1) -> pa.Table:
-        """Pack entries into one parcel per next bucket. Digits not yet settled are chosen by the sender."""
-        stride = self._fan_out ** (self._hops - hop)
-        addresses = self._address(entries)
-        digits = addresses % np.uint64(self._fan_out**self._hops) // np.uint64(stride)
-        lane = int(mix(addresses.sum(keepdims=True))[0]) % stride
-        order = np.argsort(digits.astype(np.min_scalar_type(self._fan_out**hop)), kind="stable")
-        entries, digits = entries.take(order, axis=1), digits[order]
-        starts, sizes = runs(digits)
-        codec = pa.Codec("zstd", 1)
-        # With the bytes of equal weight side by side, the unused high bytes of small numbers compress to nothing.
-        planes = entries.view(np.uint8).reshape(_FIELDS, -1, 8).transpose(0, 2, 1)
-        parcels = [
-            codec.compress(planes[:, :, start : start + size].copy(), asbytes=True)
-            for start, size in zip(starts, sizes)
-        ]
-        buckets = (digits[starts] * stride + lane).astype(np.int32)
-        return pa.table(
-            {"bucket": buckets, "entries": sizes.astype(np.int32), "planes": pa.array(parcels, pa.binary())}
-        )
-
-    def deliver(self, parcels: DataFrame, receive: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
-        """Apply ``receive`` to all entries of each bucket."""
-        for hop in range(2, self._hops + 1):
-            parcels = self._gather(parcels, lambda entries, hop=hop: self.dispatch(entries, hop), _PARCELS)
-        return self._gather(parcels, receive, schema)
-
-    def _gather(self, parcels: DataFrame, receive: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
-        grouped = parcels.repartitionById(self._tasks, "bucket").groupBy("bucket")
-        return grouped.applyInArrow(lambda table: receive(_unpack(table)), schema)
-
-
-def _unpack(parcels: pa.Table) -> np.ndarray:
-    sizes, codec = parcels.column("entries").to_pylist(), pa.Codec("zstd")
-    entries, done = np.zeros((_FIELDS, sum(sizes)), np.int64), 0
-    cells = entries.view(np.uint8).reshape(_FIELDS, -1, 8)
-    planes = np.empty((_FIELDS, 8, sum(sizes)), np.uint8)
-    for size, parcel in zip(sizes, parcels.column("planes")):
-        raw = codec.decompress(parcel.as_buffer(), _FIELDS * 8 * size)
-        planes[:, :, done : done + size] = np.frombuffer(raw, np.uint8).reshape(_FIELDS, 8, size)
-        done += size
-    for field, byte in zip(*np.nonzero(planes.max(axis=2))):
-        cells[field, :, byte] = planes[field, byte]
+            chosen = (_by_fingerprint(entries) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+            keys, rows = _as_rows(entries, chosen, _SENT)
+            yield from rows.append_column("bucket", pa.array(keys, pa.int64())).to_batches()
+
+    def answer(rows: pa.Table) -> pa.Table:
+        entries = _count(_as_entries(rows, _SENT))
+        return _as_rows(entries, entries[_SLAB], _ANSWERED)[1]
+
+    sent = texts.mapInArrow(send, _row_type(_SENT).add("bucket", "long"))
+    answers = sent.groupBy("bucket").applyInArrow(answer, _row_type(_ANSWERED))
+    return answers.groupBy("slab").applyInArrow(lambda rows: report(_reunite(_as_entries(rows, _ANSWERED))), schema)
+
+
+def _row_type(columns: dict[str, pa.DataType]) -> StructType:
+    return from_arrow_schema(pa.schema({"slab": pa.int64()} | {name: pa.list_(kind) for name, kind in columns.items()}))
+
+
+def _as_rows(entries: np.ndarray, keys: np.ndarray, columns: dict[str, pa.DataType]) -> tuple[np.ndarray, pa.Table]:
+    """The distinct keys, and a row for each. Entries that share a key must be of one slab."""
+    order = np.argsort(keys, kind="stable")
+    starts, sizes = runs(keys[order])
+    lists = {
+        name: list_array(sizes, pa.array(entries[field].take(order), kind))
+        for field, (name, kind) in enumerate(columns.items(), _DOC)
+    }
+    return keys[order[starts]], pa.table({"slab": entries[_SLAB, order[starts]]} | lists)
+
+
+def _as_entries(rows: pa.Table, columns: dict[str, pa.DataType]) -> np.ndarray:
+    sizes, _ = flat_lists(rows.column("place"))
+    entries = np.zeros((_FIELDS, sizes.sum()), np.int64)
+    entries[_SLAB] = np.repeat(rows.column("slab").to_numpy(), sizes)
+    for field, name in enumerate(columns, _DOC):
+        entries[field] = flat_lists(rows.column(name))[1]
     return entries
 
 
@@ -135,10 +108,6 @@ def _by_fingerprint(entries: np.ndarray) -> np.ndarray:
     return addresses
 
 
-def _by_slab(entries: np.ndarray) -> np.ndarray:
-    return mix(entries[_SLAB])
-
-
 def _slab_entries(doc_ids: np.ndarray, counts: np.ndarray, values: np.ndarray) -> np.ndarray:
     entries = np.zeros((_FIELDS, len(values)), np.int64)
     entries[_SLAB], entries[_DOC], entries[_PLACE] = doc_ids.min(), np.repeat(doc_ids, counts), ranges(0, counts)

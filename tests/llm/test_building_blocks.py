@@ -1,6 +1,7 @@
 """Words and their hashes, recurring fingerprints, connected components and settling ids."""
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -39,8 +40,8 @@ def test_slabs_are_bounded_but_never_cut_a_text():
     assert [len(slab) for slab in slabs([batch], capacity=200)] == [1, 2, 2]
 
 
-@pytest.mark.parametrize("max_fan_out", [2, 100])
-def test_recurring_fingerprints_get_their_count_and_first_place(spark, as_if_huge, max_fan_out):
+@pytest.mark.parametrize("expected", [3_000_000, 10**13])
+def test_recurring_fingerprints_get_their_count_and_first_place(spark, as_if_huge, capsys, expected):
     draw = random.Random(1)
     texts = {
         doc: [str(draw.choice([0, draw.randrange(900)])) for _ in range(draw.randrange(20))] for doc in range(-9, 99)
@@ -54,14 +55,17 @@ def test_recurring_fingerprints_get_their_count_and_first_place(spark, as_if_hug
     found = map_recurring(
         table(spark, "doc_id bigint, text string", rows),
         lambda column: Words.split(column, word_rule(WHITE_SPACE)).windows(1),
-        3_000_000,
+        expected,
         lambda recurring: pa.table(recurring._asdict()),
         "doc_id bigint, place bigint, occurrences bigint, first_doc_id bigint, first_place bigint",
-        max_fan_out,
     )
     assert_rows(
         found, [(*each, len(group), *group[0]) for group in places.values() if len(group) > 1 for each in group]
     )
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert any("fingerprint#" in columns for columns in shuffled)
+    assert any("first_place#" in columns for columns in shuffled)
 
 
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30))))
