@@ -75,6 +75,12 @@ class Words:
         """All words in order."""
         return string_array(self.lengths, self.data[self.data != _SPACE], pa.string())
 
+    def single_spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words with one space after each, and where each word starts in them, and the last ends."""
+        is_kept = self.data != _SPACE
+        is_kept[self.starts + self.lengths] = True
+        return self.data[is_kept], offsets(self.lengths + 1)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time."""
         octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
