@@ -7,7 +7,10 @@ from tallyglass.llm import decontamination, quality, sharding, urls
 from tallyglass.llm.corpus import over_all_cores
 from tallyglass.llm.jaccard import JaccardJoin
 from tallyglass.llm.lines import LineDedup
+from tallyglass.llm.phrases.collocations import top_collocations
 from tallyglass.llm.queries import stages, tables
+from tallyglass.llm.search import LexicalSearch
+from tallyglass.llm.simhash_dedup import SimHashDedup
 from tallyglass.llm.substrings import SubstringDedup
 from tallyglass.llm.warc import reading, writing
 from tallyglass.workspace import new_folder, scratch, store_and_measure
@@ -119,3 +122,21 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), spacing, " "))
     cleaned = SubstringDedup().remove(tables.DOCUMENTS.scan(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item's words, to find leaks that were reworded."""
+    return LexicalSearch().rank(tables.DOCUMENTS.scan(spark, data_dir), tables.BENCHMARK.scan(spark, data_dir))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases, with the counts of the phrase, its two parts and all words."""
+    return top_collocations(tables.DOCUMENTS.scan(spark, data_dir)).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score"
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and its group of fingerprints that lie two bits apart at most."""
+    groups = SimHashDedup().components(tables.DOCUMENTS.scan(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

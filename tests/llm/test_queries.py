@@ -20,6 +20,7 @@ from tallyglass.plans.common import sql_for
 from tests.llm.corpora import CLASHING, corpus, prose
 from tests.llm.test_decontamination import expected_report
 from tests.llm.test_quality import base_counts
+from tests.llm.test_simhash_dedup import expected_groups
 from tests.support import assert_matches_sql, assert_rows, records, run_selected, sample_tables, table
 
 REPORTS = [
@@ -31,6 +32,9 @@ REPORTS = [
     "archive_round_trip",
     "near_duplicate_groups",
     "deduplicated_substrings",
+    "benchmark_search",
+    "phrase_collocations",
+    "simhash_groups",
 ]
 
 
@@ -39,9 +43,24 @@ def texts() -> dict:
     return {row["doc_id"]: row["text"] for row in records(sample_tables(), "documents")}
 
 
-@pytest.mark.parametrize("report", [reports.near_duplicate_groups, reports.deduplicated_substrings])
-def test_reports_equal_their_sql(spark, report):
-    assert_matches_sql(report(spark, sample_tables()), sql_for(report), sample_tables())
+@pytest.mark.parametrize(
+    ("report", "scale"),
+    [
+        (reports.near_duplicate_groups, "sf0.001"),
+        (reports.deduplicated_substrings, "sf0.001"),
+        (reports.benchmark_search, "sf0.01"),
+        (reports.phrase_collocations, "sf0.01"),
+    ],
+)
+def test_reports_equal_their_sql(spark, report, scale):
+    result = report(spark, sample_tables(scale))
+    assert not result.isEmpty()
+    assert_matches_sql(result, sql_for(report), sample_tables(scale))
+
+
+def test_the_simhash_report(spark, texts):
+    expected = [(doc, f"{bits:016x}", root) for doc, bits, root in expected_groups(texts)]
+    assert_rows(reports.simhash_groups(spark, sample_tables()), expected)
 
 
 def test_the_contamination_report(spark, texts):
