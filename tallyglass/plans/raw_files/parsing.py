@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import as_column
 from tallyglass.plans.clinic.pulse import VISIT_SCHEMA
 from tallyglass.sources import column_json, delimited
+from tallyglass.sources.inference import typed_cells
 from tallyglass.sources.tables import Table
 
 RAW_LINES = Table("raw_lines", "file_id bigint, line_no bigint, layout string, line_text string")
@@ -16,10 +16,6 @@ HEART_EXAM_SCHEMA = (
 )
 # NA is a kind of chest pain, and a question mark stands for an unknown vessel count.
 HEART_EXAM_MARKERS = {"cp": [""], "ca": ["", "NA", "?"]}
-_CELL = (
-    "struct<column_name: string, inferred_type: string, "
-    "integer_value: bigint, decimal_value: double, text_value: string>"
-)
 CODE_SCHEMA = "c0 bigint, c1 bigint, c2 bigint"
 SHELL_SIZE_SCHEMA = "presz double, postsz double, inc double, year int, lf int"
 TALLY_SCHEMA = "white bigint, red bigint, blue bigint, green bigint, animal string"
@@ -38,13 +34,8 @@ def read_headed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heart examinations loaded without a schema, as one row per cell with its column's inferred type."""
-    table = delimited.load_csv(_lines(spark, data_dir, "clinic"), missing_by_column=HEART_EXAM_MARKERS).table
-    cells = []
-    for column in table.schema.fields[2:]:
-        kind = column.dataType.simpleString()
-        values = [as_column(column.name) if slot == kind else F.lit(None) for slot in ("bigint", "double", "string")]
-        cells.append(F.struct(F.lit(column.metadata["header"]), F.lit(kind), *values).cast(_CELL))
-    return table.select("file_id", "line_no", F.inline(F.array(*cells).cast(f"array<{_CELL}>")))
+    table = delimited.load_csv_lines(_lines(spark, data_dir, "clinic"), missing_by_column=HEART_EXAM_MARKERS).table
+    return table.select("file_id", "line_no", typed_cells(table))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

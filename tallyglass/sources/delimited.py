@@ -1,8 +1,8 @@
 """Readers for untidy delimited text, which account for every line.
 
 Each takes a folder or a table of lines (see ``sources.lines``) and keeps ``file_id`` and ``line_no``, so
-a rejected row can be traced to its place. A record is one line. For well-formed CSV, whose fields may
-span lines, see ``sources.csv_files``.
+a rejected row can be traced to its place. Except in ``load_csv`` a record is one line, so that a stray quote
+spoils only that line. Where quoted fields span lines, hand them the table that ``sources.records`` reads.
 """
 
 import logging
@@ -10,7 +10,7 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -20,8 +20,9 @@ from tallyglass.functions.missing import replace_sentinels
 from tallyglass.operators.joins import LookupTable, collect_levels, lookup
 from tallyglass.operators.positions import with_position
 from tallyglass.operators.reshaping import distinct_names
-from tallyglass.sources.inference import SAFE_INTEGER_PATTERN, with_inferred_types, without_markers
+from tallyglass.sources import inference
 from tallyglass.sources.lines import Lines, as_lines, without_byte_order_mark
+from tallyglass.sources.records import read_records
 from tallyglass.workspace import materialize, store_and_measure
 
 DEFAULT_MISSING = ("", "NA")
@@ -158,7 +159,7 @@ def infer_csv_types(source: Lines, missing: Sequence[str] = DEFAULT_MISSING, sep
     cell = F.col("cell")
     kind = (
         F.when(cell.isin(*missing), "missing")
-        .when(cell.rlike(SAFE_INTEGER_PATTERN), "integer")
+        .when(inference.has_safe_digits(cell), "integer")
         .when(cell.rlike(DECIMAL_PATTERN), "decimal")
         .otherwise("text")
     )
@@ -191,14 +192,35 @@ def load_csv(
     missing_by_column: Mapping[str, Sequence[str]] | None = None,
     separator: str = ",",
 ) -> LoadedCsv:
-    """Read headed CSV into a typed table without being given a schema.
+    """Read any writer's headed CSV into a typed table, without a schema. Quoted fields may span lines.
 
     Columns go by each file's own header, so files may differ in their order and choice, and are typed from all
-    their values. A short line ends in nulls. One with surplus fields or an open quote is dropped, and the number
+    their values. A short record ends in nulls. One with surplus fields or an open quote is dropped, and the number
     of those is logged. Of two fields with one name the first counts, and names that Spark can't tell apart are
     numbered; ``header`` in a column's metadata is its name as written. For the markers see ``read_headed_csv``.
     """
-    lines = without_byte_order_mark(as_lines(source)).filter("line_text != ''")
+    records = read_records(SparkSession.active(), source, separator) if isinstance(source, str) else as_lines(source)
+    return _load(records, missing, missing_by_column, separator, inference.fits_bigint)
+
+
+def load_csv_lines(
+    source: Lines,
+    missing: Sequence[str] = DEFAULT_MISSING,
+    missing_by_column: Mapping[str, Sequence[str]] | None = None,
+    separator: str = ",",
+) -> LoadedCsv:
+    """``load_csv`` for hand-edited files, in which each line is a record. Integers of over 18 digits are decimals."""
+    return _load(as_lines(source), missing, missing_by_column, separator, inference.has_safe_digits)
+
+
+def _load(
+    lines: DataFrame,
+    missing: Sequence[str],
+    missing_by_column: Mapping[str, Sequence[str]] | None,
+    separator: str,
+    is_integer: inference.IntegerTest,
+) -> LoadedCsv:
+    lines = without_byte_order_mark(lines).filter("line_text != ''")
     fields = csv_fields("line_text", separator)
     headers = LookupTable(lines.filter("line_no = 0").select("file_id", fields.alias("_names")))
     found = collect_levels(headers.table.select(F.posexplode("_names")).groupBy("col").min("pos"), "column names")
@@ -215,7 +237,8 @@ def load_csv(
     log.info("Dropped %d records with surplus fields or an open quote", figures["dropped"])
 
     markers = {slot: (missing_by_column or {}).get(name, missing) for slot, name in zip(slots, names)}
-    typed = with_inferred_types(without_markers(stored.filter("line_text IS NULL"), slots, missing, markers), slots)
+    texts = inference.without_markers(stored.filter("line_text IS NULL"), slots, missing, markers)
+    typed = inference.with_inferred_types(texts, slots, is_integer)
     shown = distinct_names(["file_id", "line_no", *names])[2:]
     columns = [F.col(slot).alias(label, metadata={"header": name}) for slot, label, name in zip(slots, shown, names)]
     dropped = stored.filter("line_text IS NOT NULL").select("file_id", "line_no", "line_text")

@@ -94,3 +94,20 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Compute the table, and count the rows that its shuffles wrote."""
+    df.collect()
+    pending, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        pending += [children.apply(place) for place in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+    return rows
