@@ -22,6 +22,14 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """A column name like ``name`` that is none of the taken ones, in any case."""
+    lowered = set(map(str.lower, taken))
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def as_column(column: ColumnLike) -> Column:
     """The column of that name, or the expression itself."""
     return F.col(quoted(column)) if isinstance(column, str) else column

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tallyglass import settings
-from tallyglass.functions.columns import all_of, as_column, quoted
+from tallyglass.functions.columns import all_of, as_column, constant_array, quoted, unused_name
 from tallyglass.operators.nulls import nan_as_null
 from tallyglass.session import side_by_side
 from tallyglass.workspace import materialize, store_and_measure
@@ -18,13 +18,16 @@ from tallyglass.workspace import materialize, store_and_measure
 LookupType = Literal["inner", "left", "left_semi"]
 JoinType = Literal["inner", "left", "full", "left_semi", "left_anti"]
 
-# Only the heaviest keys are salted. Any other key holds under a thousandth of the rows, and is
-# joined as usual.
-MAX_SALTED_KEYS = 1_000
+# At least so many of the heaviest keys are salted, and four for each shuffle partition. Any other key holds
+# under a quarter of a task's even share of the rows, and is joined as usual.
+MIN_SALTED_KEYS = 1_000
 # How often a key right at the group row limit turns up in the sample that looks for heavy keys.
 _SAMPLED_AT_LIMIT = 100
 _ROW_OVERHEAD_BYTES = 48
-_SALT = "_salt"
+_FILTER_WORD_BYTES = 64
+
+# For each heavy key's hash, the number of tasks that its rows on one side would fill.
+_Loads = dict[int, int]
 
 
 class TooManyLevels(ValueError):
@@ -58,7 +61,7 @@ class LookupTable:
     """
 
     def __init__(self, table: DataFrame, is_stored: bool = False, frequency: Column | None = None, **figures: Column):
-        row_bytes, limit = _row_bytes(table), settings.broadcast_byte_limit(table.sparkSession)
+        row_bytes, limit = broadcast_bytes(table), settings.broadcast_byte_limit(table.sparkSession)
         figures["_bytes"] = F.sum(row_bytes)
         if frequency is not None:
             figures["_uses"] = F.sum(frequency)
@@ -91,6 +94,30 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: LookupType
     return LookupTable(table).attach_to(rows, on, how) if on else with_summary(rows, table)
 
 
+def sized_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int) -> DataFrame:
+    """Left-join a table with one row per key, whose ``broadcast_bytes`` have been added up already."""
+    if table_bytes <= settings.broadcast_byte_limit(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(on), "left")
+    return balanced_join(rows, table, on, "left")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``keys``, and those whose key surely isn't, without shuffling any.
+
+    The keys, which must have the same types, are broadcast as the non-empty words of a Bloom filter. That never
+    outgrows the broadcast limit: with millions of keys it only errs more often. Null is a key like any other.
+    """
+    words = max(settings.broadcast_byte_limit(rows.sparkSession) // _FILTER_WORD_BYTES, 1)
+    hashed = f"xxhash64({', '.join(map(quoted, on))})"
+    place = F.expr(f"pmod({hashed} >> 18, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12)))
+    number, word = (unused_name(name, rows.columns) for name in ("_word_no", "_word"))
+    sieve = keys.groupBy(place.alias(number)).agg(F.bit_or(bits).alias(word))
+    probed = rows.join(F.broadcast(sieve), place == F.col(number), "left")
+    may_match = F.col(word).bitwiseAND(bits).eqNullSafe(bits)
+    return probed.filter(may_match).drop(number, word), probed.filter(~may_match).drop(number, word)
+
+
 def balanced_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType = "inner", nulls_match: bool = False
 ) -> DataFrame:
@@ -100,7 +127,7 @@ def balanced_join(
     right rows are repeated for each salt. All other rows join as usual.
     """
     left, right = nan_as_null(left, on), nan_as_null(right, on)
-    return _salted_join(left, right, on, how, nulls_match, *_heavy_keys(left, on))
+    return _salted_join(left, right, on, how, nulls_match, _heavy_keys(left, _key_hash(left, right, on)))
 
 
 def symmetric_join(
@@ -108,71 +135,119 @@ def symmetric_join(
 ) -> DataFrame:
     """A ``balanced_join`` in which keys may be very frequent on either side.
 
-    The keys that are heavy in ``right`` are joined on their own, with the sides exchanged.
+    The keys that are heavy in ``right`` are joined on their own, each on a grid of tasks that parts both its sides.
     """
     left, right = nan_as_null(left, on), nan_as_null(right, on)
     if how in ("left_semi", "left_anti"):
         return balanced_join(left, right.select(*map(as_column, on)).distinct(), on, how, nulls_match)
-    samples = [partial(_heavy_keys, side, on) for side in (left, right)]
-    heavy_left, (heavy, salts) = side_by_side(left.sparkSession, *samples)
+    key = _key_hash(left, right, on)
+    heavy_left, heavy = side_by_side(left.sparkSession, *[partial(_heavy_keys, side, key) for side in (left, right)])
     if not heavy:
-        return _salted_join(left, right, on, how, nulls_match, *heavy_left)
-    is_heavy = _key_hash(right, on).isin(heavy)
+        return _salted_join(left, right, on, how, nulls_match, heavy_left)
+    is_heavy = key.isin(list(heavy))
     crowd, partners = right.filter(is_heavy), left.filter(is_heavy)
+    others = {hashed: load for hashed, load in heavy_left.items() if hashed not in heavy}
     parts = [
-        _salted_join(left.filter(~is_heavy), right.filter(~is_heavy), on, how, nulls_match, *heavy_left),
-        _salted_join(crowd, partners, on, "left" if how == "full" else "inner", nulls_match, heavy, salts),
+        _salted_join(left.filter(~is_heavy), right.filter(~is_heavy), on, how, nulls_match, others),
+        _grid_join(partners, crowd, on, nulls_match, heavy_left, heavy),
     ]
     if how != "inner":
         parts.append(symmetric_join(partners, crowd, on, "left_anti", nulls_match))
+    if how == "full":
+        parts.append(symmetric_join(crowd, partners, on, "left_anti", nulls_match))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType, nulls_match: bool, heavy: list[int], salts: int
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType, nulls_match: bool, heavy: _Loads
 ) -> DataFrame:
     if not heavy:
         return _join(left, right, on, how, nulls_match)
     if how == "full":
         unmatched = _join(right, left.select(*map(as_column, on)).distinct(), on, "left_anti", nulls_match)
-        return _salted_join(left, right, on, "left", nulls_match, heavy, salts).unionByName(unmatched, True)
-    is_heavy = _key_hash(left, on).isin(heavy)
-    cells = [as_column(field.name) for field in left.schema if isinstance(field.dataType, AtomicType)]
-    # The task's number parts rows that are copies of each other, and is the same when the task is retried.
-    dealt = F.when(is_heavy, F.pmod(F.hash(*cells, F.spark_partition_id()), F.lit(salts))).otherwise(0)
+        return _salted_join(left, right, on, "left", nulls_match, heavy).unionByName(unmatched, True)
+    is_heavy, salt = _key_hash(left, right, on).isin(list(heavy)), unused_name("_salt", left.columns + right.columns)
+    salts = min(max(heavy.values()), 4 * settings.shuffle_partitions(left.sparkSession))
+    dealt = F.when(is_heavy, _dealt(left, F.lit(salts))).otherwise(0)
     repeated = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
-    joined = _join(left.withColumn(_SALT, dealt), right.withColumn(_SALT, repeated), [*on, _SALT], how, nulls_match)
-    return joined.drop(_SALT)
+    joined = _join(left.withColumn(salt, dealt), right.withColumn(salt, repeated), [*on, salt], how, nulls_match)
+    return joined.drop(salt)
+
+
+def _grid_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], nulls_match: bool, heavy_left: _Loads, heavy_right: _Loads
+) -> DataFrame:
+    """The inner join of rows whose keys are all heavy on the right (Okcan and Riedewald, 2011).
+
+    A left row is dealt to one row of its key's grid, and a right row to one column, so any two meet in exactly one
+    cell. The cells of a key go to different tasks.
+    """
+    tasks, key = max(settings.shuffle_partitions(left.sparkSession), 4), _key_hash(left, right, on)
+    shapes = [grid_shape(heavy_left.get(hashed, 1), load, tasks) for hashed, load in heavy_right.items()]
+    place = F.array_position(constant_array(heavy_right, "bigint"), key).cast("int")
+    height, width = (F.element_at(constant_array(sides, "int"), place) for sides in zip(*shapes))
+    task = unused_name("_task", left.columns + right.columns)
+
+    def spread(side: DataFrame, bands: Column, band_step: Column, copies: Column, copy_step: Column) -> DataFrame:
+        first = side.withColumn(task, F.pmod(key, F.lit(tasks)) + _dealt(side, bands) * band_step)
+        cells = first.withColumn(task, F.explode(F.sequence(task, F.col(task) + (copies - 1) * copy_step, copy_step)))
+        return cells.withColumn(task, (F.col(task) % tasks).cast("int")).repartitionById(tasks, task)
+
+    sides = spread(left, height, width, width, F.lit(1)), spread(right, width, F.lit(1), height, width)
+    return _join(*sides, [*on, task], "inner", nulls_match, exact=[task]).drop(task)
+
+
+def grid_shape(left_load: int, right_load: int, cells: int) -> tuple[int, int]:
+    """Into how many parts to cut the two sides of a key, given how many tasks each would fill, and 4 or more cells.
+
+    Both sides are scaled down alike, which copies the fewest rows. A side that fills several tasks is always cut.
+    """
+    lighter, heavier = sorted((left_load, right_load))
+    few = min(lighter, max(2, math.isqrt(cells * lighter // heavier)))
+    many = min(heavier, cells // few)
+    return (many, few) if left_load >= right_load else (few, many)
+
+
+def _dealt(rows: DataFrame, hands: Column) -> Column:
+    cells = [as_column(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    # The task's number parts rows that are copies of each other, and is the same when the task is retried.
+    return F.pmod(F.hash(*cells, F.spark_partition_id()), hands)
 
 
-def _key_hash(left: DataFrame, on: Sequence[str]) -> Column:
-    """A hash of the key that is the same on both sides, even if their key types differ in width."""
-    return F.xxhash64(*[as_column(name).try_cast(left.schema[name].dataType) for name in on])
+def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key that is the same on both sides, even if their key types differ."""
+    common = left.select(*map(as_column, on)).union(right.select(*map(as_column, on))).schema
+    return F.xxhash64(*[as_column(name).try_cast(field.dataType) for name, field in zip(on, common)])
 
 
-def _heavy_keys(left: DataFrame, on: Sequence[str]) -> tuple[list[int], int]:
-    """The hashes of the keys with too many rows for one task, and how many salts the heaviest needs."""
-    limit = settings.group_row_limit(left.sparkSession)
+def _heavy_keys(rows: DataFrame, key: Column) -> _Loads:
+    """The keys with too many rows for one task, heaviest first."""
+    limit, width = settings.group_row_limit(rows.sparkSession), settings.shuffle_partitions(rows.sparkSession)
     at_limit = min(limit, _SAMPLED_AT_LIMIT)
-    sample = left.select(_key_hash(left, on).alias("key")).sample(at_limit / limit, seed=0)
+    sample = rows.select(key.alias("key")).sample(at_limit / limit, seed=0)
     counts = sample.groupBy("key").count().filter(F.col("count") > at_limit)
-    heavy = counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
-    needed = math.ceil(heavy[0]["count"] / at_limit) if heavy else 1
-    return [row["key"] for row in heavy], min(needed, 4 * settings.shuffle_partitions(left.sparkSession))
+    heavy = counts.orderBy(F.desc("count")).limit(max(MIN_SALTED_KEYS, 4 * width)).collect()
+    return {hashed: math.ceil(count / at_limit) for hashed, count in heavy}
 
 
-def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType, nulls_match: bool) -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType, nulls_match: bool, exact: Sequence[str] = ()
+) -> DataFrame:
+    """The ``exact`` keys are never null, and are compared plainly so that a partitioning by them serves the join."""
     if not nulls_match:
         return left.join(right, list(on), how)
-    renamed = {name: f"_right_{place}" for place, name in enumerate(on)}
-    condition = all_of(as_column(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
+    renamed = {name: unused_name(f"_right_{place}", left.columns + right.columns) for place, name in enumerate(on)}
+    condition = all_of(
+        as_column(name) == F.col(other) if name in exact else as_column(name).eqNullSafe(F.col(other))
+        for name, other in renamed.items()
+    )
     joined = left.join(right.withColumnsRenamed(renamed), condition, how)
     if how == "full":
         joined = joined.withColumns({name: F.coalesce(as_column(name), other) for name, other in renamed.items()})
     return joined.drop(*renamed.values())
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def broadcast_bytes(table: DataFrame) -> Column:
     """About how much memory a row takes on the build side of a hash join."""
     sizes = [f"{_ROW_OVERHEAD_BYTES + 16 * len(table.columns)}L"]
     for field in table.schema:

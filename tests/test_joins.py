@@ -50,6 +50,31 @@ def test_a_merge_spreads_a_key_that_is_heavy_on_the_right(spark, as_if_huge):
     assert sum(sizes) == 9_000 and max(sizes) < 5_000
 
 
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(300, 300), (3_000, 30), (30, 3_000)])
+def test_no_task_gets_a_whole_side_of_a_key_that_is_heavy_on_both(spark, as_if_huge, left_rows, right_rows):
+    left = spark.range(left_rows + 9).selectExpr("id AS one", f"if(id < {left_rows}, NULL, id - {left_rows}) AS key")
+    right = spark.range(right_rows + 5).selectExpr("id AS two", f"if(id < {right_rows}, NULL, id - {right_rows}) key")
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        merged = combining.merge_on_key(left, right, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(merged) == len(merged.drop_duplicates(["one", "two"])) == left_rows * right_rows + 5
+    shares = merged[merged.key.isna()].groupby("task")[["one", "two"]].nunique()
+    assert len(shares) == 16 and shares.one.max() < 0.8 * left_rows and shares.two.max() < 0.8 * right_rows
+    assert shares.sum().sum() <= 8 * min(left_rows, right_rows) + 2 * max(left_rows, right_rows)
+
+
+def test_a_grid_follows_both_loads_and_stays_within_its_cells():
+    shapes = [joins.grid_shape(*loads, 64) for loads in [(1, 500), (3, 5), (250, 2), (900, 900), (100, 1600)]]
+    assert shapes == [(1, 64), (3, 5), (32, 2), (8, 8), (2, 32)]
+
+
+@pytest.mark.parametrize("right_copies", [1, 9])
+def test_columns_named_like_the_working_ones_survive_a_heavy_key(spark, as_if_huge, right_copies):
+    left = spark.range(50).selectExpr("0 AS key", "id AS _salt", "id AS _right_0")
+    right = spark.range(right_copies).selectExpr("0 AS key", "id AS _task")
+    merged = combining.merge_on_key(left, right, ["key"], "full").select("key", "_salt", "_right_0", "_task")
+    assert_rows(merged, [(0, one, one, other) for one in range(50) for other in range(right_copies)])
+
+
 @pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "copies"])
 def test_a_heavy_key_is_spread_over_the_tasks(spark, as_if_huge, columns):
     left = spark.range(9_000, numPartitions=24).withColumn("key", F.expr("if(id % 10 < 9, 0, id)")).select(columns)
