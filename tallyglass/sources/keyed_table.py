@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tallyglass.operators.joins import split_by_keys
 from tallyglass.session import small_table
 from tallyglass.sources import filesystem
 from tallyglass.sources.versions import complete_versions, latest_version, new_version
 
 ROWS_PER_BUCKET = 2_000_000
 MAX_LAYERS = 8
+# Picking out the changed keys takes a second scan, which pays if the largest layer has this many times their rows.
+_DOMINANCE = 2
 _MANIFEST = "_layers.json"
 
 
@@ -49,9 +52,19 @@ class KeyedTable:
     _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
-        """The current rows; none before the first upsert. After ``compact`` this is a plain scan."""
-        layers = self.layers()
-        return self._resolved(self._scan(layers)) if len(layers) > 1 else self._scan(layers)
+        """The current rows; none before the first upsert. After ``compact`` this is a plain scan.
+
+        Of a layer that holds most of the table, only the rows whose keys other layers have too are shuffled.
+        """
+        layers = sorted(self.layers(), key=lambda layer: layer.rows)
+        if len(layers) < 2:
+            return self._scan(layers)
+        *smaller, largest = layers
+        if largest.rows < _DOMINANCE * sum(layer.rows for layer in smaller):
+            return self._resolved(self._scan(layers))
+        changes = self._scan(smaller)
+        touched, untouched = split_by_keys(self._scan([largest]), changes, self.key)
+        return untouched.union(self._resolved(touched.union(changes)))
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge rows into the table. Readers see all of the change or, after a failure, none."""

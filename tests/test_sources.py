@@ -6,17 +6,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyglass.plans.epidemic.reports import CASE_REPORTS, case_severity, case_severity_from_csv
 from tallyglass.plans.exams import storing
 from tallyglass.plans.exams.table import EXAM_RESULTS
 from tallyglass.plans.passengers.upkeep import csv_round_trip, drop_sparse_columns
 from tallyglass.plans.raw_files import parsing
-from tallyglass.settings import configured
+from tallyglass.settings import BROADCAST_BYTE_LIMIT, configured
 from tallyglass.sources import column_json, csv_files, delimited, versions
 from tallyglass.sources.corpus_folder import corpus_categories, read_corpus
+from tallyglass.sources.keyed_table import KeyedTable
 from tallyglass.sources.lines import read_lines
-from tests.support import assert_rows, plan_of, records, sample_tables, table
+from tests.support import assert_rows, plan_of, records, sample_tables, shuffled_rows, table
 
 
 def folder_with(root: Path, files: dict[str, str]) -> str:
@@ -172,7 +174,7 @@ def test_one_large_report_file_is_read_in_several_splits(spark, tmp_path):
 def test_files_with_different_headers_load_as_one_typed_table(spark, either_route, tmp_path):
     first = 'n,x,code,none\n+1,"2",NA,\n\nNA,1e3\n1,2,3,4,5\n1,"open\n'
     folder = folder_with(tmp_path, {"a.csv": first, "b.csv": 'code,N,n\n"a,""b",1234567890123456789,-7\n'})
-    loaded, dropped = delimited.load_csv(folder, missing_by_column={"code": [""]})
+    loaded, dropped = delimited.load_csv_lines(folder, missing_by_column={"code": [""]})
     assert loaded.dtypes[2:] == [
         ("code", "string"), ("n", "bigint"), ("N (2)", "double"), ("x", "double"), ("none", "double")
     ]
@@ -261,6 +263,27 @@ def test_an_upsert_costs_what_its_batch_costs_and_compaction_resizes_the_buckets
     assert len(scores.superseded()) == 2 and stored_rows() == 200_050
 
 
+def test_reading_after_a_small_upsert_shuffles_only_the_changed_keys(spark, tmp_path):
+    scores, cells = storing.score_table(spark, str(tmp_path)), ["1L AS attempts", "'yes' AS qualified"]
+    for batch, candidates in enumerate([spark.range(100_000), spark.range(60_000, 110_000, 1_000)]):
+        storing.assign_scores(scores, candidates.selectExpr("id stt", f"{batch}L result_no", f"{batch}D score", *cells))
+    expected = [(0.0, 0, 99_960), (1.0, 0, 40), (1.0, 1, 10)]
+    assert_rows(scores.read().groupBy("score", "first_result_no").count(), expected)
+    # The filter's 50 words, the 50 new rows, and the 40 old rows that they replace.
+    assert shuffled_rows(scores.read()) <= 2 * 50 + 50 + 40
+    with configured(spark, {BROADCAST_BYTE_LIMIT: "200"}):
+        assert_rows(scores.read().groupBy("score", "first_result_no").count(), expected)
+
+
+def test_null_keys_are_merged_on_reading_too(spark, tmp_path):
+    schema, key = "a string, b double, n bigint", ["a", "b"]
+    highest = KeyedTable(spark, str(tmp_path), schema, key, lambda rows: rows.groupBy(key).agg(F.max("n").alias("n")))
+    keys = [(a, b) for a in (None, "", "x") for b in (None, 0.0, 1.0, 2.0)]
+    highest.upsert(table(spark, schema, [(*key, 1) for key in keys]))
+    highest.upsert(table(spark, schema, [(None, None, 2), ("x", -0.0, 2), ("", None, 0)]))
+    assert_rows(highest.read(), [(*key, 1 + (key in [(None, None), ("x", 0.0)])) for key in keys])
+
+
 def test_narrowed_tables_are_delivered_with_all_their_rows(spark, odd_tables, tmp_path):
     verdicts = drop_sparse_columns(spark, odd_tables, str(tmp_path)).filter("is_kept").orderBy("kept_no").collect()
     for rule in ("any", "all", "threshold"):
