@@ -14,9 +14,6 @@ from tallyglass.functions.columns import ColumnLike, as_column, constant_array,
 Operand = ColumnLike | float
 BinaryOperation = Callable[[Column, Column], Column]
 
-# Up to this length a compiled scan of a list is faster than an interpreted binary search.
-_SCANNED_LENGTH = 128
-
 
 def _length(array: Column) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0))
@@ -192,22 +189,6 @@ def indicator(label: ColumnLike, width: int) -> Column:
     return F.when(as_column(label).between(0, width - 1), one_hot(label, width))
 
 
-def place_in_sorted(texts: Sequence[str], text: Column) -> Column:
-    """The index of a text in a sorted list of any length, or -1 if it isn't there."""
-    known = constant_array(texts, "string")
-
-    def search(wanted: Column) -> Column:
-        steps = F.lit([1 << power for power in reversed(range(len(texts).bit_length()))])
-
-        def advance(place: Column, step: Column) -> Column:
-            return F.when(F.get(known, place + step) <= wanted, place + step).otherwise(place)
-
-        return F.aggregate(steps, F.lit(0), advance, lambda place: F.when(F.get(known, place) == wanted, place))
-
-    found = F.array_position(known, text).cast("int") - 1 if len(texts) <= _SCANNED_LENGTH else let(text, search)
-    return F.coalesce(found, F.lit(-1))
-
-
 def nested_shape(array: ColumnLike, rank: int) -> dict[str, Column]:
     """The ``shape`` of an array of any rank, such as ``28x28``, whether it ``is_ragged``, and its ``n_elements``.
 

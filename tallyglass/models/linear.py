@@ -2,122 +2,62 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations, islice, pairwise
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import as_column, constant_array
-from tallyglass.models.preprocessing import Preprocessor
+from tallyglass.functions.columns import constant_array
+from tallyglass.models.categories import CategoryTable
+from tallyglass.models.normal_equations import least_squares
+from tallyglass.models.preprocessing import Scaler
 from tallyglass.models.stored import StoredParameters
 from tallyglass.operators.nulls import with_keys
-
-# The equations count as solved once their residual is this share of the right-hand side.
-_TOLERANCE = 1e-13
-
-
-class _Equations(NamedTuple):
-    """A sparse symmetric system: the row, column and value of each entry, and the right-hand side."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    right: np.ndarray
-
-    def diagonal(self) -> np.ndarray:
-        return np.bincount(self.rows, self.values * (self.rows == self.columns), len(self.right))
-
-    def solve(self) -> np.ndarray:
-        """By conjugate gradients scaled with the diagonal, which find a solution although indicators are collinear."""
-        scale, residual = 1 / np.maximum(self.diagonal(), 1.0), self.right.copy()
-        point = best = np.zeros(len(residual))
-        direction = scale * residual
-        energy = least = start = residual @ direction
-        for _ in range(100 + 10 * len(residual)):
-            image = np.bincount(self.rows, self.values * direction[self.columns], len(residual))
-            curvature = direction @ image
-            if energy <= _TOLERANCE**2 * start or curvature <= 0:
-                break
-            point, residual = point + energy / curvature * direction, residual - energy / curvature * image
-            earlier, energy = energy, residual @ (scale * residual)
-            direction = scale * residual + energy / earlier * direction
-            if energy < least:
-                best, least = point, energy
-        return best
+from tallyglass.session import small_table
 
 
 @dataclass(frozen=True)
 class LinearModel(StoredParameters):
-    """Preprocessing and an unpenalised linear regression with an intercept, as one fitted model."""
+    """Preprocessing and an unpenalised linear regression with an intercept, as one fitted model.
+
+    Numbers are mean-filled and standardised, a missing category counts as the mode, and an unseen one has its column's
+    mean effect. The ``intercept``, ``slopes`` and ``effects`` are in standard deviations of the target.
+    """
 
-    preprocessor: Preprocessor
-    coefficients: list[float]
+    target: str
+    scaler: Scaler
     intercept: float
+    slopes: dict[str, float]
+    effects: CategoryTable
+    mean_effects: list[float]
 
     @classmethod
     def fit(cls, df: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str] = ()) -> "LinearModel":
-        """Solve the normal equations, which one aggregation of the rows adds up.
-
-        They are kept sparse: an entry per category and per pair of categories that occur together. Each column's
-        coefficients average 0 over the rows, so an unseen category is predicted like an average one.
-        """
+        """Fit on the rows that have a target, in two scans. A column may have any number of categories."""
         rows = with_keys(df, [target])
-        preprocessor = Preprocessor.fit(rows, numeric, categorical)
-        starts = np.cumsum([1 + len(numeric), *map(len, preprocessor.encoder.categories.values())])
-        equations = _normal_equations(rows, target, preprocessor, starts)
-        solution, counts = equations.solve(), equations.diagonal()
-        for first, stop in pairwise(starts):
-            mean = solution[first:stop] @ counts[first:stop] / max(counts[0], 1)
-            solution[first:stop] -= mean
-            solution[0] += mean
-        return cls(preprocessor, solution[1:].tolist(), float(solution[0]))
+        scaler = Scaler.fit(rows, [*numeric, target], gaps_filled=True)
+        *numbers, outcome = scaler.standardize_all([*numeric, target])
+        (intercept, *slopes), effects, mean_effects = least_squares(rows, outcome, numbers, categorical)
+        return cls(target, scaler, intercept, dict(zip(numeric, slopes)), effects, mean_effects)
 
     def transform(self, df: DataFrame, name: str = "predicted") -> DataFrame:
-        """Add the prediction for each raw row. A category's coefficient is looked up, so no vector is built."""
-        scaler, encoder, remaining = self.preprocessor.scaler, self.preprocessor.encoder, iter(self.coefficients)
-        terms = [value * next(remaining) for value in scaler.standardize_all(list(scaler.means))]
-        for column, categories in encoder.categories.items():
-            own = constant_array(islice(remaining, len(categories)), "double")
-            terms.append(F.coalesce(F.get(own, encoder.category_no(column)), F.lit(0.0)))
-        return df.withColumn(name, sum(terms, F.lit(self.intercept)))
-
+        """Add the prediction for each raw row. A category's effect is looked up, so no vector is built."""
+        rows, effects = self.effects.look_up(df)
+        terms = [value * slope for value, slope in zip(self.scaler.standardize_all(self.slopes), self.slopes.values())]
+        terms += [F.coalesce(effect, F.lit(mean)) for effect, mean in zip(effects, self.mean_effects)]
+        predicted = self.scaler.restore(self.target, sum(terms, F.lit(self.intercept)))
+        return rows.withColumn(name, predicted).drop(*effects)
 
-def _normal_equations(rows: DataFrame, target: str, preprocessor: Preprocessor, starts: np.ndarray) -> _Equations:
-    """The unknowns are the intercept, the numbers, and from ``starts`` on each categorical column's indicators."""
-    scaler, encoder = preprocessor.scaler, preprocessor.encoder
-    numbers = [F.lit(1.0), *scaler.standardize_all(list(scaler.means)), as_column(target).cast("double")]
-    xs, keys = [f"x{place}" for place in range(len(numbers))], [f"key{place}" for place in range(len(starts) - 1)]
-    coded = rows.select(*numbers, *map(encoder.category_no, encoder.categories)).toDF(*xs, *keys)
+    def coefficients(self) -> DataFrame:
+        """Each ``term`` with its ``coefficient`` in the target's units.
 
-    dense = len(xs) - 1
-    terms = [(one, other) for one in range(dense) for other in range(one, dense + 1)]
-    sums = [F.expr(f"sum({xs[one]} * {xs[other]})") for one, other in terms]
-    sets = [list(chosen) for size in range(3) for chosen in combinations(keys, size)]
-    fetched = (coded.groupingSets(sets, *keys) if keys else coded.groupBy()).agg(*sums).toArrow()
-    cells = np.array([column.to_numpy() for column in fetched.columns], float)
-    codes, totals = cells[: len(keys)], dict(zip(terms, np.nan_to_num(cells[len(keys) :])))
-    depth, size = (~np.isnan(codes)).sum(axis=0), starts[-1]
-
-    # The upper triangle, with the right-hand side as one more column.
-    unknown, count = [*range(dense), size], totals[0, 0]
-    entries = [(one, unknown[other], totals[one, other][depth == 0]) for one, other in terms]
-    for start, code in zip(starts, codes):
-        alone = (depth == 1) & (code >= 0)
-        own = start + code[alone]
-        entries += [(own, own, count[alone]), (own, size, totals[0, dense][alone])]
-        entries += [(number, own, totals[0, number][alone]) for number in range(dense)]
-    for (start, code), (other_start, other_code) in combinations(zip(starts, codes), 2):
-        both = (code >= 0) & (other_code >= 0)
-        entries.append((start + code[both], other_start + other_code[both], count[both]))
-
-    one, other, value = np.hstack([np.broadcast_arrays(*entry) for entry in entries])
-    one, other = one.astype(int), other.astype(int)
-    inside, mirrored = other < size, (other < size) & (one != other)
-    return _Equations(
-        np.append(one[inside], other[mirrored]),
-        np.append(other[inside], one[mirrored]),
-        np.append(value[inside], value[mirrored]),
-        np.bincount(one[~inside], value[~inside], size).astype(float),
-    )
+        A number's is per standard deviation, and a category's is next to its column's average.
+        """
+        table, scale, place = self.effects.table, self.scaler.scales[self.target] or 1.0, F.col("place")
+        centre = (self.intercept + sum(self.mean_effects)) * scale + (self.scaler.means[self.target] or 0.0)
+        dense = [("intercept", centre), *[(name, slope * scale) for name, slope in self.slopes.items()]]
+        records = [{"term": term, "coefficient": value} for term, value in dense]
+        indicators = table.select(
+            F.concat_ws("=", F.get(constant_array(self.effects.columns, "string"), place), "category"),
+            (F.col("value") - F.get(constant_array(self.mean_effects, "double"), place)) * scale,
+        )
+        return small_table(table.sparkSession, records, "term string, coefficient double").union(indicators)

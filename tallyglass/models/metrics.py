@@ -1,6 +1,6 @@
 """Judging predictions. Each measure is a one-row table; rows that lack either value don't count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import as_column
@@ -18,11 +18,16 @@ def regression_metrics(df: DataFrame, actual: str, predicted: str = "predicted")
 
     ``r2`` is null if the actual values are all equal.
     """
-    truth, guess = as_column(actual).cast("double"), as_column(predicted)
+    figures = regression_figures(as_column(actual).cast("double"), as_column(predicted))
+    return with_keys(df, [actual, predicted]).agg(*[figure.alias(name) for name, figure in figures.items()])
+
+
+def regression_figures(truth: Column, guess: Column) -> dict[str, Column]:
+    """The aggregates of ``regression_metrics``, for columns that are either both null or both numbers."""
     mse = F.avg((truth - guess) ** 2)
-    return with_keys(df, [actual, predicted]).agg(
-        mse.alias("mse"),
-        (1 - F.try_divide(mse, F.when(F.min(truth) < F.max(truth), F.var_pop(truth)))).alias("r2"),
-        F.min(F.least(truth, guess)).alias("axis_min"),
-        F.max(F.greatest(truth, guess)).alias("axis_max"),
-    )
+    return {
+        "mse": mse,
+        "r2": 1 - F.try_divide(mse, F.when(F.min(truth) < F.max(truth), F.var_pop(truth))),
+        "axis_min": F.min(F.least(truth, guess)),
+        "axis_max": F.max(F.greatest(truth, guess)),
+    }

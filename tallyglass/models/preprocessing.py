@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.arrays import one_hot, place_in_sorted
-from tallyglass.functions.columns import ColumnLike, as_column, quoted
+from tallyglass.functions.columns import ColumnLike, as_column, constant_array, quoted, unused_name
 from tallyglass.functions.missing import present_sql
+from tallyglass.functions.vectors import sparse_vector
+from tallyglass.models.categories import CategoryTable, category_sql
 from tallyglass.models.stored import StoredParameters
-from tallyglass.session import side_by_side
+from tallyglass.operators.ordered import OrderedGroups
+from tallyglass.session import side_by_side, small_table
+from tallyglass.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -62,37 +65,44 @@ class Scaler(StoredParameters):
 
 @dataclass(frozen=True)
 class OneHotEncoder(StoredParameters):
-    """Each column's categories as sorted text, and its most frequent one, the first on a tie."""
+    """Numbers the categories of all columns from 0 without gaps: by column, and within it by their text.
 
-    categories: dict[str, list[str]]
-    modes: dict[str, str | None]
+    The numbers are a stored table, so there is no limit to them. Only each column's mode reaches the driver.
+    """
+
+    categories: CategoryTable
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "OneHotEncoder":
-        """Fit in one scan. There may be any number of categories: their list is as long as one feature vector."""
-        counts: dict[str, dict[str, int]] = {name: {} for name in columns}
-        if columns:
-            texts = ", ".join(f"string({present_sql(df, name)})" for name in columns)
-            cells = df.selectExpr(f"posexplode(array({texts}))").filter("col IS NOT NULL")
-            for place, category, count in cells.groupBy("pos", "col").count().collect():
-                counts[columns[place]][category] = count
-        categories = {name: sorted(seen) for name, seen in counts.items()}
-        return cls(categories, {name: max(categories[name], key=counts[name].get, default=None) for name in columns})
-
-    def category_no(self, column: str) -> Column:
-        """The 0-based place of a row's category. A gap counts as the mode, and an unseen value gives -1."""
-        cell = quoted(column)
-        text = F.expr(f"if(typeof({cell}) = 'string', string({cell}), nullif(string({cell}), 'NaN'))")
-        return place_in_sorted(self.categories[column], F.coalesce(text, F.lit(self.modes[column])))
-
-    def indicators(self, column: str) -> Column:
-        """One 0 or 1 per category; all zeros for an unseen value."""
-        return one_hot(self.category_no(column), len(self.categories[column]), "double")
+        """Fit in one scan. Every value is a category, however rare; case and spaces matter."""
+        texts = ", ".join(category_sql(df, name) for name in columns)
+        cells = df.selectExpr(f"posexplode(CAST(array({texts}) AS array<string>)) AS (place, category)").dropna()
+        counts = cells.groupBy("place", "category").agg(F.count("*").alias("rows"))
+        numbered = OrderedGroups(counts, ["place", "category"], store=materialize).with_position("value")
+        return cls(CategoryTable.store(numbered, columns)[0])
+
+    @property
+    def n_features(self) -> int:
+        """The number of categories, which is the length of an indicator vector."""
+        return sum(self.categories.sizes)
+
+    def transform(self, df: DataFrame, name: str = "positions") -> DataFrame:
+        """Add the ascending places at which each row's indicator vector is 1.
+
+        A gap counts as its column's most frequent category, the first on a tie. An unseen value adds no place.
+        """
+        rows, numbers = self.categories.look_up(df)
+        return rows.withColumn(name, F.array_compact(F.array(*numbers).cast("array<bigint>"))).drop(*numbers)
+
+    def feature_names(self) -> DataFrame:
+        """What each ``position`` stands for, as a ``name`` such as ``sex=male``."""
+        column = F.get(constant_array(self.categories.columns, "string"), "place")
+        return self.categories.table.select("value", F.concat_ws("=", column, "category")).toDF("position", "name")
 
 
 @dataclass(frozen=True)
 class Preprocessor(StoredParameters):
-    """Turns raw rows into feature vectors: numbers mean-filled and scaled, then categories one-hot."""
+    """Turns raw rows into sparse feature vectors: numbers mean-filled and scaled, then categories one-hot."""
 
     scaler: Scaler
     encoder: OneHotEncoder
@@ -107,13 +117,17 @@ class Preprocessor(StoredParameters):
         )
         return cls(scaler, encoder)
 
-    @property
-    def feature_names(self) -> list[str]:
-        """What each element of the vector stands for."""
-        encoded = [f"{name}={category}" for name, seen in self.encoder.categories.items() for category in seen]
-        return [*self.scaler.means, *encoded]
-
-    def features(self) -> Column:
-        """The feature vector of a raw row. It has the same length in every row, and no nulls."""
-        numbers = F.array(*self.scaler.standardize_all(list(self.scaler.means)))
-        return F.concat(numbers.cast("array<double>"), *map(self.encoder.indicators, self.encoder.categories))
+    def transform(self, df: DataFrame, name: str = "features") -> DataFrame:
+        """Add each raw row's sparse vector, which has no nulls. ``functions.vectors`` makes it dense, or MLlib's."""
+        numbers, ones = self.scaler.standardize_all(list(self.scaler.means)), unused_name("_ones", [*df.columns, name])
+        shifted = F.transform(ones, lambda position: position + len(numbers))
+        indices = F.concat(constant_array(range(len(numbers)), "bigint"), shifted)
+        values = F.concat(F.array(*numbers).cast("array<double>"), F.array_repeat(F.lit(1.0), F.array_size(ones)))
+        vector = sparse_vector(len(numbers) + self.encoder.n_features, indices, values)
+        return self.encoder.transform(df, ones).withColumn(name, vector).drop(ones)
+
+    def feature_names(self) -> DataFrame:
+        """What each ``position`` of the vector stands for, as a ``name``."""
+        numbers = [{"position": place, "name": name} for place, name in enumerate(self.scaler.means)]
+        indicators = self.encoder.feature_names().withColumn("position", F.col("position") + len(numbers))
+        return small_table(indicators.sparkSession, numbers, "position bigint, name string").union(indicators)

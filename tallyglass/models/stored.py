@@ -1,10 +1,11 @@
-"""Saving and loading fitted parameters as JSON."""
+"""Saving and loading fitted parameters: plain values as JSON, and tables as Parquet beside it."""
 
 import dataclasses
 import json
 from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from tallyglass.sources import filesystem
 from tallyglass.sources.versions import current, new_version
@@ -13,11 +14,11 @@ PARAMETER_FILE = "parameters.json"
 
 
 class StoredParameters:
-    """Gives a dataclass of plain values ``save`` and ``load``. Doubles come back to the last bit."""
+    """Gives a dataclass of plain values and tables ``save`` and ``load``. Doubles come back to the last bit."""
 
     def write(self, spark: SparkSession, path: str) -> None:
         """Write the parameters into a version that is being put together."""
-        filesystem.write_text(spark, f"{path}/{PARAMETER_FILE}", json.dumps(dataclasses.asdict(self)))
+        filesystem.write_text(spark, f"{path}/{PARAMETER_FILE}", json.dumps(self._to_values(path)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the parameters as the folder's current version, creating the folder if needed."""
@@ -27,11 +28,26 @@ class StoredParameters:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The parameters last stored in the folder."""
-        return cls._from_values(json.loads(filesystem.read_text(spark, f"{current(spark, folder)}/{PARAMETER_FILE}")))
+        path = current(spark, folder)
+        return cls._from_values(spark, path, json.loads(filesystem.read_text(spark, f"{path}/{PARAMETER_FILE}")))
+
+    def _to_values(self, path: str) -> dict[str, Any]:
+        """The fields by name. A table is written to a subfolder of that name, and its schema stands in for it."""
+        values = {field.name: getattr(self, field.name) for field in dataclasses.fields(self)}
+        for name, value in values.items():
+            if isinstance(value, StoredParameters):
+                values[name] = value._to_values(f"{path}/{name}")
+            elif isinstance(value, DataFrame):
+                value.write.parquet(f"{path}/{name}")
+                values[name] = value.schema.simpleString()
+        return values
 
     @classmethod
-    def _from_values(cls, values: dict[str, Any]) -> Self:
+    def _from_values(cls, spark: SparkSession, path: str, values: dict[str, Any]) -> Self:
         for field in dataclasses.fields(cls):
             if dataclasses.is_dataclass(field.type):
-                values[field.name] = field.type._from_values(values[field.name])
+                values[field.name] = field.type._from_values(spark, f"{path}/{field.name}", values[field.name])
+            elif field.type is DataFrame:
+                schema = DataType.fromDDL(values[field.name])
+                values[field.name] = spark.read.schema(schema).parquet(f"{path}/{field.name}")
         return cls(**values)

@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass import settings
+from tallyglass.functions.vectors import to_dense
 from tallyglass.models.linear import LinearModel
-from tallyglass.models.metrics import regression_metrics
+from tallyglass.models.metrics import regression_figures
 from tallyglass.models.preprocessing import Preprocessor
 from tallyglass.operators.binning import histogram
 from tallyglass.operators.distributions import box_summary
-from tallyglass.operators.joins import with_summary
 from tallyglass.operators.missing import drop_null_rows
 from tallyglass.operators.sampling import train_test_split
 from tallyglass.plans.admissions.statistics import HISTOGRAM_BINS
@@ -18,7 +19,7 @@ from tallyglass.plans.admissions.table import ADMISSIONS
 from tallyglass.plans.common import SEED
 from tallyglass.session import side_by_side
 from tallyglass.sources.versions import publish
-from tallyglass.workspace import checkpoint, new_folder
+from tallyglass.workspace import materialize, new_folder, store_and_measure
 
 NUMERIC, CATEGORICAL, TARGET = ["t1", "t2", "t3"], ["gt", "kv"], "dh1"
 TEST_SHARE = 0.2
@@ -33,7 +34,10 @@ CHARTS = {
 
 
 def _store_charts(candidates: DataFrame, folder: str) -> None:
-    counts = checkpoint(candidates.groupBy("gt", "kv", "t1").count())
+    counts, figures = store_and_measure(candidates.groupBy("gt", "kv", "t1").count(), rows=F.count("*"))
+    if figures["rows"] <= settings.group_row_limit(candidates.sparkSession):
+        # In one partition, so few rows need no further shuffle.
+        counts = counts.coalesce(1)
 
     def store(name: str) -> None:
         publish(CHARTS[name](counts), f"{folder}/{name}")
@@ -41,6 +45,14 @@ def _store_charts(candidates: DataFrame, folder: str) -> None:
     side_by_side(candidates.sparkSession, *[partial(store, name) for name in CHARTS])
 
 
+def _judged(model: LinearModel, split: DataFrame) -> DataFrame:
+    """Every prediction with the held-out metrics, which are taken in the pass that stores the predictions."""
+    predictions = model.transform(split).select("stt", TARGET, "is_test", "predicted")
+    held_out = regression_figures(*[F.when(F.col("is_test"), F.col(name)) for name in (TARGET, "predicted")])
+    stored, metrics = store_and_measure(predictions, materialize, **held_out)
+    return stored.withColumns({name: F.lit(metrics[name]).cast("double") for name in held_out})
+
+
 def entrance_score_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the regression on four fifths of the candidates, predict all, and report the held-out error.
 
@@ -53,20 +65,18 @@ def entrance_score_regression(spark: SparkSession, data_dir: str, out_dir: str |
     def fit_and_predict() -> DataFrame:
         split = train_test_split(candidates, ["stt"], TEST_SHARE, SEED)
         model = LinearModel.fit(split.filter("NOT is_test"), TARGET, NUMERIC, CATEGORICAL)
-        model.save(spark, f"{out_dir}/model")
-        return model.transform(split).select("stt", TARGET, "is_test", "predicted")
+        return side_by_side(spark, partial(_judged, model, split), partial(model.save, spark, f"{out_dir}/model"))[0]
 
-    predictions, _ = side_by_side(spark, fit_and_predict, partial(_store_charts, candidates, f"{out_dir}/charts"))
-    return with_summary(predictions, regression_metrics(predictions.filter("is_test"), TARGET))
+    return side_by_side(spark, fit_and_predict, partial(_store_charts, candidates, f"{out_dir}/charts"))[0]
 
 
 def preprocess_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every candidate as a feature vector, with parameters learnt from those who have an entrance score.
 
-    The fitted fills, scales and category lists are stored in ``out_dir``.
+    The fitted fills, scales and numbered categories are stored in ``out_dir``.
     """
     raw = ADMISSIONS.read(spark, data_dir, "stt", TARGET, *NUMERIC, *CATEGORICAL)
     candidates = raw.withColumn("is_training", F.col(TARGET).isNotNull())
     preprocessor = Preprocessor.fit(candidates.filter("is_training"), NUMERIC, CATEGORICAL)
     preprocessor.save(spark, f"{out_dir or new_folder(spark, 'entrance-features')}/preprocessor")
-    return candidates.select("stt", "is_training", preprocessor.features().alias("features"))
+    return preprocessor.transform(candidates).select("stt", "is_training", to_dense("features").alias("features"))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions import strings
 from tallyglass.functions.scoring import cut_edges
+from tallyglass.models.preprocessing import OneHotEncoder
 from tallyglass.operators.filling import column_means, fill_by_group, fill_constant
 from tallyglass.operators.missing import Completeness
 from tallyglass.sources.csv_files import read_csv
 from tallyglass.sources.tables import Table
-from tallyglass.workspace import materialize
+from tallyglass.workspace import materialize, new_folder
 
 PASSENGERS = Table(
     "passengers",
@@ -28,6 +29,7 @@ TITLES = ("Mr", "Mrs", "Miss", "Master")
 AGE_EDGES = (-math.inf, 12, 18, 60, math.inf)
 AGE_GROUPS = ("Kid", "Teen", "Adult", "Older")
 UNKNOWN_CABIN = "Unknown"
+ENCODED_COLUMNS = ("sex", "ticket", "cabin", "embarked")
 
 log = logging.getLogger(__name__)
 
@@ -86,10 +88,18 @@ def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported_features(PASSENGERS.read(spark, data_dir))
 
 
-def passenger_features_from_csv(spark: SparkSession, data_dir: str, multiline: bool = False) -> DataFrame:
-    """Each passenger's analysis features, from a folder of headed CSV that is parsed only once.
+def passenger_features_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's analysis features, from any writer's headed CSV file or folder, which is parsed only once."""
+    return _reported_features(materialize(read_csv(spark, data_dir, PASSENGERS.schema, keep_empty_text=True)))
 
-    Ask for ``multiline`` if names in files from elsewhere may hold line breaks.
+
+def sparse_one_hot_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each passenger's sex, ticket, cabin and port as a sparse indicator vector, for models that learn from them.
+
+    The categories, about as many as the passengers, come from those whose fate is known, and are stored in ``out_dir``.
     """
-    passengers = read_csv(spark, data_dir, PASSENGERS.schema, keep_empty_text=True, multiline=multiline)
-    return _reported_features(materialize(passengers))
+    passengers = PASSENGERS.read(spark, data_dir).withColumn("is_training", F.isnotnull("survived"))
+    encoder = OneHotEncoder.fit(passengers.filter("is_training"), ENCODED_COLUMNS)
+    encoder.save(spark, f"{out_dir or new_folder(spark, 'passenger-indicators')}/encoder")
+    n_features = F.lit(encoder.n_features).cast("long").alias("n_features")
+    return encoder.transform(passengers).select("passenger_id", "is_training", n_features, "positions")

@@ -73,6 +73,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return write(df, new_folder(df.sparkSession, "rows"))
 
 
+def rolling_store(spark: SparkSession) -> Store:
+    """A ``materialize`` for the state of an iteration, which removes each table once the next is written."""
+    folders = []
+
+    def store(df: DataFrame) -> DataFrame:
+        folders.append(new_folder(spark, "state"))
+        stored = _write_step(df, folders[-1])
+        if len(folders) > 1:
+            filesystem.remove(spark, folders.pop(0))
+        return stored
+
+    return store
+
+
 def store_and_measure(df: DataFrame, store: Store = checkpoint, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Cut the lineage of ``df``, and take aggregates over all its rows in the same pass."""
     observation = Observation()

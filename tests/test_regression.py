@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
+from tallyglass.functions.vectors import to_dense
 from tallyglass.models import ols, significance
 from tallyglass.models.linear import LinearModel
 from tallyglass.models.logistic import LogisticModel
@@ -53,7 +54,7 @@ def test_features_come_from_training_rows_only(spark, odd_tables, candidates, tm
     expected = _features(candidates, candidates[candidates.dh1.notna()])
     assert_rows(found, zip(candidates.index.tolist(), candidates.dh1.notna().tolist(), expected.tolist()))
     stored = Preprocessor.load(spark, f"{tmp_path}/preprocessor")
-    again = ADMISSIONS.read(spark, odd_tables).select("stt", stored.features())
+    again = stored.transform(ADMISSIONS.read(spark, odd_tables)).select("stt", to_dense("features"))
     assert_rows(again, found.drop("is_training").collect())
 
 
@@ -61,9 +62,9 @@ def test_constant_empty_and_unseen_features(spark):
     schema = "same double, empty double, kind string, unknown string"
     training = table(spark, schema, [(0.1, None, "b", None), (0.1, None, "a", None), (0.1, None, None, None)])
     fitted = Preprocessor.fit(training, ["same", "empty"], ["kind", "unknown"])
-    assert fitted.feature_names == ["same", "empty", "kind=a", "kind=b"]
-    later = table(spark, schema, [(2.1, 5.0, "c", "x"), (None, None, None, None)])
-    assert [row[0] for row in later.select(fitted.features()).collect()] == [[2, 0, 0, 0], [0, 0, 1, 0]]
+    assert_rows(fitted.feature_names(), enumerate(["same", "empty", "kind=a", "kind=b"]))
+    later = fitted.transform(table(spark, schema, [(2.1, 5.0, "c", "x"), (None, None, None, None)]))
+    assert [row[0] for row in later.select(to_dense("features")).collect()] == [[2, 0, 0, 0], [0, 0, 1, 0]]
 
 
 def test_a_stored_scaler_works_in_both_directions(spark, tmp_path):
@@ -224,10 +225,11 @@ def test_features_and_regression_with_very_many_categories(spark):
     residuals = within.y - within.iloc[:, 1:] @ np.linalg.lstsq(within.iloc[:, 1:], within.y, rcond=1e-9)[0]
     assert np.abs(found.y - found.predicted - residuals).max() < 1e-6
 
-    names = model.preprocessor.feature_names
-    for shop, vector in rows.filter("id IN (0, 9999, 10000)").select("shop", model.preprocessor.features()).collect():
+    fitted = Preprocessor.fit(rows, ["x"], ["day", "shop"])
+    names, some = [name for _, name in sorted(fitted.feature_names().collect())], rows.filter("id IN (0, 9999, 10000)")
+    for shop, vector in fitted.transform(some).select("shop", to_dense("features")).collect():
         assert [name for name, value in zip(names, vector, strict=True) if value and "shop" in name] == [f"shop={shop}"]
-    assert rows.selectExpr("'unseen' AS shop").select(model.preprocessor.encoder.category_no("shop")).first()[0] == -1
+    assert fitted.encoder.transform(rows.selectExpr("'0' AS day", "'unseen' AS shop")).first().positions == [0]
 
 
 def test_a_regression_on_collinear_numbers_alone(spark):
