@@ -1,6 +1,7 @@
 """Run any job from the command line: ``python -m tallyglass NAME --data FOLDER [--out FOLDER]``."""
 
 import argparse
+import dataclasses
 import importlib
 import inspect
 import logging
@@ -8,6 +9,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from types import ModuleType
+from typing import Any, get_args
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -45,6 +47,28 @@ def analyses() -> dict[str, Job]:
     return found
 
 
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    """A flag for each of a job's switches, and an option for each field of a record of settings, such as a training."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.default is False:
+            command.add_argument(f"--{name}", action="store_true")
+        elif dataclasses.is_dataclass(parameter.default):
+            for field in dataclasses.fields(parameter.default):
+                kind, default = (get_args(field.type) or [field.type])[0], getattr(parameter.default, field.name)
+                flag = f"--{field.name.replace('_', '-')}"
+                command.add_argument(flag, type=kind, default=default, help=f"of the {name}; {default} unless given")
+
+
+def _arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
+    """Those of the parsed options that the job takes."""
+    parameters = inspect.signature(job).parameters
+    records = {name: each.default for name, each in parameters.items() if dataclasses.is_dataclass(each.default)}
+    return {name: options[name] for name in parameters if name in options} | {
+        name: dataclasses.replace(record, **{field: options[field] for field in vars(record)})
+        for name, record in records.items()
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyglass", description="Run one of the ready-made jobs.")
     commands = parser.add_subparsers(title="jobs", metavar="NAME", required=True)
@@ -55,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--out", dest="out_dir", required=is_stream, help="where to store what the job makes")
         if is_stream:
             command.add_argument("--every", help="keep running, and look for new files at this interval")
+        _add_options(command, job)
         command.set_defaults(job=job, is_stream=is_stream)
     return parser
 
@@ -67,10 +92,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyglass").setLevel(logging.INFO)
-    name, accepted = options.job.__name__, inspect.signature(options.job).parameters
+    name = options.job.__name__
     try:
         spark = build_session(f"tallyglass {name}")
-        result = options.job(spark, **{key: value for key, value in vars(options).items() if key in accepted})
+        result = options.job(spark, **_arguments(options.job, vars(options)))
         if options.out_dir and not options.is_stream:
             publish(result, f"{options.out_dir}/{name}")
         else:

@@ -1,11 +1,15 @@
 """Small dense ReLU networks, for classification and for regression.
 
 MLlib has only a sigmoid classifier that takes one step per pass over the data. Here every replica runs
-mini-batch Adam over its own share of the rows, and Spark averages the replicas' weights after each pass
-(iterative parameter mixing; McDonald, Hall and Mann, 2010). A pass is thus one job with a task per
-replica, whose shuffle holds one set of weights per task.
+mini-batch Adam over its own share of a *block* of the rows, and Spark then averages the replicas' weights.
+A block is thus one job with a task per replica, whose shuffle holds one set of weights per task.
+
+The more replicas there are, the fewer steps each takes, and a plain average would hardly move. So each block
+starts ahead of the average, by a share of the last block's move (block momentum; Chen and Huo, 2016).
 """
 
+import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,16 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import ColumnLike, as_column
-from tallyglass.functions.randomness import random_bits
+from tallyglass.functions.randomness import random_bits, random_integer
 from tallyglass.models.preprocessing import Scaler
 from tallyglass.models.stored import StoredParameters
 from tallyglass.operators.matrices import as_matrix, as_vectors, fetch_cells, sum_over_tasks
 from tallyglass.operators.nulls import with_keys
+from tallyglass.sources.versions import latest_version
 
 # The decay rates and the stabiliser of Adam (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _ENERGY_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 _TALLIES = 3
 
+log = logging.getLogger(__name__)
+
 
 def _layers(sizes: Sequence[int], weights: np.ndarray) -> list[np.ndarray]:
     """Views of the flat weights as one matrix per layer, whose last row is the bias."""
@@ -74,8 +81,9 @@ def _gradient(layers: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray)
 class Training:
     """How to train. These fields and the rows alone decide the model; no setting or cluster size does.
 
-    Rows are dealt to the ``replicas`` by their key's hash, so raise their number for a larger cluster. The
-    learning rate falls linearly from pass to pass.
+    Rows are dealt to the ``replicas`` by their key's hash, so raise their number for a larger cluster. The ``blocks``
+    per pass and the ``block_momentum`` follow from it unless they are given: four replicas have one block and no
+    momentum, and 64 have seven and 0.75. The learning rate falls linearly from pass to pass.
     """
 
     passes: int = 5
@@ -83,6 +91,22 @@ class Training:
     batch_size: int = 32
     learning_rate: float = 0.01
     seed: int = 42
+    blocks: int | None = None
+    block_momentum: float | None = None
+
+    def __post_init__(self):
+        if min(self.passes, self.replicas, self.batch_size, self.blocks_per_pass) < 1 or not 0 <= self.momentum < 1:
+            raise ValueError("Passes, replicas, blocks and batch size must be positive, and the momentum below 1.")
+
+    @property
+    def blocks_per_pass(self) -> int:
+        """How often the replicas are averaged in a pass."""
+        return max(math.isqrt(self.replicas) - 1, 1) if self.blocks is None else self.blocks
+
+    @property
+    def momentum(self) -> float:
+        """The share of a block's move that the next one starts with."""
+        return max(1 - 2 / math.sqrt(self.replicas), 0.0) if self.block_momentum is None else self.block_momentum
 
 
 class _Adam:
@@ -114,27 +138,72 @@ class _Adam:
         self.weights -= self._rate * unbiased * self._momentum / (np.sqrt(self._energy) + _EPSILON)
 
 
-def _run_pass(
-    examples: DataFrame, sizes: Sequence[int], input_scale: float, start: np.ndarray, batch_size: int, rate: float
-) -> np.ndarray:
-    """Judge the ``start`` weights on all rows and, unless ``rate`` is 0, train on from them.
+@dataclass(frozen=True)
+class _Progress(StoredParameters):
+    """Where a training stands after so many sweeps: the averaged weights, their last move, and the history so far.
 
-    Returns the row count, the summed loss and the number of right answers under ``start``, followed by
-    the sum of the tasks' new weights, each times its row count.
+    ``origin`` names the rows, the network and the training, as only a run with the same ones may go on from here.
     """
 
-    def run_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        fixed, learner, tallies = _layers(sizes, start), _Adam(sizes, start, batch_size, rate), np.zeros(_TALLIES)
-        for batch in batches:
-            inputs, targets = as_matrix(batch["inputs"], sizes[0]) * input_scale, batch["target"].to_numpy()
-            raw = _forward(fixed, inputs)[-1].astype(np.float64)
-            tallies += len(inputs), _loss(raw, targets)[0], (raw.argmax(axis=1) == targets).sum()
-            if rate:
-                learner.learn(inputs, targets)
-        learner.step()
-        return np.concatenate([tallies, tallies[0] * learner.weights.astype(np.float64)])
+    origin: str
+    sweeps: int
+    weights: list[float]
+    move: list[float]
+    history: list[dict]
+
 
-    return fetch_cells(sum_over_tasks(examples, run_task), _TALLIES + len(start))
+@dataclass(frozen=True)
+class _Trainer:
+    """Takes a training from one ``_Progress`` to the next."""
+
+    sizes: list[int]
+    input_scale: float
+    training: Training
+
+    def start(self, examples: DataFrame, progress_dir: str | None) -> _Progress:
+        """The stored progress of this very training, or else its beginning."""
+        origin, spark = "", examples.sparkSession
+        if progress_dir:
+            origin = f"{self} on {examples.selectExpr('count(*) AS n', 'bit_xor(xxhash64(*)) AS checksum').first()}"
+            if latest_version(spark, progress_dir) and (stored := _Progress.load(spark, progress_dir)).origin == origin:
+                log.info("Going on after the stored pass %d", min(stored.sweeps, self.training.passes))
+                return stored
+        weights = _starting_weights(self.sizes, self.training.seed).tolist()
+        return _Progress(origin, 0, weights, [0.0] * len(weights), [])
+
+    def sweep(self, examples: DataFrame, done: _Progress) -> _Progress:
+        """Read all rows once, both to judge the pass that is done and, unless it was the last, to make the next."""
+        rate = self.training.learning_rate * (1 - done.sweeps / self.training.passes)
+        judged, move = np.array([done.weights, done.move], np.float32)
+        weights, tallies = judged, np.zeros(_TALLIES)
+        blocks = [examples.filter(F.col("block") == block) for block in range(self.training.blocks_per_pass)]
+        for rows in blocks if rate else [examples]:
+            sums = self._run_block(rows, judged, weights + self.training.momentum * move, rate)
+            if sums[0]:
+                average = (sums[_TALLIES:] / sums[0]).astype(np.float32)
+                weights, move, tallies = average, average - weights, tallies + sums[:_TALLIES]
+        (count, loss, right), history = tallies.tolist(), list(done.history)
+        if done.sweeps and count:
+            history.append({"epoch": done.sweeps, "n": int(count), "loss": loss / count, "accuracy": right / count})
+        return _Progress(done.origin, done.sweeps + 1, weights.tolist(), move.tolist(), history)
+
+    def _run_block(self, rows: DataFrame, judged: np.ndarray, start: np.ndarray, rate: float) -> np.ndarray:
+        """The row count, the summed loss and the right answers under the ``judged`` weights, followed by the sum of
+        the weights that the tasks reach from ``start``, each times its row count."""
+
+        def run_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            fixed, tallies = _layers(self.sizes, judged), np.zeros(_TALLIES)
+            learner = _Adam(self.sizes, start, self.training.batch_size, rate)
+            for batch in batches:
+                inputs = as_matrix(batch["inputs"], self.sizes[0]) * self.input_scale
+                raw, targets = _forward(fixed, inputs)[-1].astype(np.float64), batch["target"].to_numpy()
+                tallies += len(inputs), _loss(raw, targets)[0], (raw.argmax(axis=1) == targets).sum()
+                if rate:
+                    learner.learn(inputs, targets)
+            learner.step()
+            return np.concatenate([tallies, tallies[0] * learner.weights.astype(np.float64)])
+
+        return fetch_cells(sum_over_tasks(rows.select("inputs", "target"), run_task), _TALLIES + len(start))
 
 
 def _starting_weights(sizes: Sequence[int], seed: int) -> np.ndarray:
@@ -169,31 +238,28 @@ class Network(StoredParameters):
         sizes: Sequence[int],
         training: Training = Training(),
         input_scale: float = 1.0,
+        progress_dir: str | None = None,
     ) -> "Network":
         """Train on all rows. The unique ``key`` fixes their random order, so a rerun gives the same model.
 
         Each pass's record holds the mean ``loss`` and the ``accuracy`` over all ``n`` rows at its end.
+        With a ``progress_dir``, the state is stored there after each pass. A run that was stopped then goes on from
+        its last pass and ends with the same model, provided that the rows and all other arguments are the same.
         """
-        weights, history = _starting_weights(sizes, training.seed), []
-        order = random_bits(key, training.seed, "training")
-        shuffled = df.repartition(training.replicas, order).sortWithinPartitions(order)
-        examples = shuffled.select(
-            as_column(inputs).cast("array<float>").alias("inputs"), as_column(target).cast("float").alias("target")
-        ).persist()
+        trainer, order = _Trainer(list(sizes), input_scale, training), random_bits(key, training.seed, "training")
+        block = random_integer(key, 0, training.blocks_per_pass, training.seed, "blocks")
+        cells = [block, order, as_column(inputs).cast("array<float>"), as_column(target).cast("float")]
+        dealt = df.select(cells).toDF("block", "order", "inputs", "target").repartition(training.replicas, "order")
+        examples = dealt.sortWithinPartitions("block", "order").persist()
         try:
-            # Each job also judges the weights that it starts from, so one more job judges the last pass.
-            for done in range(training.passes + 1):
-                rate = training.learning_rate * (1 - done / training.passes)
-                sums = _run_pass(examples, sizes, input_scale, weights, training.batch_size, rate)
-                if not (rows := int(sums[0])):
-                    break
-                sums /= rows
-                if done:
-                    history.append({"epoch": done, "n": rows, "loss": float(sums[1]), "accuracy": float(sums[2])})
-                weights = sums[_TALLIES:].astype(np.float32)
+            progress = trainer.start(examples, progress_dir)
+            while progress.sweeps <= training.passes:
+                progress = trainer.sweep(examples, progress)
+                if progress_dir:
+                    progress.save(df.sparkSession, progress_dir)
         finally:
             examples.unpersist()
-        return cls(list(sizes), weights.tolist(), history, input_scale)
+        return cls(list(sizes), progress.weights, progress.history, input_scale)
 
     def outputs(self, inputs: ColumnLike) -> Column:
         """The class probabilities for a vector of inputs, or the one predicted number, as an array."""
@@ -229,12 +295,13 @@ class NetworkRegressor(StoredParameters):
         target: str,
         hidden: Sequence[int],
         training: Training = Training(),
+        progress_dir: str | None = None,
     ) -> "NetworkRegressor":
-        """Fit the scaling and the network on the rows that have a target."""
+        """Fit the scaling and the network on the rows that have a target; see ``Network.fit``."""
         rows = with_keys(df, [target])
         scaler = Scaler.fit(rows, [*features, target])
         inputs, sizes = F.array(*scaler.standardize_all(features)), [len(features), *hidden, 1]
-        network = Network.fit(rows, key, inputs, scaler.standardize(target), sizes, training)
+        network = Network.fit(rows, key, inputs, scaler.standardize(target), sizes, training, progress_dir=progress_dir)
         return cls(list(features), target, scaler, network)
 
     def transform(self, df: DataFrame, name: str = "predicted") -> DataFrame:

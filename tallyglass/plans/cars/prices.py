@@ -58,9 +58,11 @@ def car_price_network(
 ) -> DataFrame:
     """Train a small network on 70% of the complete listings, and predict the price of all of them.
 
-    The model is stored in ``out_dir`` together with its scaling of features and price.
+    The model is stored in ``out_dir`` together with its scaling of features and price, and a stopped run goes on
+    from its last pass there.
     """
     cars = train_test_split(CAR_PRICES.read(spark, data_dir).dropna(), ["car_id"], TEST_SHARE, SEED)
-    model = NetworkRegressor.fit(cars.filter("NOT is_test"), ["car_id"], FEATURES, "price", HIDDEN_LAYERS, training)
+    examples, progress_dir = cars.filter("NOT is_test"), out_dir and f"{out_dir}/price_training"
+    model = NetworkRegressor.fit(examples, ["car_id"], FEATURES, "price", HIDDEN_LAYERS, training, progress_dir)
     model.save(spark, f"{out_dir or new_folder(spark, 'car-network')}/model")
     return model.transform(cars, "predicted_price")

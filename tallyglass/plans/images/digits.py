@@ -41,9 +41,10 @@ def _usable(spark: SparkSession, data_dir: str, split_name: str) -> DataFrame:
     return images.filter(F.col("digit").between(0, DIGITS - 1) & is_whole())
 
 
-def train_digit_network(images: DataFrame, training: Training = TRAINING) -> Network:
-    """Train on whole, labelled images, and log the loss after each pass."""
-    network = Network.fit(images, ["image_id"], F.flatten("pixels"), "digit", LAYER_SIZES, training, 1 / WHITE)
+def train_digit_network(images: DataFrame, training: Training = TRAINING, out_dir: str | None = None) -> Network:
+    """Train on whole, labelled images, and log the loss after each pass. A stopped run goes on from ``out_dir``."""
+    inputs, progress_dir = F.flatten("pixels"), out_dir and f"{out_dir}/digit_training"
+    network = Network.fit(images, ["image_id"], inputs, "digit", LAYER_SIZES, training, 1 / WHITE, progress_dir)
     for record in network.history:
         log.info("Pass %(epoch)d over %(n)d images: loss %(loss).4f, accuracy %(accuracy).4f", record)
     return network
@@ -68,7 +69,7 @@ def digit_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, training: Training = TRAINING
 ) -> DataFrame:
     """Train on the training images and classify the test images. The model is stored with its history."""
-    network = train_digit_network(_usable(spark, data_dir, "train"), training)
+    network = train_digit_network(_usable(spark, data_dir, "train"), training, out_dir)
     network.save(spark, f"{out_dir or new_folder(spark, 'digit-network')}/model")
     probabilities = network.outputs(F.flatten("pixels")).alias("probabilities")
     classified = checkpoint(_usable(spark, data_dir, "test").select("image_id", "digit", probabilities))
@@ -76,9 +77,11 @@ def digit_classifier(
     return with_summary(classified, accuracy(classified, "digit"))
 
 
-def digit_training_history(spark: SparkSession, data_dir: str, training: Training = TRAINING) -> DataFrame:
+def digit_training_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, training: Training = TRAINING
+) -> DataFrame:
     """The learning curve: loss and accuracy on the training images after each of five passes."""
-    history = train_digit_network(_usable(spark, data_dir, "train"), training).history
+    history = train_digit_network(_usable(spark, data_dir, "train"), training, out_dir).history
     curve = small_table(spark, history, "epoch int, n bigint, loss double, accuracy double")
     return curve.withColumnRenamed("n", "n_images")
 

@@ -1,15 +1,19 @@
 """The neural networks: right gradients, repeatable training, and held-out accuracy."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyglass import cli
 from tallyglass.models import network
+from tallyglass.plans.cars import prices
 from tallyglass.plans.cars.prices import CAR_PRICES, car_price_network
 from tallyglass.plans.images.digits import digit_classifier, digit_training_history
 from tallyglass.settings import configured
+from tallyglass.sources.versions import read_published
 from tests.support import assert_rows, records, sample_tables
 
 
@@ -93,3 +97,41 @@ def test_the_shuffle_width_does_not_change_a_model(spark, job):
         with configured(spark, {"spark.sql.shuffle.partitions": width}):
             results.append(job(spark, sample_tables("sf0.01")).collect())
     assert_rows(*results)
+
+
+def test_64_replicas_from_the_command_line_still_learn_the_digits(spark, tmp_path):
+    folders = ["--data", sample_tables("sf0.1"), "--out", str(tmp_path)]
+    assert cli.main(["digit_classifier", *folders, "--replicas", "64"]) == 0
+    assert "replicas=64" in network._Progress.load(spark, f"{tmp_path}/digit_training").origin
+    assert read_published(spark, f"{tmp_path}/digit_classifier").first().accuracy >= 0.93
+    history = network.Network.load(spark, f"{tmp_path}/model").history
+    assert [record["epoch"] for record in history] == [1, 2, 3, 4, 5] and history[-1]["loss"] < 0.5
+
+
+def test_64_replicas_of_a_few_cars_each_still_beat_the_mean(spark):
+    cars = car_price_network(spark, sample_tables("sf0.01"), training=replace(prices.TRAINING, replicas=64)).toPandas()
+    test, mean = cars[cars.is_test], cars.price[~cars.is_test].mean()
+    assert (test.price - test.predicted_price).abs().mean() < 0.6 * (test.price - mean).abs().mean()
+
+
+def test_a_stopped_run_goes_on_to_the_same_model_but_not_on_other_rows(spark, tmp_path, monkeypatch):
+    rows, sweeps = spark.range(600).selectExpr("id", "array(sin(id)) AS x", "2 * x[0] AS y"), []
+    training, sweep = network.Training(passes=3, blocks=2, block_momentum=0.5), network._Trainer.sweep
+
+    def fit(df, progress_dir=str(tmp_path)):
+        return network.Network.fit(df, ["id"], "x", "y", [1, 4, 1], training, progress_dir=progress_dir)
+
+    def stop_at_the_third(trainer, examples, done):
+        sweeps.append(done.sweeps)
+        if len(sweeps) == 3:
+            raise InterruptedError
+        return sweep(trainer, examples, done)
+
+    whole = fit(rows, None)
+    monkeypatch.setattr(network._Trainer, "sweep", stop_at_the_third)
+    with pytest.raises(InterruptedError):
+        fit(rows)
+    resumed = fit(rows.repartition(3))
+    assert resumed.weights == whole.weights and resumed.history == [pytest.approx(each) for each in whole.history]
+    fit(rows.withColumn("y", -F.col("y")))
+    assert sweeps == [0, 1, 2, 2, 3, 0, 1, 2, 3]
