@@ -2,9 +2,12 @@
 
 The three jobs share a store, which holds the ``prepared`` data set and the trained ``model`` with its
 held-out rows. Without an ``out_dir`` the store is a folder named after the input, which it outlives.
+Its ``input_manifest`` tells when the input's rows have changed, and both are then made anew.
 """
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,8 @@ from tallyglass.plans.admissions.scorecard import PASS_MARK
 from tallyglass.plans.admissions.table import ADMISSIONS, EXAM_SCORES
 from tallyglass.plans.common import SEED, folder_for_input
 from tallyglass.session import small_table
-from tallyglass.sources.versions import latest_version, materialize_if_absent, new_version
+from tallyglass.sources import versions
+from tallyglass.sources.manifests import content_digest
 
 FEATURES = ["t1", "l1", "h1"]
 LABEL = "kqxt"
@@ -40,37 +44,53 @@ def _store(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     return out_dir or folder_for_input(spark, ADMISSIONS.path(data_dir), "admission-model")
 
 
-def admissions_prepare_once(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The stored, labelled data set. The raw table is read only if no complete one is stored yet."""
-    folder = f"{_store(spark, data_dir, out_dir)}/prepared"
-    return materialize_if_absent(spark, folder, lambda: prepare(ADMISSIONS.read(spark, data_dir)))
+def _input_digest(spark: SparkSession, data_dir: str, store: str, refresh: bool = False) -> Callable[[], str | None]:
+    return partial(content_digest, spark, ADMISSIONS, data_dir, f"{store}/input_manifest", refresh)
 
 
-def _train(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
-    examples = admissions_prepare_once(spark, data_dir, store).select("stt", *FEATURES, LABEL).dropna()
+def admissions_prepare_once(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
+    """The stored, labelled data set. It is built only if none is stored, if the raw rows changed, or on ``refresh``."""
+    store = _store(spark, data_dir, out_dir)
+    return versions.materialize_if_absent(
+        spark,
+        f"{store}/prepared",
+        lambda: prepare(ADMISSIONS.read(spark, data_dir)),
+        _input_digest(spark, data_dir, store, refresh),
+        refresh,
+    )
+
+
+def _train(spark: SparkSession, data_dir: str, store: str, refresh: bool = False) -> DataFrame:
+    examples = admissions_prepare_once(spark, data_dir, store, refresh).select("stt", *FEATURES, LABEL).dropna()
+    origin = versions.origin_of(spark, versions.current(spark, f"{store}/prepared"))
     examples = train_test_split(examples, ["stt"], TEST_SHARE, SEED)
     model = LogisticModel.fit(examples.filter("NOT is_test"), FEATURES, LABEL)
-    with new_version(spark, f"{store}/model") as path:
+    with versions.new_version(spark, f"{store}/model") as path:
         examples.filter("is_test").drop("is_test").write.parquet(f"{path}/holdout")
         model.write(spark, path)
+        versions.note_origin(spark, path, origin)
     log.info("Trained on %d candidates; the model and its held-out rows are in %s", model.n, path)
     return model.transform(examples).withColumn("train_accuracy", F.try_divide(F.lit(model.n_right), F.lit(model.n)))
 
 
-def admission_model_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def admission_model_train(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
     """Train the admission model on four fifths of the candidates, store it, and score them all.
 
     The held-out features and labels are stored in one table, in the same version as the model.
     """
-    return _train(spark, data_dir, _store(spark, data_dir, out_dir))
+    return _train(spark, data_dir, _store(spark, data_dir, out_dir), refresh)
 
 
 def admission_model_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score the stored held-out rows with the stored model. Training runs only if nothing is stored."""
+    """Score the stored held-out rows with the stored model. Training runs only if none is stored for these rows."""
     store = _store(spark, data_dir, out_dir)
-    if latest_version(spark, f"{store}/model") is None:
+    if not versions.fresh_version(spark, f"{store}/model", _input_digest(spark, data_dir, store)):
         _train(spark, data_dir, store)
-    path = latest_version(spark, f"{store}/model")
+    path = versions.current(spark, f"{store}/model")
     model, holdout = LogisticModel.load(spark, path), spark.read.schema(HOLDOUT_SCHEMA).parquet(f"{path}/holdout")
     scored = model.transform(holdout).drop(*FEATURES)
     ordered = OrderedGroups(scored, ["stt"])

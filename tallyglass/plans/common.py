@@ -15,17 +15,9 @@ SEED = 42
 
 
 def folder_for_input(spark: SparkSession, input_path: str, purpose: str) -> str:
-    """A place in the shared folder that later runs find again by the input's path.
-
-    An input of another size gets a new place. If the input is gone, it is the place last used for it.
-    """
+    """A place in the shared folder that later runs find again by the input's path, even once the input is gone."""
     identity = hashlib.sha256(f"{__version__} {filesystem.address(spark, input_path)}".encode())
-    root = f"{shared_folder(spark)}/tallyglass/{purpose}-{identity.hexdigest()[:16]}"
-    earlier = [f"{root}/{name}" for name in filesystem.subfolders(spark, root)]
-    if earlier and not filesystem.exists(spark, input_path):
-        return max(earlier, key=lambda folder: filesystem.modified_at(spark, folder))
-    files, size = filesystem.extent(spark, input_path)
-    return f"{root}/{files}-files-{size}-bytes"
+    return f"{shared_folder(spark)}/tallyglass/{purpose}-{identity.hexdigest()[:16]}"
 
 
 def sql_for(query: Callable) -> str | None:

@@ -1,5 +1,7 @@
 """The few direct file operations that jobs need, through the session's Hadoop file systems."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -29,17 +31,14 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def extent(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or under a path, and of their bytes. No content is read."""
-    files, located = _open(spark, path)
-    content = files.getContentSummary(located)
-    return content.getFileCount(), content.getLength()
-
-
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds since 1970."""
+def empty_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The addresses of the files of no bytes directly in a folder, but for hidden ones. No other name is kept."""
     files, located = _open(spark, path)
-    return files.getFileStatus(located).getModificationTime()
+    listing = files.listStatusIterator(located)
+    while listing.hasNext():
+        entry = listing.next()
+        if not entry.getLen() and entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
+            yield entry.getPath().toUri().toString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -9,12 +9,15 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyglass.session import side_by_side
 from tallyglass.sources import filesystem
 
 COMPLETE_MARKER = "_COMPLETE"
+_ORIGIN_FILE = "_ORIGIN"
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
 
@@ -64,7 +67,45 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current(spark, folder))
 
 
-def materialize_if_absent(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The stored table, built first only if there is none. A half-written one counts as none."""
+def note_origin(spark: SparkSession, path: str, digest: str | None) -> None:
+    """Record in a version that is being put together what it is made from, such as a ``content_digest``."""
+    if digest is not None:
+        filesystem.write_text(spark, f"{path}/{_ORIGIN_FILE}", digest)
+
+
+def origin_of(spark: SparkSession, path: str) -> str | None:
+    """What a version was made from, if that was recorded."""
+    note = f"{path}/{_ORIGIN_FILE}"
+    return filesystem.read_text(spark, note) if filesystem.exists(spark, note) else None
+
+
+def fresh_version(spark: SparkSession, folder: str, origin: Callable[[], str | None]) -> str | None:
+    """The newest complete version, unless it was made from something else than ``origin`` now gives.
+
+    An origin of ``None`` is unknown, and fits any version.
+    """
     stored = latest_version(spark, folder)
-    return spark.read.parquet(stored) if stored else publish(build(), folder)
+    return stored if stored and origin() in (None, origin_of(spark, stored)) else None
+
+
+def materialize_if_absent(
+    spark: SparkSession,
+    folder: str,
+    build: Callable[[], DataFrame],
+    origin: Callable[[], str | None] = lambda: None,
+    refresh: bool = False,
+) -> DataFrame:
+    """The stored table, built first only if there is no ``fresh_version``, or on request. Half a table is none."""
+    origin = cache(origin)
+    if not refresh and (stored := fresh_version(spark, folder, origin)):
+        return spark.read.parquet(stored)
+
+    def write() -> DataFrame:
+        built = build()
+        built.write.parquet(path)
+        return spark.read.schema(built.schema).parquet(path)
+
+    with new_version(spark, folder) as path:
+        table, digest = side_by_side(spark, write, origin)
+        note_origin(spark, path, digest)
+    return table
