@@ -3,14 +3,20 @@
 A document can't be split, so a large table is a folder of them with a bounded number of rows each.
 """
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
-from tallyglass.functions.columns import as_column, let, quoted
+from tallyglass.functions.columns import as_column, let, once, quoted
+from tallyglass.operators.joins import collect_levels
 from tallyglass.operators.nulls import nan_as_null
 from tallyglass.operators.positions import with_position
+from tallyglass.operators.reshaping import distinct_names
 from tallyglass.session import small_table
+from tallyglass.sources import filesystem
 from tallyglass.sources.versions import current, new_version
 from tallyglass.workspace import checkpoint
 
@@ -31,12 +37,17 @@ def _object_of(value: str) -> str:
 _NUMERIC_DOCUMENT = rf"\A{_SPACE}{_object_of(_object_of(_NUMBER + '|null'))}{_SPACE}\z"
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(current(spark, folder))
+def _documents(source: DataFrame | str) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
+    spark = SparkSession.active()
+    files = spark.read.format("binaryFile").load(folder := current(spark, source))
     contents = files.select(F.input_file_name().alias("file_id"), F.col("content").cast("string").alias("document"))
-    # A scan passes over files of no bytes, which have to be reported as invalid too.
-    listed = small_table(spark, [{"file_id": path} for path in files.inputFiles()], "file_id string")
-    return contents.unionByName(listed.subtract(contents.select("file_id")), allowMissingColumns=True)
+    # A scan passes over files of no bytes, which have to be reported as invalid too. Two counts tell if there are any.
+    if files.count() == len(files._jdf.inputFiles()):
+        return contents
+    empty = small_table(spark, [{"file_id": path} for path in filesystem.empty_files(spark, folder)], "file_id string")
+    return contents.unionByName(empty, allowMissingColumns=True)
 
 
 def _members(parsed: Column) -> Column:
@@ -59,7 +70,7 @@ def read_column_json(source: DataFrame | str) -> DataFrame:
     each of its columns and each label in any of them, with a null ``cell_value`` where there is no number.
     Of repeated members the last counts. Any other document gives one row that isn't ``is_valid``.
     """
-    documents = _documents(SparkSession.active(), source) if isinstance(source, str) else source
+    documents = _documents(source)
     is_valid = F.coalesce(F.col("document").rlike(_NUMERIC_DOCUMENT), F.lit(False))
     parsed = F.when(F.col("is_valid"), F.from_json("document", "map<string, map<string, double>>"))
     all_labels = F.array_distinct(F.flatten(F.transform("columns", lambda column: F.map_keys(column["value"]))))
@@ -76,6 +87,58 @@ def read_column_json(source: DataFrame | str) -> DataFrame:
     )
 
 
+class LoadedJson(NamedTuple):
+    """A typed table, and the ``file_id`` of each document that was left out of it."""
+
+    table: DataFrame
+    rejected: DataFrame
+
+
+def load_column_json(source: DataFrame | str) -> LoadedJson:
+    """Read documents of any cells into a typed table, without a schema: a row per ``file_id`` and ``row_label``.
+
+    Each column is typed from all its cells, in a first scan, as boolean, bigint, double, string or an array of those.
+    One without values is double, and one with mixed cells or objects is text. A cell that a document lacks is null.
+    Columns are named as by ``load_csv``. What isn't one JSON object of objects without repeated members is rejected.
+    No cell is shuffled.
+    """
+    # Spark's parser stops after the first value. Within brackets, any text after it is an error.
+    bracketed = F.try_parse_json(F.concat(F.lit("["), "document", F.lit("]")))
+    values = F.try_variant_get(bracketed, "$", "array<map<string, map<string, variant>>>")
+    parsed = _documents(source).withColumn("values", once(values)).withColumn("columns", F.get("values", 0))
+    is_valid = F.expr("ifnull(array_size(values) = 1 AND forall(map_values(columns), each -> each IS NOT NULL), false)")
+    documents = parsed.filter(is_valid)
+
+    named = documents.select("columns", F.posexplode(F.json_object_keys("document")).alias("place", "name"))
+    cells = named.selectExpr("place", "name", "explode_outer(map_values(columns[name])) AS cell")
+    kinds = cells.groupBy("name").agg(F.min("place").alias("place"), F.schema_of_variant_agg("cell").alias("kind"))
+    found = sorted(collect_levels(kinds.select("place", "name", "kind"), "column names"))
+
+    labels = "array_sort(array_distinct(flatten(transform(map_values(columns), each -> map_keys(each)))))"
+    labelled = documents.select("file_id", "columns", once(F.expr(labels)).alias("labels"))
+    aligned = [_in_label_order(name, _column_type(kind)) for _, name, kind in found]
+    shown = distinct_names(["file_id", "row_label", *[name for _, name, _ in found]])
+    rows = labelled.select("file_id", F.inline(F.arrays_zip("labels", *aligned))).toDF(*shown)
+    columns = [as_column(label).alias(label, metadata={"header": row["name"]}) for label, row in zip(shown[2:], found)]
+    return LoadedJson(rows.select(*shown[:2], *columns), parsed.filter(~is_valid).select("file_id"))
+
+
+def _column_type(variant_kind: str) -> str:
+    kind = re.sub(r"DECIMAL\(.*?\)|VOID", "DOUBLE", variant_kind)
+    return "STRING" if "VARIANT" in kind or "OBJECT" in kind else kind
+
+
+def _in_label_order(name: str, kind: str) -> Column:
+    """A document's cells of one column, with one for each of its sorted ``labels``."""
+
+    def filled_up(cells: Column) -> Column:
+        lacking = F.array_except("labels", F.map_keys(cells))
+        gaps = F.transform(lacking, lambda label: F.struct(label.alias("key"), F.lit(None).cast(kind).alias("value")))
+        return F.coalesce(F.sort_array(F.concat(F.map_entries(cells), gaps))["value"], F.array())
+
+    return let(F.try_element_at("columns", F.lit(name)).cast(f"map<string, {kind}>"), filled_up)
+
+
 def write_column_json(df: DataFrame, folder: str, label: str, rows_per_document: int = ROWS_PER_DOCUMENT) -> DataFrame:
     """Write one JSON file per shard of consecutive rows, in the order of the unique column ``label``.
 
