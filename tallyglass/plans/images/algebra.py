@@ -1,12 +1,14 @@
 """Array arithmetic within each row, and matrix arithmetic across all rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyglass.functions import arrays
 from tallyglass.operators import matrices
-from tallyglass.plans.images.digits import DIGIT_IMAGES, PIXELS, is_whole
+from tallyglass.operators.products import RowMatrix
+from tallyglass.plans.images.digits import DIGIT_IMAGES, DIGITS, PIXELS, is_whole
 from tallyglass.sources.tables import Table, spread
+from tallyglass.workspace import checkpoint
 
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, label int")
 
@@ -91,3 +93,19 @@ def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     half = PIXELS // 2
     upper, lower = arrays.take_slice("vector", 0, half), arrays.take_slice("vector", half)
     return matrices.transpose_product(_image_vectors(spark, data_dir), upper, lower, (half, half))
+
+
+def _mean_images(images: DataFrame) -> RowMatrix:
+    """A column per digit with the mean of its whole training images, or zeros if it has none."""
+    training = images.filter(F.expr(f"split_name = 'train' AND digit BETWEEN 0 AND {DIGITS - 1}") & is_whole())
+    # One more element, which is always 1, counts each digit's images.
+    counted = F.array_append(F.flatten("pixels"), 1)
+    sums = matrices.transpose_product(training, counted, arrays.one_hot("digit", DIGITS, "int"), (PIXELS + 1, DIGITS))
+    means = sums.withColumn("entry", F.try_divide("entry", F.max_by("entry", "i").over(Window.partitionBy("j"))))
+    return RowMatrix.from_entries(checkpoint(means.filter(f"i < {PIXELS} AND entry != 0")), PIXELS, DIGITS)
+
+
+def two_table_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each whole image matches each digit's mean image: the product of a table of each."""
+    images = RowMatrix.of(_image_vectors(spark, data_dir), "image_id", "vector")
+    return images.times(_mean_images(DIGIT_IMAGES.read(spark, data_dir))).withColumnRenamed("i", "image_id")
