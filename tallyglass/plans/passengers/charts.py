@@ -1,10 +1,11 @@
-"""The numbers behind charts of the passengers' ages, classes and sexes."""
+"""The numbers behind charts of the passengers' ages, fares, classes and sexes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions.strings import replace_values
 from tallyglass.operators import binning, distributions, frequencies, sampling
+from tallyglass.operators.bootstrap import bootstrap_means
 from tallyglass.plans.admissions.table import ADMISSIONS
 from tallyglass.plans.common import SEED
 from tallyglass.plans.passengers.features import PASSENGERS, SEX_CODES
@@ -44,3 +45,9 @@ def age_swarm_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     ages = PASSENGERS.read(spark, data_dir, "passenger_id", "pclass", "sex", "age").dropna()
     drawn = sampling.sample_per_class(ages, ["passenger_id"], ["pclass", "sex"], SWARM_POINTS, SEED)
     return drawn.select("pclass", "sex", "draw_no", "class_rows", "passenger_id", "age")
+
+
+def fare_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean fare in each class with its 95% bootstrap interval, as the points and error bars of a chart."""
+    fares = bootstrap_means(PASSENGERS.read(spark, data_dir), "fare", ["pclass"], SEED)
+    return fares.withColumnRenamed("mean", "mean_fare")
