@@ -5,12 +5,13 @@ threshold ``t``, bounds that follow from the set sizes keep nearly all of it fro
 
 * A column with a single entry adds nothing off the diagonal, and a row left with under ``t·size`` entries
   can't reach the threshold. Both are struck out.
-* Two similar rows share one of their ``size - ⌈t·size⌉ + 1`` rarest columns, and their sizes are within a
-  factor of ``t`` (Bayardo, Ma and Srikant, 2007). A row takes part only in the blocks where that can hold.
-* Within a block, a pair goes if its overlap is under ``t / (1 + t)`` times the sum of its sizes.
+* A pair goes if its overlap is under ``t / (1 + t)`` times the sum of its sizes.
+* So two similar rows share one of their rarest columns, with that many still to come in both (Xiao and others,
+  2008). A row visits only the tiles of other rows where that can hold.
 
-Documents with equal sets are one row. A large group of near copies is spread over many blocks, none of which
-holds more than two tiles of rows. Shingles are compared by 64-bit hashes.
+Documents with equal sets are one row, and no block holds more than two tiles of rows. For components alone, a large
+group of near copies is first connected by the blocks on the diagonal. Only the rows that this leaves outside then
+visit other tiles, so the group costs time in proportion to its size. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Callable, Iterator
@@ -39,6 +40,11 @@ _ROW_ENTRIES = 512
 # A column that touches over this share of a block's cells is multiplied densely, in panels of so many columns.
 _DENSE_SHARE, _PANEL_COLUMNS = 1 / 64, 1024
 _PRODUCTS_AT_ONCE = 2_000_000
+# Rows with one MinHash are a crowd if they would fill this share of a tile.
+_CROWD_SHARE = 1 / 16
+# The factor of a block's product that a row is in.
+_LEFT, _RIGHT, _BOTH = range(3)
+_FOREST = "set_id bigint, root bigint, n_near bigint"
 
 
 class _Links(NamedTuple):
@@ -68,25 +74,21 @@ class JaccardJoin:
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    def components(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """Per document: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that links lead to.
 
-        The component is named by the smallest id that links lead to, and ``n_links`` counts the directly linked
-        documents, copies included. Blocks give out counts and spanning trees, never their pairs.
+        ``count_links`` adds ``n_links``, the number of directly linked documents, copies included. That takes time in
+        the square of a group of near copies. Either way blocks give out counts and spanning trees, never their pairs.
         """
         with scratch(docs.sparkSession) as keep:
             members, tiles = self._incidence(ids_and_texts(distinct_documents(docs)))
-            forests = materialize(self._multiply(tiles, _forest, "set_id bigint, root bigint, n_near bigint"))
-            components = connected_components(forests.select("set_id", "root")).toDF("set_id", "component_id")
-            near = forests.groupBy("set_id").agg(F.sum("n_near").alias("n_near")).join(components, "set_id")
-            return keep(
-                attach(members, materialize(near), ["set_id"]).selectExpr(
-                    "doc_id",
-                    "size AS n_shingles",
-                    "ifnull(component_id, set_id) AS component_id",
-                    "ifnull(n_near, 0) + copies - 1 AS n_links",
-                )
-            )
+            columns = ["doc_id", "size AS n_shingles", "ifnull(component_id, set_id) AS component_id"]
+            if not count_links:
+                return keep(attach(members, self._connected(tiles), ["set_id"]).selectExpr(columns))
+            forests = materialize(self._multiply(self._all_blocks(tiles), _forest, _FOREST))
+            near = forests.groupBy("set_id").agg(F.sum("n_near").alias("n_near")).join(_named(forests), "set_id")
+            links = "ifnull(n_near, 0) + copies - 1 AS n_links"
+            return keep(attach(members, materialize(near), ["set_id"]).selectExpr(*columns, links))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between different sets, and which set each document has.
@@ -96,18 +98,20 @@ class JaccardJoin:
         """
         with scratch(docs.sparkSession) as keep:
             members, tiles = self._incidence(ids_and_texts(distinct_documents(docs)))
-            links = self._multiply(
-                tiles, _pair_table, "set_id bigint, other_set_id bigint, overlap bigint, jaccard double"
-            )
+            schema = "set_id bigint, other_set_id bigint, overlap bigint, jaccard double"
+            links = self._multiply(self._all_blocks(tiles), _pair_table, schema)
             return keep(links), keep(members.select("doc_id", "set_id"))
 
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return distinct_per_row(*Words.split(texts, _WORD_RULE).windows(self.width, keep_short=True))
 
+    @property
+    def _ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     def _reaches(self, part: Column | np.ndarray, whole: Column | np.ndarray) -> Column | np.ndarray:
         """Whether ``part / whole`` is at or above the threshold, in integer arithmetic."""
-        ratio = Fraction(self.threshold).limit_denominator(10_000)
-        return part * ratio.denominator >= whole * ratio.numerator
+        return part * self._ratio.denominator >= whole * self._ratio.numerator
 
     def _incidence(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each document's set, and the tiled rows of the matrix that can take part in a link."""
@@ -121,12 +125,11 @@ class JaccardJoin:
             self._reaches(F.size("columns").cast("long"), F.col("size"))
         )
         # In the order of their least column, which is a MinHash, similar rows mostly fall in the same tile.
-        ordered = OrderedGroups(
-            rows.withColumn("least", F.array_min("columns")), ["least", "size", "set_id"], store=materialize
-        )
-        filled = ordered.with_windows(running={"filled": F.greatest(F.size("columns"), F.lit(_ROW_ENTRIES))})
-        tile = f"(filled - 1) div {self.tile_rows * _ROW_ENTRIES} AS tile"
-        return members, materialize(filled.selectExpr("set_id", "size", "copies", "columns", tile))
+        described = rows.selectExpr("*", "array_min(columns) least", f"greatest(size(columns), {_ROW_ENTRIES}) weight")
+        ordered = OrderedGroups(described, ["least", "size", "set_id"], store=materialize)
+        filled = ordered.with_windows(running={"filled": F.col("weight")})
+        places = [f"(filled - 1) div {self.tile_rows * _ROW_ENTRIES} AS tile", "array_max(columns) AS greatest"]
+        return members, materialize(filled.selectExpr("set_id", "size", "copies", "columns", "weight", *places))
 
     def _members(self, texts: DataFrame) -> tuple[DataFrame, int]:
         """``doc_id``, ``size``, ``set_id`` and ``copies`` of each document, and the sum of the sizes."""
@@ -144,34 +147,93 @@ class JaccardJoin:
         named = members.selectExpr("doc_id", "size", "ifnull(first, doc_id) AS set_id", "ifnull(n, 1) AS copies")
         return materialize(named), figures["entries"] or 0
 
-    def _visits(self, tiles: DataFrame) -> DataFrame:
-        """For each row, the other tiles in which one of its rarest columns meets a row of a fitting size."""
-        shared, size = F.size("columns").cast("long"), F.col("size")
+    def _connected(self, tiles: DataFrame) -> DataFrame:
+        """The ``component_id`` of each linked ``set_id``."""
+        # A second MinHash deals a crowd's rows anew, which joins up its parts in different tiles.
+        mixed = tiles.withColumn("host", F.col("greatest"))
+        crowds = _dealt(mixed, materialize(self._lanes(mixed).filter(F.col("load") >= _CROWD_SHARE)), _BOTH)
+        settled = _named(self._multiply(_diagonal(tiles).union(crowds), _forest, _FOREST))
+
+        labelled = attach(tiles, settled, ["set_id"]).withColumn("label", F.coalesce("component_id", "set_id"))
+        # Of two rows that aren't connected yet, one is outside the main component of their first common column.
+        visits = self._visits(labelled, is_seeker="label != main", is_open="host != tile")
+        late = self._multiply(self._visited(tiles, visits), _forest, _FOREST)
+        return _named(late.select("set_id", "root").union(settled))
+
+    def _all_blocks(self, tiles: DataFrame) -> DataFrame:
+        """Blocks in which every similar pair meets exactly once."""
+        visits = self._visits(tiles.withColumn("label", F.lit(0)), is_seeker="true", is_open="host > tile")
+        return _diagonal(tiles).union(self._visited(tiles, visits))
+
+    def _visits(self, rows: DataFrame, is_seeker: str, is_open: str) -> DataFrame:
+        """For each seeking row, each open ``host`` tile in which one of its rarest columns meets a row that may fit.
+
+        An entry's ``reach`` is the size of the largest row that can link with its own, if no rarer column is in both.
+        Columns that lie in the same tiles are one ``route``, so a row meets a tile once and not once per column.
+        """
+        shared, size, ratio = F.size("columns").cast("long"), F.col("size"), self._ratio
         leading = F.filter("columns", lambda _, skipped: self._reaches(shared - skipped, size))
-        entries = materialize(tiles.select("set_id", "tile", "size", F.explode(leading).alias("column")))
-        hosts = entries.groupBy("column", F.col("tile").alias("host")).agg(
-            F.min("size").alias("smallest"), F.max("size").alias("largest")
+        reach = f"(shared - pos) * {ratio.numerator + ratio.denominator} div {ratio.numerator} - size AS reach"
+        own = ["set_id", "tile", "size", "weight"]
+        entries = rows.select(*own, "label", shared.alias("shared"), F.posexplode(leading))
+        entries = materialize(entries.selectExpr(*own, "label", "col AS column", reach))
+
+        bounds = F.min("smallest").alias("smallest"), F.max("farthest").alias("farthest")
+        held = entries.selectExpr("column", "tile AS host", "label", "size AS smallest", "reach AS farthest")
+        holders = materialize(held.groupBy("column", "host", "label").agg(*bounds, F.count("*").alias("n")))
+        per_tile = holders.groupBy("column", "host").agg(*bounds, F.expr("max_by(label, n) label"), F.expr("max(n) n"))
+        columns = per_tile.groupBy("column").agg(
+            *bounds, F.expr("max_by(label, n) main"), F.expr("bit_xor(xxhash64(host)) route"), F.expr("count(*) hosts")
         )
-        fits = self._reaches(F.col("largest"), size) & self._reaches(size, F.col("smallest"))
-        # In a large group of near copies, even the rarest columns are those of the whole group.
-        meetings = balanced_join(entries, hosts, ["column"]).filter((F.col("host") != F.col("tile")) & fits)
-        return meetings.select("set_id", "host").distinct()
-
-    def _multiply(self, tiles: DataFrame, summarise: Callable[[_Links], pa.Table], schema: str) -> DataFrame:
-        """Compute the blocks of the product on and above its diagonal, and summarise each one's links."""
-        placed = tiles.withColumn("host", F.col("tile")).unionByName(tiles.join(self._visits(tiles), "set_id"))
-        blocks = placed.withColumns({"low": F.least("tile", "host"), "high": F.greatest("tile", "host")})
-        return blocks.groupBy("low", "high").applyInArrow(lambda rows: summarise(self._block_links(rows)), schema)
+        columns, fits = materialize(columns.filter("hosts > 1")), "smallest <= reach AND size <= farthest"
+
+        routes = attach(holders, columns.select("column", "route"), ["column"], "inner").groupBy("route", "host")
+        seeking = attach(entries, columns, ["column"], "inner").filter(f"{is_seeker} AND {fits}")
+        seekers = materialize(seeking.groupBy(*own, "route").agg(F.max("reach").alias("reach")))
+        meetings = balanced_join(seekers, routes.agg(*bounds), ["route"]).filter(f"{is_open} AND {fits}")
+        return materialize(meetings.select("set_id", "weight", "host").distinct())
+
+    def _visited(self, tiles: DataFrame, visits: DataFrame) -> DataFrame:
+        """A block for each tile and each lane of its visitors."""
+        lanes = materialize(self._lanes(visits))
+        hosts = attach(tiles.withColumnRenamed("tile", "host"), lanes, ["host"], "inner")
+        visitors = _dealt(tiles.join(visits.drop("weight"), "set_id"), lanes, _LEFT)
+        return visitors.union(_block_rows(hosts, "explode(sequence(0L, lanes - 1))", _RIGHT))
+
+    def _lanes(self, rows: DataFrame) -> DataFrame:
+        """How many tiles the rows of each ``host`` would fill."""
+        load = F.sum("weight") / (self.tile_rows * _ROW_ENTRIES)
+        return rows.groupBy("host").agg(load.alias("load"), F.ceil(load).alias("lanes"))
+
+    def _multiply(self, blocks: DataFrame, summarise: Callable[[_Links], pa.Table], schema: str) -> DataFrame:
+        """Compute blocks of the product, and summarise each one's links."""
+        return blocks.groupBy("host", "lane").applyInArrow(lambda rows: summarise(self._block_links(rows)), schema)
 
     def _block_links(self, rows: pa.Table) -> _Links:
-        tile, low, high, size = arrays.columns_of(rows, "tile", "low", "high", "size")
-        left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        sides, size = arrays.columns_of(rows, "side", "size")
+        left, right = np.flatnonzero(sides != _RIGHT), np.flatnonzero(sides != _LEFT)
         overlaps = sparse_product(*(arrays.flat_lists(rows.column("columns").take(side)) for side in (left, right)))
         is_link = self._reaches(overlaps, size[left, None] + size[right] - overlaps)
-        down, across = np.nonzero(np.triu(is_link, 1) if low[0] == high[0] else is_link)
+        down, across = np.nonzero(np.triu(is_link, 1) if sides[0] == _BOTH else is_link)
         return _Links(rows, left[down], right[across], overlaps[down, across])
 
 
+def _block_rows(rows: DataFrame, lane: str, side: int) -> DataFrame:
+    return rows.selectExpr("host", f"{lane} AS lane", f"{side} AS side", "set_id", "size", "copies", "columns")
+
+
+def _dealt(rows: DataFrame, lanes: DataFrame, side: int) -> DataFrame:
+    return _block_rows(attach(rows, lanes, ["host"], "inner"), "pmod(xxhash64(set_id), lanes)", side)
+
+
+def _diagonal(tiles: DataFrame) -> DataFrame:
+    return _block_rows(tiles.withColumnRenamed("tile", "host"), "-1L", _BOTH)
+
+
+def _named(forest: DataFrame) -> DataFrame:
+    return connected_components(forest.select("set_id", "root")).toDF("set_id", "component_id")
+
+
 def sparse_product(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """``L Rᵀ`` for two 0-or-1 matrices, each given as the number of entries per row and their column ids."""
     names, numbers = np.unique(np.concatenate([left[1], right[1]]), return_inverse=True)

@@ -1,4 +1,4 @@
--- Each document's five-word shingles, its links at a Jaccard similarity of 0.75, and the least id it reaches.
+-- Each document's five-word shingles, and the least id it reaches by links at a Jaccard similarity of 0.75.
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
@@ -21,6 +21,5 @@ WITH RECURSIVE split AS (
 )
 SELECT doc_id,
        (SELECT count(*) FROM shingles WHERE shingles.doc_id = reach.doc_id) AS n_shingles,
-       min(reached) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = reach.doc_id) AS n_links
+       min(reached) AS component_id
 FROM reach GROUP BY doc_id

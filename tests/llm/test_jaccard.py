@@ -6,7 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallyglass.llm.components import local_roots
 from tallyglass.llm.jaccard import JaccardJoin, sparse_product
+from tallyglass.operators.joins import balanced_join
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, corpus, edited, numbered, prose, smallest_reachable, spaced_words
 from tests.support import assert_rows
 
@@ -47,11 +49,36 @@ def texts() -> dict:
 
 
 def test_components_and_link_counts_are_exact(spark, texts):
-    assert_rows(JaccardJoin().components(corpus(spark, texts)), expected_components(texts))
+    assert_rows(JaccardJoin().components(corpus(spark, texts), count_links=True), expected_components(texts))
 
 
-def test_tiny_tiles_change_nothing(spark, as_if_huge, texts):
-    assert_rows(JaccardJoin(tile_rows=7).components(corpus(spark, texts, False)), expected_components(texts))
+@pytest.mark.parametrize("count_links", [False, True])
+def test_tiny_tiles_change_nothing(spark, as_if_huge, texts, count_links):
+    found = JaccardJoin(tile_rows=7 if count_links else 2).components(corpus(spark, texts, False), count_links)
+    assert_rows(found, [row[: 3 + count_links] for row in expected_components(texts)])
+
+
+def test_thousands_of_near_copies_lose_no_link_and_few_of_them_are_routed(spark, monkeypatch):
+    draw, routed = random.Random(3), []
+    original, variants = prose(draw, 150), [(draw.randrange(150), word) for word in prose(draw, 300)]
+    changes = [dict(draw.sample(variants, draw.choice([1, 2] * 20 + [4, 5, 6]))) for _ in range(3_000)]
+    texts = numbered(" ".join(own.get(place, word) for place, word in enumerate(original)) for own in changes)
+
+    def counting_join(*arguments):
+        routed.append((meetings := balanced_join(*arguments)).count())
+        return meetings
+
+    monkeypatch.setattr("tallyglass.llm.jaccard.balanced_join", counting_join)
+    found = JaccardJoin(tile_rows=200).components(corpus(spark, texts, False))
+    ids, sets = zip(*sorted(shingle_sets(texts).items()))
+    numbers = {shingle: number for number, shingle in enumerate(frozenset.union(*sets))}
+    incidence = np.zeros((len(sets), len(numbers)), np.float32)
+    for row, own in zip(incidence, sets):
+        row[[numbers[shingle] for shingle in own]] = 1
+    overlaps, sizes = incidence @ incidence.T, incidence.sum(axis=1)
+    roots = local_roots(len(ids), *np.nonzero(4 * overlaps >= 3 * (sizes[:, None] + sizes - overlaps)))
+    assert_rows(found, [(doc, len(own), ids[root]) for doc, own, root in zip(ids, sets, roots)])
+    assert len(set(roots)) > 1 and 0 < sum(routed) < len(texts)
 
 
 def test_pairs_link_the_representatives_of_different_sets(spark, texts):
@@ -66,7 +93,8 @@ def test_pairs_link_the_representatives_of_different_sets(spark, texts):
 
 def test_a_pair_right_at_the_threshold_links(spark):
     texts = {1: "a b c d e f g", 2: "a b c d e f g h", 3: "c d e f g h i j"}
-    assert_rows(JaccardJoin().components(corpus(spark, texts, False)), [(1, 3, 1, 1), (2, 4, 1, 1), (3, 4, 3, 0)])
+    found = JaccardJoin().components(corpus(spark, texts, False), count_links=True)
+    assert_rows(found, [(1, 3, 1, 1), (2, 4, 1, 1), (3, 4, 3, 0)])
 
 
 @pytest.mark.parametrize("density", [0.0, 0.02, 0.6])
