@@ -299,7 +299,8 @@ class NetworkRegressor(StoredParameters):
     ) -> "NetworkRegressor":
         """Fit the scaling and the network on the rows that have a target; see ``Network.fit``."""
         rows = with_keys(df, [target])
-        scaler = Scaler.fit(rows, [*features, target])
+        # A run that goes on from a stored pass must scale its rows to the very same inputs.
+        scaler = Scaler.fit(rows, [*features, target]).rounded()
         inputs, sizes = F.array(*scaler.standardize_all(features)), [len(features), *hidden, 1]
         network = Network.fit(rows, key, inputs, scaler.standardize(target), sizes, training, progress_dir=progress_dir)
         return cls(list(features), target, scaler, network)

@@ -41,6 +41,14 @@ class Scaler(StoredParameters):
                 means[name], scales[name] = mean, math.sqrt(variance * (count / rows if gaps_filled else 1))
         return cls(means, scales)
 
+    def rounded(self, digits: int = 11) -> "Scaler":
+        """The figures to so many significant digits, which the order of summing the rows no longer sways."""
+
+        def shortened(figures: dict[str, float | None]) -> dict[str, float | None]:
+            return {name: figure and float(f"{figure:.{digits}g}") for name, figure in figures.items()}
+
+        return Scaler(shortened(self.means), shortened(self.scales))
+
     def standardize(self, column: str) -> Column:
         """The column with zero mean and unit variance. A missing value stays missing."""
         value = F.expr(f"nanvl(double({quoted(column)}), double(NULL))")
