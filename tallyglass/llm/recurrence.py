@@ -1,29 +1,24 @@
 """Which of a corpus's fingerprints occur more than once, when there is one for every word.
 
-A Spark row per fingerprint would cost several times the size of the text, so they travel in array columns.
+A Spark row per fingerprint would cost several times the size of the text, so they travel as ``parcels``.
 Each slab of documents sends its distinct fingerprints, with their counts, to the buckets that their values
 choose. The buckets add the counts up and report the recurring ones back to their slabs. A fingerprint thus
 reaches its bucket once per slab, even if a third of all documents hold it.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from tallyglass import settings
-from tallyglass.llm.arrays import flat_lists, list_array, mix, mix_pair, ranges, row_numbers, runs
+from tallyglass.llm.arrays import mix, mix_pair, ranges, row_numbers, runs
+from tallyglass.llm.parcels import Entries, Parcels
 from tallyglass.llm.words import slabs
 
-BUCKET_ENTRIES = 500_000
-
-# A row holds what one slab has for one bucket. Its arrays are the fields after the slab, in their order.
-_PLACES = {"doc_id": pa.int64(), "place": pa.int32(), "tag": pa.int32()}
+# The columns of the parcels, which are the fields of an entry in their order.
+_PLACES = {"slab": pa.int64(), "doc_id": pa.int64(), "place": pa.int32(), "tag": pa.int32()}
 _SENT = _PLACES | {"count": pa.int32(), "fingerprint": pa.int64()}
 _ANSWERED = _PLACES | {"count": pa.int64(), "first_doc_id": pa.int64(), "first_place": pa.int32()}
 _FIELDS = 7
@@ -59,52 +54,41 @@ def map_recurring(
     ``fingerprints`` gives a count per text and the flat values; a value's place is its index within its text.
     ``expected`` is about how many there are in all. It affects the size of tasks and never the result.
     """
-    buckets = max(math.ceil(expected / BUCKET_ENTRIES), settings.shuffle_partitions(texts.sparkSession))
+    outward = Parcels.sized(texts.sparkSession, _SENT, _by_fingerprint, expected)
+    # Most fingerprints don't recur, and get no answer.
+    homeward = Parcels.sized(texts.sparkSession, _ANSWERED, lambda entries: mix(entries["slab"]), expected // 2)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches):
-            entries = _slab_entries(slab.column("doc_id").to_numpy(), *fingerprints(slab.column("text")))
-            chosen = (_by_fingerprint(entries) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-            keys, rows = _as_rows(entries, chosen, _SENT)
-            yield from rows.append_column("bucket", pa.array(keys, pa.int64())).to_batches()
-
-    def answer(rows: pa.Table) -> pa.Table:
-        entries = _count(_as_entries(rows, _SENT))
-        return _as_rows(entries, entries[_SLAB], _ANSWERED)[1]
-
-    sent = texts.mapInArrow(send, _row_type(_SENT).add("bucket", "long"))
-    answers = sent.groupBy("bucket").applyInArrow(answer, _row_type(_ANSWERED))
-    return answers.groupBy("slab").applyInArrow(lambda rows: report(_reunite(_as_entries(rows, _ANSWERED))), schema)
-
-
-def _row_type(columns: dict[str, pa.DataType]) -> StructType:
-    return from_arrow_schema(pa.schema({"slab": pa.int64()} | {name: pa.list_(kind) for name, kind in columns.items()}))
-
-
-def _as_rows(entries: np.ndarray, keys: np.ndarray, columns: dict[str, pa.DataType]) -> tuple[np.ndarray, pa.Table]:
-    """The distinct keys, and a row for each. Entries that share a key must be of one slab."""
-    order = np.argsort(keys, kind="stable")
-    starts, sizes = runs(keys[order])
-    lists = {
-        name: list_array(sizes, pa.array(entries[field].take(order), kind))
-        for field, (name, kind) in enumerate(columns.items(), _DOC)
-    }
-    return keys[order[starts]], pa.table({"slab": entries[_SLAB, order[starts]]} | lists)
-
-
-def _as_entries(rows: pa.Table, columns: dict[str, pa.DataType]) -> np.ndarray:
-    sizes, _ = flat_lists(rows.column("place"))
-    entries = np.zeros((_FIELDS, sizes.sum()), np.int64)
-    entries[_SLAB] = np.repeat(rows.column("slab").to_numpy(), sizes)
-    for field, name in enumerate(columns, _DOC):
-        entries[field] = flat_lists(rows.column(name))[1]
-    return entries
+        found = (_slab_entries(slab["doc_id"].to_numpy(), *fingerprints(slab["text"])) for slab in slabs(batches))
+        return outward.pack(_by_name(entries, _SENT) for entries in found)
+
+    def answer(groups: Iterator[Entries]) -> Iterator[pa.RecordBatch]:
+        return homeward.pack(_by_name(_count(_by_field(entries)), _ANSWERED) for entries in groups)
+
+    def receive(groups: Iterator[Entries]) -> Iterator[pa.RecordBatch]:
+        for entries in groups:
+            yield from report(_reunite(_by_field(entries))).to_batches()
+
+    answers = outward.map_groups(texts.mapInArrow(send, outward.schema), answer, homeward.schema)
+    return homeward.map_groups(answers, receive, schema)
+
+
+def _by_name(entries: np.ndarray, columns: dict[str, pa.DataType]) -> Entries:
+    return {name: field.astype(kind.to_pandas_dtype()) for (name, kind), field in zip(columns.items(), entries)}
+
+
+def _by_field(entries: Entries) -> np.ndarray:
+    fields = np.zeros((_FIELDS, len(entries["slab"])), np.int64)
+    for field, column in zip(fields, entries.values()):
+        field[:] = column
+    return fields
 
 
-def _by_fingerprint(entries: np.ndarray) -> np.ndarray:
+def _by_fingerprint(entries: Entries) -> np.ndarray:
     """Followers have no business in a fingerprint's bucket, and pass through buckets chosen by their position."""
-    addresses, followers = entries[_FINGERPRINT].astype(np.uint64), np.flatnonzero(entries[_COUNT] == 0)
-    addresses[followers] = mix_pair(mix(entries[_DOC, followers]), entries[_PLACE, followers] >> 6)
+    addresses, followers = entries["fingerprint"].astype(np.uint64), np.flatnonzero(entries["count"] == 0)
+    stretches = entries["place"][followers].astype(np.int64) >> 6
+    addresses[followers] = mix_pair(mix(entries["doc_id"][followers]), stretches)
     return addresses
 
 

@@ -41,7 +41,9 @@ def test_slabs_are_bounded_but_never_cut_a_text():
 
 
 @pytest.mark.parametrize("expected", [3_000_000, 10**13])
-def test_recurring_fingerprints_get_their_count_and_first_place(spark, as_if_huge, capsys, expected):
+def test_recurring_fingerprints_get_their_count_and_first_place(spark, as_if_huge, capsys, monkeypatch, expected):
+    # Thousands of buckets would be as many idle tasks here; the finer groups make up for them.
+    monkeypatch.setattr("tallyglass.llm.parcels.MAX_BUCKETS", 6)
     draw = random.Random(1)
     texts = {
         doc: [str(draw.choice([0, draw.randrange(900)])) for _ in range(draw.randrange(20))] for doc in range(-9, 99)
