@@ -22,7 +22,7 @@ from tallyglass.operators.positions import with_position
 from tallyglass.operators.reshaping import distinct_names
 from tallyglass.sources import inference
 from tallyglass.sources.lines import Lines, as_lines, without_byte_order_mark
-from tallyglass.sources.records import read_records
+from tallyglass.sources.records import read_records_and_headers
 from tallyglass.workspace import materialize, store_and_measure
 
 DEFAULT_MISSING = ("", "NA")
@@ -199,8 +199,9 @@ def load_csv(
     of those is logged. Of two fields with one name the first counts, and names that Spark can't tell apart are
     numbered; ``header`` in a column's metadata is its name as written. For the markers see ``read_headed_csv``.
     """
-    records = read_records(SparkSession.active(), source, separator) if isinstance(source, str) else as_lines(source)
-    return _load(records, missing, missing_by_column, separator, inference.fits_bigint)
+    is_path = isinstance(source, str)
+    tables = read_records_and_headers(SparkSession.active(), source, separator) if is_path else _with_headers(source)
+    return _load(*tables, missing, missing_by_column, separator, inference.fits_bigint)
 
 
 def load_csv_lines(
@@ -210,19 +211,25 @@ def load_csv_lines(
     separator: str = ",",
 ) -> LoadedCsv:
     """``load_csv`` for hand-edited files, in which each line is a record. Integers of over 18 digits are decimals."""
-    return _load(as_lines(source), missing, missing_by_column, separator, inference.has_safe_digits)
+    return _load(*_with_headers(source), missing, missing_by_column, separator, inference.has_safe_digits)
+
+
+def _with_headers(source: Lines) -> tuple[DataFrame, DataFrame]:
+    lines = as_lines(source)
+    return lines, lines.filter("line_no = 0")
 
 
 def _load(
     lines: DataFrame,
+    first_lines: DataFrame,
     missing: Sequence[str],
     missing_by_column: Mapping[str, Sequence[str]] | None,
     separator: str,
     is_integer: inference.IntegerTest,
 ) -> LoadedCsv:
-    lines = without_byte_order_mark(lines).filter("line_text != ''")
+    lines, first_lines = (without_byte_order_mark(each).filter("line_text != ''") for each in (lines, first_lines))
     fields = csv_fields("line_text", separator)
-    headers = LookupTable(lines.filter("line_no = 0").select("file_id", fields.alias("_names")))
+    headers = LookupTable(first_lines.select("file_id", fields.alias("_names")))
     found = collect_levels(headers.table.select(F.posexplode("_names")).groupBy("col").min("pos"), "column names")
     names = [name for name, _ in sorted(found, key=lambda row: row[::-1])]
 
