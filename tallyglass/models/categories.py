@@ -11,7 +11,7 @@ from tallyglass.functions.columns import unused_name
 from tallyglass.functions.missing import present_sql
 from tallyglass.models.stored import StoredParameters
 from tallyglass.operators.joins import broadcast_bytes, sized_lookup
-from tallyglass.workspace import materialize, store_and_measure
+from tallyglass.workspace import checkpoint, store_and_measure
 
 
 def category_sql(df: DataFrame, column: str) -> str:
@@ -22,7 +22,7 @@ def category_sql(df: DataFrame, column: str) -> str:
 def modes_by_place(columns: int) -> Column:
     """An aggregate of rows of ``place``, ``category`` and ``rows``: each place's most frequent, the first on a tie."""
     modes = [f"min(if(place = {place}, struct(-rows, category), NULL)).category" for place in range(columns)]
-    return F.array(*map(F.expr, modes))
+    return F.expr(f"array({', '.join(modes)})")
 
 
 @dataclass(frozen=True)
@@ -46,9 +46,9 @@ class CategoryTable(StoredParameters):
         row_bytes = broadcast_bytes(rows.select(kept))
         table, found = store_and_measure(
             rows,
-            lambda measured: materialize(measured.select(kept)),
+            lambda measured: checkpoint(measured.select(kept)),
             modes=modes_by_place(len(columns)),
-            sizes=F.array(*[F.count_if(F.col("place") == place) for place in places]),
+            sizes=F.expr(f"array({', '.join(f'count_if(place = {place})' for place in places)})"),
             size_bytes=F.array(*[F.sum(F.when(F.col("place") == place, row_bytes)) for place in places]),
             **figures,
         )
@@ -63,7 +63,7 @@ class CategoryTable(StoredParameters):
         key, names = unused_name("_category", df.columns), []
         for place, (column, mode, size) in enumerate(zip(self.columns, self.modes, self.size_bytes)):
             names.append(unused_name(f"_value_{place}", df.columns))
-            own = self.table.filter(F.col("place") == place).selectExpr(f"category AS {key}", f"value AS {names[-1]}")
+            own = self.table.filter(f"place = {place}").selectExpr(f"category AS {key}", f"value AS {names[-1]}")
             keyed = df.withColumn(key, F.coalesce(F.expr(category_sql(df, column)), F.lit(mode)))
             df = sized_lookup(keyed, own, [key], size).drop(key)
         return df, names

@@ -32,12 +32,9 @@ class LinearModel(StoredParameters):
 
     @classmethod
     def fit(cls, df: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str] = ()) -> "LinearModel":
-        """Fit on the rows that have a target, in two scans. A column may have any number of categories."""
-        rows = with_keys(df, [target])
-        scaler = Scaler.fit(rows, [*numeric, target], gaps_filled=True)
-        *numbers, outcome = scaler.standardize_all([*numeric, target])
-        (intercept, *slopes), effects, mean_effects = least_squares(rows, outcome, numbers, categorical)
-        return cls(target, scaler, intercept, dict(zip(numeric, slopes)), effects, mean_effects)
+        """Fit on the rows that have a target, as a rule in one scan. A column may have any number of categories."""
+        scaler, (intercept, *slopes), *effects = least_squares(with_keys(df, [target]), target, numeric, categorical)
+        return cls(target, scaler, intercept, dict(zip(numeric, slopes)), *effects)
 
     def transform(self, df: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the prediction for each raw row. A category's effect is looked up, so no vector is built."""

@@ -10,7 +10,6 @@ and each step is a join and an aggregation. Both take the same steps, which need
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,24 +19,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass import settings
-from tallyglass.functions.columns import constant_array
-from tallyglass.models.categories import CategoryTable, category_sql, modes_by_place
+from tallyglass.models.categories import CategoryTable
+from tallyglass.models.grouped_sums import KEY, OTHER_KEY, normal_equations
+from tallyglass.models.preprocessing import Scaler
 from tallyglass.operators.joins import broadcast_bytes, sized_lookup
-from tallyglass.workspace import materialize, rolling_store, store_and_measure
+from tallyglass.workspace import rolling_store, store_and_measure
 
 # The equations count as solved once the residuals' means per category are this small, in the root of their mean square.
 _TOLERANCE = 1e-10
 # Combinations of the numbers that vary this little, next to the one that varies most, count as constant.
-_FLAT = 1e-13
-_KEY, _OTHER_KEY = ["place", "category"], ["other_place", "other_category"]
+_FLAT = 1e-11
 
 # The solver's vectors by name: arrays in memory, or the columns of a table.
 _Vectors = dict[str, Any]
 
 
 class Solution(NamedTuple):
-    """The ``dense`` coefficients, intercept first, each category's effect, and its column's mean over the rows."""
+    """The scaling, the ``dense`` coefficients from the intercept on, each category's effect, and each column's mean."""
 
+    scaler: Scaler
     dense: list[float]
     effects: CategoryTable
     mean_effects: list[float]
@@ -62,8 +62,8 @@ class _DenseBlock(NamedTuple):
 
     @classmethod
     def of(cls, products: np.ndarray) -> "_DenseBlock":
-        """From the upper triangle of the features' summed products, with those with the target as a last column."""
-        diagonal, axes = np.linalg.eigh(products[:, :-1], "U")
+        """From the features' summed products, with those with the target as a last column."""
+        diagonal, axes = np.linalg.eigh(products[:, :-1])
         varies = diagonal > _FLAT * diagonal.max()
         return cls(axes[:, varies], diagonal[varies], products[:, -1] @ axes[:, varies], products[0, 0])
 
@@ -72,74 +72,36 @@ class _DenseBlock(NamedTuple):
         return self.axes @ ((self.right - coupling @ self.axes) / self.diagonal)
 
 
-def least_squares(rows: DataFrame, target: Column, numbers: Sequence[Column], categorical: Sequence[str]) -> Solution:
-    """Fit the ``target`` by an intercept, the ``numbers`` and an effect per category, in one scan of the rows.
-
-    Target and numbers must be free of nulls, and of about unit size. A missing category counts as the mode.
-    """
-    entries, dense, size = _equations(rows, target, numbers, categorical)
-    sums = [f"sum{place}" for place in range(1 + len(numbers))]
+def least_squares(rows: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str]) -> Solution:
+    """Fit the standardised ``target`` by an intercept, the filled and scaled numbers, and an effect per category."""
+    scaler, products, entries, size = normal_equations(rows, [*numeric, target], categorical)
+    sums, dense = [f"sum{place}" for place in range(1 + len(numeric))], _DenseBlock.of(products[:-1])
+    entries = entries.withColumnRenamed(f"sum{len(sums)}", "target")
 
     def solve_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
             yield _conjugate_gradients(dense, _InMemory(pa.concat_batches(held), sums))
 
-    if size <= settings.broadcast_byte_limit(rows.sparkSession):
-        schema = entries.selectExpr(*_KEY, *sums, "target AS value").schema.toNullable()
+    if size <= settings.broadcast_byte_limit(rows.sparkSession) or not categorical:
+        schema = ", ".join(["place int, category string", *[f"{name} double" for name in [*sums, "value"]]])
         solved = entries.coalesce(1).mapInArrow(solve_in_memory, schema)
     else:
         solved = _conjugate_gradients(dense, _InTables(entries, sums))
     shares = [f"sum(if(place = {place}, sum0 * value, 0))" for place in range(len(categorical))]
     effects, found = CategoryTable.store(
-        solved.withColumn("rows", F.col("sum0").cast("long")),
+        solved.selectExpr("*", "bigint(sum0) AS rows"),
         categorical,
         coupling=_array_of([f"sum({name} * value)" for name in sums]),
         shares=_array_of(shares),
     )
-    means = [share / max(dense.rows, 1) for share in found["shares"]]
-    return Solution(dense.given(np.array(found["coupling"])).tolist(), effects, means)
+    means = [share / max(float(dense.rows), 1) for share in found["shares"]]
+    return Solution(scaler, dense.given(np.array(found["coupling"])).tolist(), effects, means)
 
 
 def _array_of(sums: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'ifnull({each}, 0D)' for each in sums)})")
 
 
-def _equations(
-    rows: DataFrame, target: Column, numbers: Sequence[Column], categorical: Sequence[str]
-) -> tuple[DataFrame, _DenseBlock, int]:
-    """The stored entries of the categories and their pairs, the dense block, and the entries' size in bytes.
-
-    ``sum0`` counts an entry's rows. A single category has no ``other_place``, but sums of the numbers and the target.
-    """
-    width, places = 1 + len(numbers), range(len(categorical))
-    cells = [F.lit(1.0), *numbers, target, *[F.expr(category_sql(rows, name)) for name in categorical]]
-    coded = rows.select(cells).toDF(*[f"x{place}" for place in range(width + 1)], *[f"c{place}" for place in places])
-    nothing, keys = "int(NULL), string(NULL)", [f"{place}, c{place}" for place in places]
-    groups = [(nothing, nothing), *[(key, nothing) for key in keys], *combinations(keys, 2)]
-    stacked = f"stack({len(groups)}, {', '.join(map(', '.join, groups))}) AS ({', '.join(_KEY + _OTHER_KEY)})"
-
-    def summed(one: int, other: int) -> Column:
-        unneeded = "place IS NOT NULL" if one else "other_place IS NOT NULL" if other else "false"
-        return F.expr(f"sum(if({unneeded}, NULL, x{one} * x{other})) AS x{one}_x{other}")
-
-    terms = [(one, other) for one in range(width) for other in range(one, width + 1)]
-    grouped = coded.selectExpr("*", stacked).groupBy(*_KEY, *_OTHER_KEY).agg(*[summed(*term) for term in terms])
-    stored, found = store_and_measure(
-        grouped.selectExpr("*", "if(other_place IS NULL AND category IS NOT NULL, x0_x0, 0) AS rows"),
-        materialize,
-        products=_array_of([f"max(if(place IS NULL, x{one}_x{other}, NULL))" for one, other in terms]),
-        modes=modes_by_place(len(places)),
-        size=F.sum(F.when(F.isnotnull("place"), broadcast_bytes(grouped.select(grouped.columns[: 5 + width])))),
-    )
-    products, modes = np.zeros((width, width + 1)), constant_array(found["modes"], "string")
-    products[tuple(zip(*terms))] = found["products"]
-    filled = {category: F.coalesce(category, F.get(modes, place)) for place, category in (_KEY, _OTHER_KEY)}
-    entries = stored.withColumns(filled).filter("category IS NOT NULL AND isnull(other_place) = isnull(other_category)")
-    sums = [f"x0_x{place} AS sum{place}" for place in range(width)]
-    entries = entries.selectExpr(*_KEY, *_OTHER_KEY, *sums, f"x0_x{width} AS target")
-    return entries, _DenseBlock.of(products), found["size"] or 0
-
-
 def _conjugate_gradients(dense: _DenseBlock, categories: "_InMemory | _InTables") -> pa.RecordBatch | DataFrame:
     """The categories with their effects as ``value``. Each step is scaled by the diagonal of the equations."""
     own, step, energy = _starting(dense.right, 0.0), np.inf, np.inf
@@ -180,10 +142,10 @@ class _InMemory:
             return pc.binary_join_element_wise(*[rows[part].cast(pa.string()) for part in key], ":")
 
         singles, pairs = (entries.filter(test(entries["other_place"])) for test in (pc.is_null, pc.is_valid))
-        coded = names(singles, _KEY).dictionary_encode()
-        self._keys = singles.select(_KEY).take(np.unique(coded.indices, return_index=True)[1])
+        coded = names(singles, KEY).dictionary_encode()
+        self._keys = singles.select(KEY).take(np.unique(coded.indices, return_index=True)[1])
         self._sums = {name: np.bincount(coded.indices, singles[name]) for name in sums}
-        one, other = (pc.index_in(names(pairs, key), coded.dictionary).to_numpy() for key in (_KEY, _OTHER_KEY))
+        one, other = (pc.index_in(names(pairs, key), coded.dictionary).to_numpy() for key in (KEY, OTHER_KEY))
         self._ends, self._shared = (np.append(one, other), np.append(other, one)), np.tile(pairs["sum0"], 2)
         self.count = len(self._keys)
         self.vectors = _starting(np.bincount(coded.indices, singles["target"]), np.zeros(self.count))
@@ -199,7 +161,7 @@ class _InMemory:
 
     def solution(self) -> pa.RecordBatch:
         """Each category with its sums and its ``value``."""
-        keys = {name: self._keys[name] for name in _KEY}
+        keys = {name: self._keys[name] for name in KEY}
         return pa.record_batch(keys | self._sums | {"value": self.vectors["value"]})
 
 
@@ -207,12 +169,12 @@ class _InTables:
     """The same as a table with a row per category, which is stored at each step."""
 
     def __init__(self, entries: DataFrame, sums: list[str]):
-        pairs = entries.filter("other_place IS NOT NULL").selectExpr(*_KEY, *_OTHER_KEY, "sum0 AS shared")
-        self._links = pairs.union(pairs.select(*_OTHER_KEY, *_KEY, "shared"))
+        pairs = entries.filter("other_place IS NOT NULL").selectExpr(*KEY, *OTHER_KEY, "sum0 AS shared")
+        self._links = pairs.union(pairs.select(*OTHER_KEY, *KEY, "shared"))
         self._sums, self._store = sums, rolling_store(entries.sparkSession)
-        singles = entries.filter("other_place IS NULL").groupBy(_KEY)
+        singles = entries.filter("other_place IS NULL").groupBy(KEY)
         merged = singles.agg(*[F.sum(name).alias(name) for name in [*sums, "target"]])
-        size = F.sum(broadcast_bytes(merged.select(*_KEY, "target")))
+        size = F.sum(broadcast_bytes(merged.select(*KEY, "target")))
         self._table, found = store_and_measure(merged, self._store, count=F.count("*"), size=size)
         self.count, self._guess_bytes = found["count"], found["size"] or 0
         self.vectors = _starting(F.col("target"), F.lit(0.0))
@@ -220,13 +182,13 @@ class _InTables:
     def multiply(self, dense_guess: np.ndarray) -> _Sums:
         """Add the ``guess`` to the vectors, and its ``image``, to which the dense part of the guess adds too."""
         moved = self._table.withColumns(self.vectors).withColumn("guess", F.expr("residual / sum0"))
-        guesses = moved.select(*_KEY, "guess").toDF(*_OTHER_KEY, "guess")
-        linked = sized_lookup(self._links, guesses, _OTHER_KEY, self._guess_bytes)
-        pulls = linked.groupBy(_KEY).agg(F.expr("sum(shared * guess) AS pull"))
+        guesses = moved.select(*KEY, "guess").toDF(*OTHER_KEY, "guess")
+        linked = sized_lookup(self._links, guesses, OTHER_KEY, self._guess_bytes)
+        pulls = linked.groupBy(KEY).agg(F.expr("sum(shared * guess) AS pull"))
         dense_part = [F.col(name) * factor for name, factor in zip(self._sums, dense_guess.tolist())]
         image = sum(dense_part, F.expr("residual + ifnull(pull, 0)"))
         self._table, found = store_and_measure(
-            moved.join(pulls, _KEY, "left").withColumn("image", image).drop("pull"),
+            moved.join(pulls, KEY, "left").withColumn("image", image).drop("pull"),
             self._store,
             products=_array_of([f"sum(guess * {name})" for name in ["residual", "image", *self._sums]]),
         )
@@ -235,4 +197,4 @@ class _InTables:
 
     def solution(self) -> DataFrame:
         """Each category with its sums and its ``value``."""
-        return self._table.select(*_KEY, *self._sums, "value")
+        return self._table.select(*KEY, *self._sums, "value")

@@ -95,7 +95,8 @@ def store_and_measure(df: DataFrame, store: Store = checkpoint, **figures: Colum
 
 
 def _write(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+    # Nothing looks for a marker of success in scratch space, and each file costs a trip to the file system.
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -76,7 +76,7 @@ def test_two_wide_columns_are_fitted_without_fetching_a_category(spark, fetched_
     )
     with configured(spark, {BROADCAST_BYTE_LIMIT: limit}):
         model = LinearModel.fit(rows, "y", ["x"], ["shop", "item"])
-    assert max(fetched_sizes) == 1
+    assert max(fetched_sizes) == 0
     found = model.transform(rows).toPandas()
     assert np.abs(found.predicted - fitted_by_numpy(found.assign(x=found.x - 1e9), ["shop", "item"])).max() < 1e-4
 
