@@ -1,16 +1,15 @@
 """Removing lines that are equal or nearly equal to an earlier line anywhere in the corpus.
 
-Equal lines are merged first. Each distinct line's SimHash is cut into 32-bit blocks: by the pigeonhole
-principle two fingerprints that differ in fewer bits than there are blocks agree in one of them. As a word sways
-only half of the blocks, most that differ in more do too. Lines that share a block are screened by length and
-fingerprint, and only those that pass have their edit distance checked.
+Equal lines are merged first. The distinct ones are joined on the 32-bit blocks of their SimHash, one of which a few
+edits leave as it was; see ``simhash``. Lines that share a block are screened by their length and by a Hamming radius
+that follows from the similarity, and only those that pass have their text fetched and their edit distance checked.
 
 A bucket of very many near copies is cut into overlapping tiles. Once those are linked up, only the lines that
 are still outside the bucket's main group are compared with the rest, so no link is lost and none is repeated
 for every pair.
 
-Fingerprints settle close copies cheaply, but lines can be similar without a single word in common. ``EditJoin``
-therefore finds all links that remain between the groups, in time that grows with the square of the distinct lines.
+Lines can be similar without a single word in common, and those share no block. On request ``EditJoin`` finds all links
+that remain between the groups, in time that grows with the square of the distinct lines.
 """
 
 from collections.abc import Iterator
@@ -32,14 +31,12 @@ from tallyglass.llm.edit_join import EditJoin
 from tallyglass.llm.words import slabs
 from tallyglass.workspace import materialize, scratch, store_and_measure
 
-# Lines that share a block by chance differ in about 32 bits of every 64, and similar lines in far fewer.
-MAX_DIFFERING_BITS = 16
 _FINGERPRINT_SLAB_BYTES = 500_000
 _SCREENED_AT_ONCE = 500_000
 # A block's number, its 32 bits and the line's length make one integer, which Spark sorts by radix.
 _LENGTH_BITS = 26
 
-_OCCURRENCES = "doc_id bigint, line_no int, line bigint, length int, fingerprint array<bigint>"
+_OCCURRENCES = "doc_id bigint, line_no int, high bigint, low bigint, length int, fingerprint array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -47,15 +44,21 @@ class LineDedup:
     """Keeps the first occurrence, by ``doc_id`` and line number, of each connected group of similar lines.
 
     Lines end at ``\\n`` and are compared as ``simhash.normalised_words``. Two are linked if they are then equal,
-    or if one minus their edit distance over the greater length is at least ``similarity``. Every such pair counts.
-    Lines without a word, or under ``min_length`` once normalised, are left alone. Equality is judged by a 64-bit
-    hash. The number of fingerprint ``blocks`` and ``tile_lines`` shape the work and never change a result.
+    or if they share one of their ``blocks`` and one minus their edit distance over the greater length is at least
+    ``similarity``. That finds nearly all similar lines that differ in some words, but few that have under about eight
+    words or a typing error in most. With ``exact`` every similar pair counts, whatever the blocks.
+
+    Lines without a word, or under ``min_length`` once normalised, are left alone. Turn ``fold_digits`` and
+    ``drop_symbols`` off for tables and code. Equality is judged by a 128-bit hash. ``tile_lines`` changes no result.
     """
 
     similarity: float = 0.85
     blocks: int = 12
     min_length: int = 1
     tile_lines: int = 64
+    fold_digits: bool = True
+    drop_symbols: bool = True
+    exact: bool = False
 
     def __post_init__(self):
         if self.blocks not in range(4, 33, 2) or not 0 < self.similarity <= 1:
@@ -86,30 +89,30 @@ class LineDedup:
         """The ``doc_id`` and ``line_no`` of every occurrence that isn't its group's first."""
         occurrences = materialize(texts.mapInArrow(self._fingerprint, _OCCURRENCES))
         earliest = F.min(F.struct("doc_id", "line_no", "length", "fingerprint")).alias("first")
-        merged = occurrences.groupBy("line").agg(earliest, F.expr("count(*) > 1 AS is_repeated"))
-        lines = materialize(merged.select("line", "first.*", "is_repeated"))
-        suspects = materialize(self._suspects(lines))
-        wanted = lines.select("line", "doc_id", "line_no")
-        fetched = self._fetch(texts, wanted)
-        close_groups = self._groups(suspects.join(fetched, "line"), suspects)
-
-        grouped = wanted.join(self._completed(close_groups, fetched), "line")
+        merged = occurrences.groupBy("high", "low").agg(earliest, F.expr("count(*) > 1 AS is_repeated"))
+        # These numbers are unique, and final once they are stored.
+        lines = materialize(merged.selectExpr("monotonically_increasing_id() AS line", "*", "first.*").drop("first"))
+        suspects, wanted = materialize(self._suspects(lines)), lines.select("line", "doc_id", "line_no")
+        fetched = self._fetch(texts, wanted if self.exact else wanted.join(suspects, "line", "left_semi"))
+        groups = self._groups(suspects.join(fetched, "line"), suspects)
+
+        grouped = wanted.join(self._completed(groups, fetched) if self.exact else groups, "line")
         keepers = grouped.groupBy("component").agg(F.min_by("line", F.struct("doc_id", "line_no")).alias("line"))
         near_copies = grouped.join(keepers, "line", "left_anti").select("doc_id", "line_no")
-        firsts = lines.filter("is_repeated").selectExpr("line", "(doc_id, line_no) AS first")
-        copies = attach(occurrences, firsts, ["line"], "inner").filter("(doc_id, line_no) != first")
+        firsts = lines.filter("is_repeated").selectExpr("high", "low", "(doc_id, line_no) AS first")
+        copies = attach(occurrences, firsts, ["high", "low"], "inner").filter("(doc_id, line_no) != first")
         return copies.select("doc_id", "line_no").union(near_copies)
 
     def _describe(self, lines: pa.Array) -> tuple[np.ndarray, dict[str, pa.Array]]:
         """Which lines have a word, and the hash, length, fingerprint and normalised text of those."""
-        words = simhash.normalised_words(lines)
+        words = simhash.normalised_words(lines, self.fold_digits, self.drop_symbols)
         present, hashes = np.flatnonzero(words.counts), words.hashes()
         counts, text = words.counts[present], simhash.normalised_text(words).take(present)
-        fingerprints = simhash.simhashes(counts, hashes, self.blocks // 2)
+        fingerprints = simhash.simhashes(counts, hashes, words.lengths, self.blocks)
         return present, {
-            "line": simhash.sequence_hashes(counts, hashes),
+            **dict(zip(("high", "low"), simhash.sequence_hashes(counts, hashes))),
             "length": pc.utf8_length(text),
-            "fingerprint": arrays.list_array(np.full(len(counts), self.blocks // 2), fingerprints.ravel()),
+            "fingerprint": arrays.list_array(np.full(len(counts), fingerprints.shape[1]), fingerprints.ravel()),
             "text": text,
         }
 
@@ -129,10 +132,9 @@ class LineDedup:
         """The ``bucket`` and ``line`` of every block in which a line may have a partner."""
         fingerprint, length, blocks = F.col("fingerprint"), F.least("length", F.lit(2**_LENGTH_BITS - 1)), []
         for block in range(self.blocks):
-            bits = F.shiftright(fingerprint[block // 2], block % 2 * 32).bitwiseAND(2**32 - 1)
-            other_bits = fingerprint[(block // 2 + 1) % (self.blocks // 2)]
+            bits = F.shiftright(fingerprint[simhash.DENSE_PARTS + block // 2], block % 2 * 32).bitwiseAND(2**32 - 1)
             key = F.shiftleft(bits + (block << 32), _LENGTH_BITS) + length
-            blocks.append(F.struct(key.alias("key"), other_bits.alias("other_bits")))
+            blocks.append(F.struct(key.alias("key"), fingerprint[0].alias("dense_bits")))
         keyed = lines.select("line", F.inline(F.array(*blocks)))
         # Ranges, unlike hashes, cut a hot bucket into pieces.
         ranged = keyed.repartitionByRange(settings.shuffle_partitions(lines.sparkSession), "key", "line")
@@ -141,7 +143,7 @@ class LineDedup:
     def _screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Look outwards from each row until a partner turns up or the lengths no longer fit."""
         for table in in_tables(batches, _SCREENED_AT_ONCE):
-            line, key, bits = arrays.columns_of(table, "line", "key", "other_bits")
+            line, key, bits = arrays.columns_of(table, "line", "key", "dense_bits")
             bucket, length = key >> _LENGTH_BITS, key & (2**_LENGTH_BITS - 1)
             # The buckets at both ends may go on elsewhere.
             is_suspect = (bucket == bucket[0]) | (bucket == bucket[-1])
@@ -150,7 +152,7 @@ class LineDedup:
                 while len(rows):
                     others = others + direction
                     in_reach = (bucket[rows] == bucket[others]) & self._lengths_fit(length[rows], length[others])
-                    is_close = in_reach & (_differing_bits(bits[rows], bits[others]) <= MAX_DIFFERING_BITS)
+                    is_close = in_reach & self._within_radius(bits[rows, None], bits[others, None])
                     is_suspect[rows[is_close]] = True
                     rows, others = rows[in_reach & ~is_close], others[in_reach & ~is_close]
             yield pa.record_batch({"bucket": bucket[is_suspect], "line": line[is_suspect]})
@@ -161,11 +163,12 @@ class LineDedup:
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for slab in slabs(batches):
                 lines = pc.split_pattern(slab.column("text"), "\n")
-                counts, numbers = arrays.flat_lists(slab.column("numbers"))
+                counts, (numbers, names) = slab["numbers"].value_lengths(), slab["numbers"].flatten().flatten()
                 firsts = arrays.offsets(lines.value_lengths().to_numpy())[:-1]
-                yield pa.record_batch(self._describe(lines.flatten().take(np.repeat(firsts, counts) + numbers))[1])
+                _, figures = self._describe(lines.flatten().take(np.repeat(firsts, counts) + numbers))
+                yield pa.record_batch({"line": names} | figures).drop_columns(["high", "low"])
 
-        numbers = materialize(wanted.groupBy("doc_id").agg(F.collect_list("line_no").alias("numbers")))
+        numbers = materialize(wanted.groupBy("doc_id").agg(F.expr("collect_list((line_no, line)) AS numbers")))
         schema = "line bigint, length int, fingerprint array<bigint>, text string"
         return materialize(attach(texts, numbers, how="inner").mapInArrow(fetch, schema))
 
@@ -197,12 +200,12 @@ class LineDedup:
             F.ceil((F.sum("count") - F.max("count")) / self.tile_lines).alias("stray_tiles"),
         )
         rows = attach(crowds, materialize(largest.filter("stray_tiles > 0")), ["bucket"], "inner")
-        first_cell = "pmod(xxhash64(line), stray_tiles) * tiles"
+        first_cell, own_tile = "pmod(xxhash64(line), stray_tiles) * tiles", "pmod(hash(line), tiles)"
         seekers = rows.filter("component != main").selectExpr(
             "*", f"explode(sequence({first_cell}, {first_cell} + tiles - 1)) AS cell", "true AS is_seeker"
         )
         targets = rows.selectExpr(
-            "*", "explode(sequence(pmod(line, tiles), stray_tiles * tiles - 1, tiles)) AS cell", "false AS is_seeker"
+            "*", f"explode(sequence({own_tile}, stray_tiles * tiles - 1, tiles)) AS cell", "false AS is_seeker"
         )
         return self._links(seekers.union(targets))
 
@@ -236,11 +239,12 @@ class LineDedup:
         texts: list[str],
     ) -> Iterator[tuple[int, int]]:
         """A pair's edit distance is checked only in the first block it shares, and while it isn't yet connected."""
-        earlier_blocks = bits.view("<u4")[:, : buckets[0] >> 32]
+        earlier_blocks = bits.view("<u4")[:, 2 * simhash.DENSE_PARTS :][:, : buckets[0] >> 32]
         is_candidate = (earlier_blocks[:, None] != earlier_blocks).all(axis=2) & (is_seeker[:, None] | is_seeker)
         if not is_candidate.any():
             return
-        is_candidate &= _differing_bits(bits[:, None], bits).max(axis=2) <= MAX_DIFFERING_BITS
+        for parts in (1, simhash.DENSE_PARTS):
+            is_candidate &= self._within_radius(bits[:, None, :parts], bits[:, :parts])
         is_candidate &= self._lengths_fit(lengths[:, None], lengths)
         labels, (later, earlier) = components.tolist(), is_candidate.nonzero()
         is_ordered = later > earlier
@@ -259,9 +263,10 @@ class LineDedup:
     def _lengths_fit(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         return np.abs(one - other) <= self._edit_limit(np.maximum(one, other))
 
-
-def _differing_bits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((one ^ other).view(np.uint64))
+    def _within_radius(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether dense parts of fingerprints, which lie along the last axis, are close enough for similar lines."""
+        differing = np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=-1)
+        return differing <= simhash.hamming_radius(self.similarity, 64 * one.shape[-1])
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,25 +1,42 @@
-"""Normalised lines and their SimHash fingerprints (Charikar, 2002), computed for many texts at once."""
+"""Normalised lines and their SimHash fingerprints (Charikar, 2002), computed for many texts at once.
+
+Every bit of a fingerprint is a majority vote of the line's distinct words. All of them vote on its first 128 bits,
+whose Hamming distance so measures the angle between two lines. The other bits are cut into 32-bit *blocks*, whose
+hyperplanes are sparse (Achlioptas, 2003): each is left to a small *jury* of words. An edit spoils only the blocks
+whose jury it touches, so by the pigeonhole principle a few edits leave some block as it was, in a line of any length.
+"""
+
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyglass.llm import arrays
-from tallyglass.llm.words import ASCII_NON_ALPHANUMERIC, Words, word_rule
+from tallyglass.llm.words import ASCII_NON_ALPHANUMERIC, WHITE_SPACE, Words, word_rule
+
+# So many 64-bit parts of a fingerprint are voted on by all words. Each further part holds two blocks.
+DENSE_PARTS = 2
 
-_WORD_RULE = word_rule(ASCII_NON_ALPHANUMERIC, fold_digits=True)
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
-_FEATURE_BITS = 40
-# Unrelated lines would often agree in a block that fewer words than this decide.
-_QUORUM = 5
-_LOW_BLOCK, _HIGH_BLOCK = np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF << 32)
-# Votes are counted in the eight bytes of an integer at once, so for 255 features at a time.
+# Unrelated lines would often agree in a block whose jury has fewer letters than this. No word counts for over half.
+_JURY_LETTERS, _MOST_LETTERS = 26, 13
+# A word is sorted as one integer: its line, so many bits of its hash, and its letters.
+_HASH_BITS, _LETTER_BITS = 36, 4
+_WORD_BITS = _HASH_BITS + _LETTER_BITS
+# Votes are counted in the eight bytes of an integer at once, so for 255 words at a time.
 _LOWEST_BITS, _VOTES_AT_ONCE = np.uint64(0x0101010101010101), 255
 
 
-def normalised_words(lines: pa.Array) -> Words:
-    """Each line's runs of letters, marks and digits, in lower case and with 0 for every ASCII digit."""
-    return Words.split(pc.replace_substring_regex(pc.utf8_lower(lines), _OTHER_SEPARATORS, " "), _WORD_RULE)
+def normalised_words(lines: pa.Array, fold_digits: bool = True, drop_symbols: bool = True) -> Words:
+    """Each line's words in lower case. ``fold_digits`` puts 0 for every ASCII digit.
+
+    With ``drop_symbols`` a word is a run of letters, marks and digits; otherwise it is all between white space.
+    """
+    lowered = pc.utf8_lower(lines)
+    if drop_symbols:
+        lowered = pc.replace_substring_regex(lowered, _OTHER_SEPARATORS, " ")
+    return Words.split(lowered, word_rule(ASCII_NON_ALPHANUMERIC if drop_symbols else WHITE_SPACE, False, fold_digits))
 
 
 def normalised_text(words: Words) -> pa.Array:
@@ -27,50 +44,69 @@ def normalised_text(words: Words) -> pa.Array:
     return pc.binary_join(arrays.list_array(words.counts, words.as_strings()), " ")
 
 
-def sequence_hashes(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """A hash of each line's words in their order. No line may be empty."""
+def sequence_hashes(counts: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
+    """The two halves of a 128-bit hash of each line's words in their order. No line may be empty."""
     placed = arrays.mix_pair(hashes, arrays.ranges(0, counts))
-    return np.add.reduceat(placed, arrays.offsets(counts)[:-1]).view(np.int64)
+    return [np.add.reduceat(half, arrays.offsets(counts)[:-1]).view(np.int64) for half in (placed, arrays.mix(placed))]
 
 
-def simhashes(counts: np.ndarray, hashes: np.ndarray, parts: int) -> np.ndarray:
-    """For each line, ``parts`` integers of two 32-bit blocks, whose bits are majority votes of its distinct words.
+def hamming_radius(similarity: float, bits: int) -> int:
+    """In how many of so many dense bits two lines of that edit similarity differ at most, but for rare chance.
 
-    The hyperplanes are sparse (Achlioptas, 2003): in each part, a word votes in just one of the two blocks. An added
-    or dropped word thus leaves the other block as it was, however short the line, and a replaced word does so in
-    every second part. Where a block's own words fall short of a quorum, all of the line's words vote in it.
+    Short words are cheap to edit, so half as many words again as letters are taken to differ.
+    """
+    chance = math.acos(max(1 - 1.5 * (1 - similarity), 0)) / math.pi
+    return math.floor(bits * chance + 2 * math.sqrt(bits * chance * (1 - chance)))
 
-    Counting a word once keeps common words from pulling all long lines together. No line may be empty.
+
+def simhashes(counts: np.ndarray, hashes: np.ndarray, lengths: np.ndarray, blocks: int) -> np.ndarray:
+    """For each line, its dense parts and then its ``blocks``, from its words' hashes and lengths. None may be empty.
+
+    Counting a word once keeps common words from pulling all long lines together.
     """
-    keys = np.sort(arrays.row_numbers(counts).view(np.uint64) << _FEATURE_BITS | hashes >> (64 - _FEATURE_BITS))
+    keys = arrays.row_numbers(counts).view(np.uint64) << _HASH_BITS | hashes >> (64 - _HASH_BITS)
+    keys = np.sort(keys << _LETTER_BITS | np.minimum(lengths, _MOST_LETTERS).view(np.uint64))
     keys = keys[arrays.runs(keys)[0]]
-    firsts, words = arrays.runs(keys >> _FEATURE_BITS)
-    features = keys << (64 - _FEATURE_BITS)
+    firsts, words = arrays.runs(keys >> _WORD_BITS)
+    features = keys << (64 - _WORD_BITS)
+    ballots = [arrays.mix(features + np.uint64(part + 1)) for part in range(DENSE_PARTS + 1)]
+    dense = [_vote_of_all(each, firsts, words) for each in ballots[1:]]
+    sparse = _votes_of_juries(ballots[0], *_juries(keys, firsts[:, None], (firsts + words)[:, None], blocks))
+    return np.packbits(np.hstack([*dense, sparse.reshape(len(words), 32 * blocks)]), axis=1).view(np.int64)
+
 
+def _vote_of_all(ballots: np.ndarray, firsts: np.ndarray, words: np.ndarray) -> np.ndarray:
     rounds = -(-words // _VOTES_AT_ONCE)
-    round_starts = np.repeat(firsts, rounds) + _VOTES_AT_ONCE * arrays.ranges(0, rounds)
-    tallies = np.empty((len(round_starts), parts, 8), np.uint64)
-    voters = np.empty((len(words), parts, 2), np.int64)
-    for part in range(parts):
-        seats, voters[:, part] = _seats(features >> (63 - part) & 1, firsts, words)
-        ballots = arrays.mix(features + np.uint64(part + 1)) & seats
-        for bit in range(8):
-            tallies[:, part, bit] = np.add.reduceat(ballots & _LOWEST_BITS, round_starts)
-            ballots >>= 1
-
-    # The low four bytes of each tally count for a part's low block, and the others for its high block.
-    by_block = tallies.view(np.uint32).reshape(-1, parts, 8, 2).swapaxes(2, 3).copy().view(np.uint8)
-    ties, first_rounds = (voters // 2)[..., None], arrays.offsets(rounds)[:-1]
-    is_set = by_block[first_rounds] > ties.astype(np.uint8)
+    starts = np.repeat(firsts, rounds) + _VOTES_AT_ONCE * arrays.ranges(0, rounds)
+    sums = [np.add.reduceat(ballots >> bit & _LOWEST_BITS, starts) for bit in range(8)]
+    tallies, ties, first_rounds = np.column_stack(sums).view(np.uint8), words // 2, arrays.offsets(rounds)[:-1]
+    is_set = tallies[first_rounds] > ties.astype(np.uint8)[:, None]
     for line in np.flatnonzero(rounds > 1):
-        is_set[line] = by_block[first_rounds[line] :][: rounds[line]].sum(axis=0) > ties[line]
-    return np.packbits(is_set.reshape(-1, 64 * parts), axis=1).view(np.int64)
+        is_set[line] = tallies[first_rounds[line] :][: rounds[line]].sum(axis=0) > ties[line]
+    return is_set
 
 
-def _seats(is_high: np.ndarray, firsts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bits of one part on which each word votes, and each line's number of voters in the low and high block."""
-    high = np.add.reduceat(is_high, firsts).view(np.int64)
-    own = np.column_stack([words - high, high])
-    is_open = own < _QUORUM
-    open_bits = is_open[:, 0] * _LOW_BLOCK | is_open[:, 1] * _HIGH_BLOCK
-    return _LOW_BLOCK << 32 * is_high | np.repeat(open_bits, words), np.where(is_open, words[:, None], own)
+def _juries(keys: np.ndarray, firsts: np.ndarray, ends: np.ndarray, blocks: int) -> tuple[np.ndarray, ...]:
+    """The words that vote on each line's blocks, as the start and stop of two stretches.
+
+    The words stand in a circle by their hashes, where each block has its own point. Its jury is the words that follow
+    that point, up to enough letters or the whole line. The second stretch is for a jury that passes the circle's end.
+    """
+    points = np.arange(blocks, dtype=np.uint64) * np.uint64((1 << _WORD_BITS) // blocks)
+    starts = np.searchsorted(keys, np.arange(len(firsts), dtype=np.uint64)[:, None] << _WORD_BITS | points)
+    letters = arrays.offsets((keys & (1 << _LETTER_BITS) - 1).view(np.int64))
+    enough = letters[starts] + _JURY_LETTERS
+    stops = np.minimum(np.searchsorted(letters, enough), ends)
+    lacking = np.maximum(enough - letters[ends], 0)
+    return starts, stops, firsts, np.minimum(np.searchsorted(letters, letters[firsts] + lacking), starts)
+
+
+def _votes_of_juries(ballots: np.ndarray, *bounds: np.ndarray) -> np.ndarray:
+    def within(running: np.ndarray) -> np.ndarray:
+        start, stop, second_start, second_stop = (running[bound] for bound in bounds)
+        return stop - start + second_stop - second_start
+
+    # The bytes of a running sum overflow into each other, but the difference of two is right again.
+    padded = np.append(np.uint64(0), ballots)
+    tallies = np.stack([within(np.cumsum(padded >> bit & _LOWEST_BITS)) for bit in range(4)], axis=2)
+    return tallies.view(np.uint8) > (within(np.arange(len(padded))) // 2).astype(np.uint8)[..., None]

@@ -1,7 +1,9 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
 import random
-from itertools import combinations
+import re
+import unicodedata
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
@@ -11,31 +13,44 @@ from hypothesis import strategies as st
 
 from tallyglass.llm import simhash
 from tallyglass.llm.edit_distance import levenshtein, within_distance
-from tallyglass.llm.lines import MAX_DIFFERING_BITS, LineDedup
+from tallyglass.llm.lines import LineDedup
+from tallyglass.llm.queries import tables
 from tests.llm.corpora import ODD_TEXTS, are_similar, corpus, edited, mistyped, numbered, prose, smallest_reachable
-from tests.support import assert_rows
+from tests.support import assert_rows, sample_tables
 
 SHORT_TEXTS = st.text("ab é", max_size=25)
 
 
-def fingerprints(lines: list[str], parts: int) -> np.ndarray:
+def fingerprints(lines: list[str]) -> np.ndarray:
     words = simhash.normalised_words(pa.array(lines))
-    return simhash.simhashes(words.counts, words.hashes(), parts)
+    return simhash.simhashes(words.counts, words.hashes(), words.lengths, LineDedup().blocks)
+
+
+def blocks_of(bits: np.ndarray) -> np.ndarray:
+    return bits.view(np.int32)[:, 2 * simhash.DENSE_PARTS :]
 
 
 def are_candidates(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    shares_block = (one.view(np.int32) == other.view(np.int32)).any(axis=-1)
-    return shares_block & (np.bitwise_count((one ^ other).view(np.uint64)).max(axis=-1) <= MAX_DIFFERING_BITS)
+    screens = [LineDedup()._within_radius(one[:, :parts], other[:, :parts]) for parts in (1, simhash.DENSE_PARTS)]
+    return (blocks_of(one) == blocks_of(other)).any(axis=1) & np.all(screens, axis=0)
+
+
+def normalised(line: str) -> str:
+    kept = (each.lower()[0] if unicodedata.category(each)[0] in "LMN" else " " for each in re.sub("[0-9]", "0", line))
+    return " ".join("".join(kept).split())
 
 
 def expected_texts(texts: dict, dedup: LineDedup) -> list[tuple]:
     lines = {(doc, number): line for doc in sorted(texts) for number, line in enumerate((texts[doc] or "").split("\n"))}
-    normal = dict(zip(lines, simhash.normalised_text(simhash.normalised_words(pa.array(lines.values()))).to_pylist()))
+    normal = {place: normalised(line) for place, line in lines.items()}
     first = {}
     for place, line in normal.items():
         if line:
             first.setdefault(line, place)
-    links = [(first[a], first[b]) for a, b in combinations(first, 2) if are_similar(a, b, dedup.similarity)]
+    pairs, bits = combinations(first, 2), fingerprints(list(first))
+    if not dedup.exact:
+        pairs = compress(pairs, are_candidates(*(bits[side] for side in np.triu_indices(len(first), 1))))
+    links = [(first[a], first[b]) for a, b in pairs if are_similar(a, b, dedup.similarity)]
     keepers, rows = set(smallest_reachable(first.values(), links).values()), []
     for doc, text in texts.items():
         own = [place for place in lines if place[0] == doc]
@@ -65,17 +80,38 @@ def texts() -> dict:
 
 def test_one_occurrence_of_each_connected_group_stays(spark, texts):
     docs = corpus(spark, texts)
-    cleaned = LineDedup().remove(docs)
+    cleaned = LineDedup(exact=True).remove(docs)
     assert cleaned.columns == [*docs.columns, "n_removed_lines"]
-    assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), expected_texts(texts, LineDedup()))
+    assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), expected_texts(texts, LineDedup(exact=True)))
 
 
 def test_crowded_buckets_lose_no_link(spark, as_if_huge, texts):
-    dedup = LineDedup(blocks=4, tile_lines=2)
+    dedup = LineDedup(blocks=4, tile_lines=2, exact=True)
     cleaned = dedup.remove(corpus(spark, texts, False))
     assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), expected_texts(texts, dedup))
 
 
+def test_every_similar_pair_that_shares_a_block_links_also_in_crowded_buckets(spark, texts):
+    dedup = LineDedup(tile_lines=3)
+    cleaned = dedup.remove(corpus(spark, texts))
+    assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), expected_texts(texts, dedup))
+
+
+def test_the_blocks_alone_make_nine_in_ten_of_the_exact_joins_merges(spark):
+    docs = tables.DOCUMENTS.scan(spark, sample_tables("sf0.1"))
+    lines = [line for (text,) in docs.select("text").collect() for line in text.split("\n")]
+    worded = list(filter(None, simhash.normalised_text(simhash.normalised_words(pa.array(lines))).to_pylist()))
+    removed = [LineDedup(exact=exact).remove(docs, "n").groupBy().sum("n").first()[0] for exact in (False, True)]
+    found, possible = (count - (len(worded) - len(set(worded))) for count in removed)
+    assert 2_000 < 0.9 * possible <= found <= possible
+
+
+def test_numbers_and_symbols_can_be_told_apart(spark):
+    texts = {1: "2019 | 1,204 | 37.5\nx+y", 2: "2020 | 8,911 | 12.0\nx-y\nX+Y"}
+    cleaned = LineDedup(fold_digits=False, drop_symbols=False).remove(corpus(spark, texts, False))
+    assert_rows(cleaned.select("doc_id", "text"), [(1, texts[1]), (2, "2020 | 8,911 | 12.0\nx-y")])
+
+
 def test_copies_are_found_down_to_the_least_similarity_and_no_further(spark):
     # The lines and their typing errors are made up for the test.
     draw, lines = random.Random(7), []
@@ -85,8 +121,8 @@ def test_copies_are_found_down_to_the_least_similarity_and_no_further(spark):
         spread = "".join("x" if place % 6 == 2 and place < 6 * limit else each for place, each in enumerate(line))
         lines += [line, spread, mistyped(draw, line, limit), "z" * (limit + 1) + line[limit + 1 :]]
     texts = numbered(lines)
-    cleaned = LineDedup().remove(corpus(spark, texts, False))
-    assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), expected_texts(texts, LineDedup()))
+    cleaned = LineDedup(exact=True).remove(corpus(spark, texts, False))
+    assert_rows(cleaned.select("doc_id", "text", "n_removed_lines"), expected_texts(texts, LineDedup(exact=True)))
 
 
 def test_case_digits_punctuation_and_a_typo_do_not_hide_a_copy(spark):
@@ -106,28 +142,27 @@ def test_most_lines_with_one_word_edited_are_candidates(length, recall, new_word
     draw = random.Random(3)
     lines = [prose(draw, length) for _ in range(500)]
     changed = [[*words[:7], *prose(draw, new_words), *words[8:]] for words in lines]
-    bits = [fingerprints(list(map(" ".join, each)), LineDedup().blocks // 2) for each in (lines, changed)]
+    bits = [fingerprints(list(map(" ".join, each))) for each in (lines, changed)]
     assert are_candidates(*bits).mean() > recall
     assert not are_candidates(bits[0][1:], bits[0][:-1]).any()
 
 
 @pytest.mark.parametrize("length", [60, 262, 700])
-def test_an_added_word_leaves_a_block_of_every_part_as_it_was(length):
+def test_an_added_word_leaves_at_least_half_of_the_blocks_as_they_were(length):
     words = prose(random.Random(length), length + 20)
-    bits = fingerprints([" ".join(words[:stop]) for stop in range(length - 20, length + 20)], 6)
-    blocks = bits.view(np.int32).reshape(-1, 6, 2)
-    assert (blocks[1:] == blocks[:-1]).any(axis=2).all()
+    blocks = blocks_of(fingerprints([" ".join(words[:stop]) for stop in range(length - 20, length + 20)]))
+    assert (blocks[1:] == blocks[:-1]).mean(axis=1).min() >= 0.5
 
 
-def test_the_quorum_keeps_common_words_from_crowding_a_bucket(monkeypatch):
+def test_the_size_of_juries_keeps_common_words_from_crowding_a_bucket(monkeypatch):
     draw = random.Random(6)
     lines = [" ".join(["the", "of", *prose(draw, 5)]) for _ in range(2000)]
 
     def largest_bucket() -> int:
-        return max(np.unique_counts(block).counts.max() for block in fingerprints(lines, 6).view(np.int32).T)
+        return max(np.unique_counts(block).counts.max() for block in blocks_of(fingerprints(lines)).T)
 
     assert largest_bucket() <= 3
-    monkeypatch.setattr(simhash, "_QUORUM", 0)
+    monkeypatch.setattr(simhash, "_JURY_LETTERS", 1)
     assert largest_bucket() > 30
 
 
