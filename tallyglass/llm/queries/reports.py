@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.llm import decontamination, quality, sharding, urls
-from tallyglass.llm.corpus import over_all_cores
+from tallyglass.llm.corpus import distinct_documents, over_all_cores
 from tallyglass.llm.jaccard import JaccardJoin
 from tallyglass.llm.lines import LineDedup
 from tallyglass.llm.phrases.collocations import top_collocations
 from tallyglass.llm.queries import stages, tables
+from tallyglass.llm.quotations import as_conversations, link_replies
 from tallyglass.llm.search import LexicalSearch
 from tallyglass.llm.simhash_dedup import SimHashDedup
 from tallyglass.llm.substrings import SubstringDedup
@@ -47,16 +48,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with its size and checksum. Shards are balanced by their number of rows."""
-    sharded = sharding.assign_shards(tables.DOCUMENTS.scan(spark, data_dir), tables.SHARDS, "source", tables.SEED)
+    docs, text = distinct_documents(tables.DOCUMENTS.scan(spark, data_dir)), F.expr("binary(ifnull(text, ''))")
+    # The texts make way for their figures before the places are joined on, so that none is shuffled.
+    figures = {"size": F.length(text).cast("long") + 1, "text_crc32": F.crc32(text), "text": F.lit("")}
+    sharded = sharding.assign_shards(docs.withColumns(figures), tables.SHARDS, "source", tables.SEED)
     return sharded.selectExpr(
-        "doc_id",
-        "ifnull(octet_length(text), 0) + 1L AS size",
-        "crc32(binary(ifnull(text, ''))) AS text_crc32",
-        "'rows' AS law",
-        "shard",
-        "slot",
-        "int(NULL) AS grown_shard",
-        "source",
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 
 
@@ -66,6 +63,11 @@ def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return stages.encode_pieces(spark, docs, data_dir, tokenizer_dir)
 
 
+def rebuilt_conversations(messages: DataFrame) -> DataFrame:
+    """The threads of a table of mails in chat form, with each reply after its parent and without its quotes."""
+    return as_conversations(link_replies(messages))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the rules keep it once they are calibrated on the labels."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -112,7 +114,7 @@ def url_verdicts(pages: DataFrame, block_list: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group under a Jaccard similarity of 0.75 on five-word shingles, and its number of links."""
+    """Each document's group under a Jaccard similarity of 0.75 on five-word shingles."""
     return JaccardJoin().components(tables.DOCUMENTS.scan(spark, data_dir))
 
 

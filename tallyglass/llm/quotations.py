@@ -1,7 +1,8 @@
 """Rebuilding conversations from messages that quote each other, as in mailing lists and forums.
 
 A *passage* is a sentence, normalised to its words in lower case. Quotes are matched by passage, so they may be
-wrapped anew, cut to a few sentences, nested, or interleaved with the answer.
+wrapped anew, cut to a few sentences, nested, or interleaved with the answer. A quote that was cut within its sentences
+has no whole passage, and is matched by windows of a few words instead.
 """
 
 import re
@@ -14,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import as_column
+from tallyglass.functions.columns import as_column, once
 from tallyglass.llm.corpus import attach, distinct_documents
 from tallyglass.llm.words import ASCII_NON_ALPHANUMERIC, word_rule
 from tallyglass.operators.ordered import OrderedGroups
@@ -31,6 +32,11 @@ _UNSPACED = re.compile(
 )
 _WORD_RULE = word_rule(ASCII_NON_ALPHANUMERIC.translate(None, b"_\n"))
 
+# Of an original's windows every third is enough, as any seven quoted words hold one of those.
+_WINDOW_WORDS, _WINDOW_STRIDE = 5, 3
+# A quote that is matched by windows must have about this share of its words in one original.
+_WINDOW_COVERAGE = 0.5
+
 _PARSED = "content string, passages array<struct<passage: bigint, level: int, words: int>>"
 
 
@@ -49,6 +55,17 @@ def parse_message(text: str | None) -> Parsed:
     """
     if text is None:
         return Parsed(None, [])
+    own, passages = [], {}
+    for level, bodies in _blocks(text):
+        if level == 0 and (block := "\n".join(bodies).rstrip().lstrip("\n")):
+            own.append(block)
+        for words in _block_sentences(bodies):
+            passages[_passage_hash(words), level] = _word_count(words)
+    return Parsed("\n\n".join(own), [(*key, words) for key, words in passages.items()])
+
+
+def _blocks(text: str) -> Iterator[tuple[int, list[str]]]:
+    """Each run of lines of one level, without their marks and without attributions."""
     lines, level_below = [], 0
     for line in reversed(text.replace("\r\n", "\n").split("\n")):
         marks = _MARKS.match(line)[0]
@@ -56,16 +73,29 @@ def parse_message(text: str | None) -> Parsed:
         if level >= level_below or not _ATTRIBUTION.search(body.rstrip()):
             lines.append((level, body))
         level_below = level if body.strip() else level_below
-
-    own, passages = [], {}
     for level, group in groupby(reversed(lines), lambda line: line[0]):
-        bodies = [body for _, body in group]
-        if level == 0 and (block := "\n".join(bodies).rstrip().lstrip("\n")):
-            own.append(block)
-        for _, paragraph in groupby(bodies, lambda body: bool(body.strip())):
-            for words in _sentences(" ".join(paragraph)):
-                passages[xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63, level] = _word_count(words)
-    return Parsed("\n\n".join(own), [(*key, words) for key, words in passages.items()])
+        yield level, [body for _, body in group]
+
+
+def _block_sentences(bodies: list[str]) -> Iterator[list[bytes]]:
+    for _, paragraph in groupby(bodies, lambda body: bool(body.strip())):
+        yield from _sentences(" ".join(paragraph))
+
+
+def _passage_hash(words: list[bytes]) -> int:
+    return xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63
+
+
+def _window_hashes(text: str | None, level: int) -> list[int]:
+    """The distinct windows within the sentences of one level: all of a quote, and some of the own text."""
+    sentences = (words for own, bodies in _blocks(text or "") if own == level for words in _block_sentences(bodies))
+    windows = {
+        _passage_hash(words[stop - _WINDOW_WORDS : stop])
+        for words in sentences
+        for stop in range(_WINDOW_WORDS, len(words) + 1)
+        if level or stop == len(words) or (stop - _WINDOW_WORDS) % _WINDOW_STRIDE == 0
+    }
+    return sorted(windows)
 
 
 def _sentences(paragraph: str) -> Iterator[list[bytes]]:
@@ -90,6 +120,7 @@ def link_replies(messages: DataFrame, scope: str | None = None, min_words: int =
     with the most words, then the latest. So if the quoted message is missing, a reply hangs on the one quoted
     within it. A quote of under ``min_words`` words counts if one of its passages has just one earlier original, as
     a "Thanks" that several have written doesn't tell who is meant. Scripts without spaces count by characters.
+    A shallowest quote with no whole passage of any original is traced to one that has most of its five-word windows.
 
     Gives ``message_id``, ``sent``, ``role``, ``content`` without quotes, ``parent_id``, its ``quote_level``,
     ``conversation_id`` (the thread's first message), ``depth``, and ``turn``, which counts from 0 by depth and
@@ -109,10 +140,10 @@ def link_replies(messages: DataFrame, scope: str | None = None, min_words: int =
 
     with scratch(messages.sparkSession) as keep:
         scope_key = F.xxhash64(as_column(scope) if scope else F.lit(0)).alias("scope")
-        rows = messages.select("message_id", "sent", "role", scope_key, parse("text").alias("parsed"))
-        parsed = materialize(rows.select("*", "parsed.*").drop("parsed"))
+        texts = messages.select("message_id", "sent", "role", scope_key, "text")
+        parsed = materialize(texts.withColumn("parsed", parse("text")).select("*", "parsed.*").drop("parsed", "text"))
         ids = parsed.select("message_id", "sent")
-        threads = _threads(ids.join(_parents(parsed, min_words), "message_id", "left"))
+        threads = _threads(ids.join(_parents(parsed, texts, min_words), "message_id", "left"))
         turns = OrderedGroups(threads, ["depth", "sent", "message_id"], by=["conversation_id"]).with_position("turn")
         linked = turns.join(parsed.select("message_id", "role", "content"), "message_id")
         return keep(
@@ -132,8 +163,8 @@ def as_conversations(linked: DataFrame, turns_per_row: int = 256) -> DataFrame:
     return parts.agg(F.transform(turns, lambda message: message.dropFields("turn")).alias("messages"))
 
 
-def _parents(parsed: DataFrame, min_words: int) -> DataFrame:
-    """Trace each message's shallowest quotes, and the deeper ones only where those lead nowhere.
+def _parents(parsed: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """Trace each message's shallowest quotes. Only where that leads nowhere, try their windows, and then deeper ones.
 
     Mails that carry their whole thread along thus cost no more shuffling than those that quote one message.
     """
@@ -142,8 +173,12 @@ def _parents(parsed: DataFrame, min_words: int) -> DataFrame:
     uses = uses.withColumn("passage", F.xxhash64("scope", "passage")).drop("scope")
     parents = materialize(_best_originals(uses.filter("level IN (0, shallowest)"), min_words))
 
-    nested = levels.filter("array_max(passages.level) > shallowest").select("message_id")
-    orphans = materialize(nested.join(parents, "message_id", "left_anti"))
+    quoting = levels.selectExpr("message_id", "shallowest AS level", "array_max(passages.level) > shallowest AS nested")
+    untraced = materialize(quoting.dropna().join(parents, "message_id", "left_anti"))
+    if untraced.isEmpty():
+        return parents
+    parents = parents.union(materialize(_originals_of_cut_quotes(texts, untraced)))
+    orphans = materialize(untraced.filter("nested").select("message_id").join(parents, "message_id", "left_anti"))
     if orphans.isEmpty():
         return parents
     deeper = materialize(attach(uses.filter("level > shallowest"), orphans, ["message_id"], "left_semi"))
@@ -151,6 +186,25 @@ def _parents(parsed: DataFrame, min_words: int) -> DataFrame:
     return parents.union(_best_originals(materialize(deeper.unionByName(originals)), min_words))
 
 
+def _originals_of_cut_quotes(texts: DataFrame, untraced: DataFrame) -> DataFrame:
+    """Trace the quotes at the ``level`` of each untraced message by their windows, weighted so that enough make 1."""
+
+    @F.arrow_udf("array<bigint>")
+    def windows(bodies: pa.Array, levels: pa.Array) -> pa.Array:
+        return pa.array(map(_window_hashes, bodies.to_pylist(), levels.to_pylist()), pa.list_(pa.int64()))
+
+    def uses(rows: DataFrame, weight: str) -> DataFrame:
+        found = rows.select("message_id", "sent", "scope", "level", once(windows("text", "level")).alias("windows"))
+        each = found.selectExpr("*", f"{weight} AS words").withColumn("window", F.explode("windows"))
+        return each.selectExpr("message_id", "sent", "level", "words", "xxhash64(scope, window) AS passage")
+
+    cut = attach(texts, untraced, ["message_id"], "inner")
+    quoted = materialize(uses(cut, f"{_WINDOW_STRIDE / _WINDOW_COVERAGE}D / greatest(size(windows), 1)"))
+    wanted = materialize(quoted.select("passage").distinct())
+    originals = attach(uses(texts.withColumn("level", F.lit(0)), "1D"), wanted, ["passage"], "inner")
+    return _best_originals(materialize(quoted.unionByName(originals)), min_words=1)
+
+
 def _best_originals(uses: DataFrame, min_words: int) -> DataFrame:
     """Join each quoted passage to its latest earlier original, and let the quoted words vote for a parent."""
     in_time = OrderedGroups(uses, ["sent", "message_id", -F.col("level")], by=["passage"])

@@ -3,6 +3,7 @@
 import random
 import re
 import textwrap
+from collections import Counter
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -101,3 +102,34 @@ def test_repeated_missing_and_impossible_originals(spark):
     expected = [(2, 0, ["How do I bake bread?", "With flour."]), (9, 0, [None])]
     expected += [(2, 1, ["Agreed.", "A short quote with one original."])]
     assert_rows(chats.select("conversation_id", "part", "messages.content"), expected)
+
+
+def test_a_quote_that_was_cut_within_a_sentence_finds_its_original(spark):
+    draw = random.Random(8)
+    first, second, lost = (prose(draw, size) for size in (14, 30, 40))
+    mails = [
+        (" ".join(first), None),
+        (f"> {' '.join(first[:9])}\n{' '.join(second)}", 0),
+        (f"> > {' '.join(first)}\n> [...] {' '.join(second[8:19])} [...]\nNearer than the whole quote.", 1),
+        (f"> {' '.join(lost + first[:6])}\nOnly a turn of phrase is shared.", None),
+    ]
+    linked = link_replies(table(spark, MESSAGES, [(at, at, "user", mail[0], "x") for at, mail in enumerate(mails)]))
+    assert_rows(linked.select("message_id", "parent_id"), [(sent, mail[1]) for sent, mail in enumerate(mails)])
+
+
+def test_parents_equal_a_search_through_all_earlier_messages(spark):
+    draw, rows, owns, expected = random.Random(9), [], [], []
+    sentences = [" ".join(prose(draw, draw.randrange(3, 9))) + "." for _ in range(60)]
+    for message in range(120):
+        own, *quotes = (draw.sample(sentences, draw.randrange(3)) for _ in range(3))
+        votes = Counter()
+        for level, quote in enumerate(quotes, 1):
+            for sentence in quote:
+                holders = [earlier for earlier in range(message) if sentence in owns[earlier]]
+                votes.update({(level, holder): len(sentence.split()) for holder in holders[-1:]})
+        best = max(votes, key=lambda vote: (-vote[0], votes[vote], vote[1]), default=(None, None))
+        lines = [">" * level + sentence for level, part in enumerate([own, *quotes]) for sentence in part]
+        rows.append((message, message // 3, "user", "\n".join(lines), "x"))
+        owns.append(own)
+        expected.append((message, *best))
+    assert_rows(link_replies(table(spark, MESSAGES, rows)).select("message_id", "quote_level", "parent_id"), expected)
