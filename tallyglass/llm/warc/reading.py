@@ -23,7 +23,8 @@ FINDINGS = """
     record_type string, record_id string, target_uri string, refers_to string, payload_digest string,
     fields map<string, string>, http_header binary, payload binary
 """
-MAX_RECORD_BYTES = 256 * 1024 * 1024
+# No Spark row can hold more, so this turns away nothing that could be read.
+MAX_RECORD_BYTES = 2**31 - 1
 SPLIT_BYTES = 128 * 1024 * 1024
 
 _BUFFER_BYTES = 4 * 1024 * 1024
@@ -37,7 +38,7 @@ def read_archives(
 
     A gap has a ``gap_reason`` and its byte range, and a record has the other columns of ``FINDINGS``; see
     ``salvage``. Store the result before taking both ``sound_records`` and ``quarantined_gaps`` from it. Files are
-    streamed, so memory is bounded by one record, and a block over ``max_record_bytes`` is logged as a gap.
+    streamed, so memory is bounded by one record. Lower ``max_record_bytes`` to have larger ones logged as gaps.
     A file over ``split_bytes`` is read by several tasks, with the same result. Empty files and folders give no rows.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)

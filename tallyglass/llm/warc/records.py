@@ -12,6 +12,7 @@ BLANK_LINE = b"\r\n\r\n"
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):([^\r\n]*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
+_LONG_BLOCK_BYTES = 16_000_000
 _USUAL_HEADER_BYTES = 2_048
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
@@ -44,8 +45,11 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return header.encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def parse_record(read: Reader, offset: int, max_bytes: int) -> Record:
-    """The record at an offset. Raises ``Damage`` unless its syntax, length and digests all hold."""
+def parse_record(read: Reader, offset: int, max_bytes: int, can_seek: bool = False) -> Record:
+    """The record at an offset. Raises ``Damage`` unless its syntax, length and digests all hold.
+
+    If the reader ``can_seek``, a long block's end is looked at first, so that a damaged length fills no memory.
+    """
     if not VERSION_LINE.match(read(offset, 16)):
         raise Damage("no version line")
     header = _read_header(read, offset, max_bytes)
@@ -53,6 +57,8 @@ def parse_record(read: Reader, offset: int, max_bytes: int) -> Record:
     length, start = int(fields["content-length"]), len(header) + len(BLANK_LINE)
     if length > max_bytes:
         raise Damage("record too large")
+    if can_seek and length > _LONG_BLOCK_BYTES and read(offset + start + length, len(BLANK_LINE)) != BLANK_LINE:
+        raise Damage("wrong length")
     whole = read(offset, start + length + len(BLANK_LINE))
     if whole[start + length :] != BLANK_LINE:
         raise Damage("wrong length")

@@ -89,7 +89,7 @@ def _walk(
             if has_members and start == _GZIP_MAGIC:
                 stop, findings = _open_member(read, offset, max_record_bytes)
             else:
-                record = parse_record(read, offset, max_record_bytes)
+                record = parse_record(read, offset, max_record_bytes, can_seek=has_members)
                 stop = offset + record.size
                 findings = [Finding(offset, stop, record)]
         except Damage as damage:

@@ -10,8 +10,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyglass.llm.warc.reading import quarantined_gaps, read_archives, resolve_revisits, sound_records
-from tallyglass.llm.warc.records import format_record
+from tallyglass.llm.warc.reading import (
+    MAX_RECORD_BYTES,
+    quarantined_gaps,
+    read_archives,
+    resolve_revisits,
+    sound_records,
+)
+from tallyglass.llm.warc.records import Damage, format_record, parse_record
 from tallyglass.llm.warc.salvage import salvage
 from tallyglass.llm.warc.writing import write_archives
 from tests.support import assert_rows, table
@@ -115,3 +121,32 @@ def test_a_damaged_file_is_salvaged_and_its_gap_logged(spark, tmp_path):
         sound_records(findings).selectExpr("string(payload)"), [(f"page {page}",) for page in range(9) if page != 4]
     )
     assert_rows(quarantined_gaps(findings).select("start", "stop"), [(start, stop)])
+
+
+def test_by_default_a_sound_record_of_any_size_is_read_and_a_damaged_length_reads_nothing():
+    fields = ["WARC-Type: resource", "WARC-Record-ID: a", "WARC-Date: 2024-01-01", "Content-Length: 300000000"]
+    header = "\r\n".join(["WARC/1.1", *fields, "", ""]).encode()
+    assert outline(b"".join([header, bytes(300_000_000), b"\r\n\r\n"]), max_record_bytes=MAX_RECORD_BYTES) == ["a"]
+    damaged, sizes = header + b"cut short" + record("b"), []
+
+    def read(offset: int, size: int) -> bytes:
+        sizes.append(size)
+        return damaged[offset : offset + size]
+
+    assert [each.reason for each in salvage(read, MAX_RECORD_BYTES)] == ["wrong length", None] and max(sizes) < 10**6
+
+
+@given(st.lists(st.tuples(st.integers(0, 1_200), st.integers(0, 30), st.binary(max_size=9)), max_size=4))
+def test_salvage_equals_trying_to_parse_at_every_offset(splices):
+    data = b"".join(record(str(number), record("inner") * (number % 2)) for number in range(5))
+    for start, size, other in splices:
+        data = data[:start] + other + data[start + size :]
+    expected, offset = [], 0
+    while offset < len(data):
+        try:
+            size = parse_record(lambda start, size: data[start : start + size], offset, 10**8).size
+            expected.append((offset, offset + size))
+        except Damage:
+            size = 1
+        offset += size
+    assert [each[:2] for each in scan(data) if each.record] == expected
