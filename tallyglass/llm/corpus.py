@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tallyglass.functions.columns import as_column
+from tallyglass.functions.columns import as_column, unused_name
 from tallyglass.operators.joins import LookupTable, LookupType
 
 
 def spare_name(df: DataFrame, name: str) -> str:
     """A column name like ``name`` that the table doesn't use."""
-    taken = {column.lower() for column in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+    return unused_name(name, df.columns)
 
 
 def distinct_documents(docs: DataFrame, key: str = "doc_id", body: str = "text") -> DataFrame:

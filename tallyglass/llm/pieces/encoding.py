@@ -42,7 +42,8 @@ class PieceCodec:
 
         Samples depend only on the seed and the row's key and text, so repeated rows get equal ones, and null is a
         key like any other. A text with fewer segmentations gives them all. An empty text has one, without ids,
-        and a null text has one row with null ids. Other columns are kept, and an empty table gives no rows.
+        and a null text has one row with null ids. Columns named like those five are replaced, all others are kept,
+        and an empty table gives no rows.
         """
         if samples < 1 or alpha < 0:
             raise ValueError("Ask for at least one sample, with an alpha of 0 or more.")

@@ -196,7 +196,11 @@ class RiskControlledRules:
 def judge_documents(
     docs: DataFrame, labels: DataFrame, control: RiskControlledRules = RiskControlledRules()
 ) -> DataFrame:
-    """Count, calibrate and judge, reading the texts once. Gives a row per input row, with all columns but ``text``."""
+    """Count, calibrate and judge, reading the texts once. Gives a row per input row, so none for an empty table.
+
+    ``text`` is left out. Columns named like those that ``with_counts`` and ``judge`` add are replaced, and all others
+    are kept. Without labels only the base rule rejects.
+    """
     counted = materialize(with_counts(docs).drop("text"))
     return control.judge(counted, control.calibrate(counted, labels))
 

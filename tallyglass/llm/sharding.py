@@ -21,7 +21,8 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
     apart. Ties go to the lesser stratum. Both rankings run in key ranges, so one stratum may be of any size.
 
     Null is a stratum of its own, and texts play no part. With fewer rows than shards some stay empty. Ids are
-    settled by ``distinct_documents``, and other columns are kept.
+    settled by ``distinct_documents``, and an empty corpus gives no rows. Columns named ``shard`` or ``slot`` are
+    replaced, and all others are kept.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

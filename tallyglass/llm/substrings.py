@@ -64,7 +64,8 @@ class SubstringDedup:
         """The corpus with repeats cut out of ``text``, and with ``n_words`` before the cut and ``n_removed``.
 
         A word goes together with the white space after it, and the rest of the text stays as it was. A null
-        text stays null and has no words; a text shorter than a window is never changed. Other columns are kept.
+        text stays null and has no words; a text shorter than a window is never changed. Columns named
+        ``n_words`` or ``n_removed`` are replaced, and all others are kept.
         """
         docs = distinct_documents(docs)
         cuts, outcome = spare_name(docs, "cuts"), spare_name(docs, "outcome")

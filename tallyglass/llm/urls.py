@@ -89,7 +89,8 @@ def judge_urls(
     pages where they lie; only its possible hits are shuffled, to an exact hash join that drops false positives.
 
     A null URL, or one without ``://``, has an empty host and path and fits no rule. Null and repeated entries of
-    the list are ignored, and it may be empty. Every row is judged on its own and comes back once.
+    the list are ignored, and it may be empty. Every row is judged on its own and comes back once, so no pages give
+    no rows. URLs of any length are compared whole. Columns named like those six are replaced, and all others are kept.
     """
     entries = block_list.select(once(canonical_url("url")).alias("canonical_url"))
     listed = materialize(entries.dropna().distinct())

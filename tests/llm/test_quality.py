@@ -108,3 +108,27 @@ def test_junk_is_told_from_unlabelled_prose(spark):
     for row in judge_documents(table(spark, "doc_id bigint, text string, lang string", rows), labels).collect():
         assert row.kept == (not kinds[row.doc_id])
         assert row.kept or kinds[row.doc_id] in row.failed_rules
+
+
+def test_cutoffs_equal_a_search_of_all_leniencies(spark):
+    draw, rows, expected = random.Random(2), [], []
+    for stratum, (good, bad, gap) in {"apart": (150, 40, 30), "mixed": (300, 500, 1), "scarce": (30, 9, 5)}.items():
+        scores = [(draw.expovariate() + gap * (not is_good), is_good) for is_good in [True] * good + [False] * bad]
+        rows += [(stratum, *score) for score in scores]
+        gains = {}
+        for step in range(-16, 49):
+            rejected = Counter(is_good for score, is_good in scores if score > 2 ** (step / 8))
+            if exact_cdf(rejected[True], good, 0.05) <= 0.05 / 3:
+                gains[step] = rejected[False] - rejected[True]
+        best = [step for step, gain in gains.items() if gain == max(gains.values())]
+        expected += [(f'["{stratum}"]', 2 ** (step / 8)) for step in best[len(best) // 2 :][:1]]
+    scored = table(spark, SCORED, [(doc, stratum, score, False) for doc, (stratum, score, _) in enumerate(rows)])
+    calibration = BY_SCORE.calibrate(scored, table(spark, LABELS, [(doc, int(row[2])) for doc, row in enumerate(rows)]))
+    assert len(expected) == 2
+    assert_rows(calibration.select("stratum", "cutoffs.score"), expected)
+
+
+def test_columns_named_like_the_results_are_replaced_and_others_kept(spark):
+    docs = corpus(spark, {1: "one two"}, False).selectExpr("*", "'en' AS lang", "'mine' AS kept", "'mine' AS n_words")
+    judged = judge_documents(docs, table(spark, LABELS, []))
+    assert_rows(judged.select("kept", "n_words", "counts", "step"), [(False, 2, "extra", "extra")])

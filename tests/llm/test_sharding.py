@@ -1,10 +1,12 @@
 """Shards are even, gapless, repeatable, and have the mixture of the corpus."""
 
 from collections import Counter
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
 
+from tallyglass.functions.randomness import random_bits
 from tallyglass.llm.sharding import assign_shards, write_shards
 from tests.support import assert_rows, plan_of, table
 
@@ -34,6 +36,17 @@ def test_every_shard_and_every_prefix_has_the_mixture(spark, either_route, docs)
             assert all(abs(found[source] - slots * count / total) < 2 for source, count in MIXTURE.items())
 
 
+def test_places_equal_a_plain_sort_by_fractional_rank(spark, docs):
+    luck = docs.dropna(subset="doc_id").select(random_bits(["doc_id"], 1, "shard"), "doc_id", "source").distinct()
+    seen, ranked = Counter(), []
+    for _, doc, source in sorted(luck.collect()):
+        seen[source] += 1
+        ranked.append((Fraction(2 * seen[source] - 1, MIXTURE[source]), source is None, source, doc))
+    shards = [place * 7 // len(ranked) for place in range(len(ranked))]
+    expected = [(row[-1], shards[at], at - shards.index(shards[at]), "y") for at, row in enumerate(sorted(ranked))]
+    assert_rows(assign_shards(docs, 7, seed=1).select("doc_id", "shard", "slot", "rank"), expected)
+
+
 def test_the_order_depends_on_the_seed_alone(spark, docs):
     def places(rows, seed):
         return sorted(assign_shards(rows, 4, seed=seed).select("doc_id", "shard", "slot").collect())

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.llm.bloom import BlockedBloomFilter
+from tallyglass.llm.queries.reports import CRAWL_RULES, url_verdicts
 from tallyglass.llm.urls import HostRule, canonical_url, judge_urls
 from tests.support import assert_rows, plan_of, table
 
@@ -62,3 +63,21 @@ def test_the_longest_rule_overrides_the_list(spark):
     pages = table(spark, "url string, verdict int, is_listed int", [(row[0], 1, 1) for row in expected])
     listed = table(spark, "url string", [("example.org/ES/listed",), ("é.example.net/listed",)])
     assert_rows(judge_urls(pages, listed, rules).select("url", "host", "path", "rule", "verdict"), expected)
+
+
+def test_verdicts_equal_trying_every_rule_and_searching_the_list(spark):
+    hosts = ["example.org", "a.b.Example.org", "badexample.org", "org", "x.com", "com.example.net"]
+    paths = ["", "/", "/es/", "/es", "/en/12", "/en/2", "/fr/a", "/de/", "/DE/", "/" + "x" * 50_000]
+    pages = [(host, path, f"https://{host}{path}{tail}") for host in hosts for path in paths for tail in ("", "#a/de/")]
+    listed, expected = {(host.lower(), path.rstrip("/")) for host, path, _ in pages[::7]}, []
+    for page, (host, path, _) in enumerate(pages):
+        labels = host.lower().split(".")
+        domains = {".".join(labels[skipped:]) for skipped in range(len(labels))}
+        fitting = [rule for rule in CRAWL_RULES if rule.host in domains and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda each: len(each.name), default=None)
+        is_listed = (host.lower(), path.rstrip("/")) in listed
+        verdict = rule.verdict if rule else "block" if is_listed else "allow"
+        expected.append((page, host.lower(), path, rule and rule.name, verdict, is_listed))
+    block_list = table(spark, "url string", [(f"http://{host}{path}",) for host, path in listed])
+    judged = url_verdicts(table(spark, "page_id int, url string", enumerate(page[2] for page in pages)), block_list)
+    assert_rows(judged, expected)
