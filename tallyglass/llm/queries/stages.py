@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.functions.columns import once
 from tallyglass.llm import decontamination, quality
 from tallyglass.llm.corpus import distinct_documents, over_all_cores, spare_name, without_documents
 from tallyglass.llm.jaccard import JaccardJoin
@@ -19,6 +20,8 @@ from tallyglass.workspace import scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+LEAST_KEPT_SHARE = 0.5
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject once calibrated on the folder's labels. Null and empty texts go."""
@@ -28,13 +31,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out repeated lines, and bring ``n_chars`` up to date. A document goes only if that leaves it blank."""
-    removed = spare_name(docs, "n_removed_lines")
-    cleaned, is_unchanged = LineDedup().remove(docs, removed), F.col(removed) == 0
+    """Take out repeated lines, and bring ``n_chars`` up to date. A document goes only if that leaves a remnant of it.
+
+    A remnant has fewer words than the quality rules ask for, or under ``LEAST_KEPT_SHARE`` of its characters. It is
+    what a near copy had changed, and would no longer be recognised as one.
+    """
+    removed, before = spare_name(docs, "n_removed_lines"), spare_name(docs, "length_before")
+    cleaned, is_unchanged = LineDedup().remove(docs.withColumn(before, F.length("text")), removed), F.col(removed) == 0
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(is_unchanged, F.col("n_chars")).otherwise(length))
-    return cleaned.filter(is_unchanged | F.col("text").rlike(r"\S")).drop(removed)
+    has_words = F.col("text").rlike(rf"\A(?:\s*+\S++){{{quality.MIN_WORDS}}}")
+    is_enough = has_words & (F.length("text") >= LEAST_KEPT_SHARE * F.col(before))
+    return cleaned.withColumn("text", once(F.col("text"))).filter(is_unchanged | is_enough).drop(removed, before)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
