@@ -1,42 +1,52 @@
 """Deciding whether two strings are within a Levenshtein distance of each other."""
 
+import math
 from itertools import count
 
+import numpy as np
+
+_COLUMNS_AT_ONCE = 32
+
 
 def within_distance(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements of code points turn one into the other.
 
     Near copies are settled in linear time by finding some edit script that is short enough. Only if that
-    fails is the shortest one measured, in quadratic time. Cutting equally much off both ends never raises a
-    distance, so unrelated strings are already told apart by their first quarters.
+    fails is the shortest one measured, in quadratic time.
     """
     if abs(len(one) - len(other)) > limit:
         return False
     words, other_words = one.split(" "), other.split(" ")
     if len(words) == len(other_words) and _replacing_script(words, other_words) <= limit:
         return True
-    if _greedy_script(words, other_words) <= limit:
-        return True
-    cuts = (min(len(one), len(other)) * quarters // 4 for quarters in (3, 2, 0))
-    return all(levenshtein(one[: len(one) - cut], other[: len(other) - cut]) <= limit for cut in cuts)
+    return _greedy_script(words, other_words) <= limit or levenshtein(one, other, limit) <= limit
 
 
-def levenshtein(one: str, other: str) -> int:
-    """The edit distance, by the bit-parallel method of Myers (1999) with a column of the table per integer."""
-    if not one:
-        return len(other)
-    backwards, symbols = one[::-1], set(one)
-    zeros = dict.fromkeys(map(ord, symbols), "0")
-    places = {symbol: int(backwards.translate(zeros | {ord(symbol): "1"}), 2) for symbol in symbols & set(other)}
-    everything = (1 << len(one)) - 1
+def levenshtein(one: str, other: str, limit: float = math.inf) -> int:
+    """The edit distance, by the bit-parallel method of Myers (1999) with a column of the table per integer.
+
+    The table never falls along a diagonal. So once the last cell's diagonal is over ``limit``, that value is returned.
+    """
+    short, long = sorted((np.frombuffer(text.encode("utf-32-le"), "<u4") for text in (one, other)), key=len)
+    for _ in ("start", "end"):
+        common = np.append(short != long[: len(short)], True).argmax()
+        short, long = short[common:][::-1], long[common:][::-1]
+    symbols, distance = short.tolist(), len(long)
+    places = {each: int.from_bytes(np.packbits(long == each, bitorder="little"), "little") for each in set(symbols)}
+    everything = (1 << len(long)) - 1
     rises, falls = everything, 0
-    for symbol in other:
-        equal = places.get(symbol, 0) | falls
-        level = (((equal & rises) + rises) ^ rises) | equal
-        grows = ((falls | ~(level | rises)) << 1) | 1
-        shrinks = (rises & level) << 1
-        rises, falls = (shrinks | ~(level | grows)) & everything, grows & level & everything
-    return len(other) + rises.bit_count() - falls.bit_count()
+    for start in range(0, len(symbols), _COLUMNS_AT_ONCE):
+        done = min(start + _COLUMNS_AT_ONCE, len(symbols))
+        for symbol in symbols[start:done]:
+            equal = places[symbol] | falls
+            level = (((equal & rises) + rises) ^ rises) | equal
+            grows = (falls | everything ^ (level | rises)) << 1 | 1
+            shrinks = (rises & level) << 1
+            rises, falls = (shrinks | everything ^ (level | grows)) & everything, grows & level & everything
+        above = everything >> len(symbols) - done
+        if (distance := done + (rises & above).bit_count() - (falls & above).bit_count()) > limit:
+            break
+    return distance
 
 
 def _replacing_script(one: list[str], other: list[str]) -> int:
@@ -44,24 +54,28 @@ def _replacing_script(one: list[str], other: list[str]) -> int:
     return sum(max(len(mine), len(yours)) for mine, yours in zip(one, other) if mine != yours)
 
 
-def _greedy_script(one: list[str], other: list[str]) -> int:
-    """The cost of an edit script that rewrites whole words, each with its space, until the texts agree again."""
+def _greedy_script(one: list[str], other: list[str], run: int = 3) -> int:
+    """The cost of an edit script that rewrites whole words, each with its space, until a ``run`` of them agrees."""
     cost = here = there = 0
     size, other_size = len(one), len(other)
     while here < size or there < other_size:
         while here < size and there < other_size and one[here] == other[there]:
             here, there = here + 1, there + 1
-        mine, yours = _next_agreement(one, other, here, there)
-        cost += max(sum(map(len, words)) + len(words) for words in (one[here:mine], other[there:yours]))
+        mine, yours = _next_agreement(one, other, here, there, run)
+        gaps = one[here:mine], other[there:yours]
+        rewritten = max(sum(map(len, words)) + len(words) for words in gaps)
+        # Single words may still agree between two edits that lie close together.
+        cost += min(rewritten, _greedy_script(*gaps, 1)) if run > 1 and min(map(len, gaps)) > 1 else rewritten
         here, there = mine, yours
     return cost
 
 
-def _next_agreement(one: list[str], other: list[str], here: int, there: int) -> tuple[int, int]:
-    """The nearest places from which three words agree; the ends of both texts at the latest."""
+def _next_agreement(one: list[str], other: list[str], here: int, there: int, run: int) -> tuple[int, int]:
+    """The nearest places from which so many words agree; the ends of both texts at the latest."""
     mine, yours = {}, {}
     for step in count():
-        my_words, your_words = tuple(one[here + step : here + step + 3]), tuple(other[there + step : there + step + 3])
+        my_words = tuple(one[here + step : here + step + run])
+        your_words = tuple(other[there + step : there + step + run])
         mine.setdefault(my_words, here + step)
         yours.setdefault(your_words, there + step)
         for words in (my_words, your_words):

@@ -32,7 +32,7 @@ from tallyglass.llm.words import slabs
 from tallyglass.workspace import materialize, scratch, store_and_measure
 
 _FINGERPRINT_SLAB_BYTES = 500_000
-_SCREENED_AT_ONCE = 500_000
+_SCREENED_AT_ONCE, _PAIRS_AT_ONCE = 500_000, 100_000
 # A block's number, its 32 bits and the line's length make one integer, which Spark sorts by radix.
 _LENGTH_BITS = 26
 
@@ -214,48 +214,45 @@ class LineDedup:
 
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _whole_cells(batches):
-                texts, (_, bits) = table.column("text").to_pylist(), arrays.flat_lists(table.column("fingerprint"))
-                numbers = arrays.columns_of(table, "bucket", "component", "is_seeker", "length")
-                columns = [*numbers, bits.reshape(len(table), -1), texts]
-                starts, sizes = arrays.runs(*arrays.columns_of(table, "bucket", "cell"))
-                edges = [
-                    edge
-                    for start, stop in zip(starts[sizes > 1], (starts + sizes)[sizes > 1])
-                    for edge in self._cell_links(*(column[start:stop] for column in columns))
-                ]
-                yield pa.record_batch(list(np.array(edges, np.int64).reshape(-1, 2).T), ["one", "other"])
+                edges = np.array(list(self._cell_links(table)), np.int64).reshape(-1, 2)
+                yield pa.record_batch(list(edges.T), ["one", "other"])
 
         needed = cells.select("bucket", "cell", "component", "is_seeker", "length", "fingerprint", "text")
         together = needed.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
         return together.mapInArrow(link, "one bigint, other bigint")
 
-    def _cell_links(
-        self,
-        buckets: np.ndarray,
-        components: np.ndarray,
-        is_seeker: np.ndarray,
-        lengths: np.ndarray,
-        bits: np.ndarray,
-        texts: list[str],
-    ) -> Iterator[tuple[int, int]]:
-        """A pair's edit distance is checked only in the first block it shares, and while it isn't yet connected."""
-        earlier_blocks = bits.view("<u4")[:, 2 * simhash.DENSE_PARTS :][:, : buckets[0] >> 32]
-        is_candidate = (earlier_blocks[:, None] != earlier_blocks).all(axis=2) & (is_seeker[:, None] | is_seeker)
-        if not is_candidate.any():
-            return
-        for parts in (1, simhash.DENSE_PARTS):
-            is_candidate &= self._within_radius(bits[:, None, :parts], bits[:, :parts])
-        is_candidate &= self._lengths_fit(lengths[:, None], lengths)
-        labels, (later, earlier) = components.tolist(), is_candidate.nonzero()
-        is_ordered = later > earlier
-        for one, other in zip(later[is_ordered].tolist(), earlier[is_ordered].tolist()):
-            mine, yours = labels[one], labels[other]
-            if mine != yours and self._are_similar(texts[one], texts[other]):
+    def _cell_links(self, cells: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+        """A candidate's edit distance is checked only while its lines aren't yet connected."""
+        texts, components, joined_to = cells.column("text"), cells.column("component").to_pylist(), {}
+
+        def root(row: int) -> int:
+            while components[row] in joined_to:
+                components[row] = joined_to[components[row]]
+            return components[row]
+
+        for one, other in self._candidates(cells):
+            mine, yours = root(one), root(other)
+            if mine != yours and self._are_similar(texts[one].as_py(), texts[other].as_py()):
+                joined_to[mine] = yours
                 yield mine, yours
-                labels = [yours if label == mine else label for label in labels]
+
+    def _candidates(self, cells: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+        """The pairs of a cell's rows that pass all screens. A pair counts only in the first block that it shares."""
+        bucket, cell, is_seeker, lengths = arrays.columns_of(cells, "bucket", "cell", "is_seeker", "length")
+        bits = arrays.flat_lists(cells.column("fingerprint"))[1].reshape(len(cells), -1)
+        blocks, rows = bits.view("<u4")[:, 2 * simhash.DENSE_PARTS :], np.arange(len(cells))
+        earlier = arrays.ranges(0, arrays.runs(bucket, cell)[1])
+        for part in arrays.portions(earlier, _PAIRS_AT_ONCE):
+            one, other = np.repeat(rows[part], earlier[part]), arrays.ranges((rows - earlier)[part], earlier[part])
+            is_due = (blocks[one] == blocks[other]).argmax(axis=1) == bucket[one] >> 32
+            one, other = one[is_due], other[is_due]
+            passes = (is_seeker[one] | is_seeker[other]) & self._lengths_fit(lengths[one], lengths[other])
+            for parts in (1, simhash.DENSE_PARTS):
+                passes &= self._within_radius(bits[one, :parts], bits[other, :parts])
+            yield from zip(one[passes].tolist(), other[passes].tolist())
 
     def _are_similar(self, one: str, other: str) -> bool:
-        return within_distance(one, other, self._edit_limit(max(len(one), len(other))))
+        return within_distance(one, other, int(self._edit_limit(max(len(one), len(other)))))
 
     def _edit_limit(self, length: int | np.ndarray) -> np.ndarray:
         return EditJoin(self.similarity).edit_limit(length)
