@@ -31,7 +31,7 @@ _Loads = dict[int, int]
 
 
 class TooManyLevels(ValueError):
-    """More distinct values were found than may become columns, indicators or a word list."""
+    """More distinct values were found than may become columns or a word list."""
 
 
 def collect_levels(df: DataFrame, what: str) -> list[Row]:

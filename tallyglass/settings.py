@@ -24,7 +24,7 @@ def broadcast_byte_limit(spark: SparkSession) -> int:
 
 
 def level_limit(spark: SparkSession) -> int:
-    """The most distinct values that may become columns, indicators or a word list."""
+    """The most distinct values that may become columns or a word list."""
     return int(spark.conf.get(LEVEL_LIMIT, "10000"))
 
 
