@@ -36,13 +36,18 @@ def gathered(portions: Iterable[Entries], size_bytes: int = GROUP_BYTES) -> Iter
         filled += sum(column.nbytes for column in entries.values())
         if filled >= size_bytes:
             yield _joined(held)
-            held, filled = [], 0
+            filled = 0
     if filled:
         yield _joined(held)
 
 
 def _joined(portions: list[Entries]) -> Entries:
-    return {name: np.concatenate([entries[name] for entries in portions]) for name in portions[0]}
+    """Empties the list, so that the entries aren't held twice while they are worked on."""
+    whole = portions[0]
+    if len(portions) > 1:
+        whole = {name: np.concatenate([entries[name] for entries in portions]) for name in whole}
+    portions.clear()
+    return whole
 
 
 @dataclass(frozen=True)
@@ -92,7 +97,7 @@ class Parcels:
 
     def _packed(self, portions: Iterable[Entries], groups: int, shift: int) -> Iterator[pa.RecordBatch]:
         """The 32 bits of an address from ``shift`` on choose one of so many groups."""
-        for entries in gathered(portions):
+        for entries in gathered(portions, GROUP_BYTES // 2):
             bits = self.address(entries).view(np.uint64) >> shift & 0xFFFFFFFF
             chosen = (bits * groups >> 32).astype(np.min_scalar_type(groups))
             order = np.argsort(chosen, kind="stable")
