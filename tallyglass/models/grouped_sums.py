@@ -69,29 +69,37 @@ def _aggregate(
     numbers = [f"double({present_sql(rows, name)})" for name in numeric]
     shifted = [f"ifnull({number} - {centre!r}D, 0D)" for number, centre in zip(numbers, centres.tolist())]
     features = ["1D", *shifted, *[f"double({number} IS NULL)" for number in numbers]]
-
-    keys = [f"{place}, {category_sql(rows, name)}" for place, name in enumerate(categorical)]
-    flags = [f"if({features[f]} = 1, {-1 - f}, NULL), string(NULL)" for f in (0, *range(1 + count, len(names)))]
-    groups = [*[(key, "int(NULL), string(NULL)") for key in flags + keys], *combinations(keys, 2)]
-    stacked = rows.selectExpr(
+    coded = rows.selectExpr(
         *[f"{feature} AS {name}" for feature, name in zip(features, names)],
         *[f"{number} AS x{place}" for place, number in enumerate(numbers)],
-        f"stack({len(groups)}, {', '.join(map(', '.join, groups))}) AS ({', '.join(KEY + OTHER_KEY)})",
+        *[f"{category_sql(rows, name)} AS c{place}" for place, name in enumerate(categorical)],
+    )
+
+    keys = [f"{place}, c{place}" for place in range(len(categorical))]
+    flags = [f"if(f{flag} = 1, {-1 - flag}, NULL), string(NULL)" for flag in (0, *range(1 + count, len(names)))]
+    groups = [*[(key, "int(NULL), string(NULL)") for key in flags + keys], *combinations(keys, 2)]
+    cells = ", ".join(map(", ".join, groups))
+    stacked = coded.selectExpr("*", f"stack({len(groups)}, {cells}) AS ({', '.join(KEY + OTHER_KEY)})")
+    # What an entry doesn't need is blanked, so that its sums take no room in the shuffle.
+    needed = stacked.filter("place IS NOT NULL").selectExpr(
+        *KEY,
+        *OTHER_KEY,
+        *[f"if(other_place IS NULL, {name}, 0D) AS {name}" for name in names],
+        *[f"if(place = -1, f{1 + place}, 0D) AS u{place}" for place in range(count)],
+        *[f"if(place = -1, x{place}, NULL) AS x{place}" for place in range(count)],
     )
 
     def over(condition: str, aggregate: str, cells: Sequence[str], name: str) -> str:
-        each = ", ".join(f"{aggregate}(if({condition}, {cell}, NULL))" for cell in cells)
-        return f"if({condition}, array({each}), NULL) AS {name}"
+        return f"if({condition}, array({', '.join(f'{aggregate}({cell})' for cell in cells)}), NULL) AS {name}"
 
-    products = [f"f{1 + one} * f{1 + other}" for one, other in zip(*np.triu_indices(count))]
     figures = [
         "count(*) AS n",
         "if(other_place IS NULL AND category IS NOT NULL, count(*), 0) AS rows",
         over("other_place IS NULL", "sum", names, "sums"),
-        over("place = -1", "sum", products, "products"),
+        over("place = -1", "sum", [f"u{one} * u{other}" for one, other in zip(*np.triu_indices(count))], "products"),
         *[over("place = -1", extreme, [f"x{place}" for place in range(count)], extreme) for extreme in ("min", "max")],
     ]
-    grouped = stacked.filter("place IS NOT NULL").groupBy(*KEY, *OTHER_KEY).agg(*map(F.expr, figures))
+    grouped = needed.groupBy(*KEY, *OTHER_KEY).agg(*map(F.expr, figures))
     return store_and_measure(
         grouped,
         dense=F.expr("collect_list(if(place < 0, struct(place, sums, products, min, max), NULL))"),
