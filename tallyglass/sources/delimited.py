@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from tallyglass.functions.columns import all_of, as_column
+from tallyglass.functions.columns import all_of, as_column, constant_array
 from tallyglass.functions.fields import DECIMAL_PATTERN, csv_fields, parse_field
 from tallyglass.functions.missing import replace_sentinels
-from tallyglass.operators.joins import LookupTable, collect_levels, lookup
+from tallyglass.operators.joins import broadcast_bytes, collect_levels, lookup, sized_lookup
 from tallyglass.operators.positions import with_position
 from tallyglass.operators.reshaping import distinct_names
 from tallyglass.sources import inference
@@ -229,14 +229,11 @@ def _load(
 ) -> LoadedCsv:
     lines, first_lines = (without_byte_order_mark(each).filter("line_text != ''") for each in (lines, first_lines))
     fields = csv_fields("line_text", separator)
-    headers = LookupTable(first_lines.select("file_id", fields.alias("_names")))
-    found = collect_levels(headers.table.select(F.posexplode("_names")).groupBy("col").min("pos"), "column names")
-    names = [name for name, _ in sorted(found, key=lambda row: row[::-1])]
-
-    records = headers.attach_to(lines.filter("line_no != 0"), ["file_id"]).withColumn("_fields", fields)
-    is_kept = F.expr("ifnull(array_size(_fields) <= array_size(_names), false)")
+    names, placed = _with_places(lines.filter("line_no != 0"), first_lines.select("file_id", fields.alias("names")))
+    records = placed.withColumn("_fields", fields)
+    is_kept = F.expr("ifnull(array_size(_fields) <= _width, false)")
     slots = [f"_cell_{place}" for place in range(len(names))]
-    cells = [F.get("_fields", (F.array_position("_names", name) - 1).cast("int")) for name in names]
+    cells = [F.expr(f"get(_fields, _places[{place}])") for place in range(len(names))]
     cut = records.select("file_id", "line_no", F.when(~is_kept, F.col("line_text")), *cells)
     stored, figures = store_and_measure(
         cut.toDF("file_id", "line_no", "line_text", *slots), materialize, dropped=F.count("line_text")
@@ -250,3 +247,18 @@ def _load(
     columns = [F.col(slot).alias(label, metadata={"header": name}) for slot, label, name in zip(slots, shown, names)]
     dropped = stored.filter("line_text IS NOT NULL").select("file_id", "line_no", "line_text")
     return LoadedCsv(typed.select("file_id", "line_no", *columns), dropped)
+
+
+def _with_places(records: DataFrame, headers: DataFrame) -> tuple[list[str], DataFrame]:
+    """All files' column names, and the records with their header's ``_width`` and the ``_places`` of the names in it.
+
+    Names are looked up once per file, as a search per record would take the square of their number. -1 is for absent.
+    """
+    key_bytes = F.sum(broadcast_bytes(headers.select("file_id")))
+    stored, figures = store_and_measure(headers, files=F.count("*"), key_bytes=key_bytes)
+    found = collect_levels(stored.select(F.posexplode("names")).groupBy("col").min("pos"), "column names")
+    names = [name for name, _ in sorted(found, key=lambda row: row[::-1])]
+    places = F.transform(constant_array(names, "string"), lambda name: F.array_position("names", name).cast("int") - 1)
+    layouts = stored.select("file_id", F.array_size("names").alias("_width"), places.alias("_places"))
+    size = (figures["key_bytes"] or 0) + figures["files"] * 8 * (4 + len(names))
+    return names, sized_lookup(records, layouts, ["file_id"], size)
