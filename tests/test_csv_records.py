@@ -94,6 +94,15 @@ def test_one_call_types_a_folder_from_several_writers(spark, tmp_path):
     assert_rows(dropped.drop("file_id"), [(4, '1,"cut\noff')])
 
 
+def test_wide_files_may_differ_in_the_order_and_choice_of_their_columns(spark, either_route, tmp_path):
+    draw, expected = random.Random(1), []
+    for number in range(3):
+        cells = {f"c'{place}": 1000 * number + place for place in draw.sample(range(40), 40 - 10 * number)}
+        (tmp_path / f"{number}.csv").write_bytes(written([cells, cells.values()]).encode())
+        expected.append([cells.get(f"c'{place}") for place in range(40)])
+    assert_rows(load_csv(str(tmp_path)).table.select([f"c'{place}" for place in range(40)]), expected)
+
+
 def test_line_breaks_change_neither_the_types_nor_the_checks_of_the_strict_reader(spark, tmp_path):
     kinds = []
     for name, note in (("flat.csv", "a b"), ("broken.csv", "a\nb")):
@@ -108,6 +117,35 @@ def test_line_breaks_change_neither_the_types_nor_the_checks_of_the_strict_reade
     assert kinds[0] == kinds[1]
 
 
+@pytest.mark.parametrize("note", ["a b", "a\r\nb"], ids=["flat", "broken"])
+def test_partition_folders_become_columns_with_or_without_line_breaks(spark, tmp_path, note):
+    for folder, row in (("shop=007/town=S%2FE 1", [1, note]), ("shop=12/town=__HIVE_DEFAULT_PARTITION__", [2, "NA"])):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "part.csv").write_bytes(written([["n", "note"], row]).encode())
+    inferred = read_csv(spark, str(tmp_path))
+    assert inferred.dtypes == [("n", "int"), ("note", "string"), ("shop", "int"), ("town", "string")]
+    assert_rows(inferred, [(1, note, 7, "S/E 1"), (2, "NA", 12, None)])
+    assert_rows(read_csv(spark, str(tmp_path), missing=["NA"]), [(1, note, 7, "S/E 1"), (2, None, 12, None)])
+    declared = read_csv(spark, str(tmp_path), "shop string, n int, note string", missing=["NA"])
+    assert_rows(declared, [(1, note, "007", "S/E 1"), (2, None, "12", None)])
+
+
+@pytest.mark.parametrize("note", ["a b", "a\nb"], ids=["flat", "broken"])
+def test_other_subfolders_are_left_alone_with_or_without_line_breaks(spark, tmp_path, note):
+    (tmp_path / "backup").mkdir()
+    for name in ("a.csv", "backup/a.csv"):
+        (tmp_path / name).write_bytes(written([["n", "file_id"], [1, note]]).encode() + b" \n")
+    assert_rows(read_csv(spark, str(tmp_path), "n int, file_id string"), [(1, note)])
+
+
+@pytest.mark.parametrize(("separator", "note"), [("\t", 'a,"b'), (";", 'a,"b;\n\uffff\r')])
+def test_the_strict_reader_takes_other_separators(spark, tmp_path, separator, note):
+    rows = [(number, note * number) for number in range(1, 30)]
+    (tmp_path / "a.csv").write_bytes(written([("n", "note"), *rows], delimiter=separator).encode())
+    with in_splits_of(spark, 500):
+        assert_rows(read_csv(spark, str(tmp_path), "n int, note string", separator=separator), rows)
+
+
 def test_a_quote_that_runs_on_beyond_any_row_is_reported(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyglass.sources.records.MAX_RECORD_BYTES", 500)
     (tmp_path / "a.csv").write_text('a,b\n1,"never closed\n' + "2,3\n" * 500)
