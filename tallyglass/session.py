@@ -14,6 +14,8 @@ _DEFAULTS = {
     # Noting the Python call site of every expression takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": False,
     "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    # One model's fit generates more than the 100 classes that Spark keeps, so each refit would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": 1_000,
 }
 
 
