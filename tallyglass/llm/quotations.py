@@ -143,9 +143,9 @@ def link_replies(messages: DataFrame, scope: str | None = None, min_words: int =
         texts = messages.select("message_id", "sent", "role", scope_key, "text")
         parsed = materialize(texts.withColumn("parsed", parse("text")).select("*", "parsed.*").drop("parsed", "text"))
         ids = parsed.select("message_id", "sent")
-        threads = _threads(ids.join(_parents(parsed, texts, min_words), "message_id", "left"))
+        threads = _threads(_join_messages(ids, _parents(parsed, texts, min_words), "left"))
         turns = OrderedGroups(threads, ["depth", "sent", "message_id"], by=["conversation_id"]).with_position("turn")
-        linked = turns.join(parsed.select("message_id", "role", "content"), "message_id")
+        linked = _join_messages(turns, parsed.select("message_id", "role", "content"), "inner")
         return keep(
             linked.select(
                 "message_id", "sent", "role", "content", "parent_id", "quote_level", "conversation_id", "depth", "turn"
@@ -163,6 +163,14 @@ def as_conversations(linked: DataFrame, turns_per_row: int = 256) -> DataFrame:
     return parts.agg(F.transform(turns, lambda message: message.dropFields("turn")).alias("messages"))
 
 
+def _join_messages(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join two tables with a row per message by a shuffle.
+
+    Spark would judge them by their compressed files, and broadcast one that takes many times that on the driver.
+    """
+    return left.join(right.hint("merge"), "message_id", how)
+
+
 def _parents(parsed: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
     """Trace each message's shallowest quotes. Only where that leads nowhere, try their windows, and then deeper ones.
 
@@ -174,11 +182,11 @@ def _parents(parsed: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
     parents = materialize(_best_originals(uses.filter("level IN (0, shallowest)"), min_words))
 
     quoting = levels.selectExpr("message_id", "shallowest AS level", "array_max(passages.level) > shallowest AS nested")
-    untraced = materialize(quoting.dropna().join(parents, "message_id", "left_anti"))
+    untraced = materialize(_join_messages(quoting.dropna(), parents, "left_anti"))
     if untraced.isEmpty():
         return parents
     parents = parents.union(materialize(_originals_of_cut_quotes(texts, untraced)))
-    orphans = materialize(untraced.filter("nested").select("message_id").join(parents, "message_id", "left_anti"))
+    orphans = materialize(_join_messages(untraced.filter("nested").select("message_id"), parents, "left_anti"))
     if orphans.isEmpty():
         return parents
     deeper = materialize(attach(uses.filter("level > shallowest"), orphans, ["message_id"], "left_semi"))

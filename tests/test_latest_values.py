@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.operators.ordered import OrderedGroups
-from tests.support import assert_rows, table
+from tallyglass.operators.ranges import BORROWED, PIECE, RANGE, KeyRanges
+from tallyglass.settings import configured
+from tests.support import assert_rows, plan_of, table
 
 READINGS = "site string, step bigint, value timestamp_ntz"
 
@@ -28,3 +30,18 @@ def test_values_are_carried_through_a_hot_group_and_into_no_other(spark, either_
 
 def test_no_rows_give_no_rows(spark):
     assert OrderedGroups(table(spark, READINGS, []), ["step"]).with_latest("latest", F.col("value")).isEmpty()
+
+
+@pytest.mark.parametrize("label", [RANGE, PIECE, BORROWED])
+def test_a_filter_on_a_label_does_not_repeat_the_search_for_the_range(spark, as_if_huge, label):
+    rows = spark.range(2_000).selectExpr("id % 2 AS site", "id AS step")
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        labelled = KeyRanges.sample(rows, [F.col("site")], [F.col("step")], 2_000).label(rows)
+    assert plan_of(labelled.filter(f"int({label}) > 0")).count(" >= ") == plan_of(labelled).count(" >= ") == 4
+
+
+def test_values_are_carried_through_hundreds_of_ranges(spark, as_if_huge):
+    rows = spark.range(4_000).selectExpr("'hot' AS site", "id AS step", "if(id % 700 = 0, id, NULL) AS value")
+    with configured(spark, {"spark.sql.shuffle.partitions": "300"}):
+        carried = OrderedGroups(rows, ["step"], by=["site"]).with_latest("latest", F.col("value"))
+        assert_rows(carried.select("step", "latest"), [(step, step - step % 700) for step in range(4_000)])
