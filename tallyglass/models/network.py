@@ -4,32 +4,42 @@ MLlib has only a sigmoid classifier that takes one step per pass over the data.
 mini-batch Adam over its own share of a *block* of the rows, and Spark then averages the replicas' weights.
 A block is thus one job with a task per replica, whose shuffle holds one set of weights per task.
 
+A share that is too large for one task is cut into *legs* of bounded size. Each leg is a task of its own, which
+takes the optimiser over from the one before. So a replica takes the same steps however many legs it has.
+
 The more replicas there are, the fewer steps each takes, and a plain average would hardly move. So each block
 starts ahead of the average, by a share of the last block's move (block momentum; Chen and Huo, 2016).
 """
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import ColumnLike, as_column
+from tallyglass.functions.columns import ColumnLike, as_column, constant_array
 from tallyglass.functions.randomness import random_bits, random_integer
 from tallyglass.models.preprocessing import Scaler
 from tallyglass.models.stored import StoredParameters
 from tallyglass.operators.matrices import as_matrix, as_vectors, fetch_cells, sum_over_tasks
 from tallyglass.operators.nulls import with_keys
+from tallyglass.operators.ordered import OrderedGroups
 from tallyglass.sources.versions import latest_version
+from tallyglass.workspace import checkpoint
 
 # The decay rates and the stabiliser of Adam (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _ENERGY_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 _TALLIES = 3
+# The most that one task caches and reads, and what a row takes besides its inputs.
+_LEG_BYTES, _ROW_BYTES = 128 * 1024 * 1024, 150
+# A leg ends where one of Spark's Arrow batches would, so that sums are rounded just as in an unbroken share.
+_ARROW_BATCH_ROWS = 10_000
 
 log = logging.getLogger(__name__)
 
@@ -110,18 +120,18 @@ class Training:
 
 
 class _Adam:
-    """One task's copy of the weights. It takes a step whenever it has seen a batch's worth of rows."""
+    """One replica's copy of the weights. It takes a step whenever it has seen a batch's worth of rows."""
 
     def __init__(self, sizes: Sequence[int], start: np.ndarray, batch_size: int, rate: float):
-        self.weights, self._batch_size, self._rate = start.copy(), batch_size, rate
-        self._layers = _layers(sizes, self.weights)
+        self.weights, self._sizes, self._batch_size, self._rate = start.copy(), sizes, batch_size, rate
         self._momentum, self._energy, self._pending = np.zeros((3, len(start)), start.dtype)
         self._pending_rows = self._steps = 0
 
     def learn(self, inputs: np.ndarray, targets: np.ndarray) -> None:
+        layers = _layers(self._sizes, self.weights)
         while len(inputs):
             taken = min(self._batch_size - self._pending_rows, len(inputs))
-            self._pending += _gradient(self._layers, inputs[:taken], targets[:taken])
+            self._pending += _gradient(layers, inputs[:taken], targets[:taken])
             self._pending_rows += taken
             inputs, targets = inputs[taken:], targets[taken:]
             if self._pending_rows == self._batch_size:
@@ -138,6 +148,10 @@ class _Adam:
         self.weights -= self._rate * unbiased * self._momentum / (np.sqrt(self._energy) + _EPSILON)
 
 
+# A replica's optimiser, and its tallies of the rows that it has seen.
+_Replica = tuple[_Adam, np.ndarray]
+
+
 @dataclass(frozen=True)
 class _Progress(StoredParameters):
     """Where a training stands after so many sweeps: the averaged weights, their last move, and the history so far.
@@ -159,6 +173,7 @@ class _Trainer:
     sizes: list[int]
     input_scale: float
     training: Training
+    legs: int = field(default=1, repr=False)
 
     def start(self, examples: DataFrame, progress_dir: str | None) -> _Progress:
         """The stored progress of this very training, or else its beginning."""
@@ -176,9 +191,9 @@ class _Trainer:
         rate = self.training.learning_rate * (1 - done.sweeps / self.training.passes)
         judged, move = np.array([done.weights, done.move], np.float32)
         weights, tallies = judged, np.zeros(_TALLIES)
-        blocks = [examples.filter(F.col("block") == block) for block in range(self.training.blocks_per_pass)]
-        for rows in blocks if rate else [examples]:
-            sums = self._run_block(rows, judged, weights + self.training.momentum * move, rate)
+        for block in range(self.training.blocks_per_pass if rate else 1):
+            rows = examples.filter(F.col("block") == block) if rate else examples
+            sums = self._run_block(rows, block, judged, weights + self.training.momentum * move, rate)
             if sums[0]:
                 average = (sums[_TALLIES:] / sums[0]).astype(np.float32)
                 weights, move, tallies = average, average - weights, tallies + sums[:_TALLIES]
@@ -187,23 +202,68 @@ class _Trainer:
             history.append({"epoch": done.sweeps, "n": int(count), "loss": loss / count, "accuracy": right / count})
         return _Progress(done.origin, done.sweeps + 1, weights.tolist(), move.tolist(), history)
 
-    def _run_block(self, rows: DataFrame, judged: np.ndarray, start: np.ndarray, rate: float) -> np.ndarray:
+    def _run_block(self, rows: DataFrame, block: int, judged: np.ndarray, start: np.ndarray, rate: float) -> np.ndarray:
         """The row count, the summed loss and the right answers under the ``judged`` weights, followed by the sum of
-        the weights that the tasks reach from ``start``, each times its row count."""
+        the weights that the replicas reach from ``start``, each times its row count."""
 
-        def run_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            fixed, tallies = _layers(self.sizes, judged), np.zeros(_TALLIES)
-            learner = _Adam(self.sizes, start, self.training.batch_size, rate)
+        def begin() -> _Replica:
+            return _Adam(self.sizes, start, self.training.batch_size, rate), np.zeros(_TALLIES)
+
+        def advance(replica: _Replica, batches: Iterator[pa.RecordBatch]) -> _Replica:
+            fixed, (learner, tallies) = _layers(self.sizes, judged), replica
             for batch in batches:
                 inputs = as_matrix(batch["inputs"], self.sizes[0]) * self.input_scale
                 raw, targets = _forward(fixed, inputs)[-1].astype(np.float64), batch["target"].to_numpy()
                 tallies += len(inputs), _loss(raw, targets)[0], (raw.argmax(axis=1) == targets).sum()
                 if rate:
                     learner.learn(inputs, targets)
+            return learner, tallies
+
+        def finish(replica: _Replica) -> np.ndarray:
+            learner, tallies = replica
             learner.step()
             return np.concatenate([tallies, tallies[0] * learner.weights.astype(np.float64)])
 
-        return fetch_cells(sum_over_tasks(rows.select("inputs", "target"), run_task), _TALLIES + len(start))
+        rows = rows.select("inputs", "target")
+        if self.legs == 1 or not rate:
+            sums = sum_over_tasks(rows, lambda batches: finish(advance(begin(), batches)))
+            return fetch_cells(sums, _TALLIES + len(start))
+        replicas = [begin() for _ in range(self.training.replicas)]
+        for leg in range(self.legs):
+            replicas = _run_leg(rows, (leg * self.training.blocks_per_pass + block) * len(replicas), replicas, advance)
+        return sum(map(finish, replicas))
+
+
+def _run_leg(rows: DataFrame, first: int, replicas: list[_Replica], advance: Callable) -> list[_Replica]:
+    """Take each replica through one of the partitions from ``first`` on. No other partition is read."""
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() - first
+        state = cloudpickle.dumps(advance(replicas[number], batches))
+        yield pa.record_batch({"number": [number], "state": [state]})
+
+    tasks = rows.mapInArrow(run_task, "number bigint, state binary").rdd
+    states = tasks.context.runJob(tasks, list, list(range(first, first + len(replicas))))
+    advanced = {number: cloudpickle.loads(state) for number, state in states}
+    return [advanced.get(number, replica) for number, replica in enumerate(replicas)]
+
+
+def _deal(rows: DataFrame, width: int, training: Training) -> tuple[DataFrame, int]:
+    """The rows with a partition per replica, or per leg, block and replica if they are many, and the number of legs."""
+    fitting = max(_LEG_BYTES // (4 * width + _ROW_BYTES) // training.blocks_per_pass, 1)
+    leg_rows = fitting - fitting % _ARROW_BATCH_ROWS or fitting
+    share = F.expr(f"int(block * {training.replicas} + pmod(hash(`order`), {training.replicas}))")
+    keys = OrderedGroups(rows.select(share.alias("share"), "order"), ["order"], by=["share"], store=checkpoint)
+    cuts = [[] for _ in range(training.blocks_per_pass * training.replicas)]
+    if keys.row_count > leg_rows:
+        for first in keys.with_position("place").filter(f"place > 0 AND place % {leg_rows} = 0").collect():
+            cuts[first["share"]].append(first["order"])
+    if not any(cuts):
+        return rows.repartition(training.replicas, "order"), 1
+    own_cuts, legs = F.get(constant_array(cuts, "array<bigint>"), share), max(map(len, cuts)) + 1
+    leg = F.size(F.filter(own_cuts, lambda cut: cut <= F.col("order")))
+    numbered = rows.withColumn("partition", leg * len(cuts) + share)
+    return numbered.repartitionById(legs * len(cuts), "partition").drop("partition"), legs
 
 
 def _starting_weights(sizes: Sequence[int], seed: int) -> np.ndarray:
@@ -246,10 +306,11 @@ class Network(StoredParameters):
         With a ``progress_dir``, the state is stored there after each pass. A run that was stopped then goes on from
         its last pass and ends with the same model, provided that the rows and all other arguments are the same.
         """
-        trainer, order = _Trainer(list(sizes), input_scale, training), random_bits(key, training.seed, "training")
+        order = random_bits(key, training.seed, "training")
         block = random_integer(key, 0, training.blocks_per_pass, training.seed, "blocks")
         cells = [block, order, as_column(inputs).cast("array<float>"), as_column(target).cast("float")]
-        dealt = df.select(cells).toDF("block", "order", "inputs", "target").repartition(training.replicas, "order")
+        dealt, legs = _deal(df.select(cells).toDF("block", "order", "inputs", "target"), sizes[0], training)
+        trainer = _Trainer(list(sizes), input_scale, training, legs)
         examples = dealt.sortWithinPartitions("block", "order").persist()
         try:
             progress = trainer.start(examples, progress_dir)

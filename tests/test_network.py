@@ -135,3 +135,20 @@ def test_a_stopped_run_goes_on_to_the_same_model_but_not_on_other_rows(spark, tm
     assert resumed.weights == whole.weights and resumed.history == [pytest.approx(each) for each in whole.history]
     fit(rows.withColumn("y", -F.col("y")))
     assert sweeps == [0, 1, 2, 2, 3, 0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_more_rows_make_more_tasks_of_bounded_size_and_the_same_model(spark, monkeypatch, blocks):
+    rows, sizes = spark.range(1_210).selectExpr("id", "array(sin(id)) AS x", "2 * x[0] AS y"), []
+    training, start = network.Training(passes=1, blocks=blocks), network._Trainer.start
+
+    def measure_tasks(trainer, examples, progress_dir):
+        sizes.extend(size for _, size in examples.groupBy(F.spark_partition_id()).count().collect())
+        return start(trainer, examples, progress_dir)
+
+    whole = network.Network.fit(rows, ["id"], "x", "y", [1, 4, 1], training)
+    monkeypatch.setattr(network, "_LEG_BYTES", 15_400, raising=False)
+    monkeypatch.setattr(network._Trainer, "start", measure_tasks)
+    in_legs = network.Network.fit(rows, ["id"], "x", "y", [1, 4, 1], training)
+    assert sum(sizes) == 1_210 and max(sizes) <= 100
+    assert in_legs.weights == pytest.approx(whole.weights, abs=1e-5)
