@@ -152,3 +152,19 @@ def test_more_rows_make_more_tasks_of_bounded_size_and_the_same_model(spark, mon
     in_legs = network.Network.fit(rows, ["id"], "x", "y", [1, 4, 1], training)
     assert sum(sizes) == 1_210 and max(sizes) <= 100
     assert in_legs.weights == pytest.approx(whole.weights, abs=1e-5)
+
+
+def test_a_history_made_in_legs_counts_every_row_once(spark, monkeypatch):
+    rows, tasks = spark.range(900).selectExpr("id div 2 AS id", "array(sin(id div 2)) AS x", "int(x[0] > 0) AS y"), []
+    training, start = network.Training(passes=2), network._Trainer.start
+
+    def count_tasks(trainer, examples, progress_dir):
+        tasks.append(examples.rdd.getNumPartitions())
+        return start(trainer, examples, progress_dir)
+
+    whole = network.Network.fit(rows, ["id"], "x", "y", [1, 4, 2], training).history
+    monkeypatch.setattr(network, "_LEG_BYTES", 11_550, raising=False)
+    monkeypatch.setattr(network._Trainer, "start", count_tasks)
+    history = network.Network.fit(rows, ["id"], "x", "y", [1, 4, 2], training).history
+    assert tasks[0] >= 900 / 75 and [record["n"] for record in history] == [900, 900]
+    assert history == [pytest.approx(record, abs=1e-6) for record in whole]
