@@ -1,11 +1,18 @@
 """Deciding whether two strings are within a Levenshtein distance of each other."""
 
 import math
+from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
 
 _COLUMNS_AT_ONCE = 32
+# Beyond the first length a greedy script costs less than a band of the table. Beyond the second a band is too large.
+_SCRIPTED_LENGTH, _BANDED_LENGTH = 1_000, 8_000
+_LANE_BYTES_AT_ONCE = 512
+
+# Two strings, and the most edits that may lie between them.
+Pair = tuple[str, str, int]
 
 
 def within_distance(one: str, other: str, limit: int) -> bool:
@@ -16,10 +23,27 @@ def within_distance(one: str, other: str, limit: int) -> bool:
     """
     if abs(len(one) - len(other)) > limit:
         return False
-    words, other_words = one.split(" "), other.split(" ")
-    if len(words) == len(other_words) and _replacing_script(words, other_words) <= limit:
-        return True
-    return _greedy_script(words, other_words) <= limit or levenshtein(one, other, limit) <= limit
+    return _has_short_script(one, other, limit, try_greedy=True) or levenshtein(one, other, limit) <= limit
+
+
+def each_within_distance(pairs: Sequence[Pair]) -> np.ndarray:
+    """``within_distance`` for many pairs. Those of about equal length are measured together, which is far cheaper."""
+    verdicts, unsettled = np.zeros(len(pairs), bool), {}
+    for place, (one, other, limit) in enumerate(pairs):
+        short, long = sorted((one, other), key=len)
+        if len(long) > _BANDED_LENGTH or len(long) - len(short) > limit:
+            verdicts[place] = within_distance(one, other, limit)
+        elif len(long) <= limit or _has_short_script(one, other, limit, try_greedy=len(long) > _SCRIPTED_LENGTH):
+            verdicts[place] = True
+        else:
+            unsettled[place] = short, long, limit
+    places = sorted(unsettled, key=lambda place: unsettled[place][2])
+    while places:
+        lane_bytes = (unsettled[places[-1]][2] + 1) // 8 + 1
+        together = places[-(_LANE_BYTES_AT_ONCE // lane_bytes + 1) :]
+        verdicts[together] = _within_bands([unsettled[place] for place in together], lane_bytes)
+        del places[-len(together) :]
+    return verdicts
 
 
 def levenshtein(one: str, other: str, limit: float = math.inf) -> int:
@@ -49,6 +73,65 @@ def levenshtein(one: str, other: str, limit: float = math.inf) -> int:
     return distance
 
 
+def _within_bands(pairs: Sequence[Pair], lane_bytes: int) -> np.ndarray:
+    """Myers' method on only those diagonals that a script within the limit can reach (Hyyrö, 2003).
+
+    Each pair, shorter string first, has a lane in one long integer, so that a step fills a column of every table.
+    A lane has a bit for each of its ``limit`` + 1 diagonals, and a spare one on top that keeps carries from the next.
+    """
+    lengths, long_lengths, limits = np.array([(len(short), len(long), limit) for short, long, limit in pairs]).T
+    surplus = long_lengths - lengths
+    above = (limits - surplus) // 2
+    matches = _band_matches(pairs, above.tolist(), lane_bytes)
+    everything = _lowest_bits([8 * lane_bytes - 1] * len(pairs), lane_bytes)
+    falls = _lowest_bits(above.tolist(), lane_bytes)
+    rises, levels = everything ^ falls, []
+    for column in matches:
+        equal = int.from_bytes(column.tobytes(), "little") | falls
+        level = ((((equal & rises) + rises) ^ rises) | equal) & everything
+        grows, below = falls | everything ^ (level | rises), level >> 1 & everything
+        rises, falls = rises & level | everything ^ (below | grows), below & grows
+        levels.append(level.to_bytes(len(column), "little"))
+    # The last cell's diagonal starts at the surplus, and rises by one wherever it isn't level.
+    byte, bit = np.divmod(8 * lane_bytes * np.arange(len(pairs)) + above + surplus, 8)
+    is_level = np.frombuffer(b"".join(levels), np.uint8).reshape(matches.shape)[:, byte] >> bit.astype(np.uint8) & 1
+    free_steps = (is_level & (np.arange(len(matches))[:, None] < lengths)).sum(axis=0, dtype=np.int64)
+    return long_lengths - free_steps <= limits
+
+
+def _band_matches(pairs: Sequence[Pair], above: list[int], lane_bytes: int) -> np.ndarray:
+    """A row of lanes per column, with a bit where the symbols are equal, from so many diagonals above the main one."""
+    columns = max(len(short) for short, _, _ in pairs)
+    size = columns + 8 * lane_bytes
+    # What the strings are padded with has no bearing on the cells of their own table.
+    shorts = _symbol_columns([short.ljust(columns) for short, _, _ in pairs])
+    longs = _symbol_columns([(" " * shift + long).ljust(size) for (_, long, _), shift in zip(pairs, above)])
+    matches = np.zeros((lane_bytes, columns, len(pairs)), np.uint8)
+    for diagonal in reversed(range(8 * lane_bytes)):
+        bits = matches[diagonal // 8]
+        bits += bits
+        bits += (longs[diagonal : diagonal + columns] == shorts).view(np.uint8)
+    return matches.transpose(1, 2, 0).reshape(columns, -1)
+
+
+def _symbol_columns(texts: list[str]) -> np.ndarray:
+    """The code points of equally long strings, side by side, in as few bytes as they need."""
+    symbols = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").reshape(len(texts), -1)
+    return symbols.T.astype(np.min_scalar_type(symbols.max()), order="C")
+
+
+def _lowest_bits(counts: list[int], lane_bytes: int) -> int:
+    """Lanes in which so many of the lowest bits are set."""
+    return int.from_bytes(b"".join(((1 << bits) - 1).to_bytes(lane_bytes, "little") for bits in counts), "little")
+
+
+def _has_short_script(one: str, other: str, limit: int, try_greedy: bool) -> bool:
+    """Whether an edit script within ``limit`` turns up in linear time. There may be one even if none does."""
+    if one.count(" ") == other.count(" ") and _replacing_script(one.split(" "), other.split(" ")) <= limit:
+        return True
+    return try_greedy and _greedy_script(one.split(" "), other.split(" ")) <= limit
+
+
 def _replacing_script(one: list[str], other: list[str]) -> int:
     """The cost of an edit script that rewrites each differing word where it stands."""
     return sum(max(len(mine), len(yours)) for mine, yours in zip(one, other) if mine != yours)

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from tallyglass import settings
 from tallyglass.functions.columns import as_column, let
 from tallyglass.llm import arrays, simhash
-from tallyglass.llm.components import connected_components, in_tables
+from tallyglass.llm.components import connected_components, in_tables, local_roots
 from tallyglass.llm.corpus import attach, distinct_documents, ids_and_texts, spare_name
-from tallyglass.llm.edit_distance import within_distance
+from tallyglass.llm.edit_distance import each_within_distance
 from tallyglass.llm.edit_join import EditJoin
 from tallyglass.llm.words import slabs
 from tallyglass.workspace import materialize, scratch, store_and_measure
@@ -103,17 +103,17 @@ class LineDedup:
         copies = attach(occurrences, firsts, ["high", "low"], "inner").filter("(doc_id, line_no) != first")
         return copies.select("doc_id", "line_no").union(near_copies)
 
-    def _describe(self, lines: pa.Array) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    def _describe(self, lines: pa.Array, with_text: bool = True) -> tuple[np.ndarray, dict[str, pa.Array]]:
         """Which lines have a word, and the hash, length, fingerprint and normalised text of those."""
         words = simhash.normalised_words(lines, self.fold_digits, self.drop_symbols)
         present, hashes = np.flatnonzero(words.counts), words.hashes()
-        counts, text = words.counts[present], simhash.normalised_text(words).take(present)
+        counts = words.counts[present]
         fingerprints = simhash.simhashes(counts, hashes, words.lengths, self.blocks)
         return present, {
             **dict(zip(("high", "low"), simhash.sequence_hashes(counts, hashes))),
-            "length": pc.utf8_length(text),
+            "length": pa.array(simhash.normalised_lengths(words)[present]),
             "fingerprint": arrays.list_array(np.full(len(counts), fingerprints.shape[1]), fingerprints.ravel()),
-            "text": text,
+            **({"text": simhash.normalised_text(words).take(present)} if with_text else {}),
         }
 
     def _fingerprint(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,9 +124,9 @@ class LineDedup:
                 "doc_id": np.repeat(slab.column("doc_id"), counts), "line_no": arrays.ranges(0, counts).astype(np.int32)
             }
             for part in slabs([pa.record_batch({**places, "text": lines.flatten()})], 2 * _FINGERPRINT_SLAB_BYTES):
-                present, figures = self._describe(part.column("text"))
+                present, figures = self._describe(part.column("text"), with_text=False)
                 found = pa.record_batch({name: part.column(name).take(present) for name in places} | figures)
-                yield found.drop_columns("text").filter(pc.greater_equal(figures["length"], self.min_length))
+                yield found.filter(pc.greater_equal(figures["length"], self.min_length))
 
     def _suspects(self, lines: DataFrame) -> DataFrame:
         """The ``bucket`` and ``line`` of every block in which a line may have a partner."""
@@ -214,29 +214,30 @@ class LineDedup:
 
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _whole_cells(batches):
-                edges = np.array(list(self._cell_links(table)), np.int64).reshape(-1, 2)
-                yield pa.record_batch(list(edges.T), ["one", "other"])
+                yield pa.record_batch(self._cell_links(table), ["one", "other"])
 
         needed = cells.select("bucket", "cell", "component", "is_seeker", "length", "fingerprint", "text")
         together = needed.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
         return together.mapInArrow(link, "one bigint, other bigint")
 
-    def _cell_links(self, cells: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-        """A candidate's edit distance is checked only while its lines aren't yet connected."""
-        texts, components, joined_to = cells.column("text"), cells.column("component").to_pylist(), {}
+    def _cell_links(self, cells: pa.RecordBatch) -> list[np.ndarray]:
+        """A candidate's edit distance is checked only while its lines aren't yet connected.
 
-        def root(row: int) -> int:
-            while components[row] in joined_to:
-                components[row] = joined_to[components[row]]
-            return components[row]
-
-        for one, other in self._candidates(cells):
-            mine, yours = root(one), root(other)
-            if mine != yours and self._are_similar(texts[one].as_py(), texts[other].as_py()):
-                joined_to[mine] = yours
-                yield mine, yours
-
-    def _candidates(self, cells: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+        All lines try their first partner at once, and then twice as many at a time, so near copies need one check each.
+        """
+        components, nodes = np.unique(cells.column("component").to_numpy(), return_inverse=True)
+        roots = np.arange(len(components))
+        for pairs in self._candidates(cells):
+            tries = 1
+            while (pairs := pairs[:, np.not_equal(*roots[nodes[pairs]])]).size:
+                is_due = arrays.ranges(0, arrays.runs(pairs[0])[1]) < tries
+                due, pairs, tries = pairs[:, is_due], pairs[:, ~is_due], 2 * tries
+                links = due[:, self._are_similar(cells.column("text"), due)]
+                roots = local_roots(len(roots), *roots[nodes[links]])[roots]
+        is_joined = roots != np.arange(len(roots))
+        return [components[is_joined], components[roots[is_joined]]]
+
+    def _candidates(self, cells: pa.RecordBatch) -> Iterator[np.ndarray]:
         """The pairs of a cell's rows that pass all screens. A pair counts only in the first block that it shares."""
         bucket, cell, is_seeker, lengths = arrays.columns_of(cells, "bucket", "cell", "is_seeker", "length")
         bits = arrays.flat_lists(cells.column("fingerprint"))[1].reshape(len(cells), -1)
@@ -249,10 +250,14 @@ class LineDedup:
             passes = (is_seeker[one] | is_seeker[other]) & self._lengths_fit(lengths[one], lengths[other])
             for parts in (1, simhash.DENSE_PARTS):
                 passes &= self._within_radius(bits[one, :parts], bits[other, :parts])
-            yield from zip(one[passes].tolist(), other[passes].tolist())
-
-    def _are_similar(self, one: str, other: str) -> bool:
-        return within_distance(one, other, int(self._edit_limit(max(len(one), len(other)))))
+            yield np.stack([one[passes], other[passes]])
+
+    def _are_similar(self, texts: pa.Array, pairs: np.ndarray) -> np.ndarray:
+        rows, places = np.unique(pairs.ravel(), return_inverse=True)
+        needed, places = texts.take(rows), places.reshape(pairs.shape)
+        lines, limits = needed.to_pylist(), self._edit_limit(pc.utf8_length(needed).to_numpy()[places].max(axis=0))
+        checks = zip(*places.tolist(), limits.tolist())
+        return each_within_distance([(lines[one], lines[other], limit) for one, other, limit in checks])
 
     def _edit_limit(self, length: int | np.ndarray) -> np.ndarray:
         return EditJoin(self.similarity).edit_limit(length)

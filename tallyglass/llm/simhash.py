@@ -44,6 +44,15 @@ def normalised_text(words: Words) -> pa.Array:
     return pc.binary_join(arrays.list_array(words.counts, words.as_strings()), " ")
 
 
+def normalised_lengths(words: Words) -> np.ndarray:
+    """The number of code points in each line's ``normalised_text``, without building it."""
+    bounds = arrays.offsets(words.counts)
+    sizes = np.diff(arrays.offsets(words.lengths)[bounds]) + np.maximum(words.counts - 1, 0)
+    continuation_bytes = np.flatnonzero(words.data & 0xC0 == 0x80)
+    line_starts = np.append(words.starts, len(words.data))[bounds]
+    return (sizes - np.diff(np.searchsorted(continuation_bytes, line_starts))).astype(np.int32)
+
+
 def sequence_hashes(counts: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
     """The two halves of a 128-bit hash of each line's words in their order. No line may be empty."""
     placed = arrays.mix_pair(hashes, arrays.ranges(0, counts))

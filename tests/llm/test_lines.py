@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyglass.llm import simhash
+from tallyglass.llm import edit_distance, simhash
 from tallyglass.llm.edit_distance import levenshtein, within_distance
 from tallyglass.llm.lines import LineDedup
 from tallyglass.llm.queries import tables
@@ -182,3 +182,38 @@ def test_a_huge_near_copy_is_settled_without_the_full_table(monkeypatch):
     words = prose(random.Random(4), 100_000)
     changed = edited(random.Random(5), words[:1000] + words[4000:], 500)
     assert within_distance(" ".join(words), " ".join(changed), 50_000)
+
+
+@given(st.lists(st.tuples(SHORT_TEXTS, SHORT_TEXTS, st.integers(0, 20)), max_size=30))
+def test_pairs_measured_together_get_the_verdicts_of_their_own_tables(pairs):
+    expected = [levenshtein(one, other) <= limit for one, other, limit in pairs]
+    assert edit_distance.each_within_distance(pairs).tolist() == expected
+
+
+def test_pairs_of_any_length_are_told_apart_right_at_their_limit():
+    # The lines and their typing errors are made up for the test.
+    draw, pairs = random.Random(10), []
+    for words in [*range(1, 60), 150, 400, 2_000]:
+        line = " ".join(prose(draw, words))
+        edits = len(line) // 9 + 1
+        for other in (mistyped(draw, line, edits), line[edits:] + "😀" * edits, "語" * edits + line, line[:-edits]):
+            distance = levenshtein(line, other)
+            pairs += [(line, other, distance), (other, line, distance), (line, other, distance - 1)]
+    assert edit_distance.each_within_distance(pairs).tolist() == [True, True, False] * (len(pairs) // 3)
+
+
+def test_the_lines_of_a_cell_are_linked_without_a_table_for_each_pair(monkeypatch):
+    draw = random.Random(11)
+    words = prose(draw, 40)
+    orders = [draw.sample(words, 40) for _ in range(12)]
+    lines = [" ".join(each) for order in orders for each in (order, [*order[1:], order[0]])]
+    places = {"bucket": [0] * 24, "cell": [0] * 24, "component": list(range(24)), "is_seeker": [True] * 24}
+    cell = pa.record_batch(places | LineDedup()._describe(pa.array(lines))[1])
+    monkeypatch.setattr(edit_distance, "levenshtein", lambda *_: pytest.fail("one pair at a time"))
+    assert sorted(zip(*LineDedup()._cell_links(cell))) == [(line + 1, line) for line in range(0, 24, 2)]
+
+
+@given(st.lists(st.text("aÉ語😀1 ,«", max_size=12), min_size=1, max_size=8), st.booleans())
+def test_lengths_are_those_of_the_normalised_texts(lines, drop_symbols):
+    words = simhash.normalised_words(pa.array(lines), drop_symbols=drop_symbols)
+    assert simhash.normalised_lengths(words).tolist() == list(map(len, simhash.normalised_text(words).to_pylist()))
